@@ -1,0 +1,195 @@
+"""Jobs that follow individual rides through the stream."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from curbside.functions.times import SECOND, micros_between
+from curbside.operators.ordering import MIN, in_even_blocks, running
+from curbside.operators.parsing import valid_messages, valid_stops
+from curbside.operators.windows import MESSAGE_ORDER
+from curbside.schemas import (
+    DROPOFF,
+    FLAG,
+    LONG,
+    LONGEST_RIDE_SECONDS,
+    PICKUP,
+    REQUIRED_FIELDS,
+    TEXT,
+    TIME,
+    columns,
+)
+from curbside.sources.tables import Table
+from curbside.sources.workspace import cached, staged
+from curbside.streaming.runner import Output, StreamRun, Until, replay, replay_run
+
+RIDE_SESSIONS = columns(
+    ride_id=TEXT,
+    first_published=TIME,
+    last_published=TIME,
+    messages=LONG,
+    has_pickup=FLAG,
+    has_dropoff=FLAG,
+)
+COMPLETED_RIDES = columns(
+    pickup_id=TEXT, ride_id=TEXT, pickup_published=TIME, dropoff_id=TEXT, dropoff_published=TIME
+)
+RIDE_STATES = columns(
+    ride_id=TEXT,
+    ride_status=TEXT,
+    timestamp=TIME,
+    passenger_count=LONG,
+    messages=LONG,
+    publish_time=TIME,
+    message_id=TEXT,
+)
+
+_STOPS = columns(message_id=TEXT, publish_time=TIME, ride_id=TEXT, ride_status=TEXT)
+
+# The state table is rewritten once the unmerged changes have made it this much larger.
+_GROWTH_BEFORE_MERGE = 1.25
+
+
+def run_sessions(run: StreamRun, target: Table, silence_seconds: int = 300) -> None:
+    """Append each stretch of a ride's messages that is followed by a longer silence than this."""
+    messages = valid_messages(run.messages(), ["ride_id", "ride_status"]).where("ride_id IS NOT NULL")
+    status = F.col("ride_status")
+    sessions = (
+        run.once(messages.select(*_STOPS.names))
+        .groupBy("ride_id", F.session_window("publish_time", f"{silence_seconds} seconds"))
+        .agg(
+            F.min("publish_time").alias("first_published"),
+            F.max("publish_time").alias("last_published"),
+            F.count("*").alias("messages"),
+            F.bool_or(status.eqNullSafe(PICKUP)).alias("has_pickup"),
+            F.bool_or(status.eqNullSafe(DROPOFF)).alias("has_dropoff"),
+        )
+    )
+    run.execute(Output("sessions", sessions, target.require().append, on_watermark=True))
+
+
+def run_ride_matching(
+    run: StreamRun, target: Table, timeout_seconds: int = LONGEST_RIDE_SECONDS
+) -> None:
+    """Append each pickup once: with its ride's next dropoff, or without one after the timeout.
+
+    A stream-to-stream join would pair every pickup of a flooding id with every dropoff. Instead
+    the stream releases each stop once the watermark has passed it, so that batches follow each
+    other in publish order, and each batch is matched together with the pickups still waiting.
+    """
+    stops = valid_stops(run.messages()).where("ride_id IS NOT NULL").select(*_STOPS.names)
+    released = run.watermarked(stops).groupBy(*_STOPS.names).count()
+    waiting = run.working_table("waiting_pickups", _STOPS)
+    settle = partial(_settle_pickups, target.require(), waiting, timeout_seconds)
+    run.execute(Output("matching", released, settle, on_watermark=True))
+    if run.until is Until.END:
+        no_dropoff = F.when(F.lit(False), F.struct(*MESSAGE_ORDER))
+        unmatched = _as_completed(waiting.read().withColumn("dropoff", no_dropoff))
+        target.append(unmatched, run.write_id("unmatched-at-end"))
+
+
+def match_dropoffs(stops: DataFrame, timeout_seconds: int) -> DataFrame:
+    """The pickups, each with the ride's first `dropoff` from then until the timeout, or null.
+
+    `stops` must be persisted and come from `in_even_blocks` with `latest_first`. Going back in
+    time, the next dropoff is simply the least one seen so far.
+    """
+    dropoff = F.when(F.col("ride_status") == DROPOFF, F.struct(*MESSAGE_ORDER))
+    matched = running(stops, MIN, {"dropoff": dropoff}, keys=["ride_id"], order=latest_first())
+    in_time = micros_between("publish_time", "dropoff.publish_time") <= timeout_seconds * SECOND
+    pickups = matched.where(F.col("ride_status") == PICKUP)
+    return pickups.withColumn("dropoff", F.when(in_time, F.col("dropoff")))
+
+
+def latest_first() -> list:
+    """Each ride's stops backwards in time, a dropoff before a pickup of the same instant."""
+    return ["ride_id", F.desc("publish_time"), F.col("ride_status") == PICKUP]
+
+
+class RideStates:
+    """A table of `RIDE_STATES` with upserts whose cost follows the changes, not the table.
+
+    Ride ids are random, so every batch touches every part of the table. An upsert therefore stores
+    just the changed rides, and readers merge them in. The files themselves are merged, back to one
+    row per ride, whenever the changes have grown to a fixed share of the table.
+    """
+
+    def __init__(self, table: Table):
+        self.table = table
+        self._merged_size = table.size()
+
+    def upsert(self, messages: DataFrame, write_id: str) -> None:
+        """Apply new messages, once per `write_id`."""
+        self.table.append(_merge_states(messages.withColumn("messages", F.lit(1))), write_id)
+        if self.table.size() > _GROWTH_BEFORE_MERGE * self._merged_size:
+            self.table.replace(self.read())
+            self._merged_size = self.table.size()
+
+    def read(self) -> DataFrame:
+        """One row per ride: its latest message and its number of messages."""
+        return _merge_states(self.table.read())
+
+
+def run_ride_states(run: StreamRun, target: Table) -> None:
+    """Keep the latest state of every ride in `target`, to be read through `RideStates`.
+
+    The table is the state, so the stream itself only remembers recent message ids.
+    """
+    messages = valid_messages(run.messages()).where("ride_id IS NOT NULL AND timestamp IS NOT NULL")
+    fresh = run.once(messages.select(*MESSAGE_ORDER, *REQUIRED_FIELDS))
+    run.execute(Output("states", fresh, RideStates(target.require()).upsert))
+
+
+def stream_ride_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's messages split at silences of more than five minutes."""
+    return replay(replay_run(spark, data_dir), run_sessions, RIDE_SESSIONS)
+
+
+def stream_completed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup with its dropoff, or with nulls if none followed within six hours."""
+    return replay(replay_run(spark, data_dir), run_ride_matching, COMPLETED_RIDES)
+
+
+def stream_ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest known state of every ride, by the terminal's clock."""
+    run = replay_run(spark, data_dir)
+    target = run.working_table("ride_states", RIDE_STATES)
+    run_ride_states(run, target)
+    return RideStates(target).read().drop(*MESSAGE_ORDER)
+
+
+def _merge_states(states: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("timestamp", *MESSAGE_ORDER, "ride_status", "passenger_count"))
+    return (
+        states.groupBy("ride_id")
+        .agg(latest.alias("latest"), F.sum("messages").alias("messages"))
+        .select("ride_id", "latest.*", "messages")
+        .select(*RIDE_STATES.names)
+    )
+
+
+def _settle_pickups(
+    target: Table, waiting: Table, timeout_seconds: int, batch: DataFrame, write_id: str
+) -> None:
+    """Append the pickups that this batch matches or times out, and keep the others waiting."""
+    with staged(target.spark, batch.select(*_STOPS.names)) as released:
+        published = F.unix_micros("publish_time")
+        oldest, newest = released.agg(F.min(published), F.max(published)).first()
+        if newest is None:
+            return
+        # After a failure, pickups of this very batch may be waiting already.
+        stops = waiting.read().where(published < oldest).unionByName(released)
+        with cached(in_even_blocks(stops, latest_first())) as blocks:
+            pickups = match_dropoffs(blocks, timeout_seconds)
+            timed_out = published <= newest - timeout_seconds * SECOND
+            settled = F.col("dropoff").isNotNull() | timed_out
+            with cached(pickups):
+                target.append(_as_completed(pickups.where(settled)), write_id)
+                waiting.replace(pickups.where(~settled))
+
+
+def _as_completed(pickups: DataFrame) -> DataFrame:
+    return pickups.select(
+        "message_id", "ride_id", "publish_time", "dropoff.message_id", "dropoff.publish_time"
+    ).toDF(*COMPLETED_RIDES.names)
