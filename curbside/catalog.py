@@ -1,14 +1,45 @@
-"""Every query that runs on a data folder, by name."""
+"""The queries and streaming jobs by name, for the command line and for tools."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from curbside import streaming
 from curbside.plans import audits, feed, maintenance, models, rides
+from curbside.schemas import ENVELOPE, REJECTED_MESSAGES, RIDE_TOTALS, STATUS_COUNTS
+from curbside.streaming import (
+    late_deliveries,
+    relay,
+    repeats,
+    ride_job,
+    ride_tracking,
+    source_time,
+    window_jobs,
+)
 
-PACKAGES = (streaming, feed, audits, maintenance, rides, models)
-
+# Functions of (spark, data_dir, **options).
 QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(package, name) for package in PACKAGES for name in package.__all__
+    name: getattr(package, name)
+    for package in (streaming, feed, audits, maintenance, rides, models)
+    for name in package.__all__
+}
+
+# Functions of (run, target, **options), each with the columns of its target.
+STREAM_JOBS: dict[str, tuple[Callable[..., None], StructType]] = {
+    "capture": (relay.run_capture, relay.CAPTURE),
+    "relay": (relay.run_relay, ENVELOPE),
+    "quarantine": (ride_job.run_quarantine, REJECTED_MESSAGES),
+    "ride-totals": (window_jobs.run_ride_totals, RIDE_TOTALS),
+    "field-totals": (window_jobs.run_field_totals, window_jobs.field_totals_schema()),
+    "reject-rates": (window_jobs.run_reject_rates, window_jobs.REJECT_RATES),
+    "lag-percentiles": (window_jobs.run_lag_percentiles, window_jobs.LAG_PERCENTILES),
+    "on-time-counts": (source_time.run_on_time_counts, source_time.ON_TIME_COUNTS),
+    "revised-counts": (source_time.run_revised_counts, source_time.REVISED_COUNTS),
+    "punctual-counts": (late_deliveries.run_punctual_counts, STATUS_COUNTS),
+    "lookback": (repeats.run_lookback, repeats.FRESH_STOPS),
+    "history-check": (repeats.run_history_check, repeats.NEW_RIDE_COUNTS),
+    "sessions": (ride_tracking.run_sessions, ride_tracking.RIDE_SESSIONS),
+    "ride-matching": (ride_tracking.run_ride_matching, ride_tracking.COMPLETED_RIDES),
+    "ride-states": (ride_tracking.run_ride_states, ride_tracking.RIDE_STATES),
 }

@@ -19,6 +19,7 @@ from curbside.functions.times import (
     shifted,
 )
 from curbside.operators.ordering import SUM, running
+from curbside.sources.workspace import materialize
 
 # Grids to choose from, coarsest first. Each divides the one before it.
 _GRIDS = (HOUR, MINUTE, SECOND, 1000, 1)
@@ -165,7 +166,7 @@ def _sweep(periods: DataFrame, points: DataFrame, grid: int) -> DataFrame:
     )
     change = F.col("_change")
     return running(
-        bounds.unionByName(steps, allowMissingColumns=True),
+        materialize(bounds.unionByName(steps, allowMissingColumns=True), "sweep"),
         SUM,
         {"_amount_so_far": F.col("_amount"), "_opened": (change > 0).cast("int"), "_depth": change},
         keys=["series"],

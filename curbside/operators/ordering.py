@@ -86,6 +86,9 @@ def running(
         ).alias("_carried"),
         F.count("*").over(earlier_blocks).alias("_earlier"),
     ).where("_earlier > 0")
+    if block is None:
+        # Only one key can straddle each cut between even blocks, so this is a row per block at most.
+        carried = F.broadcast(carried)
 
     local = {name: fold.aggregate(value).over(so_far) for name, value in values.items()}
     whole = {name: fold.combine(F.col(name), F.col("_carried")[name]) for name in values}
@@ -113,15 +116,17 @@ def step_totals(rows: DataFrame, key: str, point: Sequence[str], measures: StepM
         in_even_blocks(rows.select(key, *point), [key, *point])
         .withColumn("_previous", F.lag(F.struct(*point)).over(within_block))
         .withColumn("_point", F.struct(*point))
+        .withColumns({f"_{name}": value for name, (_, value) in measured.items()})
+        # A block's first point is measured in the second pass, when its predecessor is known.
+        .withColumn("_inner_step", previous.isNotNull() & is_new)
     )
-    # A block's first point is measured in the second pass, when its predecessor is known.
-    inner_step = previous.isNotNull() & is_new
+    inner_step = F.col("_inner_step")
     blocks = steps.groupBy(BLOCK, key).agg(
-        F.min(current).alias("_point"),
+        F.min(F.when(previous.isNull(), current)).alias("_point"),
         F.max(current).alias("_last"),
         *(
-            fold.aggregate(F.when(inner_step, value)).alias(name)
-            for name, (fold, value) in measured.items()
+            fold.aggregate(F.when(inner_step, F.col(f"_{name}"))).alias(name)
+            for name, (fold, _) in measured.items()
         ),
     )
 

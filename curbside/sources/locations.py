@@ -46,12 +46,11 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern; none if it does not exist."""
-        matches = Location(self.spark, f"{self._escaped()}/{pattern}")._call("globStatus")
-        return sorted(status.getPath().getName() for status in matches or ())
+        return sorted(status.getPath().getName() for status in self._matches(pattern))
 
-    def modified_millis(self) -> int:
-        """When the file was last written, in milliseconds since the epoch."""
-        return self._call("getFileStatus").getModificationTime()
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in this folder matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
 
     def size(self) -> int:
         """The bytes in all files at or below this path."""
@@ -82,6 +81,9 @@ class Location:
         self.make_folder()
         return OwnedFolder(self.spark, self.path)
 
+    def _matches(self, pattern: str):
+        return Location(self.spark, f"{self._escaped()}/{pattern}")._call("globStatus") or ()
+
     def _escaped(self) -> str:
         return _GLOB_CHARACTERS.sub(r"\\\g<0>", self.path)
 

@@ -37,6 +37,10 @@ class FileSubscription:
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         return reader.load(location.as_glob() if location.is_file() else self.path, self.format)
 
+    def deliver(self, messages: DataFrame) -> None:
+        """Add envelopes to the folder, as when posting to a test subscription."""
+        messages.select(*ENVELOPE.names).write.save(self.path, self.format, mode="append")
+
 
 @dataclass(frozen=True)
 class KafkaSubscription:

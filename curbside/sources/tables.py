@@ -20,6 +20,9 @@ _VERSION = "version="
 _COMPLETE = "_COMPLETE"
 _APPENDS = "_appends"
 
+# The names that Spark does not treat as hidden.
+_DATA = "[!_.]*"
+
 # A stream replaces its table after every batch. It keeps this many of the versions that it wrote
 # itself, so that reads which are under way can finish.
 _OWN_VERSIONS_KEPT = 10
@@ -54,7 +57,7 @@ class Table:
         """Raise `TableError` unless the table exists and its files have the declared columns."""
         self._require_folder()
         current = self._current()
-        if _data_names(current):
+        if current.holds(_DATA):
             self._require_columns(self.spark.read.parquet(str(current)).schema, "stored")
         return self
 
@@ -77,7 +80,7 @@ class Table:
         self._require_folder()
         attempts = self.location / _APPENDS / write_id
         staged = _latest_version(attempts) or self._write_version(rows, attempts)
-        names = _data_names(staged)
+        names = staged.names(_DATA)
         # Spark writes one file even for no rows, and an idle stream must not litter its table.
         if len(names) == 1 and self._read(staged).isEmpty():
             return
@@ -134,10 +137,6 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _data_names(folder: Location) -> list[str]:
-    return folder.names("[!_.]*")
-
-
 def _version_numbers(parent: Location) -> list[int]:
     return [int(name.removeprefix(_VERSION)) for name in parent.names(f"{_VERSION}*")]
 

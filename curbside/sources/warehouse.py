@@ -37,3 +37,21 @@ class Warehouse:
         """The two aggregate tables side by side, for a warehouse that holds each window once."""
         sums = self.passenger_counts.read().withColumn("ride_status", F.lit(PICKUP))
         return self.status_counts.read().join(sums, WINDOW_KEY, "left").select(*RIDE_TOTALS.names)
+
+    def stored_amounts(self) -> DataFrame:
+        """The three result tables in one shape, for comparing runs: an `amount` for each row of
+        the aggregate tables, and the number of landed rows for each status."""
+        counts = self.status_counts.read().select(
+            F.lit("status_counts"), "ride_status", "window_start", "count"
+        )
+        sums = self.passenger_counts.read().select(
+            F.lit("passenger_counts"), F.lit(PICKUP), "window_start", "sum_passengers"
+        )
+        landed = (
+            self.filtered_records.read()
+            .groupBy("ride_status")
+            .count()
+            .select(F.lit("filtered_records"), "ride_status", F.lit(None), "count")
+        )
+        amounts = counts.union(sums).union(landed)
+        return amounts.toDF("target", "ride_status", "window_start", "amount")

@@ -63,7 +63,7 @@ def run_ride_job(run: StreamRun, warehouse: Warehouse, options: JobOptions = DEF
     rejects = warehouse.rejected_messages.create().require()
     warehouse.dropped_duplicates.create().require()
 
-    intake = _intake(run)
+    intake = run.once(_screened(run))
     handover = (run.folder / "handover").make_folder()
     handed_over = run.spark.readStream.schema(intake.schema.toDDL()).parquet(str(handover))
     stops = run.watermarked(handed_over.where("reason IS NULL"), options.close_after_seconds)
@@ -79,10 +79,18 @@ def run_ride_job(run: StreamRun, warehouse: Warehouse, options: JobOptions = DEF
     )
 
 
-def run_landing(run: StreamRun, rejects: Table, records: Table | None = None) -> None:
-    """The job without its windows: keep the rejects, and the stops too if `records` is given."""
-    store = partial(_store_messages, rejects.require(), records and records.require())
-    run.execute(Output(INTAKE, _intake(run), store))
+def run_landing(run: StreamRun, warehouse: Warehouse) -> None:
+    """The job without its windows: land the stops and keep the rejects."""
+    records = warehouse.filtered_records.require()
+    rejects = warehouse.rejected_messages.create().require()
+    intake = run.once(_screened(run))
+    run.execute(Output(INTAKE, intake, partial(_store_messages, rejects, records)))
+
+
+def run_quarantine(run: StreamRun, target: Table) -> None:
+    """Append every invalid message once, with its unchanged payload and the reason."""
+    rejects = run.once(_screened(run).where("reason IS NOT NULL"))
+    run.execute(Output(INTAKE, rejects, partial(_store_messages, target.require(), None)))
 
 
 def ride_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,24 +148,22 @@ def append_to_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_filtered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pickup and dropoff of the stream, with the time at which it was landed."""
     warehouse = Warehouse.scratch(spark)
-    run_landing(replay_run(spark, data_dir), warehouse.rejected_messages, warehouse.filtered_records)
+    run_landing(replay_run(spark, data_dir), warehouse)
     return warehouse.filtered_records.read()
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid message of the stream, with the reason and the size of the kept payload."""
     rejects = Warehouse.scratch(spark).rejected_messages
-    run_landing(replay_run(spark, data_dir), rejects)
+    run_quarantine(replay_run(spark, data_dir), rejects)
     return rejects.read().withColumn("data_bytes", payload_bytes()).drop("data")
 
 
-def _intake(run: StreamRun) -> DataFrame:
-    """Each stop and each invalid message once. Only the invalid ones keep their payload."""
+def _screened(run: StreamRun) -> DataFrame:
+    """The stops and the invalid messages. Only the invalid ones keep their payload."""
     kept_payload = F.when(F.col("reason").isNotNull(), F.col("data")).alias("data")
-    return run.once(
-        stops_and_rejects(run.messages()).select(
-            "message_id", "publish_time", *REQUIRED_FIELDS, "reason", kept_payload
-        )
+    return stops_and_rejects(run.messages()).select(
+        "message_id", "publish_time", *REQUIRED_FIELDS, "reason", kept_payload
     )
 
 

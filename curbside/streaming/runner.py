@@ -156,6 +156,9 @@ class StreamRun:
     def execute(self, *stages: Output | Sequence[Output]) -> None:
         """Run the job's queries for as long as `until` says. Each stage may read the one before."""
         stages = [[stage] if isinstance(stage, Output) else stage for stage in stages]
+        marker = self._end_folder() / "marker"
+        if marker.exists() and self.until is not Until.END:
+            raise RuntimeError(f"the stream of {self.checkpoint} has ended; use a new checkpoint")
         if self.until is Until.STOPPED:
             self._run_together([output for stage in stages for output in stage])
             return
@@ -164,7 +167,6 @@ class StreamRun:
             for stage in stages:
                 self._run_together(stage)
         if self.until is Until.END:
-            marker = self._end_folder() / "marker"
             if not marker.exists():
                 marker.write_line("end of stream")
             for stage in stages:

@@ -20,20 +20,24 @@ def run_sql(data_dir: Path, statement: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     """The rows as plain tuples in a fixed order, with timestamps as instants."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     rows = zip(*(table[name].to_pylist() for name in names or table.column_names))
     return sorted(rows, key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows; doubles may differ by the order of their additions."""
-    table = actual.toArrow()
+    table = _as_table(actual)
     assert _columns(table) == _columns(expected)
     assert len(table) == len(expected)
     for found, wanted in zip(rows_of(table), rows_of(expected)):
         assert all(map(_same_value, found, wanted)), f"{found} != {wanted}"
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

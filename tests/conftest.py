@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
     )
@@ -31,10 +32,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def many_partitions(spark):
+@contextmanager
+def uncoalesced(spark):
     """Keep small inputs spread over all shuffle partitions, as large ones would be."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    with uncoalesced(spark):
+        yield

@@ -1,15 +1,49 @@
 """Every query with an exact result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbside.catalog import QUERIES
 from curbside.definitions import defined_queries, definition
+from tests.awkward_data import write_awkward_tables, write_empty_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import uncoalesced
+
+LISTINGS = ("latest_records", "latest_status_counts", "latest_passenger_counts")
+
+
+@pytest.fixture(scope="module", params=["recorded", "awkward", "empty"])
+def data_dir(request, data_root, tmp_path_factory):
+    if request.param == "recorded":
+        return data_root / "sf0.01"
+    write = write_awkward_tables if request.param == "awkward" else write_empty_tables
+    return write(tmp_path_factory.mktemp(request.param))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries' results. On such small tables they are much faster side by side."""
+    items = [item for item in request.session.items if item.module is request.module]
+    names = {item.callspec.params["name"] for item in items}
+
+    def run(name):
+        return QUERIES[name](spark, str(data_dir)).toArrow()
+
+    with uncoalesced(spark), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", sorted(defined_queries()))
-def test_on_the_recorded_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    expected = run_sql(data_dir, definition(name))
-    assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
+def test_equals_its_definition(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(data_dir, definition(name)))
+
+
+@pytest.mark.parametrize("name", LISTINGS)
+def test_listing_keeps_its_order(results, data_dir, name):
+    assert results[name].result().to_pylist() == run_sql(data_dir, definition(name)).to_pylist()
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - defined_queries()))
+def test_runs_without_a_definition(results, name):
+    assert results[name].result().num_columns > 0
