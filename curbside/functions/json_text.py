@@ -3,6 +3,9 @@
 Strict means RFC 8259 plus bare NaN, Infinity and -Infinity. On its own `from_json` is more
 forgiving: it ignores whatever follows the first value, takes single quotes and a few more
 spellings of infinity, and with a struct schema cannot tell an absent key from a null one.
+
+As the RFC allows, there are limits: 1,000 levels of nesting, 50,000 characters in a key and
+100,000 in a number.
 """
 
 from collections.abc import Callable
@@ -11,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampType
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "maxNumLen": "100000", "maxStringLen": str(2**31 - 1)}
 
 # A string token; the group holds everything after the opening quote.
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
@@ -22,7 +25,8 @@ _NON_FINITE_TEXTS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 _INTEGER = r"\A-?[0-9]++\z"
 _NUMBER = r"\A(?:-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
-_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)\z"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
+_INSTANT = rf"\A(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z\z|{_OFFSET})"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -99,7 +103,7 @@ def member_types(text: Column) -> Column:
         )
         return F.struct(F.substr(member["key"], F.lit(2)).alias("key"), json_type.alias("value"))
 
-    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>")), typed)
+    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)), typed)
 
 
 def read_as(text: Column, data_type: DataType) -> Column:
@@ -110,8 +114,13 @@ def read_as(text: Column, data_type: DataType) -> Column:
     """
     if isinstance(data_type, StringType):
         return text
-    spellings = {IntegralType: _INTEGER, DoubleType: _NUMBER, TimestampType: _INSTANT}
-    for kind, spelling in spellings.items():
-        if isinstance(data_type, kind):
-            return F.when(text.rlike(spelling), text.try_cast(data_type))
+    if isinstance(data_type, IntegralType):
+        return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    if isinstance(data_type, DoubleType):
+        return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    if isinstance(data_type, TimestampType):
+        # The offset is applied apart, because a cast takes none beyond 18 hours.
+        wall_clock = F.regexp_replace(text, _OFFSET, "Z").try_cast(data_type)
+        offset = F.regexp_extract(text, _OFFSET, 0).try_cast("interval hour to minute")
+        return F.when(text.rlike(_INSTANT), F.coalesce(wall_clock - offset, wall_clock))
     raise TypeError(f"JSON values cannot be read as {data_type.simpleString()}")

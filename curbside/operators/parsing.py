@@ -40,7 +40,7 @@ UNPARSABLE = (BAD_ENCODING, NOT_JSON, NOT_OBJECT)
 _PLAIN_STRING = f'"([{string.ascii_letters}{string.digits}-]*+)"'
 _PLAIN_INTEGER = r"(0|-?+[1-9][0-9]{0,17}+)"
 _PLAIN_NUMBER = r"(-?+(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,40}+)?+)"
-_PLAIN_INSTANT = r'"([1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:[+-]\d\d:\d\d|Z))"'
+_PLAIN_INSTANT = r'"([1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:[+-]0\d:\d\d|Z))"'
 _USUAL_MEMBERS = {
     "ride_id": _PLAIN_STRING,
     "point_idx": _PLAIN_INTEGER,
@@ -207,10 +207,12 @@ def _strict_lane(members: Column, fields: Sequence[str]) -> Column:
         member_text(members, "passenger_count"),
         lambda count: count.isNotNull() & read_as(count, LONG).isNull(),
     )
-    return F.struct(
-        *(read_as(member_text(members, name), PAYLOAD[name].dataType).alias(name) for name in fields),
-        reason.when(bad_count, BAD_TYPE).alias("reason"),
-    )
+
+    def typed(name: str) -> Column:
+        data_type = PAYLOAD[name].dataType
+        return let(member_text(members, name), lambda text: read_as(text, data_type)).alias(name)
+
+    return F.struct(*map(typed, fields), reason.when(bad_count, BAD_TYPE).alias("reason"))
 
 
 @cache

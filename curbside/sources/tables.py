@@ -56,14 +56,14 @@ class Table:
     def require(self) -> Table:
         """Raise `TableError` unless the table exists and its files have the declared columns."""
         self._require_folder()
-        current = self._current()
-        if current.holds(_DATA):
-            self._require_columns(self.spark.read.parquet(str(current)).schema, "stored")
+        paths = self._current_paths()
+        if paths and self._current().holds(_DATA):
+            self._require_columns(self.spark.read.parquet(*paths).schema, "stored")
         return self
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._read(self._current())
+        return self._read(*self._current_paths())
 
     def size(self) -> int:
         """The bytes that the current rows take up."""
@@ -82,7 +82,7 @@ class Table:
         staged = _latest_version(attempts) or self._write_version(rows, attempts)
         names = staged.names(_DATA)
         # Spark writes one file even for no rows, and an idle stream must not litter its table.
-        if len(names) == 1 and self._read(staged).isEmpty():
+        if len(names) == 1 and self._read(str(staged)).isEmpty():
             return
         current = self._current()
         for name in names:
@@ -107,8 +107,15 @@ class Table:
     def _current(self) -> Location:
         return _latest_version(self.location) or self.location
 
-    def _read(self, folder: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(str(folder))
+    def _current_paths(self) -> list[str]:
+        """The current folder; or its files one by one, if an unfinished version lies among them."""
+        current = self._current()
+        if not current.holds(f"{_VERSION}*"):
+            return [str(current)]
+        return [str(current / name) for name in current.names(_DATA) if _VERSION not in name]
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write_version(self, rows: DataFrame, parent: Location) -> OwnedFolder:
         rows = rows.select(*(name for name in self.schema.names if name in rows.columns))

@@ -62,6 +62,7 @@ def run_ride_job(run: StreamRun, warehouse: Warehouse, options: JobOptions = DEF
     records = warehouse.filtered_records.require() if options.raw_messages else None
     rejects = warehouse.rejected_messages.create().require()
     warehouse.dropped_duplicates.create().require()
+    run.pin(windows=options.windows, deduplicate=options.deduplicate)
 
     intake = run.once(_screened(run))
     handover = (run.folder / "handover").make_folder()

@@ -10,6 +10,7 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from enum import Enum
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ class StreamRun:
     until: Until = Until.END
     lateness_seconds: int = RETENTION_SECONDS
     purge_before: datetime | None = None
-    trigger_seconds: int = 1
+    trigger_seconds: int = 5
 
     @property
     def folder(self) -> Location:
@@ -146,6 +147,15 @@ class StreamRun:
         """A table that is part of the job's saved progress."""
         return Table(self.spark, self.folder / "tables" / name, schema).create()
 
+    def pin(self, **options) -> None:
+        """Refuse to go on if an earlier run built its state with other values of these options."""
+        folder = self.folder / "options"
+        for name, value in options.items():
+            wanted = quote(repr(value), safe="")
+            pinned = (folder / name).names() or [(folder / name / wanted).make_folder().name]
+            if pinned != [wanted]:
+                raise RuntimeError(f"{self.checkpoint} was started with {name}={unquote(pinned[0])}")
+
     def write_id(self, step: str) -> str:
         """A name for one step's write that is the same in all runs which share the checkpoint."""
         identity = self.folder / "identity"
