@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="curbside", description="Ride-status analytics on Spark.")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument("--log-level", default="INFO", choices=logging.getLevelNamesMapping())
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     _add_warehouse(_add_command(commands, "create-tables", _create_tables))

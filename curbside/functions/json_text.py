@@ -77,10 +77,11 @@ def has_member(members: Column, key: str) -> Column:
 def member_text(members: Column, key: Column | str) -> Column:
     """The value of the key's last occurrence, null if there is none."""
     last = F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))
-    return let(
-        last["value"],
-        lambda text: F.when(text.isin(*_NON_FINITE_TEXTS), F.btrim(text, F.lit('"'))).otherwise(text),
-    )
+
+    def unquoted(text: Column) -> Column:
+        return F.when(text.isin(*_NON_FINITE_TEXTS), F.btrim(text, F.lit('"'))).otherwise(text)
+
+    return let(last["value"], unquoted)
 
 
 def member_types(text: Column) -> Column:

@@ -28,18 +28,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on from its lower end to the least node which that end links to."""
     least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    moved = F.coalesce("least", "root").alias("root")
+    return links.join(least, "root", "left").select("node", moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all the lower nodes that it links to, to the least of those."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return links.join(least, "node").select(moved, "least").toDF("node", "root").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that links to a lower one has no other link at all."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("links"))
+    degrees = ends.groupBy("end").agg(
+        F.max("is_upper").alias("is_upper"), F.count("*").alias("links")
+    )
     return degrees.where("is_upper = 1 AND links > 1").isEmpty()

@@ -140,8 +140,8 @@ def gaps_between_periods(periods: DataFrame, points: DataFrame) -> DataFrame:
 def _common_grid(periods: DataFrame) -> int:
     """The coarsest grid that holds all bounds, so that no period ends inside one of its steps."""
     start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
-    fitting = F.coalesce(*(F.when((start % grid == 0) & (end % grid == 0), grid) for grid in _GRIDS))
-    return periods.agg(F.min(fitting)).first()[0] or _GRIDS[0]
+    fitting = [F.when((start % grid == 0) & (end % grid == 0), grid) for grid in _GRIDS]
+    return periods.agg(F.min(F.coalesce(*fitting))).first()[0] or _GRIDS[0]
 
 
 def _sweep(periods: DataFrame, points: DataFrame, grid: int) -> DataFrame:
@@ -150,7 +150,9 @@ def _sweep(periods: DataFrame, points: DataFrame, grid: int) -> DataFrame:
     covers = (F.col("window_start") < F.col("window_end")).cast("int")
 
     def bound(kind: int, time: str, change: Column) -> Column:
-        return F.struct(F.lit(kind).alias("_kind"), F.col(time).alias("_time"), change.alias("_change"))
+        return F.struct(
+            F.lit(kind).alias("_kind"), F.col(time).alias("_time"), change.alias("_change")
+        )
 
     both = F.array(bound(_OPENS, "window_start", covers), bound(_CLOSES, "window_end", -covers))
     bounds = (

@@ -73,7 +73,11 @@ def running(
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     )
-    so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = (
+        Window.partitionBy(*keys, BLOCK)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
 
     summaries = rows.groupBy(*keys, BLOCK).agg(
         *(fold.aggregate(value).alias(name) for name, value in values.items())
@@ -87,7 +91,7 @@ def running(
         F.count("*").over(earlier_blocks).alias("_earlier"),
     ).where("_earlier > 0")
     if block is None:
-        # Only one key can straddle each cut between even blocks, so this is a row per block at most.
+        # Only one key can straddle a cut between even blocks, so there is at most a row per block.
         carried = F.broadcast(carried)
 
     local = {name: fold.aggregate(value).over(so_far) for name, value in values.items()}
@@ -100,7 +104,9 @@ def running(
     )
 
 
-def step_totals(rows: DataFrame, key: str, point: Sequence[str], measures: StepMeasures) -> DataFrame:
+def step_totals(
+    rows: DataFrame, key: str, point: Sequence[str], measures: StepMeasures
+) -> DataFrame:
     """Walk through each key's distinct points in order, and total what is measured at each step.
 
     A point is a struct of the `point` columns, which also give the order. `measures` is applied

@@ -25,7 +25,17 @@ from curbside.functions.json_text import (
     read_as,
 )
 from curbside.functions.numbers import finite
-from curbside.schemas import DOUBLE, ENROUTE, LONG, PAYLOAD, REQUIRED_FIELDS, STOP_STATUSES
+from curbside.schemas import (
+    DOUBLE,
+    ENROUTE,
+    INT,
+    LONG,
+    PAYLOAD,
+    REQUIRED_FIELDS,
+    STOP_STATUSES,
+    TEXT,
+    TIME,
+)
 
 # Why a message is rejected; the first reason that applies is given.
 BAD_ENCODING = "bad_encoding"
@@ -35,23 +45,17 @@ MISSING = "missing:"
 BAD_TYPE = "bad_type"
 UNPARSABLE = (BAD_ENCODING, NOT_JSON, NOT_OBJECT)
 
-# The usual layout: these nine members in this order, without white space or escapes. Each pattern
-# captures its value, and none lets a comma through.
-_PLAIN_STRING = f'"([{string.ascii_letters}{string.digits}-]*+)"'
-_PLAIN_INTEGER = r"(0|-?+[1-9][0-9]{0,17}+)"
-_PLAIN_NUMBER = r"(-?+(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]{1,40}+)?+)"
-_PLAIN_INSTANT = r'"([1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?+(?:[+-]0\d:\d\d|Z))"'
-_USUAL_MEMBERS = {
-    "ride_id": _PLAIN_STRING,
-    "point_idx": _PLAIN_INTEGER,
-    "latitude": _PLAIN_NUMBER,
-    "longitude": _PLAIN_NUMBER,
-    "timestamp": _PLAIN_INSTANT,
-    "meter_reading": _PLAIN_NUMBER,
-    "meter_increment": _PLAIN_NUMBER,
-    "ride_status": _PLAIN_STRING,
-    "passenger_count": _PLAIN_INTEGER,
+# The usual layout: the nine payload fields in their declared order, without white space or
+# escapes. No pattern lets a comma through, nor takes a character that may follow it, so a
+# mismatch is found in linear time. Java matches listed characters faster than several ranges.
+_USUAL_VALUES = {
+    TEXT: f"[{string.ascii_letters}{string.digits}-]*",
+    INT: r"(?!0\d)\d+",
+    LONG: r"(?!0\d)\d{1,18}",
+    DOUBLE: r"-?(?!0\d)\d+(?:\.\d+)?",
+    TIME: r"[1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:[+-]0\d:\d\d|Z)",
 }
+_QUOTED = (TEXT, TIME)
 
 # What precedes the last two bytes of nearly every message of the feed.
 _ENROUTE_TAIL = f',"ride_status":"{ENROUTE}","passenger_count":'.encode()
@@ -91,7 +95,7 @@ def distinct_stops(messages: DataFrame, *columns: Column | str) -> DataFrame:
 
 def stops_and_rejects(messages: DataFrame) -> DataFrame:
     """`screen`, less the valid messages that are not stops. Every payload is validated."""
-    routine = _text().rlike(_layout({**_USUAL_MEMBERS, "ride_status": f'"{ENROUTE}"'}))
+    routine = _text().rlike(_layout(ride_status=ENROUTE))
     others = messages.where(F.col("data").isNull() | ~routine)
     return screen(others).where(F.col("reason").isNotNull() | is_stop())
 
@@ -117,10 +121,10 @@ def usual_shape() -> Column:
     return F.array(
         *(
             F.struct(
-                F.lit(name).alias("field"),
-                F.lit("string" if pattern.startswith('"') else "number").alias("json_type"),
+                F.lit(field.name).alias("field"),
+                F.lit("string" if field.dataType in _QUOTED else "number").alias("json_type"),
             )
-            for name, pattern in _USUAL_MEMBERS.items()
+            for field in PAYLOAD
         )
     )
 
@@ -139,7 +143,7 @@ def unusual_shape() -> Column:
         )
 
     return (
-        F.when(_text().rlike(_layout(_USUAL_MEMBERS)), None)
+        F.when(_text().rlike(_layout()), None)
         .when(_members().isNotNull(), let(member_types(_text()), last_of_each))
         .otherwise(F.array())
     )
@@ -149,9 +153,10 @@ def unusual_shape() -> Column:
 def payload_number(field: str) -> Column:
     """Any top-level field of a valid payload, if its value is a finite, unquoted number."""
     text = _text()
-    value = F.when(member_text(member_types(text), field) == "number", member_text(_members(), field))
-    if _USUAL_MEMBERS.get(field) in (_PLAIN_NUMBER, _PLAIN_INTEGER):
-        value = F.when(text.rlike(_layout(_USUAL_MEMBERS)), _usual_values([field])).otherwise(value)
+    is_number = member_text(member_types(text), field) == "number"
+    value = F.when(is_number, member_text(_members(), field))
+    if field in PAYLOAD.names and PAYLOAD[field].dataType not in _QUOTED:
+        value = F.when(text.rlike(_layout()), _usual_values([field])).otherwise(value)
     return finite(value.try_cast(DOUBLE))
 
 
@@ -159,15 +164,22 @@ def _text() -> Column:
     return F.col("data").cast("string")
 
 
-def _layout(members: dict[str, str]) -> str:
-    body = ",".join(f'"{name}":{pattern}' for name, pattern in members.items())
-    return rf"\A\{{{body}\}}\z"
+def _layout(captured: Sequence[str] = (), **literals: str) -> str:
+    """The usual layout as a pattern, with groups for some fields and fixed values for others."""
+    members = []
+    for field in PAYLOAD:
+        value = literals.get(field.name, _USUAL_VALUES[field.dataType])
+        value = f"({value})" if field.name in captured else value
+        value = f'"{value}"' if field.dataType in _QUOTED else value
+        members.append(f'"{field.name}":{value}')
+    return r"\A\{" + ",".join(members) + r"\}\z"
 
 
 def _usual_values(fields: Sequence[str]) -> Column:
     """The fields' values joined by commas. A payload in another layout comes back no shorter."""
-    groups = [f"${list(_USUAL_MEMBERS).index(name) + 1}" for name in fields]
-    return F.regexp_replace(_text(), _layout(_USUAL_MEMBERS), ",".join(groups))
+    groups = sorted(fields, key=PAYLOAD.names.index)
+    joined = ",".join(f"${groups.index(name) + 1}" for name in fields)
+    return F.regexp_replace(_text(), _layout(fields), joined)
 
 
 @cache
@@ -194,7 +206,7 @@ def _members() -> Column:
 def _why_no_object() -> Column:
     return (
         F.when(~F.is_valid_utf8(_text()), BAD_ENCODING)
-        .when(is_json(_text()), NOT_OBJECT)
+        .when(~_text().startswith("{") & is_json(_text()), NOT_OBJECT)
         .otherwise(NOT_JSON)
     )
 

@@ -141,8 +141,9 @@ def on_pickups(value: Column) -> Column:
 
 
 def rows_in_every_hour(rows: DataFrame, time: str) -> DataFrame:
-    """The `count` of rows for each UTC hour `window_start` from the first to the last, 0 included."""
-    counts = rows.where(F.col(time).isNotNull()).groupBy(period_index(time, HOUR).alias("hour")).count()
+    """The `count` of rows, 0 included, for each UTC hour `window_start` from first to last."""
+    hour = period_index(time, HOUR).alias("hour")
+    counts = rows.where(F.col(time).isNotNull()).groupBy(hour).count()
     start, last = F.col("start"), F.col("last")
     every_hour = (
         # Using the count keeps this branch's shuffle equal to the other's, so `rows` is read once.
@@ -150,7 +151,8 @@ def rows_in_every_hour(rows: DataFrame, time: str) -> DataFrame:
         .agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         # Two steps, so that a stray date in a far century does not make one enormous array.
         .withColumn("start", F.explode(F.sequence("first", last, F.lit(_HOURS_PER_SEQUENCE))))
-        .select(F.explode(F.sequence(start, F.least(start + (_HOURS_PER_SEQUENCE - 1), last))), F.lit(0))
+        .withColumn("end", F.least(start + (_HOURS_PER_SEQUENCE - 1), last))
+        .select(F.explode(F.sequence(start, "end")), F.lit(0))
     )
     return (
         counts.union(every_hour)

@@ -18,7 +18,8 @@ def lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = (
         read_dataset(spark, data_dir, "filtered_records")
         .where("timestamp IS NOT NULL")
-        .select(utc_date("processed").alias("day"), micros_between("timestamp", "processed").alias("lag"))
+        .select(utc_date("processed"), micros_between("timestamp", "processed"))
+        .toDF("day", "lag")
     )
     lag = F.col("lag")
     days = order_statistics(
@@ -45,7 +46,7 @@ def backlog_by_minute(
     A row that seems to have waited beyond the subscription's retention has a wrong clock.
     """
     records = read_dataset(spark, data_dir, "filtered_records")
-    plausible = records.where(micros_between("timestamp", "processed") <= retention_seconds * SECOND)
+    plausible = records.where(seconds_between("timestamp", "processed") <= retention_seconds)
     return open_by_minute(plausible, "timestamp", "processed", F.lit(1)).select(
         "at_time",
         F.col("spans").alias("waiting"),

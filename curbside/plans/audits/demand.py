@@ -80,8 +80,9 @@ def hourly_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(baseline >= _UNUSUAL_FACTOR * records + _UNUSUAL_MARGIN, "low")
         .otherwise("normal")
     )
+    like_hours = Window.partitionBy(demand_slot("window_start"))
     return (
         hours.withColumnRenamed("count", "records")
-        .withColumn("baseline", F.median(records).over(Window.partitionBy(demand_slot("window_start"))))
+        .withColumn("baseline", F.median(records).over(like_hours))
         .withColumn("verdict", verdict)
     )

@@ -11,7 +11,8 @@ compared AS (
         stored, count(timestamp) AS recomputed
     FROM windows AS w
     FULL JOIN (SELECT * FROM filtered_records WHERE timestamp IS NOT NULL) AS r
-        ON r.ride_status = w.ride_status AND timestamp >= w.window_start AND timestamp < w.window_end
+        ON r.ride_status = w.ride_status
+        AND timestamp >= w.window_start AND timestamp < w.window_end
     GROUP BY ALL
 )
 SELECT *, coalesce(stored, 0) - recomputed AS diff FROM compared

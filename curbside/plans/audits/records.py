@@ -36,7 +36,8 @@ def duplicate_check(spark: SparkSession, data_dir: str, status: str = DROPOFF) -
     return (
         read_dataset(spark, data_dir, "filtered_records")
         .where((F.col("ride_status") == status) & (F.col("processed") < F.current_timestamp()))
-        .agg(F.count_distinct("ride_id").alias("distinct_recno"), F.count("ride_id").alias("all_recno"))
+        .agg(F.count_distinct("ride_id"), F.count("ride_id"))
+        .toDF("distinct_recno", "all_recno")
     )
 
 

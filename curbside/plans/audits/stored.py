@@ -41,7 +41,8 @@ def stored_window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = counts.select(status.alias("series"), "window_start", "window_end").union(
         sums.select(F.lit(_PASSENGERS), "window_start", "window_end")
     )
-    series = F.when(status == PICKUP, F.array(status, F.lit(_PASSENGERS))).otherwise(F.array(status))
+    own_series = F.array(status)
+    series = F.when(status == PICKUP, F.array_append(own_series, _PASSENGERS)).otherwise(own_series)
     points = _landed(spark, data_dir, series=F.explode(series), amount=F.lit(1))
     return gaps_between_periods(periods, points).select(
         "series",
@@ -87,4 +88,5 @@ def _landed(spark: SparkSession, data_dir: str, series: Column, amount: Column)
 
 def _comparison() -> list[Column]:
     stored, recomputed = F.col("stored"), F.col("recomputed")
-    return [stored, recomputed, F.try_subtract(F.coalesce(stored, F.lit(0)), recomputed).alias("diff")]
+    difference = F.try_subtract(F.coalesce(stored, F.lit(0)), recomputed)
+    return [stored, recomputed, difference.alias("diff")]

@@ -6,6 +6,7 @@ WITH hours AS (
     GROUP BY ALL
 )
 SELECT isodow(local_hour)::INTEGER AS weekday, hour(local_hour)::INTEGER AS hour_of_day,
-    count(*) AS hours, sum(trips)::BIGINT AS trips, max(trips) AS peak_trips, avg(trips) AS mean_trips
+    count(*) AS hours, sum(trips)::BIGINT AS trips, max(trips) AS peak_trips,
+    avg(trips) AS mean_trips
 FROM hours
 GROUP BY ALL

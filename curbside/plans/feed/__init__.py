@@ -1,18 +1,25 @@
-"""Reports on a recorded subscription: its contents, its repeats and its timing."""
+"""Reports on a recorded subscription: its contents, its rejects, its repeats and its timing."""
 
+from curbside.plans.feed.any_table import count_groups_any_table, total_field_any_table
 from curbside.plans.feed.contents import message_verdicts, parse_messages, payload_field_profile
 from curbside.plans.feed.duplicates import (
-    count_groups_any_table,
     dedup_leakage,
     duplicate_sources,
     duplicates_dropped,
     history_precheck,
 )
-from curbside.plans.feed.timing import lateness_tradeoff, message_rates, window_clock_drift
+from curbside.plans.feed.rejects import rejects_by_reason, rejects_by_sender
+from curbside.plans.feed.timing import (
+    delivery_disorder,
+    lateness_tradeoff,
+    message_rates,
+    window_clock_drift,
+)
 
 __all__ = [
     "count_groups_any_table",
     "dedup_leakage",
+    "delivery_disorder",
     "duplicate_sources",
     "duplicates_dropped",
     "history_precheck",
@@ -21,5 +28,8 @@ __all__ = [
     "message_verdicts",
     "parse_messages",
     "payload_field_profile",
+    "rejects_by_reason",
+    "rejects_by_sender",
+    "total_field_any_table",
     "window_clock_drift",
 ]

@@ -8,14 +8,18 @@ from curbside.schemas import REQUIRED_FIELDS
 from curbside.sources.datasets import read_dataset
 
 
-def parse_messages(spark: SparkSession, data_dir: str, subscription: str = "ride_messages") -> DataFrame:
+def parse_messages(
+    spark: SparkSession, data_dir: str, subscription: str = "ride_messages"
+) -> DataFrame:
     """Each valid message once, of any status, with the four fields that the jobs use."""
     messages = valid_messages(read_dataset(spark, data_dir, subscription))
     # A redelivery repeats the whole message, so equal ids give equal rows.
     return messages.select("message_id", "publish_time", *REQUIRED_FIELDS).distinct()
 
 
-def message_verdicts(spark: SparkSession, data_dir: str, subscription: str = "test_messages") -> DataFrame:
+def message_verdicts(
+    spark: SparkSession, data_dir: str, subscription: str = "test_messages"
+) -> DataFrame:
     """For each message: 'keep', 'filtered' for its status, or the reason why it is rejected."""
     fields = ("ride_status", "passenger_count")
     kept = F.col("reason").isNull() & is_stop()

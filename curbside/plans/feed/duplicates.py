@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from curbside.functions.times import SECOND, period_index
 from curbside.operators.membership import BloomFilter
 from curbside.operators.parsing import distinct_stops, valid_stops
-from curbside.operators.windows import Windows, ride_totals, window_totals
+from curbside.operators.windows import Windows, ride_totals
+from curbside.schemas import WINDOW_KEY
 from curbside.sources.datasets import read_dataset
-from curbside.sources.warehouse import WINDOW_KEY
 
 
 def duplicates_dropped(spark: SparkSession, data_dir: str, window_seconds: int = 3600) -> DataFrame:
@@ -27,22 +27,6 @@ def duplicates_dropped(spark: SparkSession, data_dir: str, window_seconds: int =
     )
 
 
-def count_groups_any_table(
-    spark: SparkSession,
-    data_dir: str,
-    table: str = "events",
-    time: str = "ts",
-    group: str = "event_type",
-    once_per: str = "user_id",
-    label: str = "group",
-    window_seconds: int = 86400,
-) -> DataFrame:
-    """The job's windowed count, with and without repeated ids, on any table."""
-    rows = read_dataset(spark, data_dir, table)
-    windows = Windows(window_seconds)
-    return window_totals(rows, windows, time=time, group=group, label=label, once_per=once_per)
-
-
 def duplicate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries of stops by cause: 'first', 'redelivered' by the broker, 'republished' by the
     source with the same bytes as before, or 'conflicting' with other bytes.
@@ -74,7 +58,7 @@ def duplicate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_leakage(
     spark: SparkSession, data_dir: str, window_lengths: Sequence[int] = (60, 3600, 86400)
 ) -> DataFrame:
-    """For each window length in seconds: how many repeats fall into another window and slip past."""
+    """For each window length in seconds: how many repeats slip past in another window."""
     stops = distinct_stops(read_dataset(spark, data_dir, "ride_messages"), "ride_id", "ride_status")
     messages = F.count("*")
 
@@ -91,7 +75,11 @@ def dedup_leakage(
     ]
     return (
         stops.groupBy("ride_status")
-        .agg(messages.alias("messages"), repeats_within().alias("repeats"), F.array(per_length).alias("lengths"))
+        .agg(
+            messages.alias("messages"),
+            repeats_within().alias("repeats"),
+            F.array(per_length).alias("lengths"),
+        )
         .select("*", F.inline("lengths"))
         .select("window_seconds", "ride_status", "messages", "repeats", "caught")
         .withColumn("leaked", F.col("repeats") - F.col("caught"))

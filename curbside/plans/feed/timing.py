@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import HOUR, SECOND, floor_time, micros_between
+from curbside.operators.arrivals import arrival, with_delivery_clock
 from curbside.operators.parsing import distinct_stops
 from curbside.sources.datasets import read_dataset
 
@@ -56,10 +57,9 @@ def window_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "moved_in": by_publish & moved,
         "moved_out": ~by_publish & moved,
     }
+    clocks = ["publish_hour", "source_hour"]
     return (
-        transitions.unpivot(
-            ["ride_status", "stops", "moved"], ["publish_hour", "source_hour"], "clock", "window_start"
-        )
+        transitions.unpivot(["ride_status", "stops", "moved"], clocks, "clock", "window_start")
         .groupBy("window_start", "ride_status")
         .agg(
             *(
@@ -78,7 +78,7 @@ def lateness_tradeoff(
 ) -> DataFrame:
     """The share of stops that source-time windows would miss, by length and seconds held open."""
 
-    def outcome(window_seconds: int, hold_seconds: int):
+    def outcome(window_seconds: int, hold_seconds: int) -> Column:
         age = micros_between(floor_time("timestamp", window_seconds * SECOND), "publish_time")
         return F.struct(
             F.lit(window_seconds).alias("window_seconds"),
@@ -96,6 +96,35 @@ def lateness_tradeoff(
     )
 
 
+def delivery_disorder(
+    spark: SparkSession, data_dir: str, latenesses: Sequence[int] = (0, 10, 60, 600, 3600, 21600)
+) -> DataFrame:
+    """For choosing a job's lateness: the messages that each candidate, in seconds, could lose.
+
+    A message is at risk if its first delivery lags further than that behind the newest publish
+    time delivered before it. Whether it is really lost depends on where the batches are cut.
+    """
+    deliveries = read_dataset(spark, data_dir, "ride_messages")
+    behind = F.col("behind")
+    outcomes = [
+        F.struct(
+            F.lit(seconds).alias("lateness_seconds"),
+            F.count("*").alias("messages"),
+            F.count_if(behind > seconds * SECOND).alias("at_risk"),
+            F.avg((behind > seconds * SECOND).cast("int")).alias("at_risk_share"),
+            (F.max(behind) / SECOND).alias("worst_seconds"),
+        )
+        for seconds in latenesses
+    ]
+    return (
+        with_delivery_clock(deliveries.select("message_id", "publish_time", arrival()))
+        .groupBy("message_id")
+        .agg(F.min(micros_between("publish_time", "clock")).alias("behind"))
+        .agg(F.array(outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
 def _timed_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_dataset(spark, data_dir, "ride_messages")
     return distinct_stops(messages, "ride_status", "timestamp").where("timestamp IS NOT NULL")

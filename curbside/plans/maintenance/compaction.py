@@ -18,11 +18,14 @@ def first_landings(records: DataFrame) -> DataFrame:
     landing = F.row_number().over(Window.partitionBy("ride_id", "ride_status").orderBy(*order))
     # Spark applies the limit of one row in every task before the shuffle, so a flooding id sends
     # one row per task.
-    firsts = records.where("ride_id IS NOT NULL").withColumn("landing", landing).where("landing = 1")
-    return firsts.drop("landing").unionByName(records.where("ride_id IS NULL"))
+    numbered = records.where("ride_id IS NOT NULL").withColumn("landing", landing)
+    firsts = numbered.where("landing = 1").drop("landing")
+    return firsts.unionByName(records.where("ride_id IS NULL"))
 
 
-def compact_filtered_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def compact_filtered_records(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store each pickup and dropoff once, in a folder per UTC day of landing, and read it back."""
     compacted = output_table(spark, target, COMPACTED_RECORDS, partition_by=["day"])
     records = first_landings(read_dataset(spark, data_dir, "filtered_records"))

@@ -19,10 +19,15 @@ from curbside.sources.workspace import staged
 
 
 def repair_counts(status_counts: Table, records: DataFrame) -> None:
-    """Put the distinct rides of `records` in place of what is stored for their source-time hours."""
+    """Store the distinct rides of `records` in place of the counts of their source-time hours."""
     status_counts.require()
     counts = window_totals(
-        records, HOURLY, time="timestamp", group="ride_status", label="ride_status", once_per="ride_id"
+        records,
+        HOURLY,
+        time="timestamp",
+        group="ride_status",
+        label="ride_status",
+        once_per="ride_id",
     )
     with staged(status_counts.spark, counts.select(*status_counts.schema.names)) as hours:
         replace_hours(status_counts, hours)
@@ -37,7 +42,8 @@ def backfill_archive(spark: SparkSession, archive: str, warehouse: Warehouse) ->
     warehouse.status_counts.require()
     warehouse.passenger_counts.require()
     first_by = ["timestamp", F.col("passenger_count").isNull(), "passenger_count"]
-    totals = ride_totals(valid_stops(read_archive(spark, archive)), time="timestamp", first_by=first_by)
+    stops = valid_stops(read_archive(spark, archive))
+    totals = ride_totals(stops, time="timestamp", first_by=first_by)
     with staged(spark, totals) as hours:
         replace_hours(warehouse.status_counts, hours)
         replace_hours(warehouse.passenger_counts, hours.where(F.col("ride_status") == PICKUP))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.times import HOUR, demand_slot, floor_time, instant, local_hour, shifted
+from curbside.functions.times import HOUR, demand_slot, instant, local_hour, shifted, utc_date
 from curbside.operators.windows import rows_in_every_hour
 from curbside.schemas import PICKUP
 from curbside.sources.datasets import read_dataset
@@ -14,6 +14,9 @@ from curbside.sources.datasets import read_dataset
 _TYPICAL_DEVIATIONS = 3.0
 _TYPICAL_SHARE = 0.2
 
+# A day with less than this share of an average day's pickups was not really recorded.
+_LEAST_DAY_SHARE = 0.25
+
 
 def forecast_hourly_pickups(
     spark: SparkSession,
@@ -30,38 +33,46 @@ def forecast_hourly_pickups(
     """
     if start.timestamp() % 3600:
         raise ValueError("a forecast must start on a full UTC hour")
-    pickups = read_dataset(spark, data_dir, "filtered_records").where(F.col("ride_status") == PICKUP)
+    records = read_dataset(spark, data_dir, "filtered_records")
 
-    def between(first: datetime, end: datetime) -> DataFrame:
-        return pickups.where((F.col("timestamp") >= instant(first)) & (F.col("timestamp") < instant(end)))
+    def hourly_pickups(first: datetime, end: datetime) -> DataFrame:
+        in_period = (F.col("timestamp") >= instant(first)) & (F.col("timestamp") < instant(end))
+        pickups = records.where((F.col("ride_status") == PICKUP) & in_period)
+        return rows_in_every_hour(pickups, "timestamp")
 
-    history = rows_in_every_hour(between(start - timedelta(days=history_days), start), "timestamp")
-    actual = (
-        between(start, start + timedelta(hours=hours))
-        .groupBy(floor_time("timestamp", HOUR).alias("window_start"))
-        .count()
-    )
-    usual = F.col("usual")
-    forecast = F.coalesce(usual[demand_slot("window_start")], F.get(F.map_values(usual), 0), F.lit(0.0))
+    history = hourly_pickups(start - timedelta(days=history_days), start)
+    actual = hourly_pickups(start, start + timedelta(hours=hours))
+    same_kind_of_day = F.col("usual")[demand_slot("window_start")]
+    any_kind_of_day = F.get(F.map_values("usual"), 0)
     return (
         spark.range(hours)
         .select(shifted(instant(start), F.col("id") * HOUR).alias("window_start"))
         .withColumn("local_hour", local_hour("window_start"))
         .join(_usual_demand(history), "local_hour", "left")
         .join(actual, "window_start", "left")
-        .select("window_start", F.coalesce("count", F.lit(0)).alias("actual"), forecast.alias("forecast"))
+        .select(
+            "window_start",
+            F.coalesce("count", F.lit(0)).alias("actual"),
+            F.coalesce(same_kind_of_day, any_kind_of_day, F.lit(0.0)).alias("forecast"),
+        )
     )
 
 
 def _usual_demand(history: DataFrame) -> DataFrame:
-    """For each `local_hour`: a map `usual` from its demand slots to their typical hourly count."""
-    count, median = F.col("count"), F.col("median")
-    typical = F.abs(count - median) <= _TYPICAL_DEVIATIONS * F.sqrt(median + 1) + _TYPICAL_SHARE * median
+    """For each `local_hour`: a map `usual` from its two demand slots to their typical count."""
+    count, median, day_count = F.col("count"), F.col("median"), F.col("day_count")
+    average_day = F.avg(day_count).over(Window.partitionBy("local_hour"))
+    tolerance = _TYPICAL_DEVIATIONS * F.sqrt(median + 1) + _TYPICAL_SHARE * median
+    typical_mean = F.avg(F.when(F.abs(count - median) <= tolerance, count))
     return (
         history.withColumn("slot", demand_slot("window_start"))
-        .withColumn("median", F.median(count).over(Window.partitionBy("slot")))
-        .groupBy("slot", local_hour("window_start").alias("local_hour"))
-        .agg(F.coalesce(F.avg(F.when(typical, count)), F.first(median)).alias("mean"))
+        .withColumn("local_hour", local_hour("window_start"))
+        .withColumn("day_count", F.sum(count).over(Window.partitionBy(utc_date("window_start"))))
+        .withColumn("recorded", day_count >= _LEAST_DAY_SHARE * average_day)
+        .where("recorded")
+        .withColumn("median", F.median(count).over(Window.partitionBy("local_hour", "slot")))
+        .groupBy("local_hour", "slot")
+        .agg(F.coalesce(typical_mean, F.first(median)).alias("mean"))
         .groupBy("local_hour")
         .agg(F.map_from_entries(F.collect_list(F.struct("slot", "mean"))).alias("usual"))
     )

@@ -30,8 +30,8 @@ _LEAST_DEVIATION = 0.15
 
 def unusual_ride_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured ride with a `score` for how unusual it is, by aspect, and the main cause."""
-    features = materialize(ride_features(read_dataset(spark, data_dir, "ride_points")), "ride-features")
-    return score_rides(features)
+    features = ride_features(read_dataset(spark, data_dir, "ride_points"))
+    return score_rides(materialize(features, "ride-features"))
 
 
 def ride_features(points: DataFrame) -> DataFrame:

@@ -84,7 +84,10 @@ class TripModel:
             .rollup("slot")
             .agg(F.count("*"), F.percentile_approx("residual", list(quantiles.values())))
         )
-        slots = {slot: (rides, dict(zip(quantiles, found))) for slot, rides, found in summaries.collect()}
+        slots = {
+            slot: (rides, dict(zip(quantiles, found, strict=True)))
+            for slot, rides, found in summaries.collect()
+        }
         _, overall = slots.pop(None, (0, dict.fromkeys(quantiles, 0.0)))
         by_slot = {name: {} for name in quantiles}
         for slot, (rides, own) in slots.items():
@@ -98,8 +101,8 @@ class TripModel:
         level, slot = self.curve.log_figure(), demand_slot("pickup_time")
         predictions = {}
         for name, overall in self.overall.items():
-            offsets = F.lit([self.by_slot[name].get(number, overall) for number in range(DEMAND_SLOTS)])
-            predictions[name] = F.exp(level + offsets[slot])
+            offsets = [self.by_slot[name].get(number, overall) for number in range(DEMAND_SLOTS)]
+            predictions[name] = F.exp(level + F.lit(offsets)[slot])
         return trips.withColumns(predictions)
 
 
@@ -117,7 +120,7 @@ def predict_duration_range(
     train_before: datetime = datetime(2024, 2, 17, tzinfo=UTC),
     coverage: float = 0.8,
 ) -> DataFrame:
-    """For each ride from `train_before` on: bounds on its seconds that hold with this `coverage`."""
+    """For each ride from `train_before` on: bounds on its seconds that hold with `coverage`."""
     seconds = F.col("seconds")
     trips = located_trips(read_dataset(spark, data_dir, "ride_points"))
     plausible = trips.where((seconds > 0) & (seconds <= LONGEST_RIDE_SECONDS))

@@ -1,6 +1,6 @@
 WITH RECURSIVE cells AS (
-    SELECT floor(latitude * 1000)::INTEGER AS cell_lat, floor(longitude * 1000)::INTEGER AS cell_lon,
-        count(*) AS stops
+    SELECT floor(latitude * 1000)::INTEGER AS cell_lat,
+        floor(longitude * 1000)::INTEGER AS cell_lon, count(*) AS stops
     FROM (SELECT DISTINCT * FROM ride_points)
     WHERE ride_status IN ('pickup', 'dropoff')
         AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)

@@ -32,8 +32,10 @@ def status_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_rides(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a HyperLogLog sketch of each hour's rides, and estimate hours, days and all from them."""
+def approx_distinct_rides(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store a HyperLogLog sketch of each hour's rides; estimate hours, days and all from those."""
     sketches = output_table(spark, target, HOURLY_SKETCHES)
     # The sketch skips empty strings, which are ids here, so it is given their hashes.
     sketch = F.hll_sketch_agg(F.xxhash64("ride_id"), _SKETCH_REGISTERS_LOG2)
@@ -68,7 +70,7 @@ def approx_noisy_rides(spark: SparkSession, data_dir: str, share: float = 0.01)
     threshold = 0.75 * share
     most_listed = math.ceil(2 / share)
     counters = math.ceil(_COUNTERS_PER_HEAVY_HITTER / share)
-    frequent = F.call_function("approx_top_k", F.col("ride_id"), F.lit(most_listed), F.lit(counters))
+    frequent = F.expr(f"approx_top_k(ride_id, {most_listed}, {counters})")
     return (
         _timed_points(spark, data_dir)
         .groupBy(utc_date("timestamp").alias("day"))
@@ -79,7 +81,11 @@ def approx_noisy_rides(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 
 def sample_test_rides(
-    spark: SparkSession, data_dir: str, target: str | None = None, share: float = 0.05, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    share: float = 0.05,
+    seed: int = 1,
 ) -> DataFrame:
     """Store all points of a `share` of the rides as test input, and summarise each chosen ride.
 

@@ -86,7 +86,8 @@ def meter_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) ->
             "max_reading": (MAX, reading),
         }
 
-    return step_totals(readings, "ride_id", order + others, measures).where("falls > 0 OR off_step > 0")
+    rides = step_totals(readings, "ride_id", order + others, measures)
+    return rides.where("falls > 0 OR off_step > 0")
 
 
 def ride_distances(spark: SparkSession, data_dir: str, top_speed_kmh: float = 200.0) -> DataFrame:
@@ -102,6 +103,7 @@ def ride_distances(spark: SparkSession, data_dir: str, top_speed_kmh: float = 20
             previous["latitude"], previous["longitude"], point["latitude"], point["longitude"]
         )
         jump = km > top_speed_kmh * micros_between(previous["timestamp"], point["timestamp"]) / HOUR
-        return {"points": tally(), "jumps": tally(jump), "km": (SUM, F.when(~jump, km).otherwise(0.0))}
+        driven = F.when(~jump, km).otherwise(0.0)
+        return {"points": tally(), "jumps": tally(jump), "km": (SUM, driven)}
 
     return step_totals(positions, "ride_id", ["timestamp", "latitude", "longitude"], measures)

@@ -7,7 +7,7 @@ WITH cells AS (
     GROUP BY ALL
 )
 SELECT day,
-    (row_number() OVER (PARTITION BY day ORDER BY rides DESC, cell_lat, cell_lon))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY day ORDER BY rides DESC, cell_lat, cell_lon))::INT AS place,
     cell_lat, cell_lon, rides
 FROM cells
 QUALIFY place <= 10

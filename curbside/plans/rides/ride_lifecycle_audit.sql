@@ -4,7 +4,8 @@ SELECT ride_id,
     greatest(max(point_idx)::BIGINT + 1, 0) - count(DISTINCT point_idx) FILTER (point_idx >= 0)
         AS missing_points,
     coalesce(
-        min(timestamp) FILTER (ride_status = 'dropoff') < min(timestamp) FILTER (ride_status = 'pickup'),
+        min(timestamp) FILTER (ride_status = 'dropoff')
+            < min(timestamp) FILTER (ride_status = 'pickup'),
         false
     ) AS reversed,
     count(DISTINCT passenger_count) > 1 AS passengers_vary

@@ -15,7 +15,7 @@ from curbside.sources.workspace import materialize, output_table
 
 
 def assemble_rides(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store one row per complete ride, with times, places, passengers and fare, and read it back."""
+    """Store one row per complete ride, with times, places, passengers and fare; read it back."""
     trips = output_table(spark, target, TRIPS)
     trips.replace(assemble_trips(read_dataset(spark, data_dir, "ride_points")))
     return trips.read()
@@ -25,12 +25,15 @@ def active_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each whole minute: the rides under way and the passengers on board."""
     trips = trip_ends(read_dataset(spark, data_dir, "ride_points"))
     plausible = trips.where(F.col("seconds") <= LONGEST_RIDE_SECONDS)
-    return open_by_minute(plausible, "pickup_time", "dropoff_time", F.col("passenger_count")).select(
+    minutes = open_by_minute(plausible, "pickup_time", "dropoff_time", F.col("passenger_count"))
+    return minutes.select(
         "at_time", F.col("spans").alias("rides"), F.col("amount").alias("passengers")
     )
 
 
-def origin_destination_flows(spark: SparkSession, data_dir: str, cells_per_degree: int = 20) -> DataFrame:
+def origin_destination_flows(
+    spark: SparkSession, data_dir: str, cells_per_degree: int = 20
+) -> DataFrame:
     """Trips, passengers and the exact median trip time between each pair of map cells."""
     route = {
         "from_lat": "from_latitude",
@@ -39,7 +42,7 @@ def origin_destination_flows(spark: SparkSession, data_dir: str, cells_per_degre
         "to_lon": "to_longitude",
     }
     trips = located_trips(read_dataset(spark, data_dir, "ride_points")).select(
-        *(map_cell(F.col(degrees), cells_per_degree).alias(cell) for cell, degrees in route.items()),
+        *(map_cell(F.col(route[cell]), cells_per_degree).alias(cell) for cell in route),
         micros_between("pickup_time", "dropoff_time").alias("micros"),
         "passenger_count",
     )

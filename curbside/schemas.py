@@ -25,6 +25,9 @@ STOP_STATUSES = (PICKUP, DROPOFF)
 # The payload keys without which a message is rejected, in the order in which they are checked.
 REQUIRED_FIELDS = ("ride_id", "timestamp", "ride_status", "passenger_count")
 
+# What identifies a row of windowed figures.
+WINDOW_KEY = ["window_start", "window_end", "ride_status"]
+
 # How long the broker keeps trying to deliver a message.
 RETENTION_SECONDS = 6 * 3600
 

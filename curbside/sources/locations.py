@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import cached_property
 
-from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"[\\{}\[\]*?]")
@@ -71,7 +71,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename within one file system."""
-        if target.exists() or not self._call("rename", target._hadoop_path()):
+        if target.exists() or not self._call("rename", target._hadoop_path):
             raise OSError(f"cannot move {self} to {target}")
 
     def make_owned_folder(self) -> OwnedFolder:
@@ -87,13 +87,16 @@ class Location:
     def _escaped(self) -> str:
         return _GLOB_CHARACTERS.sub(r"\\\g<0>", self.path)
 
+    @cached_property
     def _hadoop_path(self):
-        return JavaClass("org.apache.hadoop.fs.Path", self.spark._jvm._gateway_client)(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _call(self, method: str, *arguments):
-        path = self._hadoop_path()
-        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return getattr(file_system, method)(path, *arguments)
+        return getattr(self._file_system, method)(self._hadoop_path, *arguments)
 
 
 class OwnedFolder(Location):

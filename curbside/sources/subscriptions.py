@@ -79,7 +79,7 @@ Subscription = FileSubscription | KafkaSubscription
 
 
 def kafka_envelopes(records: DataFrame) -> DataFrame:
-    """Kafka records as envelopes. Ids are padded so that they sort in the order of their offsets."""
+    """Kafka records as envelopes. Ids are padded so that they sort by their offsets."""
     headers = F.col("headers")
 
     def last_header(name):

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.schemas import PICKUP, RIDE_TOTALS
+from curbside.schemas import PICKUP, RIDE_TOTALS, WINDOW_KEY
 from curbside.sources.datasets import dataset
 from curbside.sources.workspace import scratch_folder
 
-WINDOW_KEY = ["window_start", "window_end", "ride_status"]
-
 
 class Warehouse:
     """A folder with three result tables and two logs. The audits take it as their data folder."""

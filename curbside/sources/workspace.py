@@ -14,6 +14,11 @@ from curbside.sources.tables import Table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole application is one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints.
 
@@ -22,7 +27,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="curbside-"))
         folder = context.getCheckpointDir()
@@ -40,7 +45,8 @@ def output_table(
     spark: SparkSession, path: str | None, schema: StructType, partition_by: Sequence[str] = ()
 ) -> Table:
     """The table for a batch job's result: at `path`, or in scratch space if none is given."""
-    return Table(spark, path or scratch_folder(spark, "table"), schema, partition_by).create().require()
+    table = Table(spark, path or scratch_folder(spark, "table"), schema, partition_by)
+    return table.create().require()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,7 +55,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike `checkpoint` it
     also keeps the rows columnar, and tells the optimizer their true size.
     """
-    return _round_trip(rows, scratch_folder(rows.sparkSession, label))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
@@ -61,7 +67,7 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """
     folder = _new_folder(spark, "batch")
     try:
-        yield _round_trip(rows, folder)
+        yield _write_and_read(rows, folder)
     finally:
         folder.remove()
 
@@ -79,6 +85,6 @@ def _new_folder(spark: SparkSession, label: str) -> OwnedFolder:
     return (shared_folder(spark) / f"{label}-{uuid.uuid4().hex}").make_owned_folder()
 
 
-def _round_trip(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
     rows.write.mode("append").parquet(str(folder))
     return folder.spark.read.schema(rows.schema).parquet(str(folder))

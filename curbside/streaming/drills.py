@@ -28,9 +28,10 @@ def restart_drill(parts: Sequence[DataFrame], options: JobOptions = _ALL_OUTPUTS
     spark = parts[0].sparkSession
     folder = scratch_folder(spark, "restart-drill")
     subscription = FileSubscription(str(folder / "subscription"))
-    everything = reduce(lambda left, right: left.unionByName(right), parts)
-    period = everything.agg(seconds_between(F.min("publish_time"), F.max("publish_time"))).first()[0]
-    run = StreamRun(spark, subscription, str(folder / "job"), lateness_seconds=math.ceil(period or 0) + 1)
+    messages = reduce(lambda left, right: left.unionByName(right), parts)
+    period = messages.agg(seconds_between(F.min("publish_time"), F.max("publish_time"))).first()[0]
+    lateness = math.ceil(period or 0) + 1
+    run = StreamRun(spark, subscription, str(folder / "job"), lateness_seconds=lateness)
 
     warehouse = Warehouse.scratch(spark)
     for part in parts[:-1]:

@@ -35,7 +35,8 @@ def subscription_health(
     """
     progress = query_checkpoint(Location(spark, checkpoint), query)
     samples = materialize(_samples(progress, batches), "health-samples")
-    files = _open_files(subscription, progress, since_offset=samples.agg(F.min("offset")).first()[0])
+    first_offset = samples.agg(F.min("offset")).first()[0]
+    files = _open_files(subscription, progress, first_offset)
 
     taken, offset = F.col("taken_at_offset"), F.col("offset")
     in_batch = (taken == offset) & F.col("batch").isNotNull()
@@ -122,7 +123,8 @@ def _read_log(folder: Location, entry_schema: str) -> DataFrame:
     reader = folder.spark.read.option("ignoreMissingFiles", True)
     files = reader.text([str(folder)] if folder.exists() else [], wholetext=True)
     lines = F.filter(F.split("value", "\n"), lambda _, position: position > 0)
-    return files.withColumn("entries", F.transform(lines, lambda line: F.from_json(line, entry_schema)))
+    entries = F.transform(lines, lambda line: F.from_json(line, entry_schema))
+    return files.withColumn("entries", entries)
 
 
 def _file_key(uri: str) -> Column:

@@ -1,9 +1,8 @@
-"""What firing every window at once would cost: the stops that are delivered too late for it.
+"""What firing every window at once costs: the messages that are delivered too late for it.
 
 Spark moves its watermark only between micro-batches and does not say which rows it dropped, so
-its own verdict would depend on how deliveries happen to be batched. This job instead stamps each
-delivery with the clock as it stood on arrival, the newest publish time delivered so far. Files
-arrive in the order of their modification times and rows in their order within the file.
+its own verdict would depend on how deliveries happen to be batched. This job first stamps each
+delivery with the clock as it stood on arrival, and then counts those that beat their window's end.
 """
 
 from functools import partial
@@ -12,42 +11,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import seconds_between
-from curbside.operators.ordering import MAX, in_even_blocks, running
-from curbside.operators.parsing import valid_stops
-from curbside.operators.windows import HOURLY, Windows, window_bounds, window_totals
-from curbside.schemas import LONG, STATUS_COUNTS, TEXT, TIME, columns
+from curbside.operators.arrivals import arrival, with_delivery_clock
+from curbside.operators.parsing import screen
+from curbside.operators.windows import Windows, window_bounds, window_totals
+from curbside.schemas import STATUS_COUNTS, TEXT, TIME, WINDOW_KEY, columns
 from curbside.sources.tables import Table
-from curbside.sources.warehouse import WINDOW_KEY
-from curbside.sources.workspace import cached, staged
-from curbside.streaming.runner import Output, StreamRun, replay_run
+from curbside.sources.workspace import staged
+from curbside.streaming.runner import Output, StreamRun, replay, replay_run
 
-_STOP = columns(
-    message_id=TEXT, publish_time=TIME, ride_id=TEXT, ride_status=TEXT, passenger_count=LONG
-)
 _CLOCK = columns(clock=TIME)
-_STAMPED = columns(**{field.name: field.dataType for field in _STOP}, clock=TIME, window_end=TIME)
-
-_ARRIVAL_ORDER = ("file_modification_time", "file", "row_index")
+_STAMPED = columns(
+    message_id=TEXT,
+    publish_time=TIME,
+    ride_status=TEXT,
+    window_start=TIME,
+    window_end=TIME,
+    clock=TIME,
+)
 
 
-def run_punctual_counts(run: StreamRun, target: Table, windows: Windows = HOURLY) -> None:
-    """Append each window's `STATUS_COUNTS` once, as they stood when the clock passed its end.
+def run_punctual_counts(run: StreamRun, target: Table, window_seconds: int = 3600) -> None:
+    """Append each window's messages per status once, as they stood when the clock passed its end.
 
-    The subscription must be one of Parquet files. `late_stops` lists what the counts lack.
+    Invalid messages count under the status null. The subscription must be one of Parquet files.
     """
-    stamped = run.working_table("stamped_deliveries", _STAMPED)
-    arrivals = run.messages().select(
-        "*",
-        "_metadata.file_modification_time",
-        F.col("_metadata.file_path").alias("file"),
-        "_metadata.row_index",
+    windows = Windows(window_seconds)
+    run.pin(windows=windows)
+    deliveries = screen(run.messages().select("*", arrival()), ["ride_status"]).select(
+        "message_id",
+        "publish_time",
+        F.when(F.col("reason").isNull(), F.col("ride_status")).alias("ride_status"),
+        "arrival",
     )
-    stops = valid_stops(arrivals).select(*_STOP.names, *_ARRIVAL_ORDER)
-    stamp = partial(_stamp_deliveries, stamped, run.working_table("clock", _CLOCK), windows)
+    stamped = _stamped_deliveries(run)
+    stamp = partial(_stamp, stamped, run.working_table("clock", _CLOCK), windows)
 
-    on_time = run.spark.readStream.schema(_STAMPED).parquet(str(stamped.location))
+    handed_over = run.spark.readStream.schema(_STAMPED).parquet(str(stamped.location))
     counts = window_totals(
-        run.watermarked(on_time.where("clock < window_end"), lateness_seconds=0),
+        run.watermarked(handed_over.where("clock < window_end"), lateness_seconds=0),
         windows,
         time="publish_time",
         group="ride_status",
@@ -55,55 +56,57 @@ def run_punctual_counts(run: StreamRun, target: Table, windows: Windows = HOURLY
         once_per="message_id",
     ).select(*STATUS_COUNTS.names)
     run.execute(
-        Output("stamping", stops, stamp),
+        Output("stamping", deliveries, stamp),
         Output("windows", counts, target.require().append, on_watermark=True),
     )
 
 
-def late_stops(run: StreamRun, fired: DataFrame, windows: Windows = HOURLY) -> DataFrame:
-    """One row per stop that was first delivered after its window had closed.
+def late_messages(run: StreamRun, fired: DataFrame) -> DataFrame:
+    """One row per message that was first delivered after its window had closed.
 
-    `seconds_late` is how far the clock was past the window's end, and `fired_count` what the
-    window had reported without the stop. A late redelivery of a counted message is no loss, and
-    is not listed.
+    `seconds_late` is how far the clock was past the window's end, and `fired_count` how many
+    messages of that status the window had reported without it. A late redelivery of a message
+    that was counted is no loss, and is not listed.
     """
-    stamped = run.working_table("stamped_deliveries", _STAMPED).read()
-    return (
-        stamped.groupBy(*_STOP.names, windows.of("publish_time"))
+    late = (
+        _stamped_deliveries(run)
+        .read()
+        .groupBy("message_id", "publish_time", *WINDOW_KEY)
         .agg(F.min("clock").alias("clock_at_delivery"))
-        .select(*_STOP.names, *window_bounds(), "clock_at_delivery")
         .where("clock_at_delivery >= window_end")
-        .join(fired, WINDOW_KEY, "left")
-        .select(
-            *_STOP.names,
-            "window_start",
-            "window_end",
-            "clock_at_delivery",
-            seconds_between("window_end", "clock_at_delivery").alias("seconds_late"),
-            F.coalesce("count", F.lit(0)).alias("fired_count"),
-        )
     )
+    same_window = [late[name].eqNullSafe(fired[name]) for name in WINDOW_KEY]
+    return late.join(fired, same_window, "left").select(
+        late["*"],
+        seconds_between(late["window_end"], "clock_at_delivery").alias("seconds_late"),
+        F.coalesce("count", F.lit(0)).alias("fired_count"),
+    )
+
+
+def late_delivery_report(
+    spark: SparkSession, data_dir: str, window_seconds: int = 3600
+) -> DataFrame:
+    """The messages that windows without any allowed lateness miss."""
+    run = replay_run(spark, data_dir)
+    fired = replay(run, run_punctual_counts, STATUS_COUNTS, window_seconds=window_seconds)
+    return late_messages(run, fired)
 
 
-def late_delivery_report(spark: SparkSession, data_dir: str, window_seconds: int = 3600) -> DataFrame:
-    """The stops that windows without any allowed lateness miss."""
-    run, windows = replay_run(spark, data_dir), Windows(window_seconds)
-    fired = run.working_table("fired_windows", STATUS_COUNTS)
-    run_punctual_counts(run, fired, windows)
-    return late_stops(run, fired.read(), windows)
+def _stamped_deliveries(run: StreamRun) -> Table:
+    return run.working_table("stamped_deliveries", _STAMPED)
 
 
-def _stamp_deliveries(
-    stamped: Table, clock: Table, windows: Windows, batch: DataFrame, write_id: str
-) -> None:
-    with staged(stamped.spark, batch) as stops, cached(in_even_blocks(stops, _ARRIVAL_ORDER)) as blocks:
-        clock_before = clock.read().agg(F.max("clock")).scalar()
+def _stamp(stamped: Table, clock: Table, windows: Windows, batch: DataFrame, write_id: str) -> None:
+    clock_before = clock.read().agg(F.max("clock")).scalar()
+    resumed = F.greatest("clock", clock_before)
+    with staged(stamped.spark, batch) as deliveries:
         rows = (
-            running(blocks, MAX, {"clock": F.col("publish_time")}, order=_ARRIVAL_ORDER)
-            .withColumn("clock", F.greatest("clock", clock_before))
-            .withColumn("window_end", windows.of("publish_time")["end"])
+            with_delivery_clock(deliveries)
+            .withColumn("clock", resumed)
+            .select("*", windows.of("publish_time"))
+            .select("*", *window_bounds())
         )
+        newest = deliveries.agg(F.max("publish_time").alias("clock"))
         # In this order, a retry that finds the clock already moved also finds the rows stored.
         stamped.append(rows, write_id)
-        newest = stops.agg(F.max("publish_time").alias("clock"))
-        clock.replace(newest.select(F.greatest("clock", clock_before).alias("clock")))
+        clock.replace(newest.withColumn("clock", resumed))

@@ -13,7 +13,7 @@ CAPTURE = StructType([ENVELOPE["message_id"], *PAYLOAD])
 
 
 def run_capture(run: StreamRun, target: Table) -> None:
-    """Append every message that holds a JSON object, complete or not, with all nine fields typed."""
+    """Append every message that holds a JSON object, complete or not, with all fields typed."""
     objects = screen(run.messages(), PAYLOAD.names).where(is_object())
     captured = run.once(objects.select("publish_time", *CAPTURE.names))
     run.execute(Output("capture", captured, target.require().append))

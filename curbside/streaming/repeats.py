@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from curbside.functions.times import SECOND, micros_between
 from curbside.operators.parsing import valid_stops
 from curbside.operators.windows import HOURLY, MESSAGE_ORDER, Windows, window_bounds
-from curbside.schemas import LONG, TEXT, TIME, columns
+from curbside.schemas import LONG, TEXT, TIME, WINDOW_KEY, columns
 from curbside.sources.datasets import dataset
 from curbside.sources.tables import Table
-from curbside.sources.warehouse import WINDOW_KEY
 from curbside.sources.workspace import staged
 from curbside.streaming.runner import Output, StreamRun, replay, replay_run
 
@@ -34,6 +33,7 @@ def run_lookback(
     and it does if the last stop of the slot before is far enough back. Windows of two slots see
     both, so this is one aggregation with two state rows per ride, in any order of arrival.
     """
+    run.pin(lookback_seconds=lookback_seconds)
     lookback = lookback_seconds * SECOND
     two_slots = Windows(2 * lookback_seconds, slide_seconds=lookback_seconds)
     in_second_slot = micros_between("window.start", "publish_time") >= lookback
@@ -48,7 +48,8 @@ def run_lookback(
         )
     )
     silence = micros_between("last_before", "first.publish_time")
-    survivors = candidates.where(F.col("first").isNotNull() & (silence.isNull() | (silence > lookback)))
+    is_fresh = silence.isNull() | (silence > lookback)
+    survivors = candidates.where(F.col("first").isNotNull() & is_fresh)
     rows = survivors.select("ride_id", "ride_status", "first.*")
     run.execute(Output("lookback", rows, target.require().append, on_watermark=True))
 
@@ -61,7 +62,8 @@ def run_history_check(
     The stream is first reduced to one row per window and ride. History is read only when windows
     close, where a join on the stream would read it for every micro-batch.
     """
-    stops = valid_stops(run.messages()).select("message_id", "publish_time", "ride_id", "ride_status")
+    run.pin(windows=windows)
+    stops = valid_stops(run.messages()).select(*MESSAGE_ORDER, "ride_id", "ride_status")
     rides = (
         run.once(stops)
         .groupBy(windows.of("publish_time"), "ride_status", "ride_id")
@@ -73,7 +75,7 @@ def run_history_check(
 
 
 def count_new_rides(rides: DataFrame, records: DataFrame) -> DataFrame:
-    """From `messages` per window, status and ride to `NEW_RIDE_COUNTS`. Null ids match each other."""
+    """From `messages` per window, status and ride to `NEW_RIDE_COUNTS`. Null ids match."""
     pair = F.struct("ride_id", "ride_status").alias("pair")
     rides = rides.select("*", pair)
     # If the rides are few enough to broadcast, Spark filters the history before the shuffle.

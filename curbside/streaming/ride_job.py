@@ -10,6 +10,7 @@ that came too late to be counted.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from curbside.functions.times import SECOND, floor_time, utc_text
 from curbside.operators.parsing import payload_bytes, stops_and_rejects
 from curbside.operators.windows import HOURLY, Windows, ride_totals
-from curbside.schemas import PICKUP, REQUIRED_FIELDS
+from curbside.schemas import PICKUP, REQUIRED_FIELDS, WINDOW_KEY
 from curbside.sources.datasets import read_dataset
 from curbside.sources.tables import Table
-from curbside.sources.warehouse import WINDOW_KEY, Warehouse
+from curbside.sources.warehouse import Warehouse
 from curbside.sources.workspace import cached
 from curbside.streaming.runner import Output, StreamRun, replay_run
 
@@ -31,9 +32,11 @@ log = logging.getLogger(__name__)
 
 INTAKE = "intake"
 
+_ROWS_PER_FILE = 100_000
+
 # The log is for people and shows excerpts; the warehouse's log tables are complete.
-_LOGGED_PAYLOAD_BYTES = 500
-_LOGGED_WINDOWS_PER_BATCH = 100
+_LOGGED_PAYLOAD_BYTES = 2000
+_LOG_LINES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,9 @@ class JobOptions:
 DEFAULT_OPTIONS = JobOptions()
 
 
-def run_ride_job(run: StreamRun, warehouse: Warehouse, options: JobOptions = DEFAULT_OPTIONS) -> None:
+def run_ride_job(
+    run: StreamRun, warehouse: Warehouse, options: JobOptions = DEFAULT_OPTIONS
+) -> None:
     """Append each closed window once to the warehouse, whose result tables must exist."""
     warehouse.status_counts.require()
     warehouse.passenger_counts.require()
@@ -169,23 +174,27 @@ def _screened(run: StreamRun) -> DataFrame:
 
 
 def _store_messages(rejects: Table, records: Table | None, batch: DataFrame, write_id: str) -> None:
+    def append(table: Table, rows: DataFrame, count: int) -> None:
+        table.append(rows.coalesce(math.ceil(count / _ROWS_PER_FILE)), write_id)
+
     with cached(batch):
-        example = F.min(F.substring("data", 1, _LOGGED_PAYLOAD_BYTES))
-        tally = batch.groupBy("reason").agg(F.count("*"), example).collect()
-        reasons = sorted(row for row in tally if row.reason is not None)
-        if records and len(reasons) < len(tally):
-            processed = floor_time(F.current_timestamp(), SECOND)
-            records.append(batch.where("reason IS NULL").withColumn("processed", processed), write_id)
-        if reasons:
-            rejects.append(batch.where("reason IS NOT NULL"), write_id)
-    for reason, count, payload in reasons:
-        log.warning(
-            "rejected %d messages as %s, such as %r; all are in %s",
-            count,
-            reason,
-            payload,
-            rejects.location,
-        )
+        per_reason = dict(batch.groupBy("reason").count().collect())
+        stop_count = per_reason.pop(None, 0)
+        if records and stop_count:
+            now = floor_time(F.current_timestamp(), SECOND)
+            append(records, batch.where("reason IS NULL").withColumn("processed", now), stop_count)
+        if per_reason:
+            invalid = batch.where("reason IS NOT NULL")
+            append(rejects, invalid, sum(per_reason.values()))
+            _log_rejects(invalid, per_reason, rejects)
+
+
+def _log_rejects(invalid: DataFrame, per_reason: dict[str, int], rejects: Table) -> None:
+    if log.isEnabledFor(logging.INFO):
+        payload = F.substring("data", 1, _LOGGED_PAYLOAD_BYTES)
+        for row in invalid.select("message_id", "reason", payload).take(_LOG_LINES_PER_BATCH):
+            log.info("rejected message %s as %s: %r", *row)
+    log.warning("rejected %s; see %s", dict(sorted(per_reason.items())), rejects.location)
 
 
 def _store_windows(warehouse: Warehouse, totals: DataFrame, write_id: str) -> None:
@@ -193,12 +202,14 @@ def _store_windows(warehouse: Warehouse, totals: DataFrame, write_id: str) -> No
         latest = (
             totals.orderBy(F.desc("window_start"), F.desc("ride_status"))
             .select(utc_text("window_start"), "ride_status", "count", "duplicates")
-            .take(_LOGGED_WINDOWS_PER_BATCH)
+            .take(_LOG_LINES_PER_BATCH)
         )
         if not latest:
             return
-        warehouse.status_counts.append(totals, write_id)
-        warehouse.passenger_counts.append(totals.where(F.col("ride_status") == PICKUP), write_id)
-        warehouse.dropped_duplicates.append(totals, write_id)
+        # There are two rows per window however many messages it had, so one file holds them.
+        rows = totals.coalesce(1)
+        warehouse.status_counts.append(rows, write_id)
+        warehouse.passenger_counts.append(rows.where(F.col("ride_status") == PICKUP), write_id)
+        warehouse.dropped_duplicates.append(rows, write_id)
     for window in reversed(latest):
         log.info("window from %s, %s: counted %d, dropped %d duplicates", *window)

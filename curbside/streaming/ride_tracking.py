@@ -53,10 +53,11 @@ _GROWTH_BEFORE_MERGE = 1.25
 
 def run_sessions(run: StreamRun, target: Table, silence_seconds: int = 300) -> None:
     """Append each stretch of a ride's messages that is followed by a longer silence than this."""
-    messages = valid_messages(run.messages(), ["ride_id", "ride_status"]).where("ride_id IS NOT NULL")
+    run.pin(silence_seconds=silence_seconds)
+    messages = valid_messages(run.messages(), ["ride_id", "ride_status"])
     status = F.col("ride_status")
     sessions = (
-        run.once(messages.select(*_STOPS.names))
+        run.once(messages.where("ride_id IS NOT NULL").select(*_STOPS.names))
         .groupBy("ride_id", F.session_window("publish_time", f"{silence_seconds} seconds"))
         .agg(
             F.min("publish_time").alias("first_published"),

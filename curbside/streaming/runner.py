@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from enum import Enum
@@ -24,6 +23,7 @@ from curbside.sources.locations import Location
 from curbside.sources.subscriptions import FileSubscription, Subscription
 from curbside.sources.tables import Table
 from curbside.sources.workspace import scratch_folder
+from curbside.streaming.settings import query_settings
 
 log = logging.getLogger(__name__)
 
@@ -33,27 +33,6 @@ _END_OF_STREAM_MICROS = 10**18
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _PROGRESS_CHECK_SECONDS = 10
 
-# Used unless the session sets them. State goes to disk rather than the heap, and sessions are
-# merged before the shuffle, so that one ride id cannot flood a task.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_DEFAULT_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a mounted file system Spark's default manager starts a shell command for every rename.
-_MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
-_STARTING = threading.Lock()
-
 # Stores one micro-batch. The second argument names the batch, and is the same on every retry.
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -120,7 +99,8 @@ class StreamRun:
         messages = self.subscription.stream(self.spark)
         if not purged_micros:
             return messages
-        return messages.where(F.col("publish_time") >= F.timestamp_micros(F.lit(max(purged_micros))))
+        purged_before = F.timestamp_micros(F.lit(max(purged_micros)))
+        return messages.where(F.col("publish_time") >= purged_before)
 
     def watermarked(self, rows: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
         """`rows` with a watermark on `publish_time` that passes all windows when the stream ends.
@@ -130,7 +110,8 @@ class StreamRun:
         pushed below the watermark and take the marker out.
         """
         end = F.timestamp_micros(F.lit(_END_OF_STREAM_MICROS))
-        marker = self.spark.readStream.text(str(self._end_folder())).select(end.alias("publish_time"))
+        marker_lines = self.spark.readStream.text(str(self._end_folder()))
+        marker = marker_lines.select(end.alias("publish_time"))
         delay = self.lateness_seconds if lateness_seconds is None else lateness_seconds
         return (
             rows.unionByName(marker, allowMissingColumns=True)
@@ -154,7 +135,8 @@ class StreamRun:
             wanted = quote(repr(value), safe="")
             pinned = (folder / name).names() or [(folder / name / wanted).make_folder().name]
             if pinned != [wanted]:
-                raise RuntimeError(f"{self.checkpoint} was started with {name}={unquote(pinned[0])}")
+                earlier = unquote(pinned[0])
+                raise RuntimeError(f"{self.checkpoint} was started with {name}={earlier}")
 
     def write_id(self, step: str) -> str:
         """A name for one step's write that is the same in all runs which share the checkpoint."""
@@ -172,7 +154,7 @@ class StreamRun:
         if self.until is Until.STOPPED:
             self._run_together([output for stage in stages for output in stage])
             return
-        # The marker must come last. If the input arrives as one batch, it can be part of that batch.
+        # The marker must come last. If all input is taken in one batch, it can be part of that.
         if self.until is Until.CAUGHT_UP or self.subscription.batch_limit:
             for stage in stages:
                 self._run_together(stage)
@@ -203,24 +185,19 @@ class StreamRun:
 
     def _start(self, output: Output) -> StreamingQuery:
         checkpoint = query_checkpoint(self.folder, output.name)
-        writer = output.rows.writeStream.outputMode(output.mode)
+        name = self.write_id(output.name)
+        writer = output.rows.writeStream.queryName(name).outputMode(output.mode)
         writer = writer.option("checkpointLocation", str(checkpoint))
         if isinstance(output.sink, Location):
             writer = writer.format("parquet").option("path", str(output.sink))
         else:
-            prefix = self.write_id(output.name)
-            writer = writer.foreachBatch(lambda rows, batch: output.sink(rows, f"{prefix}-{batch}"))
+            writer = writer.foreachBatch(lambda rows, batch: output.sink(rows, f"{name}-{batch}"))
         if self.until is Until.STOPPED:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
 
-        settings = {
-            **_DEFAULT_SETTINGS,
-            **(_MOUNTED_CHECKPOINT_SETTINGS if checkpoint.is_local() else {}),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(output.on_watermark).lower(),
-        }
-        with _STARTING, _defaults(self.spark, settings):
+        with query_settings(checkpoint, output.on_watermark):
             return writer.start()
 
 
@@ -244,19 +221,6 @@ def replay(run: StreamRun, job: Callable[..., None], schema: StructType, **optio
     return target.read()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in missing:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def _warn_of_late_rows(name: str, query: StreamingQuery, checked_batch: int) -> int:
     """Log the batches after `checked_batch` that dropped rows, and return the last one seen."""
     for progress in query.recentProgress:
@@ -264,5 +228,7 @@ def _warn_of_late_rows(name: str, query: StreamingQuery, checked_batch: int) ->
             checked_batch = progress.batchId
             dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
             if dropped:
-                log.warning("%s: batch %d dropped at least %d late rows", name, checked_batch, dropped)
+                log.warning(
+                    "%s: batch %d dropped at least %d late rows", name, checked_batch, dropped
+                )
     return checked_batch

@@ -14,10 +14,9 @@ from curbside.functions.numbers import total
 from curbside.functions.times import SECOND, shifted
 from curbside.operators.copies import thin_copies
 from curbside.operators.parsing import valid_stops
-from curbside.operators.windows import HOURLY, Windows, on_pickups, window_bounds
-from curbside.schemas import LONG, TEXT, TIME, columns
+from curbside.operators.windows import HOURLY, MESSAGE_ORDER, Windows, on_pickups, window_bounds
+from curbside.schemas import LONG, TEXT, TIME, WINDOW_KEY, columns
 from curbside.sources.tables import Table
-from curbside.sources.warehouse import WINDOW_KEY
 from curbside.sources.workspace import cached
 from curbside.streaming.runner import Output, StreamRun, replay, replay_run
 
@@ -37,6 +36,7 @@ def run_on_time_counts(
     Stops published later only add to `late`. The verdict depends on the message alone, so a
     window's count is final once the broker's clock has passed its deadline.
     """
+    run.pin(windows=windows, hold_seconds=hold_seconds)
     stops = run.once(_stops_in_windows(run, windows).drop("ride_id"))
     on_time = F.col("publish_time") < shifted("window_end", hold_seconds * SECOND)
     counts = stops.groupBy(*WINDOW_KEY).agg(
@@ -52,6 +52,7 @@ def run_revised_counts(run: StreamRun, target: Table, windows: Windows = HOURLY)
 
     Since no message is too late, every ride stays in the state store on disk.
     """
+    run.pin(windows=windows)
     # A stream cannot count distinct values directly. So each stop states two facts about its
     # window, "has this ride" and "has a message published then", and new facts are aggregated.
     # Publish times are stated apart from rides because a repeated ride may still be the latest.
@@ -64,7 +65,10 @@ def run_revised_counts(run: StreamRun, target: Table, windows: Windows = HOURLY)
         thin_copies(facts, facts.columns)
         .dropDuplicates()
         .groupBy(*WINDOW_KEY)
-        .agg(F.count_if(published.isNull()).alias("count"), F.max(published).alias("last_published"))
+        .agg(
+            F.count_if(published.isNull()).alias("count"),
+            F.max(published).alias("last_published"),
+        )
     )
     run.execute(Output("counts", counts, partial(_revise, target.require()), mode="update"))
 
@@ -84,7 +88,7 @@ def _stops_in_windows(run: StreamRun, windows: Windows) -> DataFrame:
     return (
         valid_stops(run.messages())
         .select("*", windows.of("timestamp"))
-        .select(*window_bounds(), "ride_status", "message_id", "publish_time", "ride_id", "passenger_count")
+        .select(*window_bounds(), "ride_status", *MESSAGE_ORDER, "ride_id", "passenger_count")
     )
 
 

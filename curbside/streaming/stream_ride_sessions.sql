@@ -1,6 +1,7 @@
 -- include: screened_messages from ride_messages
 WITH marked AS (
-    SELECT *, coalesce(publish_time > lag(publish_time) OVER ride + INTERVAL 300 SECOND, true) AS starts
+    SELECT *,
+        coalesce(publish_time > lag(publish_time) OVER ride + INTERVAL 300 SECOND, true) AS starts
     FROM valid
     WHERE ride_id IS NOT NULL
     WINDOW ride AS (PARTITION BY ride_id ORDER BY publish_time, message_id)

@@ -52,7 +52,7 @@ def run_ride_totals(run: StreamRun, target: Table, windows: Windows = HOURLY) ->
     A redelivery repeats a ride that has been counted already, so message ids need no state.
     """
     totals = ride_totals(run.watermarked(valid_stops(run.messages())), windows)
-    _append_windows(run, totals, target)
+    _append_windows(run, totals, target, windows=windows)
 
 
 def run_field_totals(
@@ -78,7 +78,8 @@ def run_field_totals(
         field="_amount",
         total=total,
     )
-    _append_windows(run, totals.withColumnRenamed("count", "rides"), target)
+    totals = totals.withColumnRenamed("count", "rides")
+    _append_windows(run, totals, target, windows=windows, field=field, status=status)
 
 
 def run_reject_rates(
@@ -95,7 +96,7 @@ def run_reject_rates(
         (F.count(reason) / F.count("*")).alias("reject_share"),
         (F.count(reason) * tolerate_one_in > F.count("*")).alias("alert"),
     )
-    _append_windows(run, rates.select("*", *window_bounds()), target)
+    _append_windows(run, rates.select("*", *window_bounds()), target, windows=windows)
 
 
 def run_lag_percentiles(
@@ -116,7 +117,8 @@ def run_lag_percentiles(
         )
     )
     estimates = [F.col("lags")[place].alias(name) for place, name in enumerate(_LAG_SHARES)]
-    _append_windows(run, sketches.select(*window_bounds(), "messages", *estimates), target)
+    percentiles = sketches.select(*window_bounds(), "messages", *estimates)
+    _append_windows(run, percentiles, target, windows=windows, accuracy=accuracy)
 
 
 def daily_totals_local(
@@ -157,6 +159,7 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(replay_run(spark, data_dir), run_lag_percentiles, LAG_PERCENTILES)
 
 
-def _append_windows(run: StreamRun, figures: DataFrame, target: Table) -> None:
+def _append_windows(run: StreamRun, figures: DataFrame, target: Table, **state_options) -> None:
+    run.pin(**state_options)
     stored = figures.select(*target.schema.names)
     run.execute(Output("windows", stored, target.require().append, on_watermark=True))

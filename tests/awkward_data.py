@@ -11,11 +11,13 @@ from pathlib import Path
 
 from pyspark.sql.types import TimestampNTZType
 
-from curbside.schemas import LONG, TEXT, columns
+from curbside.schemas import DOUBLE, LONG, TEXT, columns
 from curbside.sources.datasets import DATASET_SCHEMAS
 from tests.builders import ABSENT, add_file, at, message, payload
 
-SCHEMAS = DATASET_SCHEMAS | {"events": columns(ts=TimestampNTZType(), user_id=LONG, event_type=TEXT)}
+SCHEMAS = DATASET_SCHEMAS | {
+    "events": columns(ts=TimestampNTZType(), user_id=LONG, event_type=TEXT, value=DOUBLE)
+}
 
 _FILES = 3
 _STATUSES = ["pickup"] * 4 + ["dropoff"] * 4 + ["enroute", "PICKUP", "", None]
@@ -78,7 +80,8 @@ def awkward_messages(rng: random.Random, count: int = 700) -> list[dict]:
 
 
 def _valid_payload(rng: random.Random, published) -> bytes:
-    source_time = published - timedelta(seconds=rng.choice([0, 0, 0.5, 10, 20, 21, 60, 3600, -3600]))
+    lag = rng.choice([0, 0, 0.5, 10, 20, 21, 60, 3600, -3600])
+    source_time = published - timedelta(seconds=lag)
     odd_times = [None, "unknown", "1969-12-31T23:59:59.5Z", "2024-02-30T00:00:00Z"]
     return payload(
         ride_id=_ride_id(rng),
@@ -99,7 +102,8 @@ def _points(rng: random.Random) -> list[dict]:
         steps = rng.choice([1, 2, 5, 5, 70])
         for index in range(steps + 1):
             status = "pickup" if index == 0 else "dropoff" if index == steps else "enroute"
-            values = (ride_id, index, latitude, longitude, time, index * 0.5, 0.5, status, passengers)
+            meter = index * 0.5
+            values = (ride_id, index, latitude, longitude, time, meter, 0.5, status, passengers)
             points.append(_spoiled(rng, dict(zip(SCHEMAS["ride_points"].names, values))))
             time += timedelta(seconds=rng.choice([60] * 8 + [0, 0.5, -60, 6 * 3600]))
             latitude += rng.choice([0, 0.001, -0.001, 0.001, 0.06])
@@ -153,6 +157,7 @@ def _event(rng: random.Random) -> dict:
         "ts": rng.choice([_instant(rng).replace(tzinfo=None)] * 9 + [None]),
         "user_id": rng.choice([None, 1, 1, 2, 3]),
         "event_type": rng.choice([None, "", "view", "View"]),
+        "value": rng.choice([None, -1.5, 0.25, 8.0]),
     }
 
 

@@ -31,7 +31,8 @@ def stored_count(count, start, end):
 
 def test_run_the_job_and_audit_its_tables(spark, tmp_path, folder, capsys):
     job = {"subscription": tmp_path / "inbox", "checkpoint": tmp_path / "job"}
-    add_file(tmp_path / "inbox", [message(f"m{second}", at(seconds=second)) for second in (1, 40, 50, 70)])
+    messages = [message(f"m{second}", at(seconds=second)) for second in (1, 40, 50, 70)]
+    add_file(tmp_path / "inbox", messages)
     curbside(
         "run",
         "--deduplicate",
@@ -44,16 +45,26 @@ def test_run_the_job_and_audit_its_tables(spark, tmp_path, folder, capsys):
     )
     curbside("query reconcile_status_counts", data=folder, output=tmp_path / "audit")
     audit = spark.read.parquet(str(tmp_path / "audit"))
-    assert rows_of(audit, "window_start", "stored", "recomputed") == [(at(), 1, 2), (at(minutes=1), 1, 1)]
+    compared = rows_of(audit, "window_start", "stored", "recomputed")
+    assert compared == [(at(), 1, 2), (at(minutes=1), 1, 1)]
 
     curbside("health", **job)
     assert "handled_per_second" in capsys.readouterr().out
 
 
 def test_a_streaming_job_takes_its_own_options(spark, tmp_path):
-    add_file(tmp_path / "inbox", [message("m1", at(), tip=1.5), message("m2", at(), ride_id="b", tip=2)])
-    places = {"subscription": tmp_path / "inbox", "checkpoint": tmp_path / "job", "target": tmp_path / "tips"}
-    curbside("stream field-totals", **places, field="tip", total="tips", status="pickup", until="end")
+    messages = [message("m1", at(), tip=1.5), message("m2", at(), ride_id="b", tip=2)]
+    add_file(tmp_path / "inbox", messages)
+    curbside(
+        "stream field-totals",
+        subscription=tmp_path / "inbox",
+        checkpoint=tmp_path / "job",
+        target=tmp_path / "tips",
+        field="tip",
+        total="tips",
+        status="pickup",
+        until="end",
+    )
     assert rows_of(spark.read.parquet(str(tmp_path / "tips")), "rides", "tips") == [(2, 3.5)]
 
 
@@ -61,12 +72,14 @@ def test_repairing_twice_is_like_repairing_once(spark, folder):
     untouched = stored_count(9, at(5), at(6))
     wrong = [stored_count(7, at(), at(1)), stored_count(1, at(minutes=59), at(1))]
     add_file(folder / "status_counts.parquet", [*wrong, untouched, untouched], STATUS_COUNTS)
-    landed = [{"ride_id": "a", "ride_status": "pickup", "timestamp": at(hours)} for hours in (0, 0.5, 2)]
+    pickup = {"ride_id": "a", "ride_status": "pickup"}
+    landed = [pickup | {"timestamp": at(hours)} for hours in (0, 0.5, 2)]
     add_file(folder / "filtered_records.parquet", landed, FILTERED_RECORDS)
     for _ in range(2):
         curbside("repair", warehouse=folder)
         stored = Warehouse(spark, folder).status_counts.read()
-        assert rows_of(stored, "window_start", "count") == [(at(), 1), (at(2), 1), (at(5), 9), (at(5), 9)]
+        counts = rows_of(stored, "window_start", "count")
+        assert counts == [(at(), 1), (at(2), 1), (at(5), 9), (at(5), 9)]
 
 
 def test_a_backfill_validates_its_lines_and_replaces_only_its_hours(spark, tmp_path, folder):
@@ -86,7 +99,8 @@ def test_a_backfill_validates_its_lines_and_replaces_only_its_hours(spark, tmp_p
     for _ in range(2):
         curbside("backfill", warehouse=folder, archive=tmp_path / "archive")
         totals = Warehouse(spark, folder).stored_totals()
-        assert rows_of(totals, "window_start", "count", "sum_passengers") == [(at(), 1, 3), (at(5), 9, None)]
+        figures = rows_of(totals, "window_start", "count", "sum_passengers")
+        assert figures == [(at(), 1, 3), (at(5), 9, None)]
 
 
 def test_compaction_writes_a_folder_per_day_and_replaces_its_output(spark, tmp_path, folder):
@@ -105,7 +119,8 @@ def test_compaction_writes_a_folder_per_day_and_replaces_its_output(spark, tmp_p
 
 def test_a_bare_purge_means_now():
     before = datetime.now(UTC)
-    args = build_parser().parse_args(["run", "--warehouse=w", "--subscription=s", "--checkpoint=c", "--purge"])
+    places = ["--warehouse=w", "--subscription=s", "--checkpoint=c"]
+    args = build_parser().parse_args(["run", *places, "--purge"])
     assert before <= args.purge <= datetime.now(UTC)
 
 

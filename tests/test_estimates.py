@@ -27,23 +27,22 @@ def data_dir(request, data_root, tmp_path_factory):
 
 
 def on_messages(data_dir, statement):
-    return run_sql(data_dir, with_includes(f"-- include: screened_messages from ride_messages\n{statement}"))
+    include = "-- include: screened_messages from ride_messages"
+    return run_sql(data_dir, with_includes(f"{include}\n{statement}"))
 
 
 def test_every_stop_is_landed(spark, data_dir):
-    expected = on_messages(data_dir, "SELECT ride_id, timestamp, ride_status, passenger_count FROM stops")
+    statement = "SELECT ride_id, timestamp, ride_status, passenger_count FROM stops"
+    expected = on_messages(data_dir, statement)
     assert_same_rows(land_filtered_records(spark, data_dir).drop("processed"), expected)
 
 
 def test_late_deliveries_match_a_walk_through_the_files(spark, data_dir):
-    stops = {row[0] for row in rows_of(on_messages(data_dir, "SELECT message_id FROM stops"))}
-    deliveries = pq.read_table(data_dir / "ride_messages.parquet", columns=["message_id", "publish_time"])
     newest_hour, is_late = -math.inf, {}
-    for delivery in deliveries.to_pylist():
-        if delivery["message_id"] in stops:
-            hour = delivery["publish_time"].timestamp() // 3600
-            is_late.setdefault(delivery["message_id"], hour < newest_hour)
-            newest_hour = max(newest_hour, hour)
+    for delivery in pq.read_table(data_dir / "ride_messages.parquet").to_pylist():
+        hour = delivery["publish_time"].timestamp() // 3600
+        is_late.setdefault(delivery["message_id"], hour < newest_hour)
+        newest_hour = max(newest_hour, hour)
     expected = sorted((message_id,) for message_id, late in is_late.items() if late)
     assert expected
     assert rows_of(late_delivery_report(spark, data_dir), "message_id") == expected
@@ -65,7 +64,8 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir
 
 
 def test_the_precheck_misses_no_landed_ride(spark, data_dir):
-    incoming = on_messages(data_dir, "SELECT DISTINCT ride_id, ride_status FROM stops WHERE ride_id NOT NULL")
+    statement = "SELECT DISTINCT ride_id, ride_status FROM stops WHERE ride_id IS NOT NULL"
+    incoming = on_messages(data_dir, statement)
     landed = set(rows_of(run_sql(data_dir, "SELECT ride_id, ride_status FROM filtered_records")))
     answers = rows_of(feed.history_precheck(spark, data_dir))
     assert [row[:2] for row in answers] == rows_of(incoming)
@@ -91,8 +91,10 @@ def test_distinct_rides_are_within_five_percent(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("share", [0.01, 0.08])
 def test_noisy_rides_are_all_found_and_quiet_ones_are_not(spark, data_dir, share):
     statement = """
-        SELECT timestamp::DATE AS day, ride_id, count(*), (sum(count(*)) OVER (PARTITION BY day))::BIGINT
-        FROM ride_points WHERE ride_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY day, ride_id"""
+        SELECT timestamp::DATE AS day, ride_id, count(*),
+            (sum(count(*)) OVER (PARTITION BY day))::BIGINT
+        FROM ride_points WHERE ride_id IS NOT NULL AND timestamp IS NOT NULL
+        GROUP BY day, ride_id"""
     listed = {row[:2]: row[2:] for row in rows_of(rides.approx_noisy_rides(spark, data_dir, share))}
     assert listed
     for day, ride, messages, day_messages in rows_of(run_sql(data_dir, statement)):
@@ -119,7 +121,8 @@ def test_the_sample_holds_whole_rides_and_is_repeatable(spark, data_dir, tmp_pat
     expected = points.filter([ride in chosen for ride in points["ride_id"].to_pylist()])
     assert_same_rows(Table(spark, tmp_path / "sample", PAYLOAD).read(), expected)
 
-    add_file(tmp_path / "ride_points.parquet", [{"ride_id": row[0]} for row in every_ride[::-1]], PAYLOAD)
+    other_points = [{"ride_id": row[0]} for row in reversed(every_ride)]
+    add_file(tmp_path / "ride_points.parquet", other_points, PAYLOAD)
     assert {row[0] for row in rows_of(rides.sample_test_rides(spark, tmp_path))} == chosen
 
 
@@ -138,8 +141,10 @@ def test_cab_stands_match_k_means_in_numpy(spark, data_dir):
         nearest = (((points[:, None] - centres) * [111.2, 84.3]) ** 2).sum(axis=2).argmin(axis=1)
         for cluster in set(nearest):
             centres[cluster] = points[nearest == cluster].mean(axis=0)
-    expected = [(place + 1, *centre, (nearest == place).sum()) for place, centre in enumerate(centres)]
-    np.testing.assert_allclose(rows_of(rides.pickup_clusters(spark, data_dir)), expected, rtol=1e-12)
+    sizes = np.bincount(nearest, minlength=len(centres))
+    expected = [(place + 1, *centre, sizes[place]) for place, centre in enumerate(centres)]
+    stands = rows_of(rides.pickup_clusters(spark, data_dir))
+    np.testing.assert_allclose(stands, expected, rtol=1e-12)
 
 
 def test_an_area_may_wind_for_any_distance(spark):

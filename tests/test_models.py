@@ -30,7 +30,8 @@ def split_trips(data_dir, figure, condition):
         WHERE {condition} AND pickup_time IS NOT NULL"""
     trips = rows_of(run_sql(data_dir, with_includes(statement)))
     training = [value for _, value, time in trips if time < TRAIN_BEFORE]
-    return np.array(training), [(ride, value) for ride, value, time in trips if time >= TRAIN_BEFORE]
+    later = [(ride, value) for ride, value, time in trips if time >= TRAIN_BEFORE]
+    return np.array(training), later
 
 
 def ride(ride_id, start, minutes, km_per_minute=0.3, fare_per_minute=0.9, passengers=2):
@@ -100,8 +101,8 @@ def test_the_forecast_beats_the_mean(spark, data_dir):
     assert np.linalg.norm(np.subtract(forecast, actual)) <= 0.8 * baseline_error
 
 
-def test_the_forecast_ignores_surges_and_later_rows(spark, tmp_path):
-    per_day = {-5: 4, -4: 4, -3: 90, -2: 4, -1: 4, 0: 70}
+def test_the_forecast_ignores_stray_dates_surges_and_later_rows(spark, tmp_path):
+    per_day = {-26: 1, -5: 40, -4: 40, -3: 200, -2: 40, -1: 40, 0: 70}
     pickups = [
         {"ride_status": "pickup", "timestamp": at(hours=24 * day + 12)}
         for day, count in per_day.items()
@@ -109,17 +110,21 @@ def test_the_forecast_ignores_surges_and_later_rows(spark, tmp_path):
     ]
     add_file(tmp_path / "filtered_records.parquet", pickups, FILTERED_RECORDS)
     saturday = rows_of(models.forecast_hourly_pickups(spark, tmp_path, start=at(), hours=24))
-    assert saturday == [(at(hours=hour), *((70, 4) if hour == 12 else (0, 0))) for hour in range(24)]
+    assert saturday.pop(12) == (at(hours=12), 70, 40)
+    assert [row[1:] for row in saturday] == [(0, 0)] * 23
 
 
 def test_spoiled_rides_get_the_highest_scores_for_the_right_aspect(spark, tmp_path):
     rng = random.Random(4)
 
     def ordinary(ride_id, minutes):
-        speed, rate, passengers = rng.uniform(0.2, 0.4), rng.uniform(0.7, 1.1), rng.choice([1, 1, 2, 5])
+        speed, rate = rng.uniform(0.2, 0.4), rng.uniform(0.7, 1.1)
+        passengers = rng.choice([1, 1, 2, 5])
         return ride(ride_id, at(hours=rng.uniform(0, 24)), minutes, speed, rate, passengers)
 
-    points = [point for number in range(300) for point in ordinary(f"r{number}", rng.randrange(3, 40))]
+    points = []
+    for number in range(300):
+        points += ordinary(f"r{number}", rng.randrange(3, 40))
     faults = {
         "route": {"longitude": -73.0},
         "timing": {"timestamp": at(hours=-500)},

@@ -23,7 +23,9 @@ from tests.comparing import rows_of
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 KEYED = columns(key=TEXT, value=LONG)
-STOPS = columns(message_id=TEXT, publish_time=TIME, ride_id=TEXT, ride_status=TEXT, passenger_count=LONG)
+STOPS = columns(
+    message_id=TEXT, publish_time=TIME, ride_id=TEXT, ride_status=TEXT, passenger_count=LONG
+)
 PERIODS = columns(series=TEXT, window_start=TIME, window_end=TIME, stored=LONG)
 POINTS = columns(series=TEXT, time=TIME, amount=LONG)
 
@@ -44,7 +46,8 @@ class TestWindowTotals:
         return frame(spark, rows, STOPS)
 
     def test_a_ride_counts_once_per_window_by_its_first_message(self, stops):
-        assert rows_of(ride_totals(stops), "window_start", "count", "duplicates", "sum_passengers") == [
+        totals = ride_totals(stops)
+        assert rows_of(totals, "window_start", "count", "duplicates", "sum_passengers") == [
             (at(), 1, 0, None),
             (at(), 3, 3, 2 + 0 + 7),
             (at(hours=1), 1, 0, 4),
@@ -60,19 +63,24 @@ class TestWindowTotals:
 
     def test_any_columns_label_and_offset(self, spark):
         schema = columns(sold=TIME, shop=TEXT, price=DOUBLE)
-        sales = frame(spark, [(at(), None, 1.5), (at(seconds=9), None, 1.0), (None, "x", 9.0)], schema)
+        rows = [(at(), None, 1.5), (at(seconds=9), None, 1.0), (None, "x", 9.0)]
+        sales = frame(spark, rows, schema)
         totals = window_totals(
             sales, Windows(60, -50), time="sold", group="shop", field="price", total="takings"
         )
-        assert rows_of(totals, "window_end", "group", "count", "takings") == [(at(seconds=10), None, 2, 2.5)]
+        figures = rows_of(totals, "window_end", "group", "count", "takings")
+        assert figures == [(at(seconds=10), None, 2, 2.5)]
 
-    @pytest.mark.parametrize("options", [{"seconds": 0}, {"slide_seconds": 0}, {"slide_seconds": 3601}])
+    @pytest.mark.parametrize(
+        "options", [{"seconds": 0}, {"slide_seconds": 0}, {"slide_seconds": 3601}]
+    )
     def test_impossible_windows_are_refused(self, options):
         with pytest.raises(ValueError, match="window"):
             Windows(**options)
 
     def test_empty_hours_are_filled_over_years(self, spark):
-        rows = frame(spark, [(at(),), (at(minutes=5),), (at(hours=25_000),), (None,)], columns(t=TIME))
+        times = [at(), at(minutes=5), at(hours=25_000), None]
+        rows = frame(spark, [(time,) for time in times], columns(t=TIME))
         expected = [(at(hours=hour), {0: 2, 25_000: 1}.get(hour, 0)) for hour in range(25_001)]
         assert rows_of(rows_in_every_hour(rows, "t")) == expected
 
@@ -81,7 +89,10 @@ class TestOrdering:
     @pytest.fixture
     def pairs(self):
         rng = random.Random(3)
-        return [(rng.choice(["hot", "hot", f"k{rng.randrange(30)}"]), rng.randrange(-99, 99)) for _ in range(900)]
+        return [
+            (rng.choice(["hot", "hot", f"k{rng.randrange(30)}"]), rng.randrange(-99, 99))
+            for _ in range(900)
+        ]
 
     def test_even_a_flood_of_equal_rows_is_cut_evenly(self, spark):
         flood = spark.range(0, 32_000, 1, 32).select(F.lit("hot").alias("key"))
@@ -123,14 +134,17 @@ class TestOrdering:
             (key, len(own), 1, sum((b - a) ** 2 for a, b in pairwise(sorted(own))) or None)
             for key, own in values.items()
         ]
-        assert rows_of(step_totals(frame(spark, pairs, KEYED), "key", ["value"], measures)) == sorted(expected)
+        totals = step_totals(frame(spark, pairs, KEYED), "key", ["value"], measures)
+        assert rows_of(totals) == sorted(expected)
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_order_statistics_are_exact(spark, broadcast_limit):
     rng = random.Random(5)
     groups = {
-        "wide": [rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(1, 18)) for _ in range(2000)],
+        "wide": [
+            rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(1, 18)) for _ in range(2000)
+        ],
         "narrow": [10**15 + rng.randrange(3_000_000) for _ in range(2001)],
         "equal": [7] * 100,
         "single": [-1],
@@ -138,12 +152,14 @@ def test_order_statistics_are_exact(spark, broadcast_limit):
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], KEYED)
     ranks = {f"p{percent}": percent_rank_of(percent) for percent in (0, 7, 99, 100)}
     ranks |= {"lower": lower_middle, "upper": upper_middle}
-    result = order_statistics(rows, ["key"], "value", ranks, {"sum": F.col("value")}, broadcast_limit)
+    sums = {"sum": F.col("value")}
+    result = order_statistics(rows, ["key"], "value", ranks, sums, broadcast_limit)
 
     expected = []
     for key, values in groups.items():
         size, ascending = len(values), sorted(values)
-        places = [1, -(-size * 7 // 100), -(-size * 99 // 100), size, math.ceil(size / 2), size // 2 + 1]
+        places = [1, math.ceil(size * 7 / 100), math.ceil(size * 99 / 100), size]
+        places += [math.ceil(size / 2), size // 2 + 1]
         expected.append((key, size, sum(values), *(ascending[place - 1] for place in places)))
     assert rows_of(result) == sorted(expected)
 
@@ -167,8 +183,10 @@ class TestIntervals:
     def test_a_point_counts_in_every_period_that_covers_it(self, spark):
         century = at(hours=-876_000)
         periods = [("s", at(), at(1), 5), ("s", at(), at(1), 5), ("s", century, at(minutes=1), 1)]
-        points = [("s", at(), 1), ("s", at(minutes=1), 10), ("s", at(1), 100), ("t", at(), 7), ("s", None, 9)]
-        assert rows_of(totals_by_period(frame(spark, periods, PERIODS), frame(spark, points, POINTS))) == [
+        points = [("s", at(), 1), ("s", at(minutes=1), 10), ("s", at(1), 100)]
+        points += [("t", at(), 7), ("s", None, 9)]
+        totals = totals_by_period(frame(spark, periods, PERIODS), frame(spark, points, POINTS))
+        assert rows_of(totals) == [
             ("s", century, at(minutes=1), 1, 1),
             ("s", at(), at(1), 10, 11),
             ("s", at(1), at(2), None, 100),
@@ -185,7 +203,8 @@ class TestIntervals:
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(9).sample(range(10_000), 900)
     chains = [nodes[:600], nodes[600:898], nodes[898:]]
-    edges = [edge for chain in chains for edge in pairwise(chain)] + [(-1, -1), (nodes[0], nodes[300])]
+    edges = [edge for chain in chains for edge in pairwise(chain)]
+    edges += [(-1, -1), (nodes[0], nodes[300])]
     roots = connected_components(frame(spark, edges, columns(node=LONG, neighbour=LONG)))
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert rows_of(roots) == sorted(expected)
@@ -202,7 +221,8 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
 
 def test_thinning_keeps_every_key_and_drops_most_copies(spark):
     key = F.when(F.col("id") % 3 == 0, F.col("id")).when(F.col("id") % 3 == 1, -1)
-    rows = spark.range(0, 30_000, 1, 2).select(key.alias("key"), F.create_map(F.lit("k"), key).alias("tags"))
+    tags = F.create_map(F.lit("k"), key)
+    rows = spark.range(0, 30_000, 1, 2).select(key.alias("key"), tags.alias("tags"))
     thinned = thin_copies(rows, ["key"]).collect()
     assert {row.key for row in thinned} == {None, -1, *range(0, 30_000, 3)}
     assert all(row.tags == {"k": row.key} for row in thinned)

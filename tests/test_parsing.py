@@ -29,7 +29,7 @@ def spelled(field: str, text: str) -> bytes:
 REASONS = {
     "usual": (payload(), None),
     "white space around": (b" \r\n\t" + payload() + b"\n", None),
-    "all null": (payload(ride_id=None, timestamp=None, ride_status=None, passenger_count=None), None),
+    "all null": (payload(**dict.fromkeys(REQUIRED_FIELDS)), None),
     "bare NaN elsewhere": (spelled("latitude", "NaN"), None),
     "bare -Infinity elsewhere": (spelled("latitude", "-Infinity"), None),
     "INF inside a string": (payload(note="+INF +Infinity"), None),
@@ -161,7 +161,8 @@ def mutations(count: int) -> list[bytes]:
         payload(ride_status="enroute"),
         payload(ride_status="dropoff", extra={"a": [1, "b\\", None], "ride_status": "enroute"}),
         b'{"ride_id":"","timestamp":null,"ride_status":"\\u0070ickup","passenger_count":"3"}',
-        b'{"ride_status":"pickup","ride_id":"a","timestamp":0,"ride_status":"enroute","passenger_count":1}',
+        b'{"ride_status":"pickup","ride_id":"a","timestamp":0,'
+        + b'"ride_status":"enroute","passenger_count":1}',
         b'[1, {"a": "b"}]',
         b'"text"',
         b"-1.5e3",
@@ -193,7 +194,8 @@ def judged_in_python(data: bytes) -> tuple[str | None, dict]:
         if name not in value:
             return f"missing:{name}", value
     count = value["passenger_count"]
-    fits = type(count) in (int, str) and re.fullmatch("-?[0-9]+", str(count)) and abs(int(count)) < 2**63
+    is_integer = type(count) in (int, str) and re.fullmatch("-?[0-9]+", str(count))
+    fits = is_integer and -(2**63) <= int(count) < 2**63
     return (None if count is None or fits else "bad_type"), value
 
 
@@ -229,7 +231,8 @@ def test_agrees_with_pythons_parser(fuzzed):
 def test_shortcuts_lose_no_stop_and_no_reject(fuzzed):
     messages, payloads = fuzzed
     verdicts = [(data, *judged_in_python(data)) for data in payloads]
-    stops = [data for data, why, members in verdicts if not why and members["ride_status"] in STOP_STATUSES]
+    valid = [(data, members) for data, why, members in verdicts if not why]
+    stops = [data for data, members in valid if members["ride_status"] in STOP_STATUSES]
     rejects = [data for data, why, _ in verdicts if why]
     assert [row["data"] for row in in_order(valid_stops(messages), "data")] == stops
     assert sorted(row["data"] for row in in_order(stops_and_rejects(messages), "data")) == sorted(

@@ -86,7 +86,8 @@ def test_an_unbroken_run_stores_and_reports_everything(run, inbox, warehouse, ca
     for (processed,) in rows_of(warehouse.filtered_records.read(), "processed"):
         assert started <= processed <= datetime.now(UTC)
         assert processed.microsecond == 0
-    assert "not_json, such as b'not a payload'" in caplog.text
+    assert "rejected message m4 as not_json: b'not a payload'" in caplog.text
+    assert "rejected {'missing:timestamp': 1, 'not_json': 1}" in caplog.text
     assert "2024-03-09 00:00:00.000000 UTC, pickup: counted 2, dropped 1 duplicates" in caplog.text
     assert run.spark.conf.getAll == settings
 
@@ -138,11 +139,12 @@ def test_by_default_repeated_rides_count_and_nothing_is_landed(run, inbox, wareh
     add_file(inbox, SECOND_PART)
     file_by_file = FileSubscription(str(inbox), batch_limit=1)
     run_ride_job(replace(finishing(run), subscription=file_by_file), warehouse)
-    assert rows_of(warehouse.stored_totals(), "count", "sum_passengers") == [(1, None), (1, 4), (3, 6)]
+    totals = rows_of(warehouse.stored_totals(), "count", "sum_passengers")
+    assert totals == [(1, None), (1, 4), (3, 6)]
     assert warehouse.filtered_records.read().isEmpty()
 
 
-def test_a_window_fires_once_and_stragglers_are_landed_with_a_warning(run, inbox, warehouse, caplog):
+def test_a_window_fires_once_and_stragglers_are_only_landed(run, inbox, warehouse, caplog):
     options = JobOptions(raw_messages=True, close_after_seconds=0)
     add_file(inbox, [message("m1", at(minutes=1)), message("m2", at(hours=1, minutes=30))])
     run_ride_job(run, warehouse, options)
@@ -194,7 +196,8 @@ def test_a_live_job_stores_windows_as_they_close_and_can_be_watched(spark, run,
             add_file(inbox, [message("m9", at(hours=1, seconds=60))])
             wait_until(job, lambda: counts(warehouse) == [(at(), 2)])
             health = subscription_health(spark, live.subscription, live.checkpoint)
-            assert rows_of(health, "batch", "handled", "backlog") == [(None, 0, 0), (0, 4, 0), (1, 1, 0)]
+            samples = rows_of(health, "batch", "handled", "backlog")
+            assert samples == [(None, 0, 0), (0, 4, 0), (1, 1, 0)]
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -204,7 +207,8 @@ def test_a_live_job_stores_windows_as_they_close_and_can_be_watched(spark, run,
 def test_health_shows_the_backlog_and_its_age(spark, run, inbox, warehouse):
     def health(**options):
         report = subscription_health(spark, run.subscription, run.checkpoint, **options)
-        return rows_of(report, "batch", "handled", "backlog", "oldest_waiting", "oldest_age_seconds")
+        figures = ("batch", "handled", "backlog", "oldest_waiting", "oldest_age_seconds")
+        return rows_of(report, *figures)
 
     add_file(inbox, FIRST_PART)
     add_file(inbox, SECOND_PART)

@@ -14,7 +14,7 @@ from curbside.schemas import FILTERED_RECORDS
 from curbside.sources.datasets import dataset
 from curbside.sources.subscriptions import FileSubscription
 from curbside.sources.tables import Table
-from curbside.streaming.late_deliveries import late_stops
+from curbside.streaming.late_deliveries import late_messages
 from curbside.streaming.ride_tracking import RIDE_STATES, RideStates
 from curbside.streaming.runner import StreamRun, Until
 from tests.awkward_data import awkward_messages
@@ -128,7 +128,7 @@ def test_a_dropped_repeat_still_renews_the_lookback(spark, tmp_path):
     assert lookback.stored("message_id") == [("m0",), ("m3",)]
 
 
-def test_pickups_are_appended_when_matched_or_timed_out_even_after_a_failure(spark, tmp_path, monkeypatch):
+def test_pickups_are_settled_once_even_after_a_failure(spark, tmp_path, monkeypatch):
     matching = Deployment(spark, tmp_path, "ride-matching", lateness_seconds=0)
     matching.deliver([message(ride, at(), ride_id=ride) for ride in ("a", "b")])
     assert matching.stored() == []
@@ -139,7 +139,10 @@ def test_pickups_are_appended_when_matched_or_timed_out_even_after_a_failure(spa
         replace(table, rows)
         raise OSError("made-up failure")
 
-    second = [message("c", at(hours=5), ride_id="c"), message("a-end", at(hours=6), ride_id="a", ride_status="dropoff")]
+    second = [
+        message("c", at(hours=5), ride_id="c"),
+        message("a-end", at(hours=6), ride_id="a", ride_status="dropoff"),
+    ]
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
         patch.setattr(Table, "replace", replace_and_fail)
         matching.deliver(second)
@@ -147,7 +150,8 @@ def test_pickups_are_appended_when_matched_or_timed_out_even_after_a_failure(spa
 
     for _ in range(2):
         matching.deliver([], Until.END)
-        assert matching.stored("pickup_id", "dropoff_id") == [("a", "a-end"), ("b", None), ("c", None)]
+        matches = matching.stored("pickup_id", "dropoff_id")
+        assert matches == [("a", "a-end"), ("b", None), ("c", None)]
 
 
 def test_a_small_upsert_does_not_rewrite_the_state_table(spark, tmp_path):
@@ -186,5 +190,5 @@ def test_late_deliveries_do_not_depend_on_the_batches(spark, tmp_path, first_bat
     assert punctual.stored("window_start", "count") == [(at(), 1)]
     run = punctual.deliver(deliveries[first_batch:], Until.END)
     assert punctual.stored("window_start", "count") == [(at(), 1), (at(hours=1), 2)]
-    late = late_stops(run, punctual.target.read())
+    late = late_messages(run, punctual.target.read())
     assert rows_of(late, "message_id", "seconds_late", "fired_count") == [("late", 7.0, 1)]

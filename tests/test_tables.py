@@ -38,7 +38,8 @@ def failing(rows):
 
 def test_no_write_creates_a_missing_table(spark, tmp_path, rows):
     missing = Table(spark, tmp_path / "missing", SCHEMA)
-    for write in (missing.require, lambda: missing.append(rows, "w"), lambda: missing.replace(rows)):
+    writes = (missing.require, lambda: missing.append(rows, "w"), lambda: missing.replace(rows))
+    for write in writes:
         with pytest.raises(TableError, match="does not exist"):
             write()
     assert not list(tmp_path.iterdir())
@@ -166,9 +167,11 @@ def test_kafka_records_become_envelopes_in_offset_order(spark):
     )
     envelopes = kafka_envelopes(records)
     assert envelopes.schema.simpleString() == ENVELOPE.simpleString()
-    assert [row[1:] for row in rows_of(envelopes)] == [(at(), [("tag", "new")], b"ninth"), (at(), None, None)]
+    contents = [row[1:] for row in rows_of(envelopes)]
+    assert contents == [(at(), [("tag", "new")], b"ninth"), (at(), None, None)]
 
 
 def test_kafka_options_can_be_overridden():
-    options = KafkaSubscription("broker:9092", "rides", 5, {"startingOffsets": "latest"}).connector_options()
+    subscription = KafkaSubscription("broker:9092", "rides", 5, {"startingOffsets": "latest"})
+    options = subscription.connector_options()
     assert (options["maxOffsetsPerTrigger"], options["startingOffsets"]) == ("5", "latest")
