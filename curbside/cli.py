@@ -13,12 +13,13 @@ from curbside.catalog import QUERIES, STREAM_JOBS
 from curbside.operators.windows import HOURLY, Windows
 from curbside.plans.maintenance.recount import backfill_archive, repair_counts
 from curbside.schemas import FILTERED_RECORDS
+from curbside.sessions import STANDARD_TIMESTAMPS, default_settings
 from curbside.sources.subscriptions import FileSubscription, KafkaSubscription
-from curbside.sources.tables import Table
+from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.health import subscription_health
 from curbside.streaming.ride_job import JobOptions, run_ride_job
-from curbside.streaming.runner import StreamRun, Until
+from curbside.streaming.runner import CheckpointError, StreamRun, Until
 from curbside.streaming.window_jobs import field_totals_schema, run_field_totals
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -29,7 +30,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("curbside").setLevel(args.log_level)
-    args.command(SparkSession.builder.getOrCreate(), args)
+    spark = SparkSession.builder.getOrCreate()
+    try:
+        with default_settings(spark, STANDARD_TIMESTAMPS):
+            args.command(spark, args)
+    except (TableError, CheckpointError) as error:
+        raise SystemExit(f"curbside: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:

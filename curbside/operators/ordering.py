@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.sessions import fixed_partitions
+
 BLOCK = "_block"
 
 
@@ -41,11 +43,11 @@ def in_even_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The cuts come from a sample, so they suit any distribution, but differ from one evaluation to
     the next: persist the result if a plan uses it twice.
     """
-    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = fixed_partitions(rows.sparkSession)
     return (
         # The origin breaks ties, so that even a flood of equal rows is cut up.
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(blocks, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias(BLOCK))
         # Every block is sent on whole to one task. This tells Spark that blocks lie together,
         # which spares the windows over them an all-to-all shuffle.
@@ -113,37 +115,41 @@ def step_totals(
     once for every distinct point, with the point before it, which is null for the key's first.
     The result has one row per key, with a column for each measure.
     """
-    previous, current = F.col("_previous"), F.col("_point")
+    previous, current, is_new = F.col("_previous"), F.col("_point"), F.col("_is_new")
     measured = measures(previous, current)
-    is_new = ~previous.eqNullSafe(current)
+    folds = {name: fold for name, (fold, _) in measured.items()}
+    # Measuring in a projection of its own lets the measures share their subexpressions.
+    step_columns = {f"_step_{name}": value for name, (_, value) in measured.items()}
+    step_columns["_is_new"] = ~previous.eqNullSafe(current)
+
+    def step(name: str, counts: Column) -> Column:
+        return F.when(counts, F.col(f"_step_{name}"))
 
-    within_block = Window.partitionBy(BLOCK, key).orderBy(*point)
-    steps = (
+    within_block = Window.partitionBy(key, BLOCK).orderBy(*point)
+    blocks = (
         in_even_blocks(rows.select(key, *point), [key, *point])
         .withColumn("_previous", F.lag(F.struct(*point)).over(within_block))
         .withColumn("_point", F.struct(*point))
-        .withColumns({f"_{name}": value for name, (_, value) in measured.items()})
-        # A block's first point is measured in the second pass, when its predecessor is known.
-        .withColumn("_inner_step", previous.isNotNull() & is_new)
-    )
-    inner_step = F.col("_inner_step")
-    blocks = steps.groupBy(BLOCK, key).agg(
-        F.min(F.when(previous.isNull(), current)).alias("_point"),
-        F.max(current).alias("_last"),
-        *(
-            fold.aggregate(F.when(inner_step, F.col(f"_{name}"))).alias(name)
-            for name, (fold, _) in measured.items()
-        ),
+        .withColumns(step_columns)
+        .groupBy(key, BLOCK)
+        .agg(
+            # A block's first point is measured in the second pass, when its predecessor is known.
+            F.min(F.when(previous.isNull(), current)).alias("_point"),
+            F.max(current).alias("_last"),
+            *(
+                fold.aggregate(step(name, previous.isNotNull() & is_new)).alias(name)
+                for name, fold in folds.items()
+            ),
+        )
     )
-
-    across_blocks = Window.partitionBy(key).orderBy(BLOCK)
     return (
-        blocks.withColumn("_previous", F.lag("_last").over(across_blocks))
+        blocks.withColumn("_previous", F.lag("_last").over(Window.partitionBy(key).orderBy(BLOCK)))
+        .withColumns(step_columns)
         .groupBy(key)
         .agg(
             *(
-                fold.aggregate(fold.combine(F.col(name), F.when(is_new, value))).alias(name)
-                for name, (fold, value) in measured.items()
+                fold.aggregate(fold.combine(F.col(name), step(name, is_new))).alias(name)
+                for name, fold in folds.items()
             )
         )
     )

@@ -85,7 +85,8 @@ def window_totals(
         totals = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), add_up(amount).alias("_all"))
         totals = totals.withColumns({"_ids": F.col("_rows"), "_first": F.col("_all")})
     else:
-        per_id = rows.groupBy(*keys, F.col(once_per).alias("_id")).agg(
+        # This aggregation sorts its rows, which is fastest with the most varied key first.
+        per_id = rows.groupBy(F.col(once_per).alias("_id"), *keys).agg(
             F.count("*").alias("_rows"),
             add_up(amount).alias("_all"),
             F.min(F.struct(*first_by, amount.alias("_amount")))["_amount"].alias("_first"),

@@ -109,3 +109,17 @@ class OwnedFolder(Location):
     def remove_at_exit(self) -> None:
         """Remove the folder and its contents when the application ends."""
         self._call("deleteOnExit")
+
+
+class RecentFolders:
+    """The last few of a series of owned folders. Adding another removes the oldest."""
+
+    def __init__(self, kept: int):
+        self._kept = kept
+        self._folders: list[OwnedFolder] = []
+
+    def add(self, folder: OwnedFolder) -> None:
+        """Make `folder` the newest of the series."""
+        self._folders.append(folder)
+        if len(self._folders) > self._kept:
+            self._folders.pop(0).remove()

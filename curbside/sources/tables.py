@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbside.sources.locations import Location, OwnedFolder
+from curbside.sources.locations import Location, RecentFolders
 
 _VERSION = "version="
 _COMPLETE = "_COMPLETE"
@@ -23,13 +23,14 @@ _APPENDS = "_appends"
 # The names that Spark does not treat as hidden.
 _DATA = "[!_.]*"
 
-# A stream replaces its table after every batch. It keeps this many of the versions that it wrote
-# itself, so that reads which are under way can finish.
+# A stream writes for months, so it clears up after itself. It keeps enough of its versions for
+# reads under way to finish, and far more receipts than the one write that it may have to repeat.
 _OWN_VERSIONS_KEPT = 10
+_OWN_RECEIPTS_KEPT = 100
 
 
 class TableError(RuntimeError):
-    """A table is missing, or its columns are not the expected ones."""
+    """A table is missing, has other columns than expected, or changed during a replace."""
 
 
 class Table:
@@ -46,7 +47,8 @@ class Table:
         self.location = Location(spark, str(path))
         self.schema = schema
         self.partition_by = tuple(partition_by)
-        self._own_versions: list[OwnedFolder] = []
+        self._own_versions = RecentFolders(_OWN_VERSIONS_KEPT)
+        self._own_receipts = RecentFolders(_OWN_RECEIPTS_KEPT)
 
     def create(self) -> Table:
         """Create the table empty, unless it exists. No write ever does this implicitly."""
@@ -56,33 +58,40 @@ class Table:
     def require(self) -> Table:
         """Raise `TableError` unless the table exists and its files have the declared columns."""
         self._require_folder()
-        paths = self._current_paths()
-        if paths and self._current().holds(_DATA):
+        current = self._current()
+        if current.holds(_DATA) and (paths := _data_paths(current)):
             self._require_columns(self.spark.read.parquet(*paths).schema, "stored")
         return self
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._read(*self._current_paths())
+        return self._read(self._current())
 
     def size(self) -> int:
         """The bytes that the current rows take up."""
-        return self._current().size()
+        return sum(Location(self.spark, path).size() for path in _data_paths(self._current()))
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        """Add `rows`, unless a write with this id has added them already.
+        """Add the table's columns of `rows`, unless this is a retry of a write that added them.
 
-        The files are completed in a hidden folder named after the write and then moved into the
-        table. A repeated write finds that folder and only moves what is still in it.
+        The files are completed in a hidden folder named `write_id` and then moved into the table.
+        The folder stays as a receipt: a retry finds it, and only moves what is still in it.
         """
         if self.partition_by:
             raise TableError(f"{self.location} is partitioned and can only be replaced")
         self._require_folder()
-        attempts = self.location / _APPENDS / write_id
-        staged = _latest_version(attempts) or self._write_version(rows, attempts)
+        receipt = self.location / _APPENDS / write_id
+        if not receipt.exists():
+            self._own_receipts.add(receipt.make_owned_folder())
+        staged = _latest_version(receipt)
+        if staged is None:
+            staged = _next_version(receipt)
+            self._write(rows, staged)
+            (staged / _COMPLETE).write_line()
+
         names = staged.names(_DATA)
         # Spark writes one file even for no rows, and an idle stream must not litter its table.
-        if len(names) == 1 and self._read(str(staged)).isEmpty():
+        if len(names) == 1 and self._read(staged).isEmpty():
             return
         current = self._current()
         for name in names:
@@ -91,9 +100,14 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's only contents, all at once. They may be read from the table."""
         self._require_folder()
-        self._own_versions.append(self._write_version(rows, self.location))
-        while len(self._own_versions) > _OWN_VERSIONS_KEPT:
-            self._own_versions.pop(0).remove()
+        receipts = (self.location / _APPENDS).names()
+        version = _next_version(self.location).make_owned_folder()
+        self._write(rows, version)
+        if (self.location / _APPENDS).names() != receipts:
+            version.remove()
+            raise TableError(f"table {self.location} was appended to meanwhile; it is not replaced")
+        (version / _COMPLETE).write_line()
+        self._own_versions.add(version)
 
     def upsert(self, rows: DataFrame, keys: Sequence[Column | str]) -> None:
         """Put `rows` in place of all stored rows with the same keys. `rows` is evaluated twice.
@@ -107,24 +121,14 @@ class Table:
     def _current(self) -> Location:
         return _latest_version(self.location) or self.location
 
-    def _current_paths(self) -> list[str]:
-        """The current folder; or its files one by one, if an unfinished version lies among them."""
-        current = self._current()
-        if not current.holds(f"{_VERSION}*"):
-            return [str(current)]
-        return [str(current / name) for name in current.names(_DATA) if _VERSION not in name]
-
-    def _read(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _read(self, folder: Location) -> DataFrame:
+        files = self.spark.read.schema(self.schema).parquet(*_data_paths(folder))
+        return files.select(*self.schema.names)
 
-    def _write_version(self, rows: DataFrame, parent: Location) -> OwnedFolder:
+    def _write(self, rows: DataFrame, folder: Location) -> None:
         rows = rows.select(*(name for name in self.schema.names if name in rows.columns))
         self._require_columns(rows.schema, "written")
-        number = max(_version_numbers(parent), default=0) + 1
-        folder = (parent / f"{_VERSION}{number}").make_owned_folder()
         rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(folder))
-        (folder / _COMPLETE).write_line()
-        return folder
 
     def _require_folder(self) -> None:
         if not self.location.exists():
@@ -144,10 +148,21 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _data_paths(folder: Location) -> list[str]:
+    """The folder; or its files one by one, if an unfinished first version lies among them."""
+    if not folder.holds(f"{_VERSION}*"):
+        return [str(folder)]
+    return [str(folder / name) for name in folder.names(_DATA) if not name.startswith(_VERSION)]
+
+
 def _version_numbers(parent: Location) -> list[int]:
     return [int(name.removeprefix(_VERSION)) for name in parent.names(f"{_VERSION}*")]
 
 
+def _next_version(parent: Location) -> Location:
+    return parent / f"{_VERSION}{max(_version_numbers(parent), default=0) + 1}"
+
+
 def _latest_version(parent: Location) -> Location | None:
     for number in sorted(_version_numbers(parent), reverse=True):
         folder = parent / f"{_VERSION}{number}"

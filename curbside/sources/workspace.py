@@ -8,17 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from curbside.sessions import runs_locally
 from curbside.sources.locations import Location, OwnedFolder
 from curbside.sources.tables import Table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def runs_locally(spark: SparkSession) -> bool:
-    """Whether the whole application is one process on one machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that the cluster names for checkpoints.
 

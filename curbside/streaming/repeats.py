@@ -41,7 +41,7 @@ def run_lookback(
     candidates = (
         run.watermarked(valid_stops(run.messages()))
         .select(*FRESH_STOPS.names, two_slots.of("publish_time"))
-        .groupBy("window", "ride_id", "ride_status")
+        .groupBy("ride_id", "ride_status", "window")
         .agg(
             F.min(F.when(in_second_slot, stop)).alias("first"),
             F.max(F.when(~in_second_slot, F.col("publish_time"))).alias("last_before"),

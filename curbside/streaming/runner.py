@@ -37,6 +37,10 @@ _PROGRESS_CHECK_SECONDS = 10
 BatchWriter = Callable[[DataFrame, str], None]
 
 
+class CheckpointError(RuntimeError):
+    """A run cannot continue from its checkpoint."""
+
+
 class Until(Enum):
     """When a run returns."""
 
@@ -136,7 +140,7 @@ class StreamRun:
             pinned = (folder / name).names() or [(folder / name / wanted).make_folder().name]
             if pinned != [wanted]:
                 earlier = unquote(pinned[0])
-                raise RuntimeError(f"{self.checkpoint} was started with {name}={earlier}")
+                raise CheckpointError(f"{self.checkpoint} was started with {name}={earlier}")
 
     def write_id(self, step: str) -> str:
         """A name for one step's write that is the same in all runs which share the checkpoint."""
@@ -150,7 +154,7 @@ class StreamRun:
         stages = [[stage] if isinstance(stage, Output) else stage for stage in stages]
         marker = self._end_folder() / "marker"
         if marker.exists() and self.until is not Until.END:
-            raise RuntimeError(f"the stream of {self.checkpoint} has ended; use a new checkpoint")
+            raise CheckpointError(f"the stream of {self.checkpoint} has ended for good")
         if self.until is Until.STOPPED:
             self._run_together([output for stage in stages for output in stage])
             return

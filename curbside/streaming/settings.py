@@ -4,13 +4,18 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from curbside.sessions import (
+    SHUFFLE_PARTITIONS_SETTING,
+    STANDARD_TIMESTAMPS,
+    default_settings,
+    fixed_partitions,
+)
 from curbside.sources.locations import Location
-from curbside.sources.workspace import runs_locally
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
-_EVERYWHERE = {
+_STATE_SETTINGS = {
     # State holds a row per recent message, so it belongs on disk and not on the heap.
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -20,6 +25,7 @@ _EVERYWHERE = {
     f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Jobs may start side by side in one session, and must not take each other's defaults for settings.
 _LOCK = threading.Lock()
 
 
@@ -27,22 +33,15 @@ _LOCK = threading.Lock()
 def query_settings(checkpoint: Location, emits_on_watermark: bool) -> Iterator[None]:
     """Fill in the settings while a query starts and copies them, then restore the session."""
     spark = checkpoint.spark
-    settings = dict(_EVERYWHERE)
-    settings[f"{_STREAMING}.noDataMicroBatches.enabled"] = str(emits_on_watermark).lower()
+    settings = {
+        **_STATE_SETTINGS,
+        **STANDARD_TIMESTAMPS,
+        SHUFFLE_PARTITIONS_SETTING: str(fixed_partitions(spark)),
+        f"{_STREAMING}.noDataMicroBatches.enabled": str(emits_on_watermark).lower(),
+    }
     if checkpoint.is_local():
         # On a mounted file system the default manager starts shell commands for every rename.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings[f"{_STREAMING}.checkpointFileManagerClass"] = manager
-    if runs_locally(spark):
-        # State partitions are never coalesced, and each costs a store and a commit per batch.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-
-    with _LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _LOCK, default_settings(spark, settings):
+        yield

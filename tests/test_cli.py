@@ -117,6 +117,11 @@ def test_compaction_writes_a_folder_per_day_and_replaces_its_output(spark, tmp_p
     assert days == ["day=2024-03-09", "day=2024-03-10"]
 
 
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="status_counts.parquet does not exist"):
+        curbside("run", warehouse=tmp_path, subscription=tmp_path, checkpoint=tmp_path / "job")
+
+
 def test_a_bare_purge_means_now():
     before = datetime.now(UTC)
     places = ["--warehouse=w", "--subscription=s", "--checkpoint=c"]

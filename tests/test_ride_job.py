@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbside.operators.windows import Windows
@@ -15,7 +16,7 @@ from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.health import subscription_health
 from curbside.streaming.ride_job import JobOptions, run_ride_job
-from curbside.streaming.runner import StreamRun, Until
+from curbside.streaming.runner import CheckpointError, StreamRun, Until
 from tests.builders import ABSENT, add_file, at, message
 from tests.comparing import rows_of
 
@@ -91,6 +92,9 @@ def test_an_unbroken_run_stores_and_reports_everything(run, inbox, warehouse, ca
     assert "2024-03-09 00:00:00.000000 UTC, pickup: counted 2, dropped 1 duplicates" in caplog.text
     assert run.spark.conf.getAll == settings
 
+    without_spark = pq.read_table(str(warehouse.status_counts.location))
+    assert rows_of(without_spark) == rows_of(warehouse.status_counts.read())
+
 
 def test_open_windows_and_seen_ids_survive_a_stop(run, inbox, warehouse):
     add_file(inbox, FIRST_PART)
@@ -102,7 +106,7 @@ def test_open_windows_and_seen_ids_survive_a_stop(run, inbox, warehouse):
         run_ride_job(finishing(run), warehouse, EVERYTHING)
         assert rows_of(warehouse.stored_amounts()) == STORED_AMOUNTS
     assert warehouse.rejected_messages.read().count() == 2
-    with pytest.raises(RuntimeError, match="has ended"):
+    with pytest.raises(CheckpointError, match="has ended"):
         run_ride_job(run, warehouse, EVERYTHING)
 
 
@@ -130,7 +134,7 @@ def test_a_batch_that_fails_between_its_writes_adds_nothing_twice(
 def test_a_restart_with_other_windows_is_refused(run, inbox, warehouse):
     add_file(inbox, FIRST_PART)
     run_ride_job(run, warehouse)
-    with pytest.raises(RuntimeError, match="was started with"):
+    with pytest.raises(CheckpointError, match="was started with"):
         run_ride_job(run, warehouse, JobOptions(Windows(60)))
 
 

@@ -104,6 +104,20 @@ def test_a_replace_that_stops_just_short_of_the_end_is_not_seen(table, rows, mon
     assert rows_of(table.require().read()) == [("old", 1)]
 
 
+def test_a_replace_gives_way_to_an_append_that_it_would_lose(spark, table, rows, monkeypatch):
+    write = Table._write
+
+    def write_while_another_job_appends(writer, *arguments):
+        write(writer, *arguments)
+        if writer is table:
+            Table(spark, table.location, SCHEMA).append(rows.where("key = 'a'"), "w")
+
+    monkeypatch.setattr(Table, "_write", write_while_another_job_appends)
+    with pytest.raises(TableError, match="appended to meanwhile"):
+        table.replace(rows)
+    assert rows_of(table.read()) == [("a", 2), ("old", 1)]
+
+
 def test_upsert_replaces_by_key_and_later_appends_are_seen(spark, table, rows):
     table.append(rows, "w")
     table.upsert(frame(spark, [("a", 20), (None, 4)], SCHEMA), ["key"])
