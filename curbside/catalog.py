@@ -13,7 +13,9 @@ from curbside.streaming import (
     relay,
     repeats,
     ride_job,
-    ride_tracking,
+    ride_matching,
+    ride_sessions,
+    ride_states,
     source_time,
     window_jobs,
 )
@@ -39,7 +41,7 @@ STREAM_JOBS: dict[str, tuple[Callable[..., None], StructType]] = {
     "punctual-counts": (late_deliveries.run_punctual_counts, STATUS_COUNTS),
     "lookback": (repeats.run_lookback, repeats.FRESH_STOPS),
     "history-check": (repeats.run_history_check, repeats.NEW_RIDE_COUNTS),
-    "sessions": (ride_tracking.run_sessions, ride_tracking.RIDE_SESSIONS),
-    "ride-matching": (ride_tracking.run_ride_matching, ride_tracking.COMPLETED_RIDES),
-    "ride-states": (ride_tracking.run_ride_states, ride_tracking.RIDE_STATES),
+    "sessions": (ride_sessions.run_sessions, ride_sessions.RIDE_SESSIONS),
+    "ride-matching": (ride_matching.run_ride_matching, ride_matching.COMPLETED_RIDES),
+    "ride-states": (ride_states.run_ride_states, ride_states.RIDE_STATES),
 }

@@ -17,9 +17,10 @@ from curbside.sessions import STANDARD_TIMESTAMPS, default_settings
 from curbside.sources.subscriptions import FileSubscription, KafkaSubscription
 from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
+from curbside.streaming.checkpoints import CheckpointError
 from curbside.streaming.health import subscription_health
 from curbside.streaming.ride_job import JobOptions, run_ride_job
-from curbside.streaming.runner import CheckpointError, StreamRun, Until
+from curbside.streaming.runner import StreamRun, Until
 from curbside.streaming.window_jobs import field_totals_schema, run_field_totals
 
 Command = Callable[[SparkSession, argparse.Namespace], None]

@@ -30,7 +30,7 @@ def instant(moment: datetime) -> Column:
 
 
 def floor_div(number: Column, size: int) -> Column:
-    """Integer division that rounds down, also below zero."""
+    """Integer division towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, F.lit(size)), F.lit(size))
 
 

@@ -28,8 +28,8 @@ SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 MIN = Fold(F.min, F.least)
 MAX = Fold(F.max, F.greatest)
 
-# From a row's predecessor and the row itself to named figures, each with the way to total it.
-StepMeasures = Callable[[Column, Column], Mapping[str, tuple[Fold, Column]]]
+# Named figures of one step from point to point, each with the way to total it.
+Measures = Mapping[str, tuple[Fold, Column]]
 
 
 def tally(condition: Column | None = None) -> tuple[Fold, Column]:
@@ -107,7 +107,7 @@ def running(
 
 
 def step_totals(
-    rows: DataFrame, key: str, point: Sequence[str], measures: StepMeasures
+    rows: DataFrame, key: str, point: Sequence[str], measures: Callable[[Column, Column], Measures]
 ) -> DataFrame:
     """Walk through each key's distinct points in order, and total what is measured at each step.
 

@@ -1,6 +1,6 @@
 """The hourly course of demand in the landed rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.numbers import narrowed, wide_sum
@@ -27,7 +27,7 @@ _UNUSUAL_MARGIN = 10
 def pickup_vs_dropoff_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly passengers summed at the pickups and at the dropoffs, and the running difference."""
 
-    def passengers_at(status: str):
+    def passengers_at(status: str) -> Column:
         return wide_sum(F.when(F.col("ride_status") == status, F.col("passenger_count")))
 
     hours = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import SECOND, period_index
@@ -62,7 +62,7 @@ def dedup_leakage(
     stops = distinct_stops(read_dataset(spark, data_dir, "ride_messages"), "ride_id", "ride_status")
     messages = F.count("*")
 
-    def repeats_within(*scope):
+    def repeats_within(*scope: Column) -> Column:
         # Inside a struct, a null id is a value like any other.
         return messages - F.count_distinct(F.struct("ride_id", *scope))
 

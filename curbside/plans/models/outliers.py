@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curbside.functions.geo import great_circle_km, usable_position
 from curbside.functions.numbers import finite
 from curbside.functions.times import seconds_between
-from curbside.operators.ordering import MAX, MIN, SUM, step_totals, tally
+from curbside.operators.ordering import MAX, MIN, SUM, Measures, step_totals, tally
 from curbside.sources.datasets import read_dataset
 from curbside.sources.workspace import materialize
 
@@ -105,7 +105,7 @@ def _feature_names() -> list[str]:
     return [name for members in ASPECTS.values() for name in members]
 
 
-def _step_measures(previous: Column, point: Column):
+def _step_measures(previous: Column, point: Column) -> Measures:
     # Points without a number sort first and say nothing about the step that follows them.
     previous = F.when(previous["point_idx"].isNotNull(), previous)
     km = great_circle_km(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbside.functions.geo import great_circle_km, usable_position
 from curbside.functions.numbers import finite, is_finite
 from curbside.functions.times import HOUR, micros_between
-from curbside.operators.ordering import MAX, SUM, step_totals, tally
+from curbside.operators.ordering import MAX, SUM, Measures, step_totals, tally
 from curbside.operators.parsing import is_stop
 from curbside.schemas import DROPOFF, PAYLOAD, PICKUP
 from curbside.sources.datasets import read_dataset
@@ -76,7 +76,7 @@ def meter_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) ->
     order = ["timestamp", "meter_reading"]
     others = [name for name in PAYLOAD.names if name not in ("ride_id", *order)]
 
-    def measures(previous: Column, point: Column):
+    def measures(previous: Column, point: Column) -> Measures:
         reading = point["meter_reading"]
         expected = point["point_idx"] * finite(point["meter_increment"])
         return {
@@ -98,7 +98,7 @@ def ride_distances(spark: SparkSession, data_dir: str, top_speed_kmh: float = 20
         .where(usable_position(F.col("latitude"), F.col("longitude")))
     )
 
-    def measures(previous: Column, point: Column):
+    def measures(previous: Column, point: Column) -> Measures:
         km = great_circle_km(
             previous["latitude"], previous["longitude"], point["latitude"], point["longitude"]
         )

@@ -128,7 +128,10 @@ def _cell(cells_per_degree: int) -> list[Column]:
 
 
 def _nearest(centres: dict[int, tuple[float, float]]) -> Column:
-    """The number of the centre nearest to a point, the lower one on a tie."""
+    """The number of the centre nearest to a point, the lower one on a tie.
+
+    It is rebuilt in every iteration, and as SQL text that is one call into the JVM, not hundreds.
+    """
     distances = []
     for latitude, longitude in centres.values():
         north = f"({_KM_PER_DEGREE_NORTH}D * (latitude - ({latitude!r}D)))"

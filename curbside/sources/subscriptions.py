@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.schemas import ENVELOPE
@@ -82,7 +82,7 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
     """Kafka records as envelopes. Ids are padded so that they sort by their offsets."""
     headers = F.col("headers")
 
-    def last_header(name):
+    def last_header(name: Column) -> Column:
         value = F.element_at(F.filter(headers, lambda header: header["key"] == name), -1)["value"]
         return F.struct(name, value.cast("string"))
 

@@ -18,11 +18,9 @@ from curbside.streaming.ride_job import (
     replay_test_subscription,
     ride_stream_job,
 )
-from curbside.streaming.ride_tracking import (
-    stream_completed_rides,
-    stream_ride_sessions,
-    stream_ride_state,
-)
+from curbside.streaming.ride_matching import stream_completed_rides
+from curbside.streaming.ride_sessions import stream_ride_sessions
+from curbside.streaming.ride_states import stream_ride_state
 from curbside.streaming.source_time import event_time_counts, stream_revised_counts
 from curbside.streaming.window_jobs import (
     approx_lag_percentiles,

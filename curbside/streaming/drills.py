@@ -31,7 +31,7 @@ def restart_drill(parts: Sequence[DataFrame], options: JobOptions = _ALL_OUTPUTS
     messages = reduce(lambda left, right: left.unionByName(right), parts)
     period = messages.agg(seconds_between(F.min("publish_time"), F.max("publish_time"))).first()[0]
     lateness = math.ceil(period or 0) + 1
-    run = StreamRun(spark, subscription, str(folder / "job"), lateness_seconds=lateness)
+    run = StreamRun(spark, subscription, str(folder / "job"), Until.END, lateness)
 
     warehouse = Warehouse.scratch(spark)
     for part in parts[:-1]:
@@ -57,4 +57,4 @@ def catch_up_drill(parts: Sequence[DataFrame], options: JobOptions = _ALL_OUTPUT
     subscription = FileSubscription(str(inbox), batch_limit=files_per_part)
     run = StreamRun(spark, subscription, str(folder / "job"), Until.CAUGHT_UP)
     run_ride_job(run, Warehouse.scratch(spark), options)
-    return subscription_health(spark, subscription, run.checkpoint)
+    return subscription_health(spark, subscription, run.checkpoint_dir)

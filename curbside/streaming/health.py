@@ -12,8 +12,8 @@ from curbside.functions.times import seconds_between
 from curbside.sources.locations import Location
 from curbside.sources.subscriptions import FileSubscription
 from curbside.sources.workspace import materialize
+from curbside.streaming.checkpoints import Checkpoint
 from curbside.streaming.ride_job import INTAKE
-from curbside.streaming.runner import query_checkpoint
 
 _MODIFIED = "_metadata.file_modification_time"
 
@@ -21,7 +21,7 @@ _MODIFIED = "_metadata.file_modification_time"
 def subscription_health(
     spark: SparkSession,
     subscription: FileSubscription,
-    checkpoint: str,
+    checkpoint_dir: str,
     query: str = INTAKE,
     batches: int = 100,
 ) -> DataFrame:
@@ -33,7 +33,7 @@ def subscription_health(
     the subscription, which is the broker's clock also when an old feed is replayed.
     `longest_wait_seconds` is how long the first of them had been lying there.
     """
-    progress = query_checkpoint(Location(spark, checkpoint), query)
+    progress = Checkpoint(spark, checkpoint_dir).query_folder(query)
     samples = materialize(_samples(progress, batches), "health-samples")
     first_offset = samples.agg(F.min("offset")).first()[0]
     files = _open_files(subscription, progress, first_offset)

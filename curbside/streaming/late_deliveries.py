@@ -17,7 +17,8 @@ from curbside.operators.windows import Windows, window_bounds, window_totals
 from curbside.schemas import STATUS_COUNTS, TEXT, TIME, WINDOW_KEY, columns
 from curbside.sources.tables import Table
 from curbside.sources.workspace import staged
-from curbside.streaming.runner import Output, StreamRun, replay, replay_run
+from curbside.streaming.replays import replay, replay_run
+from curbside.streaming.runner import Output, StreamRun
 
 _CLOCK = columns(clock=TIME)
 _STAMPED = columns(
@@ -36,7 +37,7 @@ def run_punctual_counts(run: StreamRun, target: Table, window_seconds: int = 360
     Invalid messages count under the status null. The subscription must be one of Parquet files.
     """
     windows = Windows(window_seconds)
-    run.pin(windows=windows)
+    run.checkpoint.pin(windows=windows)
     deliveries = screen(run.messages().select("*", arrival()), ["ride_status"]).select(
         "message_id",
         "publish_time",
@@ -44,7 +45,7 @@ def run_punctual_counts(run: StreamRun, target: Table, window_seconds: int = 360
         "arrival",
     )
     stamped = _stamped_deliveries(run)
-    stamp = partial(_stamp, stamped, run.working_table("clock", _CLOCK), windows)
+    stamp = partial(_stamp, stamped, run.checkpoint.table("clock", _CLOCK), windows)
 
     handed_over = run.spark.readStream.schema(_STAMPED).parquet(str(stamped.location))
     counts = window_totals(
@@ -93,7 +94,7 @@ def late_delivery_report(
 
 
 def _stamped_deliveries(run: StreamRun) -> Table:
-    return run.working_table("stamped_deliveries", _STAMPED)
+    return run.checkpoint.table("stamped_deliveries", _STAMPED)
 
 
 def _stamp(stamped: Table, clock: Table, windows: Windows, batch: DataFrame, write_id: str) -> None:

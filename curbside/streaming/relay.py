@@ -7,7 +7,8 @@ from curbside.operators.copies import thin_copies
 from curbside.operators.parsing import is_object, payload_bytes, screen
 from curbside.schemas import ENVELOPE, PAYLOAD
 from curbside.sources.tables import Table
-from curbside.streaming.runner import Output, StreamRun, replay, replay_run
+from curbside.streaming.replays import replay, replay_run
+from curbside.streaming.runner import Output, StreamRun
 
 CAPTURE = StructType([ENVELOPE["message_id"], *PAYLOAD])
 

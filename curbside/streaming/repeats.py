@@ -12,7 +12,8 @@ from curbside.schemas import LONG, TEXT, TIME, WINDOW_KEY, columns
 from curbside.sources.datasets import dataset
 from curbside.sources.tables import Table
 from curbside.sources.workspace import staged
-from curbside.streaming.runner import Output, StreamRun, replay, replay_run
+from curbside.streaming.replays import replay, replay_run
+from curbside.streaming.runner import Output, StreamRun
 
 FRESH_STOPS = columns(
     message_id=TEXT, publish_time=TIME, ride_id=TEXT, ride_status=TEXT, passenger_count=LONG
@@ -33,7 +34,7 @@ def run_lookback(
     and it does if the last stop of the slot before is far enough back. Windows of two slots see
     both, so this is one aggregation with two state rows per ride, in any order of arrival.
     """
-    run.pin(lookback_seconds=lookback_seconds)
+    run.checkpoint.pin(lookback_seconds=lookback_seconds)
     lookback = lookback_seconds * SECOND
     two_slots = Windows(2 * lookback_seconds, slide_seconds=lookback_seconds)
     in_second_slot = micros_between("window.start", "publish_time") >= lookback
@@ -62,7 +63,7 @@ def run_history_check(
     The stream is first reduced to one row per window and ride. History is read only when windows
     close, where a join on the stream would read it for every micro-batch.
     """
-    run.pin(windows=windows)
+    run.checkpoint.pin(windows=windows)
     stops = valid_stops(run.messages()).select(*MESSAGE_ORDER, "ride_id", "ride_status")
     rides = (
         run.once(stops)

@@ -26,7 +26,8 @@ from curbside.sources.datasets import read_dataset
 from curbside.sources.tables import Table
 from curbside.sources.warehouse import Warehouse
 from curbside.sources.workspace import cached
-from curbside.streaming.runner import Output, StreamRun, replay_run
+from curbside.streaming.replays import replay_run
+from curbside.streaming.runner import Output, StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -67,10 +68,10 @@ def run_ride_job(
     records = warehouse.filtered_records.require() if options.raw_messages else None
     rejects = warehouse.rejected_messages.create().require()
     warehouse.dropped_duplicates.create().require()
-    run.pin(windows=options.windows, deduplicate=options.deduplicate)
+    run.checkpoint.pin(windows=options.windows, deduplicate=options.deduplicate)
 
     intake = run.once(_screened(run))
-    handover = (run.folder / "handover").make_folder()
+    handover = (run.checkpoint.folder / "handover").make_folder()
     handed_over = run.spark.readStream.schema(intake.schema.toDDL()).parquet(str(handover))
     stops = run.watermarked(handed_over.where("reason IS NULL"), options.close_after_seconds)
     totals = ride_totals(stops, options.windows, deduplicate=options.deduplicate).select(

@@ -1,28 +1,24 @@
-"""What all streaming jobs share: the source, the watermark, saved progress and when to stop."""
+"""What all streaming jobs share: the source, the watermark and when to stop."""
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from enum import Enum
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from curbside.functions.times import instant
 from curbside.operators.copies import thin_copies
 from curbside.schemas import RETENTION_SECONDS
-from curbside.sources.datasets import dataset_path
 from curbside.sources.locations import Location
-from curbside.sources.subscriptions import FileSubscription, Subscription
-from curbside.sources.tables import Table
-from curbside.sources.workspace import scratch_folder
+from curbside.sources.subscriptions import Subscription
+from curbside.streaming.checkpoints import Checkpoint, CheckpointError
 from curbside.streaming.settings import query_settings
 
 log = logging.getLogger(__name__)
@@ -30,17 +26,12 @@ log = logging.getLogger(__name__)
 # The publish time of the marker that ends a stream: some 30,000 years from now.
 _END_OF_STREAM_MICROS = 10**18
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _PROGRESS_CHECK_SECONDS = 10
 
 # Stores one micro-batch. The second argument names the batch, and is the same on every retry.
 BatchWriter = Callable[[DataFrame, str], None]
 
 
-class CheckpointError(RuntimeError):
-    """A run cannot continue from its checkpoint."""
-
-
 class Until(Enum):
     """When a run returns."""
 
@@ -71,7 +62,7 @@ class Output:
 
 @dataclass(frozen=True)
 class StreamRun:
-    """One run of a job over a subscription. Runs that share a `checkpoint` continue each other.
+    """One run of a job over a subscription. Runs that share a checkpoint continue each other.
 
     `lateness_seconds` is how far a delivery may lag behind the newest publish time of earlier
     batches. Windows stay open and message ids are remembered that long, which bounds the state.
@@ -83,28 +74,25 @@ class StreamRun:
 
     spark: SparkSession
     subscription: Subscription
-    checkpoint: str
-    until: Until = Until.END
+    checkpoint_dir: str
+    until: Until = Until.STOPPED
     lateness_seconds: int = RETENTION_SECONDS
     purge_before: datetime | None = None
     trigger_seconds: int = 5
 
     @property
-    def folder(self) -> Location:
-        """The checkpoint folder."""
-        return Location(self.spark, self.checkpoint)
+    def checkpoint(self) -> Checkpoint:
+        """The job's saved progress."""
+        return Checkpoint(self.spark, self.checkpoint_dir)
 
     def messages(self) -> DataFrame:
         """The subscription's deliveries, less the purged ones."""
-        purges = self.folder / "purges"
         if self.purge_before is not None:
-            (purges / str((self.purge_before - _EPOCH) // timedelta(microseconds=1))).make_folder()
-        purged_micros = [int(name) for name in purges.names()]
+            self.checkpoint.purge(self.purge_before)
         messages = self.subscription.stream(self.spark)
-        if not purged_micros:
-            return messages
-        purged_before = F.timestamp_micros(F.lit(max(purged_micros)))
-        return messages.where(F.col("publish_time") >= purged_before)
+        if purged_before := self.checkpoint.purged_before():
+            return messages.where(F.col("publish_time") >= instant(purged_before))
+        return messages
 
     def watermarked(self, rows: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
         """`rows` with a watermark on `publish_time` that passes all windows when the stream ends.
@@ -114,7 +102,7 @@ class StreamRun:
         pushed below the watermark and take the marker out.
         """
         end = F.timestamp_micros(F.lit(_END_OF_STREAM_MICROS))
-        marker_lines = self.spark.readStream.text(str(self._end_folder()))
+        marker_lines = self.spark.readStream.text(str(self.checkpoint.end_folder()))
         marker = marker_lines.select(end.alias("publish_time"))
         delay = self.lateness_seconds if lateness_seconds is None else lateness_seconds
         return (
@@ -128,50 +116,31 @@ class StreamRun:
         watermarked = self.watermarked(thin_copies(rows, ["message_id"]))
         return watermarked.dropDuplicates(["publish_time", "message_id"])
 
-    def working_table(self, name: str, schema: StructType) -> Table:
-        """A table that is part of the job's saved progress."""
-        return Table(self.spark, self.folder / "tables" / name, schema).create()
-
-    def pin(self, **options) -> None:
-        """Refuse to go on if an earlier run built its state with other values of these options."""
-        folder = self.folder / "options"
-        for name, value in options.items():
-            wanted = quote(repr(value), safe="")
-            pinned = (folder / name).names() or [(folder / name / wanted).make_folder().name]
-            if pinned != [wanted]:
-                earlier = unquote(pinned[0])
-                raise CheckpointError(f"{self.checkpoint} was started with {name}={earlier}")
-
-    def write_id(self, step: str) -> str:
-        """A name for one step's write that is the same in all runs which share the checkpoint."""
-        identity = self.folder / "identity"
-        if not identity.names():
-            (identity / uuid.uuid4().hex).make_folder()
-        return f"{identity.names()[0]}-{step}"
-
     def execute(self, *stages: Output | Sequence[Output]) -> None:
         """Run the job's queries for as long as `until` says. Each stage may read the one before."""
         stages = [[stage] if isinstance(stage, Output) else stage for stage in stages]
-        marker = self._end_folder() / "marker"
-        if marker.exists() and self.until is not Until.END:
-            raise CheckpointError(f"the stream of {self.checkpoint} has ended for good")
+        if self.checkpoint.has_ended() and self.until is not Until.END:
+            raise CheckpointError(f"the stream of {self.checkpoint_dir} has ended for good")
         if self.until is Until.STOPPED:
             self._run_together([output for stage in stages for output in stage])
             return
         # The marker must come last. If all input is taken in one batch, it can be part of that.
         if self.until is Until.CAUGHT_UP or self.subscription.batch_limit:
-            for stage in stages:
-                self._run_together(stage)
+            self._catch_up(stages)
         if self.until is Until.END:
-            if not marker.exists():
-                marker.write_line("end of stream")
-            for stage in stages:
-                self._run_together(stage)
+            self.checkpoint.mark_end()
+            self._catch_up(stages)
 
-    def _end_folder(self) -> Location:
-        return (self.folder / "end").make_folder()
+    def _catch_up(self, stages: Sequence[Sequence[Output]]) -> None:
+        for stage in stages:
+            self._run_together(stage)
+            for output in stage:
+                # Going on would close windows that lack the rest of the input.
+                if self.checkpoint.has_open_batch(output.name):
+                    raise CheckpointError(f"{output.name} was stopped midway; run the job again")
 
     def _run_together(self, outputs: Sequence[Output]) -> None:
+        """Wait for the queries to end. If one fails, stop the others and raise its error."""
         with ExitStack() as cleanup:
             queries = {}
             for output in outputs:
@@ -188,10 +157,10 @@ class StreamRun:
                         del queries[name]
 
     def _start(self, output: Output) -> StreamingQuery:
-        checkpoint = query_checkpoint(self.folder, output.name)
-        name = self.write_id(output.name)
+        folder = self.checkpoint.query_folder(output.name)
+        name = self.checkpoint.write_id(output.name)
         writer = output.rows.writeStream.queryName(name).outputMode(output.mode)
-        writer = writer.option("checkpointLocation", str(checkpoint))
+        writer = writer.option("checkpointLocation", str(folder))
         if isinstance(output.sink, Location):
             writer = writer.format("parquet").option("path", str(output.sink))
         else:
@@ -201,30 +170,10 @@ class StreamRun:
         else:
             writer = writer.trigger(availableNow=True)
 
-        with query_settings(checkpoint, output.on_watermark):
+        with query_settings(folder, output.on_watermark):
             return writer.start()
 
 
-def query_checkpoint(job_checkpoint: Location, output_name: str) -> Location:
-    """Where one of a job's queries keeps its offsets and state."""
-    return job_checkpoint / "queries" / output_name
-
-
-def replay_run(
-    spark: SparkSession, data_dir: str, subscription: str = "ride_messages", **options
-) -> StreamRun:
-    """A fresh run over one of a data folder's subscriptions, to its end, in scratch space."""
-    source = FileSubscription(dataset_path(data_dir, subscription))
-    return StreamRun(spark, source, str(scratch_folder(spark, "replay")), **options)
-
-
-def replay(run: StreamRun, job: Callable[..., None], schema: StructType, **options) -> DataFrame:
-    """Run `job(run, target, **options)` with an empty target and return what that then holds."""
-    target = run.working_table("result", schema)
-    job(run, target, **options)
-    return target.read()
-
-
 def _warn_of_late_rows(name: str, query: StreamingQuery, checked_batch: int) -> int:
     """Log the batches after `checked_batch` that dropped rows, and return the last one seen."""
     for progress in query.recentProgress:

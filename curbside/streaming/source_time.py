@@ -18,7 +18,8 @@ from curbside.operators.windows import HOURLY, MESSAGE_ORDER, Windows, on_pickup
 from curbside.schemas import LONG, TEXT, TIME, WINDOW_KEY, columns
 from curbside.sources.tables import Table
 from curbside.sources.workspace import cached
-from curbside.streaming.runner import Output, StreamRun, replay, replay_run
+from curbside.streaming.replays import replay, replay_run
+from curbside.streaming.runner import Output, StreamRun
 
 ON_TIME_COUNTS = columns(
     window_start=TIME, window_end=TIME, ride_status=TEXT, count=LONG, late=LONG, sum_passengers=LONG
@@ -36,7 +37,7 @@ def run_on_time_counts(
     Stops published later only add to `late`. The verdict depends on the message alone, so a
     window's count is final once the broker's clock has passed its deadline.
     """
-    run.pin(windows=windows, hold_seconds=hold_seconds)
+    run.checkpoint.pin(windows=windows, hold_seconds=hold_seconds)
     stops = run.once(_stops_in_windows(run, windows).drop("ride_id"))
     on_time = F.col("publish_time") < shifted("window_end", hold_seconds * SECOND)
     counts = stops.groupBy(*WINDOW_KEY).agg(
@@ -52,7 +53,7 @@ def run_revised_counts(run: StreamRun, target: Table, windows: Windows = HOURLY)
 
     Since no message is too late, every ride stays in the state store on disk.
     """
-    run.pin(windows=windows)
+    run.checkpoint.pin(windows=windows)
     # A stream cannot count distinct values directly. So each stop states two facts about its
     # window, "has this ride" and "has a message published then", and new facts are aggregated.
     # Publish times are stated apart from rides because a repeated ride may still be the latest.

@@ -24,7 +24,8 @@ from curbside.operators.windows import (
 )
 from curbside.schemas import DOUBLE, DROPOFF, FLAG, LONG, RIDE_TOTALS, TIME, columns
 from curbside.sources.tables import Table
-from curbside.streaming.runner import Output, StreamRun, replay, replay_run
+from curbside.streaming.replays import replay, replay_run
+from curbside.streaming.runner import Output, StreamRun
 
 REJECT_RATES = columns(
     window_start=TIME,
@@ -160,6 +161,6 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _append_windows(run: StreamRun, figures: DataFrame, target: Table, **state_options) -> None:
-    run.pin(**state_options)
+    run.checkpoint.pin(**state_options)
     stored = figures.select(*target.schema.names)
     run.execute(Output("windows", stored, target.require().append, on_watermark=True))

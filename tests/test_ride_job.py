@@ -1,6 +1,7 @@
 """The main job over several batches, stops and failures. All messages and failures are made up."""
 
 import logging
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -9,14 +10,17 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from curbside.operators.windows import Windows
+from curbside.operators.parsing import distinct_stops
+from curbside.operators.windows import Windows, ride_totals
 from curbside.schemas import PASSENGER_COUNTS
+from curbside.sources.datasets import read_dataset
 from curbside.sources.subscriptions import FileSubscription
 from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
+from curbside.streaming.checkpoints import CheckpointError
 from curbside.streaming.health import subscription_health
-from curbside.streaming.ride_job import JobOptions, run_ride_job
-from curbside.streaming.runner import CheckpointError, StreamRun, Until
+from curbside.streaming.ride_job import JobOptions, replay_test_subscription, run_ride_job
+from curbside.streaming.runner import Output, StreamRun, Until
 from tests.builders import ABSENT, add_file, at, message
 from tests.comparing import rows_of
 
@@ -131,6 +135,33 @@ def test_a_batch_that_fails_between_its_writes_adds_nothing_twice(
     assert rows_of(warehouse.stored_amounts()) == STORED_AMOUNTS
 
 
+def test_no_later_stage_runs_after_a_query_was_stopped_midway(spark, run, inbox):
+    add_file(inbox, FIRST_PART)
+    in_batch, later_batches = threading.Event(), []
+
+    def hang_until_stopped(*_):
+        in_batch.set()
+        spark._jvm.Thread.sleep(120_000)
+
+    first = Output("first", run.messages(), hang_until_stopped)
+    later = Output("later", run.messages(), lambda _, write_id: later_batches.append(write_id))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(finishing(run).execute, first, later)
+        wait_until(job, in_batch.is_set)
+        spark.streams.active[0].stop()
+        with pytest.raises(CheckpointError, match="stopped midway"):
+            job.result()
+    assert not later_batches
+
+
+def test_one_batch_pass_gives_what_the_stream_stores(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    messages = read_dataset(spark, data_dir, "test_messages")
+    stops = distinct_stops(messages, "ride_id", "ride_status", "passenger_count")
+    streamed = replay_test_subscription(spark, data_dir)
+    assert rows_of(ride_totals(stops, Windows(60)), *streamed.columns) == rows_of(streamed)
+
+
 def test_a_restart_with_other_windows_is_refused(run, inbox, warehouse):
     add_file(inbox, FIRST_PART)
     run_ride_job(run, warehouse)
@@ -174,7 +205,7 @@ def test_purged_messages_reach_no_table_even_in_a_later_run(run, inbox, warehous
 def test_jobs_that_share_a_warehouse_each_append_their_rows(run, inbox, warehouse, tmp_path):
     add_file(inbox, FIRST_PART)
     for job in ("one", "other"):
-        run_ride_job(replace(finishing(run), checkpoint=str(tmp_path / job)), warehouse)
+        run_ride_job(replace(finishing(run), checkpoint_dir=str(tmp_path / job)), warehouse)
     assert counts(warehouse) == [(at(), 2), (at(), 2)]
 
 
@@ -199,7 +230,7 @@ def test_a_live_job_stores_windows_as_they_close_and_can_be_watched(spark, run,
             assert counts(warehouse) == []
             add_file(inbox, [message("m9", at(hours=1, seconds=60))])
             wait_until(job, lambda: counts(warehouse) == [(at(), 2)])
-            health = subscription_health(spark, live.subscription, live.checkpoint)
+            health = subscription_health(spark, live.subscription, live.checkpoint_dir)
             samples = rows_of(health, "batch", "handled", "backlog")
             assert samples == [(None, 0, 0), (0, 4, 0), (1, 1, 0)]
         finally:
@@ -210,7 +241,7 @@ def test_a_live_job_stores_windows_as_they_close_and_can_be_watched(spark, run,
 
 def test_health_shows_the_backlog_and_its_age(spark, run, inbox, warehouse):
     def health(**options):
-        report = subscription_health(spark, run.subscription, run.checkpoint, **options)
+        report = subscription_health(spark, run.subscription, run.checkpoint_dir, **options)
         figures = ("batch", "handled", "backlog", "oldest_waiting", "oldest_age_seconds")
         return rows_of(report, *figures)
 

@@ -15,7 +15,7 @@ from curbside.sources.datasets import dataset
 from curbside.sources.subscriptions import FileSubscription
 from curbside.sources.tables import Table
 from curbside.streaming.late_deliveries import late_messages
-from curbside.streaming.ride_tracking import RIDE_STATES, RideStates
+from curbside.streaming.ride_states import RIDE_STATES, RideStates
 from curbside.streaming.runner import StreamRun, Until
 from tests.awkward_data import awkward_messages
 from tests.builders import add_file, at, frame, message

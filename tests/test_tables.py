@@ -13,7 +13,8 @@ from curbside.sources.subscriptions import FileSubscription, KafkaSubscription,
 from curbside.sources.tables import Table, TableError
 from curbside.sources.workspace import materialize, shared_folder, staged
 from curbside.streaming.relay import run_relay
-from curbside.streaming.runner import StreamRun, replay
+from curbside.streaming.replays import replay
+from curbside.streaming.runner import StreamRun, Until
 from tests.builders import add_file, at, frame, message
 from tests.comparing import rows_of
 
@@ -164,7 +165,7 @@ def test_a_subscription_of_json_files_passes_envelopes_on_unchanged(spark, tmp_p
     }
     file = tmp_path / "posted [1].json"
     file.write_text(f"{json.dumps(line)}\n" * 2)
-    run = StreamRun(spark, FileSubscription(str(file), "json"), str(tmp_path / "job"))
+    run = StreamRun(spark, FileSubscription(str(file), "json"), str(tmp_path / "job"), Until.END)
     assert rows_of(replay(run, run_relay, ENVELOPE)) == [
         ("m1", at(micros=123000), [("gateway", "g")], b"\xff not text")
     ]
