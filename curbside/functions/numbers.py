@@ -1,10 +1,13 @@
 """Arithmetic on values that a faulty terminal may have set to anything."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STEPS_PER_E_FOLD = 1000
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -42,3 +45,13 @@ def total(value: Column | str) -> Column:
     A plain sum would let two absurd passenger counts stop a job with an overflow error.
     """
     return narrowed(wide_sum(value))
+
+
+def log_quantiles(logarithm: Column, shares: Sequence[float]) -> Column:
+    """Aggregate: an array of quantiles of a logarithm, to a thousandth.
+
+    At that resolution a group is a histogram of a few thousand counters, however many rows it has.
+    Unlike `percentile_approx`, it gives the same answer for any order and partitioning of the rows.
+    """
+    stepped = F.rint(logarithm * _STEPS_PER_E_FOLD) / _STEPS_PER_E_FOLD
+    return F.percentile(stepped, list(shares))

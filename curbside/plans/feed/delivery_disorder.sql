@@ -1,3 +1,4 @@
+-- A view does not show when its files arrived, so this takes them in the order of their names.
 WITH deliveries AS (
     SELECT message_id, publish_time, row_number() OVER () AS arrival FROM ride_messages
 ),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import great_circle_km, usable_position
-from curbside.functions.numbers import finite
+from curbside.functions.numbers import finite, log_quantiles
 from curbside.functions.times import seconds_between
 from curbside.operators.ordering import MAX, MIN, SUM, Measures, step_totals, tally
 from curbside.sources.datasets import read_dataset
@@ -71,7 +71,7 @@ def score_rides(features: DataFrame) -> DataFrame:
     names = _feature_names()
     scaled = {name: F.signum(name) * F.log1p(F.abs(finite(name))) for name in names}
     deciles = features.agg(
-        *(F.percentile_approx(scaled[name], [0.1, 0.5, 0.9]).alias(name) for name in names)
+        *(log_quantiles(scaled[name], [0.1, 0.5, 0.9]).alias(name) for name in names)
     ).first()
     scored = features.withColumns(
         {f"z_{name}": _deviations(scaled[name], deciles[name]) for name in names}

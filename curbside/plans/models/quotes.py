@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.numbers import log_quantiles
 from curbside.functions.times import DEMAND_SLOTS, demand_slot, instant
 from curbside.operators.trips import located_trips
 from curbside.schemas import LONGEST_RIDE_SECONDS
@@ -40,13 +41,14 @@ class DistanceCurve:
     def fit(cls, trips: DataFrame, figure: str) -> DistanceCurve:
         """Fit the curve through each distance band's medians, which faulty rides cannot move."""
         length = F.log1p("direct_km")
-        bands = trips.groupBy(F.floor(length / _BAND_WIDTH)).agg(
-            F.percentile_approx(length, 0.5), F.percentile_approx(F.log(figure), 0.5), F.count("*")
-        )
-        table = np.array(bands.collect(), dtype=float)
-        if not len(table):
+        medians = [log_quantiles(value, [0.5])[0] for value in (length, F.log(figure))]
+        by_band = trips.groupBy(F.floor(length / _BAND_WIDTH))
+        bands = sorted(by_band.agg(*medians, F.count("*").alias("rides")).collect())
+        if not bands:
             return cls()
-        _, lengths, figures, rides = table[table[:, 3] >= _LEAST_BAND_SHARE * table[:, 3].sum()].T
+        least_rides = _LEAST_BAND_SHARE * sum(band.rides for band in bands)
+        full_bands = [band for band in bands if band.rides >= least_rides]
+        _, lengths, figures, rides = np.array(full_bands).T
         degree = min(_CURVE_DEGREE, len(rides) - 1)
         coefficients = np.polyfit(lengths, figures, degree, w=np.sqrt(rides))
         return cls(tuple(coefficients.tolist()), float(lengths.min()), float(lengths.max()))
@@ -82,7 +84,7 @@ class TripModel:
         summaries = (
             trips.select(demand_slot("pickup_time").alias("slot"), residual.alias("residual"))
             .rollup("slot")
-            .agg(F.count("*"), F.percentile_approx("residual", list(quantiles.values())))
+            .agg(F.count("*"), log_quantiles(F.col("residual"), list(quantiles.values())))
         )
         slots = {
             slot: (rides, dict(zip(quantiles, found, strict=True)))

@@ -69,6 +69,14 @@ class Location:
         finally:
             stream.close()
 
+    def read_line(self) -> str:
+        """The first line of a file."""
+        stream = self._call("open")
+        try:
+            return stream.readLine()
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename within one file system."""
         if target.exists() or not self._call("rename", target._hadoop_path):

@@ -18,6 +18,7 @@ from curbside.sources.locations import Location, RecentFolders
 
 _VERSION = "version="
 _COMPLETE = "_COMPLETE"
+_SIZE = "_SIZE"
 _APPENDS = "_appends"
 
 # The names that Spark does not treat as hidden.
@@ -71,6 +72,11 @@ class Table:
         """The bytes that the current rows take up."""
         return sum(Location(self.spark, path).size() for path in _data_paths(self._current()))
 
+    def size_when_replaced(self) -> int:
+        """The bytes that the last `replace` wrote; 0 if there was none."""
+        version = _latest_version(self.location)
+        return int((version / _SIZE).read_line()) if version else 0
+
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add the table's columns of `rows`, unless this is a retry of a write that added them.
 
@@ -106,6 +112,7 @@ class Table:
         if (self.location / _APPENDS).names() != receipts:
             version.remove()
             raise TableError(f"table {self.location} was appended to meanwhile; it is not replaced")
+        (version / _SIZE).write_line(str(version.size()))
         (version / _COMPLETE).write_line()
         self._own_versions.add(version)
 

@@ -207,8 +207,8 @@ def _store_windows(warehouse: Warehouse, totals: DataFrame, write_id: str) -> No
         )
         if not latest:
             return
-        # There are two rows per window however many messages it had, so one file holds them.
-        rows = totals.coalesce(1)
+        # Usually a batch closes a handful of windows, which should not be spread over many files.
+        rows = totals.coalesce(1) if len(latest) < _LOG_LINES_PER_BATCH else totals
         warehouse.status_counts.append(rows, write_id)
         warehouse.passenger_counts.append(rows.where(F.col("ride_status") == PICKUP), write_id)
         warehouse.dropped_duplicates.append(rows, write_id)

@@ -37,7 +37,7 @@ def run_ride_matching(
     settle = partial(_settle_pickups, target.require(), waiting, timeout_seconds)
     run.execute(Output("matching", released, settle, on_watermark=True))
     if run.until is Until.END:
-        no_dropoff = F.when(F.lit(False), F.struct(*MESSAGE_ORDER))
+        no_dropoff = F.lit(None).cast(columns(publish_time=TIME, message_id=TEXT))
         unmatched = _as_completed(waiting.read().withColumn("dropoff", no_dropoff))
         target.append(unmatched, run.checkpoint.write_id("unmatched-at-end"))
 

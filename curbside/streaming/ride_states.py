@@ -35,14 +35,12 @@ class RideStates:
 
     def __init__(self, table: Table):
         self.table = table
-        self._merged_size = table.size()
 
     def upsert(self, messages: DataFrame, write_id: str) -> None:
         """Apply new messages, once per `write_id`."""
         self.table.append(_merge_states(messages.withColumn("messages", F.lit(1))), write_id)
-        if self.table.size() > _GROWTH_BEFORE_MERGE * self._merged_size:
+        if self.table.size() > _GROWTH_BEFORE_MERGE * self.table.size_when_replaced():
             self.table.replace(self.read())
-            self._merged_size = self.table.size()
 
     def read(self) -> DataFrame:
         """One row per ride: its latest message and its number of messages."""

@@ -154,7 +154,7 @@ def test_pickups_are_settled_once_even_after_a_failure(spark, tmp_path, monkeypa
         assert matches == [("a", "a-end"), ("b", None), ("c", None)]
 
 
-def test_a_small_upsert_does_not_rewrite_the_state_table(spark, tmp_path):
+def test_the_state_table_is_rewritten_only_when_small_upserts_have_added_up(spark, tmp_path):
     def state(ride, status, time):
         return {"ride_id": ride, "ride_status": status, "timestamp": time}
 
@@ -173,6 +173,11 @@ def test_a_small_upsert_does_not_rewrite_the_state_table(spark, tmp_path):
         ("ride-2", "enroute", 2),
     ]
 
+    for run in range(3):
+        restarted = RideStates(Table(spark, tmp_path, RIDE_STATES))
+        restarted.upsert(frame(spark, many[:3000], RIDE_STATES), f"tenth-{run}")
+    assert files.isdisjoint(states.table.read().inputFiles())
+
 
 @pytest.mark.parametrize("first_batch", [2, 6])
 def test_late_deliveries_do_not_depend_on_the_batches(spark, tmp_path, first_batch):
