@@ -84,6 +84,20 @@ def member_text(members: Column, key: Column | str) -> Column:
     return let(last["value"], unquoted)
 
 
+def last_members(members: Column) -> Column:
+    """The last occurrence of each key, sorted by key."""
+
+    def numbered(member: Column, place: Column) -> Column:
+        return F.struct(member["key"].alias("key"), place.alias("place"), member.alias("member"))
+
+    def ends_of_runs(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda entry, place: ~F.get(ordered, place + 1)["key"].eqNullSafe(entry["key"])
+        )
+
+    return let(F.sort_array(F.transform(members, numbered)), ends_of_runs)["member"]
+
+
 def member_types(text: Column) -> Column:
     """Like `object_members`, with the name of each value's JSON type in place of the value.
 

@@ -3,10 +3,14 @@
 Files arrive in the order of their modification times, and rows in their order within the file.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbside.functions.times import DAY, period_index, seconds_between
 from curbside.operators.ordering import BLOCK, MAX, running
+from curbside.sources.workspace import materialize
 
 _ROWS_PER_BLOCK_LOG2 = 18
 
@@ -28,3 +32,26 @@ def with_delivery_clock(deliveries: DataFrame) -> DataFrame:
     in_blocks = deliveries.withColumns({"_row": row, BLOCK: block}).drop("arrival")
     clock = {"clock": F.col("publish_time")}
     return running(in_blocks, MAX, clock, order=["_row"], block=F.col(BLOCK)).drop("_row")
+
+
+def disorder_of_files(deliveries: DataFrame) -> tuple[int, int]:
+    """The number of files, and a lateness in seconds that loses no row however they are batched.
+
+    It exceeds the longest way back from the newest publish time so far to a file's oldest one.
+    Files of the same age may come in any order, and so count as one.
+    """
+    arrived = F.col("_metadata.file_modification_time").alias("arrived")
+    arrivals = deliveries.groupBy(arrived).agg(
+        F.count_distinct("_metadata.file_path").alias("files"),
+        F.min("publish_time").alias("oldest"),
+        F.max("publish_time").alias("newest"),
+    )
+    clocked = running(
+        materialize(arrivals, "arrivals"),
+        MAX,
+        {"clock": F.col("newest")},
+        order=["arrived"],
+        block=period_index("arrived", DAY),
+    )
+    files, seconds = clocked.agg(F.sum("files"), F.max(seconds_between("oldest", "clock"))).first()
+    return files or 0, math.floor(seconds or 0) + 1

@@ -1,4 +1,4 @@
-"""From enveloped messages to typed, judged rows, for batch and streaming DataFrames alike.
+"""From enveloped messages to typed, validated rows, for batch and streaming DataFrames alike.
 
 Parsing is the only step that touches every byte of the feed, so it has two lanes that give the
 same answers. A payload in the terminals' usual layout is validated and taken apart by a single
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from curbside.functions.json_text import (
     has_member,
     is_json,
+    last_members,
     let,
     member_text,
     member_types,
@@ -124,28 +125,22 @@ def usual_shape() -> Column:
                 F.lit(field.name).alias("field"),
                 F.lit("string" if field.dataType in _QUOTED else "number").alias("json_type"),
             )
-            for field in PAYLOAD
+            for field in sorted(PAYLOAD, key=lambda field: field.name)
         )
     )
 
 
 @cache
 def unusual_shape() -> Column:
-    """An array of (field, json_type): each distinct top-level key with the type of its last value.
+    """A sorted array of (field, json_type): each top-level key with the type of its last value.
 
     It is empty if the payload is not a strict JSON object, and null if it has the usual layout.
     """
-
-    def last_of_each(types: Column) -> Column:
-        return F.transform(
-            F.array_distinct(types["key"]),
-            lambda key: F.struct(key.alias("field"), member_text(types, key).alias("json_type")),
-        )
-
     return (
         F.when(_text().rlike(_layout()), None)
-        .when(_members().isNotNull(), let(member_types(_text()), last_of_each))
+        .when(_members().isNotNull(), last_members(member_types(_text())))
         .otherwise(F.array())
+        .cast("array<struct<field:string, json_type:string>>")
     )
 
 

@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.schemas import PICKUP, RIDE_TOTALS, WINDOW_KEY
-from curbside.sources.datasets import dataset
+from curbside.sources.datasets import DATASET_SCHEMAS, dataset_path
+from curbside.sources.tables import Table
 from curbside.sources.workspace import scratch_folder
 
 
 class Warehouse:
     """A folder with three result tables and two logs. The audits take it as their data folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.status_counts = dataset(spark, folder, "status_counts")
-        self.passenger_counts = dataset(spark, folder, "passenger_counts")
-        self.filtered_records = dataset(spark, folder, "filtered_records")
-        self.rejected_messages = dataset(spark, folder, "rejected_messages")
-        self.dropped_duplicates = dataset(spark, folder, "dropped_duplicates")
+    def __init__(self, spark: SparkSession, folder: str, table_class: type[Table] = Table):
+        def table(name: str) -> Table:
+            return table_class(spark, dataset_path(folder, name), DATASET_SCHEMAS[name])
+
+        self.status_counts = table("status_counts")
+        self.passenger_counts = table("passenger_counts")
+        self.filtered_records = table("filtered_records")
+        self.rejected_messages = table("rejected_messages")
+        self.dropped_duplicates = table("dropped_duplicates")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.times import seconds_between
 from curbside.sources.subscriptions import FileSubscription
+from curbside.sources.tables import Table
 from curbside.sources.warehouse import Warehouse
 from curbside.sources.workspace import scratch_folder
 from curbside.streaming.health import subscription_health
@@ -19,11 +20,20 @@ from curbside.streaming.runner import StreamRun, Until
 _ALL_OUTPUTS = JobOptions(deduplicate=True, raw_messages=True)
 
 
+class _RepeatingTable(Table):
+    """A table that is handed every batch twice, as after a failure just before the commit."""
+
+    def append(self, rows: DataFrame, write_id: str) -> None:
+        super().append(rows, write_id)
+        super().append(rows, write_id)
+
+
 def restart_drill(parts: Sequence[DataFrame], options: JobOptions = _ALL_OUTPUTS) -> DataFrame:
     """Stop the job after each part of its input and start it anew; return the stored amounts.
 
     They must equal those of an unbroken run. The parts may be in any order, since windows are
-    held open for the whole period of the messages. A last restart finds no new input.
+    held open for the whole period of the messages. Every write is repeated, and a last restart
+    finds no new input.
     """
     spark = parts[0].sparkSession
     folder = scratch_folder(spark, "restart-drill")
@@ -33,7 +43,7 @@ def restart_drill(parts: Sequence[DataFrame], options: JobOptions = _ALL_OUTPUTS
     lateness = math.ceil(period or 0) + 1
     run = StreamRun(spark, subscription, str(folder / "job"), Until.END, lateness)
 
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse(spark, str(folder / "warehouse"), _RepeatingTable).create()
     for part in parts[:-1]:
         subscription.deliver(part)
         run_ride_job(replace(run, until=Until.CAUGHT_UP), warehouse, options)

@@ -13,6 +13,7 @@ from curbside.sessions import (
 from curbside.sources.locations import Location
 
 _STREAMING = "spark.sql.streaming"
+_NO_DATA_BATCHES = f"{_STREAMING}.noDataMicroBatches.enabled"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
 _STATE_SETTINGS = {
@@ -37,11 +38,13 @@ def query_settings(checkpoint: Location, emits_on_watermark: bool) -> Iterator[N
         **_STATE_SETTINGS,
         **STANDARD_TIMESTAMPS,
         SHUFFLE_PARTITIONS_SETTING: str(fixed_partitions(spark)),
-        f"{_STREAMING}.noDataMicroBatches.enabled": str(emits_on_watermark).lower(),
+        _NO_DATA_BATCHES: str(emits_on_watermark).lower(),
     }
     if checkpoint.is_local():
         # On a mounted file system the default manager starts shell commands for every rename.
         manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings[f"{_STREAMING}.checkpointFileManagerClass"] = manager
     with _LOCK, default_settings(spark, settings):
+        if emits_on_watermark and spark.conf.get(_NO_DATA_BATCHES).lower() != "true":
+            raise ValueError(f"the last windows would never close without {_NO_DATA_BATCHES}")
         yield

@@ -1,12 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from curbside.sessions import default_settings
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -32,18 +33,8 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@contextmanager
-def uncoalesced(spark):
-    """Keep small inputs spread over all shuffle partitions, as large ones would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
-
-
-@pytest.fixture
+@pytest.fixture(scope="module")
 def many_partitions(spark):
-    with uncoalesced(spark):
+    """Keep small inputs spread over all shuffle partitions, as large ones would be."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -8,7 +8,6 @@ from curbside.catalog import QUERIES
 from curbside.definitions import defined_queries, definition
 from tests.awkward_data import write_awkward_tables, write_empty_tables
 from tests.comparing import assert_same_rows, run_sql
-from tests.conftest import uncoalesced
 
 LISTINGS = ("latest_records", "latest_status_counts", "latest_passenger_counts")
 
@@ -22,7 +21,7 @@ def data_dir(request, data_root, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, many_partitions, data_dir):
     """The selected queries' results. On such small tables they are much faster side by side."""
     items = [item for item in request.session.items if item.module is request.module]
     names = {item.callspec.params["name"] for item in items}
@@ -30,7 +29,7 @@ def results(request, spark, data_dir):
     def run(name):
         return QUERIES[name](spark, str(data_dir)).toArrow()
 
-    with uncoalesced(spark), ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 

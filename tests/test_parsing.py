@@ -246,5 +246,5 @@ def test_shapes_agree_with_pythons_parser(fuzzed):
     rows = in_order(messages, F.coalesce(unusual_shape(), usual_shape()).alias("shape"))
     for data, row in zip(payloads, rows, strict=True):
         _, members = judged_in_python(data)
-        expected = [(key, names.get(type(value), "number")) for key, value in members.items()]
+        expected = sorted((key, names.get(type(value), "number")) for key, value in members.items())
         assert [(entry["field"], entry["json_type"]) for entry in row["shape"]] == expected, data

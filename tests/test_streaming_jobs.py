@@ -14,6 +14,7 @@ from curbside.schemas import FILTERED_RECORDS
 from curbside.sources.datasets import dataset
 from curbside.sources.subscriptions import FileSubscription
 from curbside.sources.tables import Table
+from curbside.streaming import replays, ride_stream_job
 from curbside.streaming.late_deliveries import late_messages
 from curbside.streaming.ride_states import RIDE_STATES, RideStates
 from curbside.streaming.runner import StreamRun, Until
@@ -97,6 +98,21 @@ def test_restarts_and_disorder_do_not_change_the_result(restarted_jobs, name):
     assert_same_rows(stored.select(*expected.column_names), expected)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_a_large_replay_is_batched_and_waits_as_long_as_its_files_need(
+    spark, tmp_path, monkeypatch, order
+):
+    monkeypatch.setattr(replays, "_BATCH_BYTES_PER_PARTITION", 1)
+    for day in order:
+        stops = [message(f"{day}-{hour}", at(hours=24 * day + hour)) for hour in (0, 1)]
+        add_file(tmp_path / "ride_messages.parquet", stops)
+    run = replays.replay_run(spark, tmp_path)
+    assert run.subscription.batch_limit == 1
+    assert run.lateness_seconds == (1 + 24 * order[0]) * 3600 + 1
+    expected = run_sql(tmp_path, definition("ride_stream_job"))
+    assert_same_rows(ride_stream_job(spark, tmp_path), expected)
+
+
 def test_the_relay_remembers_ids_and_takes_messages_however_late(spark, tmp_path):
     relay = Deployment(spark, tmp_path, "relay")
     relay.deliver([message("m1", at()), message("m2", at(hours=9000))])
