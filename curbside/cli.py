@@ -155,6 +155,7 @@ def _stream_run(spark: SparkSession, args: argparse.Namespace) -> StreamRun:
         lateness_seconds=args.lateness,
         purge_before=args.purge,
         trigger_seconds=args.trigger,
+        wall_clock=args.wall_clock,
     )
 
 
@@ -212,6 +213,9 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
         metavar="SECONDS",
         help="time between micro-batches (default: %(default)s)",
     )
+    parser.add_argument(
+        "--wall-clock", action="store_true", help="close windows also while a live feed is silent"
+    )
     parser.add_argument("--batch-limit", type=int, help="most files, or Kafka records, per batch")
 
 

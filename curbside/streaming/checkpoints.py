@@ -3,7 +3,7 @@
     queries/<name>/   offsets and state of each streaming query, kept by Spark
     tables/<name>/    rows that the job carries from batch to batch
     facts/<name>/     what later runs must know, each value as the name of an empty folder
-    end/              a marker file, once the stream has ended
+    ticks/            times that move the watermark when no message does
 """
 
 import uuid
@@ -13,9 +13,12 @@ from urllib.parse import quote, unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from curbside.sources.locations import Location
+from curbside.sources.locations import Location, OwnedFolder
 from curbside.sources.tables import Table
 
+# Some 30,000 years from now.
+_END_OF_STREAM_MICROS = 10**18
+
 
 class CheckpointError(RuntimeError):
     """A run cannot go on from its checkpoint."""
@@ -64,21 +67,24 @@ class Checkpoint:
         """The latest time up to which any run has purged."""
         return max(map(datetime.fromisoformat, self._values("purged_before")), default=None)
 
-    def end_folder(self) -> Location:
-        """The folder in which the end marker appears."""
-        return (self.folder / "end").make_folder()
+    def tick_folder(self) -> Location:
+        """The folder of ticks: files of one line, each a time in microseconds since the epoch."""
+        return (self.folder / "ticks").make_folder()
+
+    def tick(self, micros: int) -> OwnedFolder:
+        """Tell the job's queries that the clock has reached this time, even without a message."""
+        folder = (self.tick_folder() / uuid.uuid4().hex).make_owned_folder()
+        _publish(str(micros), folder, "tick")
+        return folder
 
     def has_ended(self) -> bool:
         """Whether a run has declared that nothing more will be delivered."""
-        return (self.end_folder() / "marker").exists()
+        return (self.tick_folder() / "end").exists()
 
     def mark_end(self) -> None:
-        """Declare that nothing more will be delivered."""
+        """Declare that nothing more will be delivered, by a tick that lies beyond all windows."""
         if not self.has_ended():
-            # Renamed into place, since an empty marker would be read once and close nothing.
-            draft = self.end_folder() / f"_{uuid.uuid4().hex}"
-            draft.write_line("end of stream")
-            draft.move_to(self.end_folder() / "marker")
+            _publish(str(_END_OF_STREAM_MICROS), self.tick_folder(), "end")
 
     def _values(self, fact: str) -> list[str]:
         return [unquote(name) for name in (self.folder / "facts" / fact).names()]
@@ -92,3 +98,10 @@ class Checkpoint:
             return recorded[0]
         self._record(fact, proposal)
         return proposal
+
+
+def _publish(line: str, folder: Location, name: str) -> None:
+    """Write under a hidden name first: a stream reads each file only once, finished or not."""
+    draft = folder / f"_{uuid.uuid4().hex}"
+    draft.write_line(line)
+    draft.move_to(folder / name)

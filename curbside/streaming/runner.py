@@ -13,20 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.functions.times import instant
+from curbside.functions.times import SECOND, instant
 from curbside.operators.copies import thin_copies
 from curbside.schemas import RETENTION_SECONDS
-from curbside.sources.locations import Location
+from curbside.sources.locations import Location, RecentFolders
 from curbside.sources.subscriptions import Subscription
 from curbside.streaming.checkpoints import Checkpoint, CheckpointError
 from curbside.streaming.settings import query_settings
 
 log = logging.getLogger(__name__)
 
-# The publish time of the marker that ends a stream: some 30,000 years from now.
-_END_OF_STREAM_MICROS = 10**18
-
-_PROGRESS_CHECK_SECONDS = 10
+_TRIGGERS_PER_CHECK = 2
+_OWN_TICKS_KEPT = 100
 
 # Stores one micro-batch. The second argument names the batch, and is the same on every retry.
 BatchWriter = Callable[[DataFrame, str], None]
@@ -70,6 +68,9 @@ class StreamRun:
 
     `purge_before` discards all messages published earlier, whenever they arrive. As with a
     broker's own purge, they stay discarded in later runs.
+
+    With `wall_clock`, windows also close while the subscription is silent. That is for live feeds
+    only, since all messages that are older than the lateness then count as late.
     """
 
     spark: SparkSession
@@ -79,6 +80,13 @@ class StreamRun:
     lateness_seconds: int = RETENTION_SECONDS
     purge_before: datetime | None = None
     trigger_seconds: int = 5
+    wall_clock: bool = False
+
+    def __post_init__(self):
+        if self.trigger_seconds < 1:
+            raise ValueError("triggers must be at least a second apart")
+        if self.wall_clock and (self.until is not Until.STOPPED or self.subscription.batch_limit):
+            raise ValueError("only an endless run without a batch limit can follow the wall clock")
 
     @property
     def checkpoint(self) -> Checkpoint:
@@ -95,20 +103,24 @@ class StreamRun:
         return messages
 
     def watermarked(self, rows: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
-        """`rows` with a watermark on `publish_time` that passes all windows when the stream ends.
+        """`rows` with a watermark on `publish_time`, which the run's ticks move as well.
 
-        Spark has no notion of a stream's end, so a marker from the far future joins the rows when
-        the run says so. Filter before this step: a later filter on any other column would be
-        pushed below the watermark and take the marker out.
+        Spark moves a watermark only by rows, and has no notion of a stream's end. So ticks join the
+        rows just for this step. Filter before it: a later filter on any other column would be
+        pushed below the watermark and take the ticks out.
         """
-        end = F.timestamp_micros(F.lit(_END_OF_STREAM_MICROS))
-        marker_lines = self.spark.readStream.text(str(self.checkpoint.end_folder()))
-        marker = marker_lines.select(end.alias("publish_time"))
+        time = F.timestamp_micros(F.col("value").cast("long"))
+        ticks = (
+            self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+            .text(str(self.checkpoint.tick_folder()))
+            .select(time.alias("publish_time"), time.alias("_tick"))
+        )
         delay = self.lateness_seconds if lateness_seconds is None else lateness_seconds
         return (
-            rows.unionByName(marker, allowMissingColumns=True)
+            rows.unionByName(ticks, allowMissingColumns=True)
             .withWatermark("publish_time", f"{delay} seconds")
-            .where(F.col("publish_time") < end)
+            .where(~F.col("publish_time").eqNullSafe(F.col("_tick")))
+            .drop("_tick")
         )
 
     def once(self, rows: DataFrame) -> DataFrame:
@@ -124,7 +136,7 @@ class StreamRun:
         if self.until is Until.STOPPED:
             self._run_together([output for stage in stages for output in stage])
             return
-        # The marker must come last. If all input is taken in one batch, it can be part of that.
+        # The end must come last. If all input is taken in one batch, it can be part of that.
         if self.until is Until.CAUGHT_UP or self.subscription.batch_limit:
             self._catch_up(stages)
         if self.until is Until.END:
@@ -146,15 +158,19 @@ class StreamRun:
             for output in outputs:
                 queries[output.name] = self._start(output)
                 cleanup.callback(queries[output.name].stop)
+            source_query = queries[outputs[0].name]
+            own_ticks = RecentFolders(_OWN_TICKS_KEPT)
             checked_batch = dict.fromkeys(queries, -1)
             while queries:
                 for name, query in list(queries.items()):
-                    ended = query.awaitTermination(_PROGRESS_CHECK_SECONDS)
+                    ended = query.awaitTermination(self.trigger_seconds * _TRIGGERS_PER_CHECK)
                     checked_batch[name] = _warn_of_late_rows(name, query, checked_batch[name])
                     if ended and self.until is Until.STOPPED:
                         return
                     if ended:
                         del queries[name]
+                    if self.wall_clock and (micros := _caught_up_to(source_query)):
+                        own_ticks.add(self.checkpoint.tick(micros))
 
     def _start(self, output: Output) -> StreamingQuery:
         folder = self.checkpoint.query_folder(output.name)
@@ -174,6 +190,17 @@ class StreamRun:
             return writer.start()
 
 
+def _caught_up_to(query: StreamingQuery) -> int | None:
+    """A time, in microseconds, such that the query has passed on all that was delivered by then.
+
+    A trigger takes all that is waiting. Only the first may instead finish an earlier run's batch.
+    """
+    triggers = query.recentProgress[1:]
+    if not triggers:
+        return None
+    return int(datetime.fromisoformat(triggers[-1].timestamp).timestamp()) * SECOND
+
+
 def _warn_of_late_rows(name: str, query: StreamingQuery, checked_batch: int) -> int:
     """Log the batches after `checked_batch` that dropped rows, and return the last one seen."""
     for progress in query.recentProgress:

@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -221,22 +222,25 @@ def test_result_tables_must_exist_and_fit(spark, run, tmp_path):
 
 
 def test_a_live_job_stores_windows_as_they_close_and_can_be_watched(spark, run, inbox, warehouse):
-    live = replace(run, until=Until.STOPPED, lateness_seconds=60, trigger_seconds=1)
-    with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(run_ride_job, live, warehouse, EVERYTHING)
-        try:
-            add_file(inbox, FIRST_PART)
-            wait_until(job, lambda: warehouse.filtered_records.read().count() == 2)
-            assert counts(warehouse) == []
-            add_file(inbox, [message("m9", at(hours=1, seconds=60))])
-            wait_until(job, lambda: counts(warehouse) == [(at(), 2)])
-            health = subscription_health(spark, live.subscription, live.checkpoint_dir)
-            samples = rows_of(health, "batch", "handled", "backlog")
-            assert samples == [(None, 0, 0), (0, 4, 0), (1, 1, 0)]
-        finally:
-            for query in spark.streams.active:
-                query.stop()
-        job.result()
+    with live_job(replace(run, lateness_seconds=60), warehouse, EVERYTHING) as job:
+        add_file(inbox, FIRST_PART)
+        wait_until(job, lambda: warehouse.filtered_records.read().count() == 2)
+        assert counts(warehouse) == []
+        add_file(inbox, [message("m9", at(hours=1, seconds=60))])
+        wait_until(job, lambda: counts(warehouse) == [(at(), 2)])
+        health = subscription_health(spark, run.subscription, run.checkpoint_dir)
+        samples = rows_of(health, "batch", "handled", "backlog")
+        assert samples == [(None, 0, 0), (0, 4, 0), (1, 1, 0)]
+
+
+def test_the_wall_clock_closes_windows_in_silence_but_only_after_the_backlog(run, inbox, warehouse):
+    now = datetime.now(UTC).replace(microsecond=0)
+    add_file(inbox, [message("backlog", at()), message("posted by hand", now)])
+    options = JobOptions(Windows(1), close_after_seconds=0)
+    with live_job(run, warehouse, options, wall_clock=True) as job:
+        wait_until(job, lambda: counts(warehouse) == [(at(), 1), (now, 1)])
+    with pytest.raises(ValueError, match="wall clock"):
+        replace(run, wall_clock=True)
 
 
 def test_health_shows_the_backlog_and_its_age(spark, run, inbox, warehouse):
@@ -259,6 +263,20 @@ def test_health_shows_the_backlog_and_its_age(spark, run, inbox, warehouse):
     assert health(batches=1) == [(None, 0, 2, at(hours=2), 5.0), (1, 6, 0, None, None)]
 
 
+@contextmanager
+def live_job(run: StreamRun, warehouse: Warehouse, options: JobOptions, **changes):
+    """The job, following its subscription in the background for the length of a `with` block."""
+    live = replace(run, until=Until.STOPPED, trigger_seconds=1, **changes)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run_ride_job, live, warehouse, options)
+        try:
+            yield job
+        finally:
+            for query in run.spark.streams.active:
+                query.stop()
+        job.result()
+
+
 def wait_until(job, condition, seconds: int = 120) -> None:
     deadline = time.monotonic() + seconds
     while not condition():

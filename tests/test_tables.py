@@ -1,4 +1,4 @@
-"""Output tables, scratch space and subscriptions."""
+"""Output tables, scratch space and subscriptions. Payloads, hosts and failures are made up."""
 
 import base64
 import json
