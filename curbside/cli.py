@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any, get_type_hints
@@ -14,6 +15,7 @@ from curbside.operators.windows import HOURLY, Windows
 from curbside.plans.maintenance.recount import backfill_archive, repair_counts
 from curbside.schemas import FILTERED_RECORDS
 from curbside.sessions import STANDARD_TIMESTAMPS, default_settings
+from curbside.sources.datasets import register_views
 from curbside.sources.subscriptions import FileSubscription, KafkaSubscription
 from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
@@ -60,8 +62,17 @@ def build_parser() -> argparse.ArgumentParser:
         help="store a window this long after its end (default: the lateness)",
     )
 
+    post = _add_command(commands, "post", _post)
+    _add_subscription(post)
+    post.add_argument("payloads", nargs="+", type=os.fsencode, metavar="PAYLOAD")
+
+    sql = _add_command(commands, "sql", _sql)
+    _add_data_options(sql)
+    sql.add_argument("statement")
+
     health = _add_command(commands, "health", _health)
     _add_subscription(health)
+    _add_checkpoint(health)
     _add_output_options(health)
 
     _add_warehouse(_add_command(commands, "repair", _repair))
@@ -82,8 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     queries = query.add_subparsers(dest="name", required=True, metavar="QUERY")
     for name, function in QUERIES.items():
         report = _add_command(queries, name, _query, described_by=function)
-        report.add_argument("--data", required=True, help="folder of <table>.parquet")
-        _add_output_options(report)
+        _add_data_options(report)
         _add_own_options(report, function)
     return parser
 
@@ -105,6 +115,17 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     run_ride_job(_stream_run(spark, args), Warehouse(spark, args.warehouse), options)
 
 
+def _post(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post payloads by hand to a test subscription."""
+    FileSubscription(args.subscription, args.format).post(spark, args.payloads)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the tables of a data folder or warehouse."""
+    register_views(spark, args.data)
+    _emit(spark.sql(args.statement), args)
+
+
 def _health(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the ride job's speed and backlog, now and after its last batches."""
     subscription = FileSubscription(args.subscription, args.format)
@@ -179,11 +200,15 @@ def _add_warehouse(parser: argparse.ArgumentParser) -> None:
 def _add_subscription(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--subscription", required=True, help="folder or file of envelopes")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "orc"])
+
+
+def _add_checkpoint(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
 
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_subscription(parser)
+    _add_checkpoint(parser)
     parser.add_argument("--kafka-servers", help="read the subscription as a topic of these brokers")
     parser.add_argument(
         "--until",
@@ -225,6 +250,11 @@ def _add_window_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--window-slide", type=int, metavar="SECONDS")
 
 
+def _add_data_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of <table>.parquet")
+    _add_output_options(parser)
+
+
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=120, help="rows to print if there is no output")

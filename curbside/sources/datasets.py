@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside import schemas
+from curbside.sources.locations import Location
 from curbside.sources.tables import Table
 
+_SUFFIX = ".parquet"
+
 DATASET_SCHEMAS = {
     "ride_messages": schemas.ENVELOPE,
     "test_messages": schemas.ENVELOPE,
@@ -19,7 +22,7 @@ DATASET_SCHEMAS = {
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{str(data_dir).rstrip('/')}/{name}{_SUFFIX}"
 
 
 def dataset(spark: SparkSession, data_dir: str, name: str) -> Table:
@@ -32,3 +35,10 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in DATASET_SCHEMAS:
         return dataset(spark, data_dir, name).read()
     return spark.read.parquet(dataset_path(data_dir, name))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the current rows of each table in the folder available to SQL under its name."""
+    for file_name in Location(spark, data_dir).names(f"*{_SUFFIX}"):
+        name = file_name.removesuffix(_SUFFIX)
+        read_dataset(spark, data_dir, name).createOrReplaceTempView(f"`{name}`")

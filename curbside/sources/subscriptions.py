@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +40,15 @@ class FileSubscription:
         return reader.load(location.as_glob() if location.is_file() else self.path, self.format)
 
     def deliver(self, messages: DataFrame) -> None:
-        """Add envelopes to the folder, as when posting to a test subscription."""
+        """Add envelopes to the folder."""
         messages.select(*ENVELOPE.names).write.save(self.path, self.format, mode="append")
 
+    def post(self, spark: SparkSession, payloads: Sequence[bytes]) -> None:
+        """Publish payloads by hand, now and in this order, to try them on a test subscription."""
+        posting, now = uuid.uuid4().hex, datetime.now(UTC)
+        rows = [(f"{posting}-{place:06d}", now, None, data) for place, data in enumerate(payloads)]
+        self.deliver(spark.createDataFrame(rows, ENVELOPE))
+
 
 @dataclass(frozen=True)
 class KafkaSubscription:

@@ -52,6 +52,20 @@ def test_run_the_job_and_audit_its_tables(spark, tmp_path, folder, capsys):
     assert "handled_per_second" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_post_by_hand_and_look_at_the_result_in_sql(spark, tmp_path, folder, file_format):
+    inbox = {"subscription": tmp_path / "inbox", "format": file_format}
+    payloads = [payload(passenger_count=count).decode() for count in (5, 1)]
+    curbside("post", *payloads, "no payload", **inbox)
+    job = {"checkpoint": tmp_path / "job", "warehouse": folder, "until": "end"}
+    curbside("run", "--deduplicate", **inbox, **job)
+    statement = """
+        SELECT sum_passengers, (SELECT reason FROM rejected_messages) AS reason
+        FROM passenger_counts"""
+    curbside("sql", statement, data=folder, output=tmp_path / "answer")
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(5, "not_json")]
+
+
 def test_a_streaming_job_takes_its_own_options(spark, tmp_path):
     messages = [message("m1", at(), tip=1.5), message("m2", at(), ride_id="b", tip=2)]
     add_file(tmp_path / "inbox", messages)
