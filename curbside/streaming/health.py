@@ -39,7 +39,7 @@ def subscription_health(
     files = _open_files(subscription, progress, first_offset)
 
     taken, offset = F.col("taken_at_offset"), F.col("offset")
-    in_batch = (taken == offset) & F.col("batch").isNotNull()
+    in_batch = (taken == offset) & F.col("read_files")
     waiting = ~F.coalesce(taken <= offset, F.lit(False))
     handled = F.coalesce(F.sum(F.when(in_batch, F.col("deliveries"))), F.lit(0))
     oldest_waiting = F.min(F.when(waiting, F.col("oldest")))
@@ -70,14 +70,22 @@ def _samples(progress: Location, batches: int) -> DataFrame:
     planned = _read_log(progress / "offsets", "logOffset long").select(
         batch, F.col(_MODIFIED).alias("started"), F.get("entries.logOffset", 1).alias("offset")
     )
+    # A batch that only moves the watermark repeats the offset of the one before it.
+    readers = planned.groupBy("offset").agg(F.min("batch").alias("reader"))
     committed = (
         _read_log(progress / "commits", "nextBatchWatermarkMs long")
         .select(batch, F.col(_MODIFIED).alias("sampled_at"))
         .join(planned, "batch")
+        .join(readers, "offset", "left")
         .orderBy(F.desc("batch"))
         .limit(batches)
-        .select("*", seconds_between("started", "sampled_at").alias("batch_seconds"))
-        .drop("started")
+        .select(
+            "batch",
+            "offset",
+            "sampled_at",
+            seconds_between("started", "sampled_at").alias("batch_seconds"),
+            (F.col("batch") == F.col("reader")).alias("read_files"),
+        )
     )
     now = committed.agg(F.max("offset").alias("offset"), F.current_timestamp().alias("sampled_at"))
     return committed.unionByName(now, allowMissingColumns=True)

@@ -20,7 +20,12 @@ from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.checkpoints import CheckpointError
 from curbside.streaming.health import subscription_health
-from curbside.streaming.ride_job import JobOptions, replay_test_subscription, run_ride_job
+from curbside.streaming.ride_job import (
+    JobOptions,
+    replay_test_subscription,
+    run_landing,
+    run_ride_job,
+)
 from curbside.streaming.runner import Output, StreamRun, Until
 from tests.builders import ABSENT, add_file, at, message
 from tests.comparing import rows_of
@@ -263,6 +268,14 @@ def test_health_shows_the_backlog_and_its_age(spark, run, inbox, warehouse):
     assert health(batches=1) == [(None, 0, 2, at(hours=2), 5.0), (1, 6, 0, None, None)]
 
 
+def test_a_batch_without_new_files_has_handled_nothing(spark, run, inbox, warehouse):
+    add_file(inbox, FIRST_PART)
+    run_landing(run, warehouse)
+    run_landing(finishing(run), warehouse)
+    health = subscription_health(spark, run.subscription, run.checkpoint_dir)
+    assert rows_of(health, "batch", "handled") == [(None, 0), (0, 4), (1, 0)]
+
+
 @contextmanager
 def live_job(run: StreamRun, warehouse: Warehouse, options: JobOptions, **changes):
     """The job, following its subscription in the background for the length of a `with` block."""
