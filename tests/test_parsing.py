@@ -39,6 +39,8 @@ REASONS = {
     "repeated key mends": (spelled("passenger_count", '2.5,"passenger_count":2'), None),
     "long text with many escapes": (payload(note='INF\\"' * 200_000), None),
     "long number": (spelled("latitude", "0." + "1" * 3000), None),
+    "deep nesting": (spelled("note", "[" * 990 + "]" * 990), None),
+    "nesting beyond the limit": (spelled("note", "[" * 100_000 + "]" * 100_000), "not_json"),
     "not UTF-8": (payload(ride_id="é").decode().encode("latin-1"), "bad_encoding"),
     "encoded surrogate": (payload().replace(b"ride-1", b"\xed\xa0\x80"), "bad_encoding"),
     "null": (None, "not_json"),

@@ -121,6 +121,13 @@ def test_the_relay_remembers_ids_and_takes_messages_however_late(spark, tmp_path
     assert relay.stored("message_id") == [("m1",), ("m2",), ("m3",), ("m4",)]
 
 
+def test_a_publish_time_before_1970_is_not_lost_silently(spark, tmp_path, caplog):
+    capture = Deployment(spark, tmp_path, "capture")
+    capture.deliver([message("m1", at().replace(year=1969)), message("m2", at())])
+    assert capture.stored("message_id") == [("m2",)]
+    assert "dropped at least 1 late rows" in caplog.text
+
+
 def test_provisional_counts_are_revised_in_place(spark, tmp_path):
     counts = Deployment(spark, tmp_path, "revised-counts")
     counts.deliver([message("m1", at(minutes=1), ride_id="a")])
