@@ -15,6 +15,8 @@ from curbside.sessions import fixed_partitions
 
 BLOCK = "_block"
 
+_ROWS_PER_ORIGIN_LOG2 = 12
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -41,12 +43,14 @@ def in_even_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `BLOCK`, which numbers consecutive stretches of `order` of about equal size.
 
     The cuts come from a sample, so they suit any distribution, but differ from one evaluation to
-    the next: persist the result if a plan uses it twice.
+    the next: persist the result if a plan uses it twice. Ties are cut by where the rows were read,
+    so that even a flood of equal rows is spread out. `rows` must therefore come straight from
+    files, which a retried task reads in the same order.
     """
     blocks = fixed_partitions(rows.sparkSession)
+    origin = F.shiftright(F.monotonically_increasing_id(), _ROWS_PER_ORIGIN_LOG2)
     return (
-        # The origin breaks ties, so that even a flood of equal rows is cut up.
-        rows.withColumn("_origin", F.spark_partition_id())
+        rows.withColumn("_origin", origin)
         .repartitionByRange(blocks, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias(BLOCK))
         # Every block is sent on whole to one task. This tells Spark that blocks lie together,

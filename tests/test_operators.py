@@ -17,6 +17,7 @@ from curbside.operators.ordering import BLOCK, MAX, SUM, in_even_blocks, running
 from curbside.operators.ranks import lower_middle, order_statistics, percent_rank_of, upper_middle
 from curbside.operators.windows import Windows, ride_totals, rows_in_every_hour, window_totals
 from curbside.schemas import DOUBLE, LONG, TEXT, TIME, columns
+from curbside.sessions import default_settings
 from tests.builders import at, frame
 from tests.comparing import rows_of
 
@@ -94,11 +95,15 @@ class TestOrdering:
             for _ in range(900)
         ]
 
-    def test_even_a_flood_of_equal_rows_is_cut_evenly(self, spark):
-        flood = spark.range(0, 32_000, 1, 32).select(F.lit("hot").alias("key"))
-        sizes = rows_of(in_even_blocks(flood, ["key"]).groupBy(BLOCK).count(), "count")
-        assert sum(size for size, in sizes) == 32_000
-        assert max(sizes) <= (10_000,)
+    @pytest.mark.parametrize("input_tasks", [1, 32])
+    def test_even_a_flood_of_equal_rows_is_cut_evenly(self, spark, input_tasks):
+        flood = spark.range(0, 320_000, 1, input_tasks).select(F.lit("hot").alias("key"))
+        # A large sample keeps chance out of the cuts.
+        sample = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "2000"}
+        with default_settings(spark, sample):
+            sizes = rows_of(in_even_blocks(flood, ["key"]).groupBy(BLOCK).count(), "count")
+        assert sum(size for size, in sizes) == 320_000
+        assert max(sizes) <= (100_000,)
 
     @pytest.mark.parametrize(("fold", "step"), [(SUM, int.__add__), (MAX, max)])
     def test_running_folds_carry_over_blocks(self, spark, pairs, fold, step):
