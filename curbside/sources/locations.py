@@ -32,6 +32,10 @@ class Location:
         """A glob pattern that matches this path and nothing else."""
         return f"{self._escaped()}{{}}"
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._call("makeQualified").toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._call("exists")
@@ -63,9 +67,13 @@ class Location:
 
     def write_line(self, line: str = "") -> None:
         """Create a file that holds one line. An existing file is an error."""
+        self.write_bytes(f"{line}\n".encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file. An existing file is an error."""
         stream = self._call("create", False)
         try:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
 
