@@ -1,11 +1,7 @@
 """Running vectorised Python on Arrow batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbside.llm import arrays
-from curbside.sources.workspace import scratch_folder
+from curbside.sources.shipping import ship_library
 
 Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 
@@ -27,7 +23,7 @@ class Output:
     """The columns that a step returns, on the driver and in its tasks."""
 
     def __init__(self, spark: SparkSession, schema: str | StructType):
-        _ship_library(spark)
+        ship_library(spark)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._arrow_schema = to_arrow_schema(self.schema)
 
@@ -107,17 +103,3 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 def numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """A column of numbers or booleans without nulls."""
     return batch[name].to_numpy(zero_copy_only=False)
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is installed only on the driver."""
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in package.rglob("*.py"):
-            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    folder = scratch_folder(spark, package.name)
-    file = folder / f"{folder.name}.zip"
-    file.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(file.qualified())
