@@ -1,11 +1,13 @@
 """Strict JSON on top of `from_json`, and typed readings of JSON values.
 
 Strict means RFC 8259 plus bare NaN, Infinity and -Infinity. On its own `from_json` is more
-forgiving: it ignores whatever follows the first value, takes single quotes and a few more
-spellings of infinity, and with a struct schema cannot tell an absent key from a null one.
+forgiving: it ignores whatever follows the first value, and takes a few more spellings of infinity.
+It also respells numbers, so that `1.50` and `1.5` would become the same id.
 
-As the RFC allows, there are limits: 1,000 levels of nesting, 50,000 characters in a key and
-100,000 in a number.
+So before parsing, every string is marked with a leading apostrophe, and every number becomes a
+string marked with `#`. That keeps each token's own text and its type, and makes no broken text whole.
+
+As the RFC allows, there are limits: 1,000 levels of nesting and 50,000 characters in a key.
 """
 
 from collections.abc import Callable
@@ -14,14 +16,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, TimestampType
 
-_STRICT = {"allowSingleQuotes": "false", "maxNumLen": "100000", "maxStringLen": str(2**31 - 1)}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+
+# A string token after its opening quote, and a number token.
+_STRING_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|NaN|-?Infinity"
 
-# A string token; the group holds everything after the opening quote.
-_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
-_LOOSE_INFINITY = r"INF|\+Infinity"
+# Each match goes on where the last one ended, so that none can begin inside a string.
+_NEXT_STRING = rf'\G([^"]*+")({_STRING_REST})'
+_NEXT_NUMBER = rf'\G((?:[^"\dNI-]++|"{_STRING_REST})*+)({_BARE_NUMBER})(?!\s*+:)'
+_MARKED_TOKEN = rf""""#([^"]*+)"|(")'({_STRING_REST})"""
 
-# How from_json renders a bare non-finite number as text.
-_NON_FINITE_TEXTS = ('"NaN"', '"Infinity"', '"-Infinity"')
+_JSON_TYPES = {"'": "string", "#": "number", "{": "object", "[": "array"}
 
 _INTEGER = r"\A-?[0-9]++\z"
 _NUMBER = r"\A(?:-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)\z"
@@ -37,51 +47,60 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _sole_value(text: Column, value_type: str, seal_of: Callable[[Column], Column]) -> Column:
-    """A one-element array with the value of `text`, or null unless that is all of `text`.
+def _sole_value(text: Column, value_type: str, is_seal: Callable[[Column], Column]) -> Column:
+    """A one-element array with the marked value of `text`, or null unless that is all of `text`.
 
-    The text is parsed as the first element of an array whose second element is a seal made from
-    the text's own hash. The seal is found there only if the text is exactly one value.
+    The text is parsed as the first element of an array whose second element is a seal. No text can
+    forge that, since its key is unmarked, and it is found there only after exactly one value.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
-    suspect = text.contains("INF") | text.contains("+Inf")
-    loose = suspect & F.regexp_replace(text, _STRING_TOKEN, "").rlike(_LOOSE_INFINITY)
+    marked = F.regexp_replace(F.regexp_replace(text, _NEXT_STRING, "$1'$2"), _NEXT_NUMBER, '$1"#$2"')
+    sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":0}]'))
 
     def unsealed(values: Column) -> Column:
-        intact = (F.size(values) == 2) & seal_of(F.get(values, 1)).eqNullSafe(seal)
-        return F.when(intact & ~loose, F.slice(values, 1, 1))
+        return F.when((F.size(values) == 2) & is_seal(F.get(values, 1)), F.slice(values, 1, 1))
 
     return let(F.from_json(sealed, f"array<{value_type}>", _STRICT), unsealed)
 
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one strict JSON value. Never null."""
-    return _sole_value(text, "string", lambda last: F.get_json_object(last, "$.seal")).isNotNull()
+    return _sole_value(text, "string", lambda last: last == '{"seal":0}').isNotNull()
 
 
 def object_members(text: Column) -> Column:
     """The top-level members of a strict JSON object, or null if `text` is anything else.
 
-    The result is an array of (key, value) in the order written, repeated keys included. Strings
-    have their escapes decoded, JSON null is null, and other values are their JSON text.
+    They are in the order written, repeated keys included, for the functions below to read.
     """
-    return F.map_entries(_sole_value(text, "map<string,string>", lambda last: last["seal"])[0])
+    objects = _sole_value(text, "map<string,string>", lambda last: last["seal"] == "0")
+    return F.map_entries(objects[0])
 
 
 def has_member(members: Column, key: str) -> Column:
     """Whether the key occurs, even with a null value."""
-    return F.array_contains(members["key"], key)
+    return F.array_contains(members["key"], f"'{key}")
+
+
+def member_text(members: Column, key: str) -> Column:
+    """The key's last value: a string decoded, null as null, and anything else as its JSON text."""
+
+    def unmarked(value: Column) -> Column:
+        is_token = F.left(value, F.lit(1)).isin("'", "#")
+        nested = F.regexp_replace(value, _MARKED_TOKEN, "$1$2$3")
+        return F.when(is_token, F.substr(value, F.lit(2))).otherwise(nested)
 
+    return let(_marked_value(members, key), unmarked)
 
-def member_text(members: Column, key: Column | str) -> Column:
-    """The value of the key's last occurrence, null if there is none."""
-    last = F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))
 
-    def unquoted(text: Column) -> Column:
-        return F.when(text.isin(*_NON_FINITE_TEXTS), F.btrim(text, F.lit('"'))).otherwise(text)
+def member_number(members: Column, key: str) -> Column:
+    """The text of the key's last value if that is an unquoted number, and otherwise null."""
+    value = _marked_value(members, key)
+    return let(value, lambda own: F.when(own.startswith("#"), F.substr(own, F.lit(2))))
 
-    return let(last["value"], unquoted)
+
+def _marked_value(members: Column, key: str) -> Column:
+    named = F.filter(members, lambda member: member["key"] == f"'{key}")
+    return F.try_element_at(named, F.lit(-1))["value"]
 
 
 def last_members(members: Column) -> Column:
@@ -98,27 +117,17 @@ def last_members(members: Column) -> Column:
     return let(F.sort_array(F.transform(members, numbered)), ends_of_runs)["member"]
 
 
-def member_types(text: Column) -> Column:
-    """Like `object_members`, with the name of each value's JSON type in place of the value.
-
-    `text` must be known to hold a strict JSON object. Every string gets a leading apostrophe
-    before parsing, which keeps `"5"` and `5` apart once both have become text.
-    """
-    marked = F.regexp_replace(text, _STRING_TOKEN, "\"'$1")
+def member_types(members: Column) -> Column:
+    """An array of (key, value) with each member's key and the name of its JSON type."""
 
     def typed(member: Column) -> Column:
-        value = member["value"]
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith("'"), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(member["key"], F.lit(2)).alias("key"), json_type.alias("value"))
+        json_type = F.when(member["value"].isNull(), "null")
+        for mark, name in _JSON_TYPES.items():
+            json_type = json_type.when(member["value"].startswith(mark), name)
+        key = F.substr(member["key"], F.lit(2))
+        return F.struct(key.alias("key"), json_type.otherwise("boolean").alias("value"))
 
-    return F.transform(F.map_entries(F.from_json(marked, "map<string,string>", _STRICT)), typed)
+    return F.transform(members, typed)
 
 
 def read_as(text: Column, data_type: DataType) -> Column:

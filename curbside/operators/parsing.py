@@ -20,6 +20,7 @@ from curbside.functions.json_text import (
     is_json,
     last_members,
     let,
+    member_number,
     member_text,
     member_types,
     object_members,
@@ -138,8 +139,7 @@ def unusual_shape() -> Column:
     """
     return (
         F.when(_text().rlike(_layout()), None)
-        .when(_members().isNotNull(), last_members(member_types(_text())))
-        .otherwise(F.array())
+        .otherwise(F.coalesce(last_members(member_types(_members())), F.array()))
         .cast("array<struct<field:string, json_type:string>>")
     )
 
@@ -148,8 +148,7 @@ def unusual_shape() -> Column:
 def payload_number(field: str) -> Column:
     """Any top-level field of a valid payload, if its value is a finite, unquoted number."""
     text = _text()
-    is_number = member_text(member_types(text), field) == "number"
-    value = F.when(is_number, member_text(_members(), field))
+    value = member_number(_members(), field)
     if field in PAYLOAD.names and PAYLOAD[field].dataType not in _QUOTED:
         value = F.when(text.rlike(_layout()), _usual_values([field])).otherwise(value)
     return finite(value.try_cast(DOUBLE))
