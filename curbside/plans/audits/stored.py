@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbside.functions.numbers import narrowed, widened
 from curbside.functions.times import DAY, HOUR, SECOND, floor_div, floor_time, micros_between
 from curbside.operators.intervals import gaps_between_periods, totals_by_period
 from curbside.operators.parsing import is_stop
@@ -64,6 +65,7 @@ def stored_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = read_dataset(spark, data_dir, "passenger_counts").select(
         "window_start", F.col("sum_passengers").alias("passengers")
     )
+    amounts = ("pickups", "dropoffs", "passengers")
     periods = F.stack(
         F.lit(2),
         F.lit("hour"),
@@ -75,7 +77,7 @@ def stored_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         counts.unionByName(sums, allowMissingColumns=True)
         .select("*", periods.alias("grain", "period_start"))
         .groupBy("grain", "period_start")
-        .agg(*(F.sum(name).alias(name) for name in ("pickups", "dropoffs", "passengers")))
+        .agg(*(narrowed(F.sum(widened(name))).alias(name) for name in amounts))
         .withColumn("passengers_per_trip", F.try_divide("passengers", "pickups"))
     )
 

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.times import HOUR, demand_slot, instant, local_hour, shifted, utc_date
@@ -23,25 +23,24 @@ def forecast_hourly_pickups(
     data_dir: str,
     start: datetime = datetime(2024, 3, 7, tzinfo=UTC),
     hours: int = 48,
-    history_days: int = 28,
 ) -> DataFrame:
     """The pickups forecast for each hour from `start` on, beside the actual number.
 
     The forecast is the mean of the same local hour on the same kind of day, workday or weekend,
-    over the days before `start`. Surges and outages are left out of the mean. A kind of day that
+    over all days before `start`. Surges and outages are left out of the mean. A kind of day that
     the history lacks borrows the other's hours.
     """
     if start.timestamp() % 3600:
         raise ValueError("a forecast must start on a full UTC hour")
     records = read_dataset(spark, data_dir, "filtered_records")
 
-    def hourly_pickups(first: datetime, end: datetime) -> DataFrame:
-        in_period = (F.col("timestamp") >= instant(first)) & (F.col("timestamp") < instant(end))
+    def hourly_pickups(in_period: Column) -> DataFrame:
         pickups = records.where((F.col("ride_status") == PICKUP) & in_period)
         return rows_in_every_hour(pickups, "timestamp")
 
-    history = hourly_pickups(start - timedelta(days=history_days), start)
-    actual = hourly_pickups(start, start + timedelta(hours=hours))
+    time, end = F.col("timestamp"), start + timedelta(hours=hours)
+    history = hourly_pickups(time < instant(start))
+    actual = hourly_pickups((time >= instant(start)) & (time < instant(end)))
     same_kind_of_day = F.col("usual")[demand_slot("window_start")]
     any_kind_of_day = F.get(F.map_values("usual"), 0)
     return (
@@ -61,7 +60,9 @@ def forecast_hourly_pickups(
 def _usual_demand(history: DataFrame) -> DataFrame:
     """For each `local_hour`: a map `usual` from its two demand slots to their typical count."""
     count, median, day_count = F.col("count"), F.col("median"), F.col("day_count")
-    average_day = F.avg(day_count).over(Window.partitionBy("local_hour"))
+    # Days weigh by their pickups, so that the empty years after a reset clock's date do not count.
+    all_days = Window.partitionBy("local_hour")
+    average_day = F.try_divide(F.sum(day_count**2).over(all_days), F.sum(day_count).over(all_days))
     tolerance = _TYPICAL_DEVIATIONS * F.sqrt(median + 1) + _TYPICAL_SHARE * median
     typical_mean = F.avg(F.when(F.abs(count - median) <= tolerance, count))
     return (
