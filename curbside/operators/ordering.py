@@ -17,6 +17,9 @@ BLOCK = "_block"
 
 _ROWS_PER_ORIGIN_LOG2 = 12
 
+# The least share of the rows that Spark's sketch of frequent items can be asked for.
+_LEAST_FREQUENT_SHARE = 1e-4
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -59,6 +62,12 @@ def in_even_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def is_flooding(rows: DataFrame, key: str) -> Column:
+    """True for every key that would fill a quarter of a task, and perhaps for as many others."""
+    share = max(1 / (4 * fixed_partitions(rows.sparkSession)), _LEAST_FREQUENT_SHARE)
+    return F.col(key).isin(rows.freqItems([key], share).first()[0])
+
+
 def running(
     rows: DataFrame,
     fold: Fold,
@@ -111,13 +120,20 @@ def running(
 
 
 def step_totals(
-    rows: DataFrame, key: str, point: Sequence[str], measures: Callable[[Column, Column], Measures]
+    rows: DataFrame,
+    key: str,
+    point: Sequence[str],
+    measures: Callable[[Column, Column], Measures],
+    block: Column,
 ) -> DataFrame:
     """Walk through each key's distinct points in order, and total what is measured at each step.
 
     A point is a struct of the `point` columns, which also give the order. `measures` is applied
     once for every distinct point, with the point before it, which is null for the key's first.
     The result has one row per key, with a column for each measure.
+
+    `block` slices the leading `point` columns, and must never decrease along their order. The rows
+    are shuffled once, by key and block; after that only one summary per block moves.
     """
     previous, current, is_new = F.col("_previous"), F.col("_point"), F.col("_is_new")
     measured = measures(previous, current)
@@ -131,7 +147,7 @@ def step_totals(
 
     within_block = Window.partitionBy(key, BLOCK).orderBy(*point)
     blocks = (
-        in_even_blocks(rows.select(key, *point), [key, *point])
+        rows.select(key, *point, block.alias(BLOCK))
         .withColumn("_previous", F.lag(F.struct(*point)).over(within_block))
         .withColumn("_point", F.struct(*point))
         .withColumns(step_columns)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from curbside.functions.geo import great_circle_km, usable_position
 from curbside.functions.numbers import finite, log_quantiles
-from curbside.functions.times import seconds_between
-from curbside.operators.ordering import MAX, MIN, SUM, Measures, step_totals, tally
+from curbside.functions.times import HOUR, period_index, seconds_between
+from curbside.operators.ordering import MAX, MIN, SUM, Measures, is_flooding, step_totals, tally
 from curbside.sources.datasets import read_dataset
 from curbside.sources.workspace import materialize
 
@@ -48,7 +48,9 @@ def ride_features(points: DataFrame) -> DataFrame:
         }
     )
     order = ["point_idx", "timestamp", "meter_reading", "latitude", "longitude", "passenger_count"]
-    rides = step_totals(cleaned, "ride_id", order, _step_measures)
+    fine_slice = F.struct("point_idx", period_index("timestamp", HOUR))
+    block = F.when(is_flooding(cleaned, "ride_id"), fine_slice)
+    rides = step_totals(cleaned, "ride_id", order, _step_measures, block)
     km = F.col("km")
     extent_km = great_circle_km(*map(F.col, ("south", "west", "north", "east")))
     return rides.withColumns(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curbside.functions.geo import great_circle_km, usable_position
 from curbside.functions.numbers import finite, is_finite
-from curbside.functions.times import HOUR, micros_between
+from curbside.functions.times import HOUR, micros_between, period_index
 from curbside.operators.ordering import MAX, SUM, Measures, step_totals, tally
 from curbside.operators.parsing import is_stop
 from curbside.schemas import DROPOFF, PAYLOAD, PICKUP
@@ -86,7 +86,7 @@ def meter_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.01) ->
             "max_reading": (MAX, reading),
         }
 
-    rides = step_totals(readings, "ride_id", order + others, measures)
+    rides = step_totals(readings, "ride_id", order + others, measures, _time_slice())
     return rides.where("falls > 0 OR off_step > 0")
 
 
@@ -106,4 +106,10 @@ def ride_distances(spark: SparkSession, data_dir: str, top_speed_kmh: float = 20
         driven = F.when(~jump, km).otherwise(0.0)
         return {"points": tally(), "jumps": tally(jump), "km": (SUM, driven)}
 
-    return step_totals(positions, "ride_id", ["timestamp", "latitude", "longitude"], measures)
+    point = ["timestamp", "latitude", "longitude"]
+    return step_totals(positions, "ride_id", point, measures, _time_slice())
+
+
+def _time_slice() -> Column:
+    """Most rides lie within one hour, while a flooding id is spread over all of them."""
+    return period_index("timestamp", HOUR)

@@ -13,7 +13,16 @@ from curbside.operators.components import connected_components
 from curbside.operators.copies import thin_copies
 from curbside.operators.intervals import gaps_between_periods, open_by_minute, totals_by_period
 from curbside.operators.membership import BloomFilter
-from curbside.operators.ordering import BLOCK, MAX, SUM, in_even_blocks, running, step_totals, tally
+from curbside.operators.ordering import (
+    BLOCK,
+    MAX,
+    SUM,
+    in_even_blocks,
+    is_flooding,
+    running,
+    step_totals,
+    tally,
+)
 from curbside.operators.ranks import lower_middle, order_statistics, percent_rank_of, upper_middle
 from curbside.operators.windows import Windows, ride_totals, rows_in_every_hour, window_totals
 from curbside.schemas import DOUBLE, LONG, TEXT, TIME, columns
@@ -139,7 +148,10 @@ class TestOrdering:
             (key, len(own), 1, sum((b - a) ** 2 for a, b in pairwise(sorted(own))) or None)
             for key, own in values.items()
         ]
-        totals = step_totals(frame(spark, pairs, KEYED), "key", ["value"], measures)
+        rows = frame(spark, pairs, KEYED)
+        block = F.when(is_flooding(rows, "key"), floor_div(F.col("value"), 20))
+        assert rows.where("key = 'hot'").select(block).distinct().count() == 10
+        totals = step_totals(rows, "key", ["value"], measures, block)
         assert rows_of(totals) == sorted(expected)
 
 
