@@ -1,3 +1,3 @@
 """Stream and batch analytics for a cab fleet's ride-status feed, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import Any, get_type_hints
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.catalog import QUERIES, STREAM_JOBS
 from curbside.operators.windows import HOURLY, Windows
 from curbside.plans.maintenance.recount import backfill_archive, repair_counts
+from curbside.plans.maintenance.recovery import recover_messages
 from curbside.schemas import FILTERED_RECORDS
 from curbside.sessions import STANDARD_TIMESTAMPS, default_settings
 from curbside.sources.datasets import register_views
-from curbside.sources.subscriptions import FileSubscription, KafkaSubscription
+from curbside.sources.subscriptions import FileSubscription, KafkaSubscription, Order
 from curbside.sources.tables import Table, TableError
-from curbside.sources.warehouse import Warehouse
+from curbside.sources.warehouse import RESULT_TABLES, Warehouse
 from curbside.streaming.checkpoints import CheckpointError
 from curbside.streaming.health import subscription_health
 from curbside.streaming.ride_job import JobOptions, run_ride_job
@@ -52,16 +54,21 @@ def build_parser() -> argparse.ArgumentParser:
     run = _add_command(commands, "run", _run)
     _add_warehouse(run)
     _add_stream_options(run)
-    _add_window_options(run)
-    run.add_argument("--deduplicate", action="store_true", help="count a ride once per window")
+    _add_counting_options(run)
     run.add_argument("--raw-messages", action="store_true", help="also land every stop")
     run.add_argument(
         "--close-after",
         type=int,
+        default=JobOptions.close_after_seconds,
         metavar="SECONDS",
-        help="store a window this long after its end (default: the lateness)",
+        help="store a window this long after the feed has passed its end (default: at once)",
     )
 
+    purge = _add_command(commands, "purge", _purge)
+    _add_subscription(purge)
+    _add_checkpoint(purge)
+    purge.add_argument("--before", type=moment, metavar="TIME", help="default: now")
+
     post = _add_command(commands, "post", _post)
     _add_subscription(post)
     post.add_argument("payloads", nargs="+", type=os.fsencode, metavar="PAYLOAD")
@@ -73,10 +80,16 @@ def build_parser() -> argparse.ArgumentParser:
     health = _add_command(commands, "health", _health)
     _add_subscription(health)
     _add_checkpoint(health)
-    _add_output_options(health)
+    health.add_argument("--samples", type=int, default=1, help="how many samples to take")
+    health.add_argument("--every", type=float, default=10, metavar="SECONDS")
 
     _add_warehouse(_add_command(commands, "repair", _repair))
 
+    recover = _add_command(commands, "recover", _recover)
+    _add_warehouse(recover)
+    _add_subscription(recover)
+    _add_counting_options(recover)
+
     backfill = _add_command(commands, "backfill", _backfill)
     _add_warehouse(backfill)
     backfill.add_argument("--archive", required=True, help="folder of JSON-lines payloads")
@@ -106,18 +119,23 @@ def moment(text: str) -> datetime:
 
 def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the ride job's empty tables."""
-    Warehouse(spark, args.warehouse).create()
+    _warehouse(spark, args).create()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the ride job: count trips and passengers per window, and keep the rejects."""
     options = JobOptions(_windows(args), args.deduplicate, args.raw_messages, args.close_after)
-    run_ride_job(_stream_run(spark, args), Warehouse(spark, args.warehouse), options)
+    run_ride_job(_stream_run(spark, args), _warehouse(spark, args), options)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move a stopped job's position in its subscription past the backlog."""
+    StreamRun(spark, _files(args), args.checkpoint).purge(args.before)
 
 
 def _post(spark: SparkSession, args: argparse.Namespace) -> None:
     """Post payloads by hand to a test subscription."""
-    FileSubscription(args.subscription, args.format).post(spark, args.payloads)
+    _files(args).post(spark, args.payloads)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,20 +145,28 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _health(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the ride job's speed and backlog, now and after its last batches."""
-    subscription = FileSubscription(args.subscription, args.format)
-    _emit(subscription_health(spark, subscription, args.checkpoint), args)
+    """Sample a job's speed and backlog, as one line of JSON each time."""
+    run = StreamRun(spark, _files(args), args.checkpoint)
+    for number in range(args.samples):
+        time.sleep(args.every if number else 0)
+        print(subscription_health(run).selectExpr("to_json(struct(*))").first()[0], flush=True)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recount the stored status counts from the landed rows."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     repair_counts(warehouse.status_counts, warehouse.filtered_records.read())
 
 
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take messages out of quarantine under adapted rules, and recount their windows."""
+    options = JobOptions(_windows(args), args.deduplicate)
+    recover_messages(_warehouse(spark, args), _files(args).read(spark), options)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the hourly trips and passengers of an archive of payloads."""
-    backfill_archive(spark, args.archive, Warehouse(spark, args.warehouse))
+    backfill_archive(spark, args.archive, _warehouse(spark, args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,19 +193,29 @@ def _stream_run(spark: SparkSession, args: argparse.Namespace) -> StreamRun:
     if args.kafka_servers:
         subscription = KafkaSubscription(args.kafka_servers, args.subscription, args.batch_limit)
     else:
-        subscription = FileSubscription(args.subscription, args.format, args.batch_limit)
+        subscription = _files(args, batch_limit=args.batch_limit, order=Order(args.order))
     return StreamRun(
         spark,
         subscription,
         args.checkpoint,
         until=Until(args.until),
         lateness_seconds=args.lateness,
+        memory_seconds=args.id_memory,
         purge_before=args.purge,
         trigger_seconds=args.trigger,
         wall_clock=args.wall_clock,
     )
 
 
+def _files(args: argparse.Namespace, **options) -> FileSubscription:
+    return FileSubscription(args.subscription, args.format, **options)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    names = {table: name for table in RESULT_TABLES if (name := getattr(args, table))}
+    return Warehouse(spark, args.warehouse, names)
+
+
 def _windows(args: argparse.Namespace) -> Windows:
     return Windows(args.window_length, args.window_offset, args.window_slide)
 
@@ -195,6 +231,9 @@ def _add_command(
 
 def _add_warehouse(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the ride job's tables")
+    for table in RESULT_TABLES:
+        flag = f"--{table.replace('_', '-')}"
+        parser.add_argument(flag, metavar="NAME", help=f"a catalog table to use as {table}")
 
 
 def _add_subscription(parser: argparse.ArgumentParser) -> None:
@@ -210,6 +249,12 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_subscription(parser)
     _add_checkpoint(parser)
     parser.add_argument("--kafka-servers", help="read the subscription as a topic of these brokers")
+    parser.add_argument(
+        "--order",
+        default=Order.BATCHES.value,
+        choices=[order.value for order in Order],
+        help="what orders the deliveries: only the batches, the rows' positions, or a delivery log",
+    )
     parser.add_argument(
         "--until",
         default=Until.STOPPED.value,
@@ -229,14 +274,21 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
         type=int,
         default=StreamRun.lateness_seconds,
         metavar="SECONDS",
-        help="how late a delivery or redelivery may come (default: %(default)s)",
+        help="how long the other jobs' windows wait for stragglers (default: %(default)s)",
     )
     parser.add_argument(
-        "--trigger",
+        "--id-memory",
         type=int,
+        default=StreamRun.memory_seconds,
+        metavar="SECONDS",
+        help="how long after its first delivery a message is recognised (default: %(default)s)",
+    )
+    parser.add_argument(
+        "--trigger",
+        type=float,
         default=StreamRun.trigger_seconds,
         metavar="SECONDS",
-        help="time between micro-batches (default: %(default)s)",
+        help="least time between micro-batches (default: %(default)s)",
     )
     parser.add_argument(
         "--wall-clock", action="store_true", help="close windows also while a live feed is silent"
@@ -244,6 +296,11 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--batch-limit", type=int, help="most files, or Kafka records, per batch")
 
 
+def _add_counting_options(parser: argparse.ArgumentParser) -> None:
+    _add_window_options(parser)
+    parser.add_argument("--deduplicate", action="store_true", help="count a ride once per window")
+
+
 def _add_window_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--window-length", type=int, default=HOURLY.seconds, metavar="SECONDS")
     parser.add_argument("--window-offset", type=int, default=0, metavar="SECONDS")
@@ -252,10 +309,6 @@ def _add_window_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_data_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of <table>.parquet")
-    _add_output_options(parser)
-
-
-def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=120, help="rows to print if there is no output")
 

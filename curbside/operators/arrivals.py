@@ -1,57 +1,78 @@
-"""The order in which a subscription of Parquet files delivered its messages.
+"""The order in which a subscription delivered its messages, and the clock that it gives.
 
-Files arrive in the order of their modification times, and rows in their order within the file.
+The column `arrival` sorts deliveries by when they came. Its `block` is a stretch of them that one
+task can sort, and begins with a `time`. Its `place` is the order within the block.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.functions.times import DAY, period_index, seconds_between
-from curbside.operators.ordering import BLOCK, MAX, running
-from curbside.sources.workspace import materialize
+from curbside.functions.times import DAY, HOUR, MINUTE, floor_time, period_index, seconds_between
+from curbside.operators.ordering import MAX, running
 
 _ROWS_PER_BLOCK_LOG2 = 18
 
 
-def arrival() -> Column:
-    """The column `arrival`, which sorts deliveries by when they came. Select it at the source."""
-    return F.struct(
-        "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"
-    ).alias("arrival")
+def arrival_by_log() -> Column:
+    """`arrival` by the broker's `delivery_time`, and then `delivery_id`."""
+    block = F.struct(floor_time("delivery_time", MINUTE).alias("time"))
+    return _arrival(block, F.struct("delivery_time", "delivery_id"))
+
+
+def arrival_by_row() -> Column:
+    """`arrival` by a Parquet file's age and the row's position. Select it at the source.
+
+    Files of the same age come in the order of a hash, so that no row has to carry a path.
+    """
+    row = F.col("_metadata.row_index")
+    block = F.struct(
+        F.col("_metadata.file_modification_time").alias("time"),
+        F.xxhash64("_metadata.file_name").alias("file"),
+        F.shiftright(row, _ROWS_PER_BLOCK_LOG2).alias("part"),
+    )
+    return _arrival(block, row)
 
 
 def with_delivery_clock(deliveries: DataFrame) -> DataFrame:
     """Replace `arrival` by `clock`: the newest `publish_time` delivered up to and with the row.
 
-    That is where a watermark without any allowed lateness would stand if it moved with every row.
+    The maximum runs within blocks, over the blocks of an hour, and over hours, so the only rows
+    that meet in one task are one for each hour. `deliveries` is evaluated twice.
     """
-    row = F.col("arrival.row_index")
-    block = F.col("arrival").withField("row_index", F.shiftright(row, _ROWS_PER_BLOCK_LOG2))
-    in_blocks = deliveries.withColumns({"_row": row, BLOCK: block}).drop("arrival")
-    clock = {"clock": F.col("publish_time")}
-    return running(in_blocks, MAX, clock, order=["_row"], block=F.col(BLOCK)).drop("_row")
+    before = (Window.unboundedPreceding, -1)
+    earlier_hours = Window.orderBy("hour").rowsBetween(*before)
+    earlier_blocks = Window.partitionBy("hour").orderBy("block").rowsBetween(*before)
+    so_far = Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+
+    rows = deliveries.select("*", "arrival.*").drop("arrival")
+    blocks = rows.groupBy("block").agg(F.max("publish_time").alias("newest"))
+    blocks = blocks.withColumn("hour", period_index("block.time", HOUR))
+    hours = blocks.groupBy("hour").agg(F.max("newest").alias("newest"))
+    hours = hours.select("hour", F.max("newest").over(earlier_hours).alias("carried"))
+    carried = F.greatest("carried", F.max("newest").over(earlier_blocks)).alias("carried")
+    return (
+        rows.withColumn("clock", F.max("publish_time").over(so_far))
+        .join(blocks.join(hours, "hour").select("block", carried), "block")
+        .withColumn("clock", F.greatest("clock", "carried"))
+        .drop("block", "place", "carried")
+    )
 
 
-def disorder_of_files(deliveries: DataFrame) -> tuple[int, int]:
-    """The number of files, and a lateness in seconds that loses no row however they are batched.
+def lateness_of_files(deliveries: DataFrame) -> int:
+    """A lateness in seconds that loses none of a subscription's rows, however they are batched.
 
     It exceeds the longest way back from the newest publish time so far to a file's oldest one.
     Files of the same age may come in any order, and so count as one.
     """
-    arrived = F.col("_metadata.file_modification_time").alias("arrived")
-    arrivals = deliveries.groupBy(arrived).agg(
-        F.count_distinct("_metadata.file_path").alias("files"),
-        F.min("publish_time").alias("oldest"),
-        F.max("publish_time").alias("newest"),
-    )
-    clocked = running(
-        materialize(arrivals, "arrivals"),
-        MAX,
-        {"clock": F.col("newest")},
-        order=["arrived"],
-        block=period_index("arrived", DAY),
+    files = deliveries.groupBy("available").agg(
+        F.min("publish_time").alias("oldest"), F.max("publish_time").alias("newest")
     )
-    files, seconds = clocked.agg(F.sum("files"), F.max(seconds_between("oldest", "clock"))).first()
-    return files or 0, math.floor(seconds or 0) + 1
+    day = period_index("available", DAY)
+    clocked = running(files, MAX, {"clock": F.col("newest")}, order=["available"], block=day)
+    return math.floor(clocked.agg(F.max(seconds_between("oldest", "clock"))).first()[0] or 0) + 1
+
+
+def _arrival(block: Column, place: Column) -> Column:
+    return F.struct(block.alias("block"), place.alias("place")).alias("arrival")

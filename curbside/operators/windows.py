@@ -34,10 +34,14 @@ class Windows:
         if self.slide_seconds is not None and not 0 < self.slide_seconds <= self.seconds:
             raise ValueError("windows must slide by at least a second and at most their length")
 
+    @property
+    def step_seconds(self) -> int:
+        """The time from one window's start to the next one's."""
+        return self.slide_seconds or self.seconds
+
     def of(self, time: Column | str) -> Column:
         """The `window` struct that holds `time`, for use as a grouping key."""
-        slide = self.slide_seconds or self.seconds
-        lengths = (self.seconds, slide, self.offset_seconds % slide)
+        lengths = (self.seconds, self.step_seconds, self.offset_seconds % self.step_seconds)
         return F.window(time, *(f"{seconds} seconds" for seconds in lengths))
 
 
@@ -60,12 +64,14 @@ def window_totals(
     first_by: Sequence[Column | str] = (),
     field: str | None = None,
     total: str = "total",
+    counted: Column | None = None,
 ) -> DataFrame:
     """Count the rows of each window and group, and optionally sum one of their fields.
 
     With `once_per`, rows of a window and group that share that column's value count once, and
     only the first of them by `first_by` adds its `field`. Null is a group and an id like any
-    other, a null `field` adds 0, and rows without a `time` are left out.
+    other, a null `field` adds 0, and rows without a `time` are left out. `counted` is a condition
+    on a row and its `window` that decides whether the row counts there.
 
     Columns: `window_start`, `window_end`, the group under the name `label`, `count`, `count_all`
     (repeats included) and `duplicates`; with a `field` also `<total>` and `<total>_all`.
@@ -75,6 +81,8 @@ def window_totals(
     row per id until the window closes.
     """
     keys = [windows.of(time), F.col(group).alias(label)]
+    if counted is not None:
+        rows, keys[0] = rows.select("*", keys[0]).where(counted), F.col("window")
     is_integral = field is not None and isinstance(rows.schema[field].dataType, IntegralType)
     amount = F.lit(0) if field is None else F.coalesce(field, F.lit(0))
 
@@ -116,6 +124,7 @@ def ride_totals(
     deduplicate: bool = True,
     time: str = "publish_time",
     first_by: Sequence[Column | str] = MESSAGE_ORDER,
+    counted: Column | None = None,
 ) -> DataFrame:
     """`window_totals` of stops per status, summing `passenger_count` as `passengers`.
 
@@ -132,6 +141,7 @@ def ride_totals(
         first_by=first_by,
         field="passenger_count",
         total="passengers",
+        counted=counted,
     )
     return totals.withColumn("sum_passengers", on_pickups(F.col("passengers")))
 

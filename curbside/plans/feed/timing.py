@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import HOUR, SECOND, floor_time, micros_between
-from curbside.operators.arrivals import arrival, with_delivery_clock
+from curbside.operators.arrivals import with_delivery_clock
 from curbside.operators.parsing import distinct_stops
-from curbside.sources.datasets import read_dataset
+from curbside.sources.datasets import ordered_subscription, read_dataset
 
 
 def message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +97,18 @@ def lateness_tradeoff(
 
 
 def delivery_disorder(
-    spark: SparkSession, data_dir: str, latenesses: Sequence[int] = (0, 10, 60, 600, 3600, 21600)
+    spark: SparkSession,
+    data_dir: str,
+    latenesses: Sequence[int] = (0, 10, 60, 600, 3600, 21600),
+    subscription: str = "ride_messages",
 ) -> DataFrame:
     """For choosing a job's lateness: the messages that each candidate, in seconds, could lose.
 
     A message is at risk if its first delivery lags further than that behind the newest publish
     time delivered before it. Whether it is really lost depends on where the batches are cut.
+    The order is that of the subscription's delivery log, or of its rows if it has none.
     """
-    deliveries = read_dataset(spark, data_dir, "ride_messages")
+    deliveries = ordered_subscription(spark, data_dir, subscription).read(spark)
     behind = F.col("behind")
     outcomes = [
         F.struct(
@@ -117,7 +121,7 @@ def delivery_disorder(
         for seconds in latenesses
     ]
     return (
-        with_delivery_clock(deliveries.select("message_id", "publish_time", arrival()))
+        with_delivery_clock(deliveries.select("message_id", "publish_time", "arrival"))
         .groupBy("message_id")
         .agg(F.min(micros_between("publish_time", "clock")).alias("behind"))
         .agg(F.array(outcomes).alias("outcomes"))

@@ -2,15 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from curbside.functions.times import utc_date
-from curbside.schemas import DATE, FILTERED_RECORDS
+from curbside.schemas import FILTERED_RECORDS
 from curbside.sources.datasets import read_dataset
 from curbside.sources.workspace import output_table
 
-COMPACTED_RECORDS = StructType([*FILTERED_RECORDS, StructField("day", DATE)])
-
 
 def first_landings(records: DataFrame) -> DataFrame:
     """The first row of each ride and status. Rows without an id cannot be matched and all stay."""
@@ -27,8 +23,7 @@ def compact_filtered_records(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store each pickup and dropoff once, in a folder per UTC day of landing, and read it back."""
-    compacted = output_table(spark, target, COMPACTED_RECORDS, partition_by=["day"])
+    compacted = output_table(spark, target, FILTERED_RECORDS)
     records = first_landings(read_dataset(spark, data_dir, "filtered_records"))
-    # Rebalancing gathers a quiet day into one file and spreads a busy day over many tasks.
-    compacted.replace(records.withColumn("day", utc_date("processed")).hint("rebalance", "day"))
-    return compacted.read()
+    compacted.replace(records)
+    return compacted.read_with_day()

@@ -1,7 +1,7 @@
 """Jobs that recompute whole hours of the aggregate tables: repair and backfill.
 
-Both replace a table's contents in one step, so they can be stopped and rerun at any point. Pause
-the ride job meanwhile: rows that it appends during a replace would be left in the old version.
+Both rewrite only the days that they change, and can be stopped and rerun at any point. Pause the
+ride job meanwhile: a rewrite gives up if the table is appended to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,6 @@ def replace_hours(table: Table, hours: DataFrame) -> None:
 def repair_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the repair: a copy of the stored status counts, repaired and read back."""
     copy = Warehouse.scratch(spark).status_counts
-    copy.replace(read_dataset(spark, data_dir, "status_counts"))
+    copy.fill(read_dataset(spark, data_dir, "status_counts"))
     repair_counts(copy, read_dataset(spark, data_dir, "filtered_records"))
     return copy.read()

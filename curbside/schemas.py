@@ -31,6 +31,19 @@ WINDOW_KEY = ["window_start", "window_end", "ride_status"]
 # How long the broker keeps trying to deliver a message.
 RETENTION_SECONDS = 6 * 3600
 
+# How long a job remembers a message id after first seeing it: far longer than any redelivery takes.
+ID_MEMORY_SECONDS = 7 * 24 * 3600
+
+# A stored table is divided by the UTC day of the first of these times that it has.
+DAY_SOURCES = (
+    "processed",
+    "window_start",
+    "publish_time",
+    "pickup_published",
+    "first_published",
+    "timestamp",
+)
+
 # No genuine ride lasts longer than this.
 LONGEST_RIDE_SECONDS = 6 * 3600
 
@@ -50,6 +63,7 @@ def columns(**types: DataType) -> StructType:
 
 
 ENVELOPE = columns(message_id=TEXT, publish_time=TIME, attributes=MapType(TEXT, TEXT), data=BYTES)
+DELIVERY = StructType([*ENVELOPE, *columns(delivery_id=LONG, delivery_time=TIME)])
 
 PAYLOAD = columns(
     ride_id=TEXT,
@@ -68,7 +82,13 @@ FILTERED_RECORDS = columns(
 )
 STATUS_COUNTS = columns(ride_status=TEXT, count=LONG, window_start=TIME, window_end=TIME)
 PASSENGER_COUNTS = columns(sum_passengers=LONG, window_start=TIME, window_end=TIME)
-REJECTED_MESSAGES = columns(message_id=TEXT, publish_time=TIME, reason=TEXT, data=BYTES)
+FAULT = columns(error=TEXT, error_offset=LONG, error_line=LONG, error_column=LONG)
+REJECTED_MESSAGES = StructType(
+    [*columns(message_id=TEXT, publish_time=TIME, reason=TEXT, data=BYTES), *FAULT]
+)
+PARSED_MESSAGES = StructType([*ENVELOPE[:2], *(PAYLOAD[name] for name in REQUIRED_FIELDS)])
+MISSED_WINDOW = columns(window_start=TIME, window_end=TIME, clock_at_delivery=TIME)
+LATE_MESSAGES = StructType([*PARSED_MESSAGES, *MISSED_WINDOW])
 DROPPED_DUPLICATES = columns(ride_status=TEXT, duplicates=LONG, window_start=TIME, window_end=TIME)
 RIDE_TOTALS = columns(
     window_start=TIME, window_end=TIME, ride_status=TEXT, count=LONG, sum_passengers=LONG

@@ -1,9 +1,9 @@
-"""The Spark session's settings. Whatever the user has set takes precedence."""
+"""The Spark session's settings and cache. Whatever the user has set takes precedence."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -25,6 +25,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a `with` block. Lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application is one process on one machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,9 +1,11 @@
 """The input tables of a data folder, each stored as `<name>.parquet`, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbside import schemas
 from curbside.sources.locations import Location
+from curbside.sources.subscriptions import FileSubscription, Order
 from curbside.sources.tables import Table
 
 _SUFFIX = ".parquet"
@@ -11,11 +13,14 @@ _SUFFIX = ".parquet"
 DATASET_SCHEMAS = {
     "ride_messages": schemas.ENVELOPE,
     "test_messages": schemas.ENVELOPE,
+    "ride_deliveries": StructType([*schemas.DELIVERY, *schemas.columns(ack_time=schemas.TIME)]),
     "ride_points": schemas.PAYLOAD,
     "filtered_records": schemas.FILTERED_RECORDS,
     "status_counts": schemas.STATUS_COUNTS,
     "passenger_counts": schemas.PASSENGER_COUNTS,
     "rejected_messages": schemas.REJECTED_MESSAGES,
+    "recovered_messages": schemas.PARSED_MESSAGES,
+    "late_messages": schemas.LATE_MESSAGES,
     "dropped_duplicates": schemas.DROPPED_DUPLICATES,
 }
 
@@ -37,6 +42,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def ordered_subscription(spark: SparkSession, data_dir: str, name: str) -> FileSubscription:
+    """A recorded subscription, in the order of its delivery log or else in that of its rows."""
+    has_log = "delivery_time" in read_dataset(spark, data_dir, name).columns
+    return FileSubscription(dataset_path(data_dir, name), order=Order.LOG if has_log else Order.ROWS)
+
+
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make the current rows of each table in the folder available to SQL under its name."""
     for file_name in Location(spark, data_dir).names(f"*{_SUFFIX}"):

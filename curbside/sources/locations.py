@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,10 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    def sibling(self, name: str) -> Location:
+        """Another name in the same parent folder."""
+        return Location(self.spark, self.path.removesuffix(self.name) + name)
+
     def as_glob(self) -> str:
         """A glob pattern that matches this path and nothing else."""
         return f"{self._escaped()}{{}}"
@@ -56,9 +61,9 @@ class Location:
         """Whether any name in this folder matches a glob pattern."""
         return len(self._matches(pattern)) > 0
 
-    def size(self) -> int:
-        """The bytes in all files at or below this path."""
-        return self._call("getContentSummary").getLength()
+    def files(self) -> list[str]:
+        """The names of all that is in this folder and in its direct subfolders."""
+        return self.names() + self.names("*/*")
 
     def make_folder(self) -> Location:
         """Create this folder and its parents, unless they exist."""
@@ -97,6 +102,10 @@ class Location:
         self.make_folder()
         return OwnedFolder(self.spark, self.path)
 
+    def make_draft(self) -> OwnedFolder:
+        """Create a new subfolder that Spark's readers do not see until it is published."""
+        return (self / f"_{uuid.uuid4().hex}").make_owned_folder()
+
     def _matches(self, pattern: str):
         return Location(self.spark, f"{self._escaped()}/{pattern}")._call("globStatus") or ()
 
@@ -118,6 +127,11 @@ class Location:
 class OwnedFolder(Location):
     """A folder that this process created. Nothing else is ever removed by the library."""
 
+    def publish_as(self, name: str) -> OwnedFolder:
+        """Give the folder its final name, so that all of its contents appear at once."""
+        self.move_to(self.sibling(name))
+        return OwnedFolder(self.spark, self.sibling(name).path)
+
     def remove(self) -> None:
         """Remove the folder and its contents now."""
         self._call("delete", True)

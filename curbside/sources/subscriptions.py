@@ -1,4 +1,8 @@
-"""Subscriptions: at-least-once sources of enveloped messages."""
+"""Subscriptions: at-least-once sources of enveloped messages.
+
+Besides the envelope, their rows have the time `available` at which a reader could first have had
+them. Those that know the exact order of their deliveries add it as `arrival`.
+"""
 
 from __future__ import annotations
 
@@ -6,42 +10,75 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from curbside.schemas import ENVELOPE
+from curbside.functions.times import instant
+from curbside.operators.arrivals import arrival_by_log, arrival_by_row
+from curbside.schemas import DELIVERY, ENVELOPE
 from curbside.sources.locations import Location
 
 
+class Order(Enum):
+    """What tells in which order a subscription's deliveries came."""
+
+    BATCHES = "batches"
+    """Nothing does. The deliveries of one micro-batch count as simultaneous."""
+
+    ROWS = "rows"
+    """The ages of its Parquet files, and the order of the rows in each."""
+
+    LOG = "log"
+    """The broker's `delivery_time` and `delivery_id`. Later files must hold later deliveries."""
+
+
 @dataclass(frozen=True)
 class FileSubscription:
     """Envelopes in a folder to which a broker's export adds files, or in a single file.
 
-    `batch_limit` is the most files that one micro-batch takes; by default it takes all that wait.
-    In JSON files `data` is base64.
+    One micro-batch takes at most `batch_limit` files, or else files of about `batch_bytes`; by
+    default it takes all that wait. In JSON files `data` is base64.
     """
 
     path: str
     format: str = "parquet"
     batch_limit: int | None = None
+    batch_bytes: int | None = None
+    order: Order = Order.BATCHES
+
+    @property
+    def is_limited(self) -> bool:
+        """Whether a micro-batch may leave deliveries waiting."""
+        return bool(self.batch_limit or self.batch_bytes)
+
+    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """Everything delivered so far that was published `since` then."""
+        files = spark.read.load(self.path, self.format, self._schema, recursiveFileLookup=True)
+        return self._deliveries(files, since)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything delivered so far."""
-        return spark.read.load(self.path, self.format, ENVELOPE, recursiveFileLookup=True)
+    def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """The deliveries as a stream, oldest file first.
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The deliveries as a stream, oldest file first."""
-        reader = spark.readStream.schema(ENVELOPE).option("recursiveFileLookup", True)
+        `since` reaches the scan, which passes over an older backlog by the files' statistics.
+        """
+        reader = spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
         if self.batch_limit:
             reader = reader.option("maxFilesPerTrigger", self.batch_limit)
+        elif self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         location = Location(spark, self.path)
         # A file stream takes a folder or a pattern, but not the plain name of a file.
-        return reader.load(location.as_glob() if location.is_file() else self.path, self.format)
+        files = reader.load(location.as_glob() if location.is_file() else self.path, self.format)
+        return self._deliveries(files, since)
 
     def deliver(self, messages: DataFrame) -> None:
-        """Add envelopes to the folder."""
-        messages.select(*ENVELOPE.names).write.save(self.path, self.format, mode="append")
+        """Add envelopes to the folder, all at once."""
+        draft = Location(messages.sparkSession, self.path).make_draft()
+        messages.select(*self._schema.names).write.save(str(draft), self.format, "append")
+        draft.publish_as(uuid.uuid4().hex)
 
     def post(self, spark: SparkSession, payloads: Sequence[bytes]) -> None:
         """Publish payloads by hand, now and in this order, to try them on a test subscription."""
@@ -49,6 +86,16 @@ class FileSubscription:
         rows = [(f"{posting}-{place:06d}", now, None, data) for place, data in enumerate(payloads)]
         self.deliver(spark.createDataFrame(rows, ENVELOPE))
 
+    @property
+    def _schema(self) -> StructType:
+        return DELIVERY if self.order is Order.LOG else ENVELOPE
+
+    def _deliveries(self, files: DataFrame, since: datetime | None) -> DataFrame:
+        added = [F.col("_metadata.file_modification_time").alias("available")]
+        if self.order is not Order.BATCHES:
+            added.append(arrival_by_log() if self.order is Order.LOG else arrival_by_row())
+        return _published_since(files.select(*ENVELOPE.names, *added), since)
+
 
 @dataclass(frozen=True)
 class KafkaSubscription:
@@ -62,25 +109,38 @@ class KafkaSubscription:
     batch_limit: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything that the topic retains."""
-        return kafka_envelopes(spark.read.load(format="kafka", **self.connector_options()))
+    @property
+    def is_limited(self) -> bool:
+        """Whether a micro-batch may leave deliveries waiting."""
+        return bool(self.batch_limit)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream, from its oldest retained message."""
-        return kafka_envelopes(spark.readStream.load(format="kafka", **self.connector_options()))
+    def read(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """Everything that the topic retains of what was published `since` then."""
+        return self._deliveries(spark.read, since)
 
-    def connector_options(self) -> dict[str, str]:
+    def stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+        """The topic as a stream, which a new job enters at `since` or at its oldest message."""
+        return self._deliveries(spark.readStream, since)
+
+    def connector_options(self, since: datetime | None = None) -> dict[str, str]:
         """The options that the connector is given."""
-        limit = {"maxOffsetsPerTrigger": str(self.batch_limit)} if self.batch_limit else {}
-        return {
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
-            "startingOffsets": "earliest",
             "includeHeaders": "true",
-            **limit,
-            **self.options,
         }
+        if since is None:
+            options["startingOffsets"] = "earliest"
+        else:
+            options["startingTimestamp"] = str(int(since.timestamp() * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        if self.batch_limit:
+            options["maxOffsetsPerTrigger"] = str(self.batch_limit)
+        return options | dict(self.options)
+
+    def _deliveries(self, reader, since: datetime | None) -> DataFrame:
+        envelopes = kafka_envelopes(reader.load(format="kafka", **self.connector_options(since)))
+        return _published_since(envelopes.withColumn("available", F.col("publish_time")), since)
 
 
 Subscription = FileSubscription | KafkaSubscription
@@ -101,3 +161,7 @@ def kafka_envelopes(records: DataFrame) -> DataFrame:
         attributes.alias("attributes"),
         F.col("value").alias("data"),
     )
+
+
+def _published_since(deliveries: DataFrame, since: datetime | None) -> DataFrame:
+    return deliveries.where(F.col("publish_time") >= instant(since)) if since else deliveries

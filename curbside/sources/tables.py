@@ -1,178 +1,290 @@
-"""Parquet folders as output tables, with writes that are safe to interrupt and to repeat.
+"""Output tables that any Parquet or SQL client can read, with writes that are safe to repeat.
 
-A table that is only appended to is a plain Parquet folder. Replacing its contents writes them to
-a new subfolder `version=<n>`, and the highest complete version is then the table. So a job can
-read a table and replace it in one pass, and a failure leaves the previous contents whole. Files
-of earlier runs are never deleted; when superseded versions expire is the owner's decision.
+A table's folder only ever holds its current rows, in a subfolder `day=<date>` for each UTC day. A
+table that somebody else has filled without days stays that way. Receipts and superseded files lie
+beside it in `_<name>.log`. Files of earlier runs are never deleted: their expiry is up to the owner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import secrets
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
+from curbside.functions.times import utc_date
+from curbside.schemas import DAY_SOURCES, TIME
+from curbside.sessions import cached
 from curbside.sources.locations import Location, RecentFolders
+from curbside.sources.swaps import FolderSwaps
 
-_VERSION = "version="
-_COMPLETE = "_COMPLETE"
-_SIZE = "_SIZE"
-_APPENDS = "_appends"
+DAY = "day"
+
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_COMPLETE = "complete"
 
 # The names that Spark does not treat as hidden.
 _DATA = "[!_.]*"
 
-# A stream writes for months, so it clears up after itself. It keeps enough of its versions for
-# reads under way to finish, and far more receipts than the one write that it may have to repeat.
-_OWN_VERSIONS_KEPT = 10
+# A stream writes for months, so it clears up after itself. It keeps far more receipts than the
+# one write that it may have to repeat.
 _OWN_RECEIPTS_KEPT = 100
 
 
 class TableError(RuntimeError):
-    """A table is missing, has other columns than expected, or changed during a replace."""
+    """A table is missing, has other columns than expected, or changed during a write."""
 
 
 class Table:
-    """A table with declared columns. Appends may run side by side, but not beside a replace."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | Location,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.location = Location(spark, str(path))
-        self.schema = schema
-        self.partition_by = tuple(partition_by)
-        self._own_versions = RecentFolders(_OWN_VERSIONS_KEPT)
+    """A Parquet folder with declared columns. Appends may run side by side, but no other writes."""
+
+    def __init__(self, spark: SparkSession, path: str | Location, schema: StructType):
+        self.spark, self.name, self.schema = spark, str(path), schema
+        times = {field.name for field in schema if field.dataType == TIME}
+        self.day_source = next((name for name in DAY_SOURCES if name in times), None)
         self._own_receipts = RecentFolders(_OWN_RECEIPTS_KEPT)
 
+    @cached_property
+    def location(self) -> Location:
+        """The table's folder."""
+        return Location(self.spark, self.name)
+
     def create(self) -> Table:
         """Create the table empty, unless it exists. No write ever does this implicitly."""
+        self._swaps.finish()
         self.location.make_folder()
         return self
 
     def require(self) -> Table:
-        """Raise `TableError` unless the table exists and its files have the declared columns."""
-        self._require_folder()
-        current = self._current()
-        if current.holds(_DATA) and (paths := _data_paths(current)):
-            self._require_columns(self.spark.read.parquet(*paths).schema, "stored")
+        """Raise `TableError` unless the table exists and has the declared columns."""
+        self._open()
+        if stored := self._stored_schema():
+            self._require_columns(StructType([f for f in stored if f.name != DAY]), "stored")
         return self
 
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
-        return self._read(self._current())
-
-    def size(self) -> int:
-        """The bytes that the current rows take up."""
-        return sum(Location(self.spark, path).size() for path in _data_paths(self._current()))
+        return self._scan().select(*self.schema.names)
 
-    def size_when_replaced(self) -> int:
-        """The bytes that the last `replace` wrote; 0 if there was none."""
-        version = _latest_version(self.location)
-        return int((version / _SIZE).read_line()) if version else 0
+    def read_with_day(self) -> DataFrame:
+        """`read` with the column `day`, a filter on which skips the other days' folders."""
+        day = F.col(DAY) if self._by_day else utc_date(self.day_source).alias(DAY)
+        return self._scan().select(*self.schema.names, day)
 
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add the table's columns of `rows`, unless this is a retry of a write that added them.
 
-        The files are completed in a hidden folder named `write_id` and then moved into the table.
-        The folder stays as a receipt: a retry finds it, and only moves what is still in it.
+        Spark's committer places the files, which are named after `write_id`. So a retry can tell
+        which rows an interrupted commit has left, and adds just the others.
         """
-        if self.partition_by:
-            raise TableError(f"{self.location} is partitioned and can only be replaced")
-        self._require_folder()
-        receipt = self.location / _APPENDS / write_id
-        if not receipt.exists():
-            self._own_receipts.add(receipt.make_owned_folder())
-        staged = _latest_version(receipt)
-        if staged is None:
-            staged = _next_version(receipt)
-            self._write(rows, staged)
-            (staged / _COMPLETE).write_line()
-
-        names = staged.names(_DATA)
-        # Spark writes one file even for no rows, and an idle stream must not litter its table.
-        if len(names) == 1 and self._read(staged).isEmpty():
+        self._open()
+        rows, receipt = self._own_columns(rows), self._receipts / write_id
+        if (receipt / _COMPLETE).exists():
+            # A stream's state only moves on if its batch is computed.
+            rows.write.save(format="noop", mode="append")
             return
-        current = self._current()
-        for name in names:
-            (staged / name).move_to(current / name)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's only contents, all at once. They may be read from the table."""
-        self._require_folder()
-        receipts = (self.location / _APPENDS).names()
-        version = _next_version(self.location).make_owned_folder()
-        self._write(rows, version)
-        if (self.location / _APPENDS).names() != receipts:
-            version.remove()
-            raise TableError(f"table {self.location} was appended to meanwhile; it is not replaced")
-        (version / _SIZE).write_line(str(version.size()))
-        (version / _COMPLETE).write_line()
-        self._own_versions.add(version)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[Column | str]) -> None:
-        """Put `rows` in place of all stored rows with the same keys. `rows` is evaluated twice.
-
-        The whole table is rewritten, which suits aggregates but not tables of messages or rides.
-        """
+        if receipt.exists():
+            is_left = F.col("_metadata.file_name").startswith(_file_prefix(write_id))
+            rows = _without(rows, self._scan().where(is_left).select(*rows.columns))
+        else:
+            self._own_receipts.add(receipt.make_owned_folder())
+        if self._by_day:
+            self._commit(rows, write_id)
+        else:
+            # Spark would write a file even for no rows, and an idle stream must not litter.
+            with cached(rows):
+                if rows.count():
+                    self._commit(rows, write_id)
+        (receipt / _COMPLETE).make_folder()
+
+    def fill(self, rows: DataFrame) -> None:
+        """Give a new table the rows of another, and nothing more if this is repeated."""
+        self.append(self._rebalanced(rows), "first-rows")
+
+    def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
+        """Make `rows` the only contents, once per `write_id`. They may be read from the table."""
+        self._open()
+        self._swap_in(self._own_columns(rows), None, write_id)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[Column | str], write_id: str | None = None
+    ) -> None:
+        """Put `rows`, which are evaluated several times, in place of those with the same keys."""
+        rows = self._own_columns(rows)
+        self._rewrite_days(rows, rows, keys, write_id)
+
+    def delete(self, rows: DataFrame, keys: Sequence[Column | str]) -> None:
+        """Take out the stored rows that have the keys of any of `rows`."""
+        self._rewrite_days(self.read().limit(0), rows, keys, None)
+
+    def _rewrite_days(self, added: DataFrame, ousting: DataFrame, keys, write_id: str | None):
+        """Rewrite only the days that gain or lose a row."""
+        self._open()
         key = F.struct(*keys).alias("_key")
-        untouched = self.read().select("*", key).join(rows.select(key), "_key", "left_anti")
-        self.replace(untouched.drop("_key").unionByName(rows.select(*self.schema.names)))
+        ousting, days = ousting.select(key), None
+        stored = (self.read_with_day() if self._by_day else self.read()).select("*", key)
+        if self._by_day:
+            losing = stored.join(ousting, "_key", "left_semi").select(DAY)
+            touched = losing.union(self._laid_out(added).select(DAY)).distinct()
+            days = [day for (day,) in touched.select(F.col(DAY).cast("string")).collect()]
+            is_touched = F.col(DAY).cast("string").isin([day for day in days if day])
+            stored = stored.where(F.coalesce(is_touched, F.lit(None in days)))
+        kept = stored.join(ousting, "_key", "left_anti").select(*self.schema.names)
+        self._swap_in(added.union(kept), days, write_id)
+
+    def _swap_in(self, rows: DataFrame, days: Sequence[str | None] | None, write_id: str | None):
+        def write(folder: Location) -> None:
+            appends = self._receipts.names()
+            self._rebalanced(rows).write.parquet(str(folder), partitionBy=[DAY] * self._by_day)
+            if self._receipts.names() != appends:
+                raise TableError(f"table {self.name} was appended to meanwhile; it is not replaced")
+
+        parts = None if days is None else [f"{DAY}={day or _NULL_DAY}" for day in days]
+        self._swaps.swap(write, parts, write_id or uuid.uuid4().hex)
+
+    def _commit(self, rows: DataFrame, write_id: str) -> None:
+        """Append through a committer with its own working folder, so that writers do not collide.
+
+        A writer that fails still clears the folders of all, which the missing witness then shows.
+        """
+        attempt, working = secrets.randbelow(2**31), self.location / "_temporary"
+        options = {
+            "mapreduce.output.basename": _file_prefix(write_id),
+            "mapreduce.job.application.attempt.id": str(attempt),
+            "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        }
+        with ExitStack() as cleanup:
+            witness = (working / f"{attempt}-witness").make_owned_folder()
+            cleanup.callback(witness.remove)
+            cleanup.callback((working / str(attempt)).make_owned_folder().remove)
+            self._insert(self._laid_out(rows), options)
+            if not witness.exists():
+                raise TableError(f"another write to {self.name} failed meanwhile; repeat this one")
+
+    def _insert(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        writer = rows.write.options(**options)
+        writer.parquet(str(self.location), "append", [DAY] * self._by_day)
+
+    def _scan(self) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema]).add(DAY, "date")).parquet(self.name)
+
+    def _stored_schema(self) -> StructType | None:
+        has_files = self.location.holds(f"{DAY}=*/{_DATA}" if self._by_day else _DATA)
+        return self.spark.read.parquet(self.name).schema if has_files else None
+
+    def _files_changed(self) -> None:
+        """Nothing remembers a plain folder's files."""
+
+    @property
+    def _by_day(self) -> bool:
+        holds = self.location.holds
+        return self.day_source is not None and (holds(f"{DAY}=*") or not holds(_DATA))
+
+    @cached_property
+    def _receipts(self) -> Location:
+        return self.location.sibling(f"_{self.location.name}.log") / "appends"
+
+    @cached_property
+    def _swaps(self) -> FolderSwaps:
+        return FolderSwaps(self.location, self._receipts.sibling("swaps"), self._files_changed)
+
+    def _open(self) -> None:
+        self._swaps.finish()
+        if not self.location.exists():
+            raise TableError(f"table {self.name} does not exist; create it first")
+        if self.location.is_file():
+            raise TableError(f"{self.name} is a single file, which cannot be written to")
 
-    def _current(self) -> Location:
-        return _latest_version(self.location) or self.location
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(DAY, utc_date(self.day_source)) if self._by_day else rows
 
-    def _read(self, folder: Location) -> DataFrame:
-        files = self.spark.read.schema(self.schema).parquet(*_data_paths(folder))
-        return files.select(*self.schema.names)
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gather a quiet day into one file, and spread a busy day over many tasks."""
+        return self._laid_out(rows).hint("rebalance", DAY) if self._by_day else rows
 
-    def _write(self, rows: DataFrame, folder: Location) -> None:
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*(name for name in self.schema.names if name in rows.columns))
         self._require_columns(rows.schema, "written")
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(str(folder))
-
-    def _require_folder(self) -> None:
-        if not self.location.exists():
-            raise TableError(f"table {self.location} does not exist; create it first")
-        if self.location.is_file():
-            raise TableError(f"{self.location} is a single file, which cannot be written to")
+        return rows
 
     def _require_columns(self, found: StructType, which: str) -> None:
         if _column_types(found) != _column_types(self.schema):
             raise TableError(
-                f"table {self.location} is declared as {self.schema.simpleString()}, "
+                f"table {self.name} is declared as {self.schema.simpleString()}, "
                 f"but the {which} rows are {found.simpleString()}"
             )
 
 
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+class NamedTable(Table):
+    """A Parquet table of the session's catalog, either unpartitioned or partitioned by `day`."""
+
+    @cached_property
+    def location(self) -> Location:
+        """The folder that the catalog names."""
+        return Location(self.spark, self._description["location"])
+
+    def create(self) -> Table:
+        """Create the table empty, unless it exists. No write ever does this implicitly."""
+        days = f"PARTITIONED BY ({DAY} DATE)" if self.day_source else ""
+        definition = f"({self.schema.toDDL()}) USING parquet {days}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._quoted_name} {definition}")
+        return self
+
+    def _insert(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        settings = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
+        target = f"{self._quoted_name} WITH ({settings})"
+        rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        self.spark.catalog.refreshTable(self._quoted_name)
 
+    def _scan(self) -> DataFrame:
+        return self.spark.table(self._quoted_name)
 
-def _data_paths(folder: Location) -> list[str]:
-    """The folder; or its files one by one, if an unfinished first version lies among them."""
-    if not folder.holds(f"{_VERSION}*"):
-        return [str(folder)]
-    return [str(folder / name) for name in folder.names(_DATA) if not name.startswith(_VERSION)]
+    def _stored_schema(self) -> StructType:
+        return self._scan().schema
 
+    def _files_changed(self) -> None:
+        if self._by_day:
+            self.spark.sql(f"REPAIR TABLE {self._quoted_name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self._quoted_name)
 
-def _version_numbers(parent: Location) -> list[int]:
-    return [int(name.removeprefix(_VERSION)) for name in parent.names(f"{_VERSION}*")]
+    @property
+    def _by_day(self) -> bool:
+        return self._description.get("partition_columns") == [DAY]
+
+    @property
+    def _quoted_name(self) -> str:
+        return ".".join(f"`{part}`" for part in self.name.replace("`", "``").split("."))
+
+    @cached_property
+    def _description(self) -> dict:
+        if not self.spark.catalog.tableExists(self._quoted_name):
+            raise TableError(f"table {self.name} does not exist; create it first")
+        (text,) = self.spark.sql(f"DESCRIBE EXTENDED {self._quoted_name} AS JSON").first()
+        description = json.loads(text)
+        is_parquet = description.get("provider", "").lower() == "parquet"
+        if not is_parquet or description.get("partition_columns", [DAY]) != [DAY]:
+            raise TableError(f"table {self.name} must use Parquet, with no partitions but {DAY}")
+        return description
+
+
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _next_version(parent: Location) -> Location:
-    return parent / f"{_VERSION}{max(_version_numbers(parent), default=0) + 1}"
+def _file_prefix(write_id: str) -> str:
+    return f"{write_id}.part"
 
 
-def _latest_version(parent: Location) -> Location | None:
-    for number in sorted(_version_numbers(parent), reverse=True):
-        folder = parent / f"{_VERSION}{number}"
-        if (folder / _COMPLETE).exists():
-            return folder
-    return None
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """`exceptAll` that also takes maps, which Spark cannot compare."""
+    maps = [field.name for field in rows.schema if isinstance(field.dataType, MapType)]
+    as_entries = {name: F.map_entries(name) for name in maps}
+    missing = rows.withColumns(as_entries).exceptAll(others.withColumns(as_entries))
+    return missing.withColumns({name: F.map_from_entries(name) for name in maps})

@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.schemas import PICKUP, RIDE_TOTALS, WINDOW_KEY
 from curbside.sources.datasets import DATASET_SCHEMAS, dataset_path
-from curbside.sources.tables import Table
+from curbside.sources.tables import NamedTable, Table
 from curbside.sources.workspace import scratch_folder
 
+RESULT_TABLES = ("status_counts", "passenger_counts", "filtered_records")
+
 
 class Warehouse:
-    """A folder with three result tables and two logs. The audits take it as their data folder."""
+    """Three result tables and four logs in one folder, which the audits take as their data folder.
+
+    `names` puts tables of the session's catalog in the place of some of them.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, table_class: type[Table] = Table):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Mapping[str, str] | None = None,
+        table_class: type[Table] = Table,
+    ):
         def table(name: str) -> Table:
+            if names and name in names:
+                return NamedTable(spark, names[name], DATASET_SCHEMAS[name])
             return table_class(spark, dataset_path(folder, name), DATASET_SCHEMAS[name])
 
         self.status_counts = table("status_counts")
         self.passenger_counts = table("passenger_counts")
         self.filtered_records = table("filtered_records")
         self.rejected_messages = table("rejected_messages")
+        self.recovered_messages = table("recovered_messages")
+        self.late_messages = table("late_messages")
         self.dropped_duplicates = table("dropped_duplicates")
+        if unknown := set(names or ()) - set(vars(self)):
+            raise ValueError(f"the job has no tables {sorted(unknown)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

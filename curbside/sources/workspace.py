@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +37,9 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
     return folder
 
 
-def output_table(
-    spark: SparkSession, path: str | None, schema: StructType, partition_by: Sequence[str] = ()
-) -> Table:
+def output_table(spark: SparkSession, path: str | None, schema: StructType) -> Table:
     """The table for a batch job's result: at `path`, or in scratch space if none is given."""
-    table = Table(spark, path or scratch_folder(spark, "table"), schema, partition_by)
-    return table.create().require()
+    return Table(spark, path or scratch_folder(spark, "output") / "table", schema).create().require()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -68,15 +65,6 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a `with` block. Lost partitions are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _new_folder(spark: SparkSession, label: str) -> OwnedFolder:
     return (shared_folder(spark) / f"{label}-{uuid.uuid4().hex}").make_owned_folder()
 

@@ -8,11 +8,13 @@ the job and returns what was stored.
 from curbside.streaming.late_deliveries import late_delivery_report
 from curbside.streaming.relay import capture_all_fields, drop_redeliveries
 from curbside.streaming.repeats import dedup_against_history, dedup_lookback
-from curbside.streaming.ride_job import (
+from curbside.streaming.ride_job_replays import (
     append_to_stored_counts,
+    bad_message_warnings,
     hourly_passenger_counts,
     hourly_status_counts,
     land_filtered_records,
+    named_tables_job,
     purged_start_job,
     quarantine_bad_messages,
     replay_test_subscription,
@@ -33,6 +35,7 @@ from curbside.streaming.window_jobs import (
 __all__ = [
     "append_to_stored_counts",
     "approx_lag_percentiles",
+    "bad_message_warnings",
     "capture_all_fields",
     "daily_totals_local",
     "dedup_against_history",
@@ -44,6 +47,7 @@ __all__ = [
     "hourly_status_counts",
     "land_filtered_records",
     "late_delivery_report",
+    "named_tables_job",
     "purged_start_job",
     "quarantine_bad_messages",
     "reject_rate_by_hour",

@@ -1,9 +1,11 @@
-"""A job's saved progress: Spark's checkpoints of its queries, and the little that it adds.
+"""A job's saved progress: Spark's checkpoint of its query, and the little that it adds.
 
-    queries/<name>/   offsets and state of each streaming query, kept by Spark
+    query/            offsets and state of the streaming query, which only Spark reads
+    segments/         the messages of the windows that are still open
     tables/<name>/    rows that the job carries from batch to batch
     facts/<name>/     what later runs must know, each value as the name of an empty folder
-    ticks/            times that move the watermark when no message does
+    ticks/            times that move the clock when no message does
+    progress/         the latest reports, for monitors
 """
 
 import uuid
@@ -17,7 +19,7 @@ from curbside.sources.locations import Location, OwnedFolder
 from curbside.sources.tables import Table
 
 # Some 30,000 years from now.
-_END_OF_STREAM_MICROS = 10**18
+END_OF_STREAM_MICROS = 10**18
 
 
 class CheckpointError(RuntimeError):
@@ -30,25 +32,19 @@ class Checkpoint:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
 
-    def query_folder(self, name: str) -> Location:
-        """Spark's own checkpoint for one of the job's queries."""
-        return self.folder / "queries" / name
-
-    def has_open_batch(self, name: str) -> bool:
-        """Whether that query has begun a micro-batch that it has not committed."""
-        planned, committed = (
-            max(map(int, (self.query_folder(name) / log).names("[0-9]*")), default=-1)
-            for log in ("offsets", "commits")
-        )
-        return planned > committed
+    def query_folder(self) -> Location:
+        """Spark's own checkpoint for the job's query."""
+        if (self.folder / "queries").exists():
+            raise CheckpointError(f"{self.folder} is of version 0.1; end that job and start anew")
+        return self.folder / "query"
 
     def table(self, name: str, schema: StructType) -> Table:
         """A working table of the job, created if need be."""
         return Table(self.folder.spark, self.folder / "tables" / name, schema).create()
 
-    def write_id(self, step: str) -> str:
-        """A name for a step's write that all runs of this job share, and no other job has."""
-        return f"{self._first_value('identity', uuid.uuid4().hex)}-{step}"
+    def identity(self) -> str:
+        """A name that all runs of this job share, and no other job has."""
+        return self._first_value("identity", uuid.uuid4().hex)
 
     def pin(self, **options) -> None:
         """Refuse to go on if an earlier run built its state with other values of these options."""
@@ -72,7 +68,7 @@ class Checkpoint:
         return (self.folder / "ticks").make_folder()
 
     def tick(self, micros: int) -> OwnedFolder:
-        """Tell the job's queries that the clock has reached this time, even without a message."""
+        """Tell the job that the clock has reached this time, even without a message."""
         folder = (self.tick_folder() / uuid.uuid4().hex).make_owned_folder()
         _publish(str(micros), folder, "tick")
         return folder
@@ -84,7 +80,7 @@ class Checkpoint:
     def mark_end(self) -> None:
         """Declare that nothing more will be delivered, by a tick that lies beyond all windows."""
         if not self.has_ended():
-            _publish(str(_END_OF_STREAM_MICROS), self.tick_folder(), "end")
+            _publish(str(END_OF_STREAM_MICROS), self.tick_folder(), "end")
 
     def _values(self, fact: str) -> list[str]:
         return [unquote(name) for name in (self.folder / "facts" / fact).names()]

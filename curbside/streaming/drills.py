@@ -1,23 +1,28 @@
-"""Rehearsals of the ride job's bad days, on recorded messages and in scratch space."""
+"""Rehearsals of the ride job in operation, on recorded messages and in scratch space."""
 
-import math
+import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
-from functools import reduce
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.times import seconds_between
-from curbside.sources.subscriptions import FileSubscription
+from curbside.schemas import RIDE_TOTALS, WINDOW_KEY
+from curbside.sources.subscriptions import FileSubscription, Order
 from curbside.sources.tables import Table
 from curbside.sources.warehouse import Warehouse
 from curbside.sources.workspace import scratch_folder
 from curbside.streaming.health import subscription_health
-from curbside.streaming.ride_job import JobOptions, run_ride_job
+from curbside.streaming.ride_job import JobOptions, run_landing, run_ride_job
 from curbside.streaming.runner import StreamRun, Until
 
-_ALL_OUTPUTS = JobOptions(deduplicate=True, raw_messages=True)
+_LANDING = JobOptions(raw_messages=True)
+_LOSSLESS = JobOptions(deduplicate=True, raw_messages=True, close_after_seconds=None)
+
+_SECONDS_BETWEEN_SAMPLES = 0.5
 
 
 class _RepeatingTable(Table):
@@ -28,43 +33,79 @@ class _RepeatingTable(Table):
         super().append(rows, write_id)
 
 
-def restart_drill(parts: Sequence[DataFrame], options: JobOptions = _ALL_OUTPUTS) -> DataFrame:
+def restart_drill(parts: Sequence[DataFrame], options: JobOptions = _LOSSLESS) -> DataFrame:
     """Stop the job after each part of its input and start it anew; return the stored amounts.
 
     They must equal those of an unbroken run. The parts may be in any order, since windows are
-    held open for the whole period of the messages. Every write is repeated, and a last restart
-    finds no new input.
+    held open until the end. Every write is repeated, and a last restart finds no new input.
     """
-    spark = parts[0].sparkSession
-    folder = scratch_folder(spark, "restart-drill")
-    subscription = FileSubscription(str(folder / "subscription"))
-    messages = reduce(lambda left, right: left.unionByName(right), parts)
-    period = messages.agg(seconds_between(F.min("publish_time"), F.max("publish_time"))).first()[0]
-    lateness = math.ceil(period or 0) + 1
-    run = StreamRun(spark, subscription, str(folder / "job"), Until.END, lateness)
-
-    warehouse = Warehouse(spark, str(folder / "warehouse"), _RepeatingTable).create()
+    run, warehouse = _stage(parts[0], _RepeatingTable)
     for part in parts[:-1]:
-        subscription.deliver(part)
-        run_ride_job(replace(run, until=Until.CAUGHT_UP), warehouse, options)
-    subscription.deliver(parts[-1])
-    run_ride_job(run, warehouse, options)
-    run_ride_job(run, warehouse, options)
+        run.subscription.deliver(part)
+        run_ride_job(run, warehouse, options)
+    run.subscription.deliver(parts[-1])
+    for _ in range(2):
+        run_ride_job(replace(run, until=Until.END), warehouse, options)
     return warehouse.stored_amounts()
 
 
-def catch_up_drill(parts: Sequence[DataFrame], options: JobOptions = _ALL_OUTPUTS) -> DataFrame:
-    """Let the parts pile up as in an outage, and have the job take about one per batch.
+def timing_drill(parts: Sequence[DataFrame], options: JobOptions = _LANDING) -> DataFrame:
+    """Run the job on each consecutive part of a feed as it comes, leaving the last windows open.
 
-    Returns `subscription_health` of that run: its speed, and how the backlog shrank.
+    Returns the stored windows, each with the number of stops that came too `late` for it.
     """
-    spark = parts[0].sparkSession
-    folder = scratch_folder(spark, "catch-up-drill")
-    inbox = folder / "subscription"
+    run, warehouse = _stage(parts[0])
     for part in parts:
-        FileSubscription(str(inbox)).deliver(part)
-    files_per_part = math.ceil(len(inbox.names("*.parquet")) / len(parts))
-    subscription = FileSubscription(str(inbox), batch_limit=files_per_part)
-    run = StreamRun(spark, subscription, str(folder / "job"), Until.CAUGHT_UP)
-    run_ride_job(run, Warehouse.scratch(spark), options)
-    return subscription_health(spark, subscription, run.checkpoint_dir)
+        run.subscription.deliver(part)
+        run_ride_job(run, warehouse, options)
+    late = warehouse.late_messages.read().groupBy(*WINDOW_KEY).agg(F.count("*").alias("late"))
+    stored = warehouse.stored_totals().join(late, WINDOW_KEY, "left")
+    return stored.select(*RIDE_TOTALS.names, F.coalesce("late", F.lit(0)).alias("late"))
+
+
+def purge_drill(handled: DataFrame, remaining: DataFrame, before: datetime) -> DataFrame:
+    """Land one part, purge while the rest piles up, and run again; return what both runs landed."""
+    run, warehouse = _stage(handled)
+    run.subscription.deliver(handled)
+    run_landing(run, warehouse)
+    run.subscription.deliver(remaining)
+    run.purge(before)
+    run_landing(run, warehouse)
+    return warehouse.filtered_records.read()
+
+
+def monitoring_drill(parts: Sequence[DataFrame], options: JobOptions = _LANDING) -> DataFrame:
+    """Deliver each part at once to the running job, and sample its health until it has caught up.
+
+    Returns all samples of `subscription_health`.
+    """
+    run, warehouse = _stage(parts[0])
+    name, samples = run.checkpoint.identity(), []
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run_ride_job, replace(run, until=Until.STOPPED), warehouse, options)
+        try:
+            for part in parts:
+                run.subscription.deliver(part)
+                samples.append(subscription_health(run).toArrow())
+                while samples[-1]["backlog"][0].as_py() and not job.done():
+                    time.sleep(_SECONDS_BETWEEN_SAMPLES)
+                    samples.append(subscription_health(run).toArrow())
+        finally:
+            # The job may not even have started its query yet.
+            while not job.done():
+                for query in run.spark.streams.active:
+                    if query.name == name:
+                        query.stop()
+                wait([job], _SECONDS_BETWEEN_SAMPLES)
+        job.result()
+    return run.spark.createDataFrame(pa.concat_tables(samples, promote_options="default"))
+
+
+def _stage(messages: DataFrame, table_class: type[Table] = Table) -> tuple[StreamRun, Warehouse]:
+    """An empty subscription for such messages, a run that catches up with it, and empty tables."""
+    spark = messages.sparkSession
+    folder = scratch_folder(spark, "drill")
+    order = Order.LOG if "delivery_time" in messages.columns else Order.BATCHES
+    subscription = FileSubscription(str((folder / "subscription").make_folder()), order=order)
+    warehouse = Warehouse(spark, str(folder / "warehouse"), table_class=table_class)
+    return StreamRun(spark, subscription, str(folder / "job"), Until.CAUGHT_UP), warehouse.create()

@@ -1,140 +1,41 @@
-"""The health of a job on a file subscription, observed from outside.
+"""The health of a job on a file subscription.
 
-A job acknowledges a file by committing the micro-batch that read it, and its checkpoint records
-both. So any application that can read the checkpoint and the subscription can monitor the job
-while it runs, at no cost to the job, and also when the job is stuck or down.
+The job publishes Spark's progress reports, and the backlog is what the subscription holds beyond
+them. A job is a single query, so it acknowledges a delivery only once all of its tables are
+written. Any application can take samples while the job runs, and also when it is stuck or down.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from datetime import UTC, datetime
 
-from curbside.functions.times import seconds_between
-from curbside.sources.locations import Location
-from curbside.sources.subscriptions import FileSubscription
-from curbside.sources.workspace import materialize
-from curbside.streaming.checkpoints import Checkpoint
-from curbside.streaming.ride_job import INTAKE
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_MODIFIED = "_metadata.file_modification_time"
+from curbside.functions.times import instant, seconds_between
+from curbside.streaming.progress import ProgressLog
+from curbside.streaming.runner import StreamRun
 
 
-def subscription_health(
-    spark: SparkSession,
-    subscription: FileSubscription,
-    checkpoint_dir: str,
-    query: str = INTAKE,
-    batches: int = 100,
-) -> DataFrame:
-    """One row for each of the job's last `batches` micro-batches, and one without a batch for now.
+def subscription_health(run: StreamRun) -> DataFrame:
+    """One row for now. Only the files that are still waiting are read.
 
-    `handled` and `handled_per_second` describe the batch. `backlog` counts the deliveries that
-    had arrived by `sampled_at` but were not yet acknowledged. Of those, `oldest_waiting` is the
-    earliest publish time, and `oldest_age_seconds` its distance to the newest publish time then in
-    the subscription, which is the broker's clock also when an old feed is replayed.
-    `longest_wait_seconds` is how long the first of them had been lying there.
+    `batches` and `handled` count what the job has committed, and `handled_per_second` is the speed
+    of its last batch. `backlog` counts the deliveries that it has not acknowledged. Of those,
+    `oldest_waiting` is the earliest publish time, and `oldest_age_seconds` its distance to the
+    newest, which is the broker's clock also when an old feed is replayed. `longest_wait_seconds`
+    is how long the first of them has been lying there.
     """
-    progress = Checkpoint(spark, checkpoint_dir).query_folder(query)
-    samples = materialize(_samples(progress, batches), "health-samples")
-    first_offset = samples.agg(F.min("offset")).first()[0]
-    files = _open_files(subscription, progress, first_offset)
-
-    taken, offset = F.col("taken_at_offset"), F.col("offset")
-    in_batch = (taken == offset) & F.col("read_files")
-    waiting = ~F.coalesce(taken <= offset, F.lit(False))
-    handled = F.coalesce(F.sum(F.when(in_batch, F.col("deliveries"))), F.lit(0))
-    oldest_waiting = F.min(F.when(waiting, F.col("oldest")))
-    # There are at most `batches` + 1 samples, so each file can be set against all of them.
-    all_samples = samples.agg(F.collect_list(F.struct("*"))).scalar()
-    return (
-        files.withColumn("samples", all_samples)
-        .select(*files.columns, F.inline("samples"))
-        .where((F.col("arrived") <= F.col("sampled_at")) | ~waiting)
-        .groupBy("sampled_at", "batch", "batch_seconds")
-        .agg(
-            handled.alias("handled"),
-            F.try_divide(handled, "batch_seconds").alias("handled_per_second"),
-            F.coalesce(F.sum(F.when(waiting, F.col("deliveries"))), F.lit(0)).alias("backlog"),
-            oldest_waiting.alias("oldest_waiting"),
-            seconds_between(oldest_waiting, F.max("newest")).alias("oldest_age_seconds"),
-            seconds_between(F.min(F.when(waiting, F.col("arrived"))), "sampled_at").alias(
-                "longest_wait_seconds"
-            ),
-        )
-        .orderBy("sampled_at")
-    )
-
-
-def _samples(progress: Location, batches: int) -> DataFrame:
-    """When the last batches were committed, how long they took and how far they had read."""
-    batch = F.col("_metadata.file_name").try_cast("long").alias("batch")
-    planned = _read_log(progress / "offsets", "logOffset long").select(
-        batch, F.col(_MODIFIED).alias("started"), F.get("entries.logOffset", 1).alias("offset")
-    )
-    # A batch that only moves the watermark repeats the offset of the one before it.
-    readers = planned.groupBy("offset").agg(F.min("batch").alias("reader"))
-    committed = (
-        _read_log(progress / "commits", "nextBatchWatermarkMs long")
-        .select(batch, F.col(_MODIFIED).alias("sampled_at"))
-        .join(planned, "batch")
-        .join(readers, "offset", "left")
-        .orderBy(F.desc("batch"))
-        .limit(batches)
-        .select(
-            "batch",
-            "offset",
-            "sampled_at",
-            seconds_between("started", "sampled_at").alias("batch_seconds"),
-            (F.col("batch") == F.col("reader")).alias("read_files"),
-        )
-    )
-    now = committed.agg(F.max("offset").alias("offset"), F.current_timestamp().alias("sampled_at"))
-    return committed.unionByName(now, allowMissingColumns=True)
-
-
-def _open_files(
-    subscription: FileSubscription, progress: Location, since_offset: int | None
-) -> DataFrame:
-    """Figures for each file that was not yet acknowledged before this offset; older are skipped."""
-    spark = progress.spark
-    taken = (
-        _read_log(progress / "sources" / "0", "path string, batchId long")
-        .select(F.inline("entries"))
-        .groupBy(_file_key("path"))
-        .agg(F.min("batchId").alias("taken_at_offset"))
-    )
-    listing = spark.read.load(subscription.path, "binaryFile", recursiveFileLookup=True)
-    first_arrival = (
-        listing.select(_file_key("path"), "modificationTime")
-        .join(taken.where(F.col("taken_at_offset") < F.lit(since_offset)), "file", "left_anti")
-        .agg(F.min(F.unix_micros("modificationTime")))
-        .first()[0]
-    )
-    return (
-        subscription.read(spark)
-        .where(F.col(_MODIFIED) >= F.timestamp_micros(F.lit(first_arrival).cast("long")))
-        .groupBy(F.col("_metadata.file_path").alias("path"), F.col(_MODIFIED).alias("arrived"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("publish_time").alias("oldest"),
-            F.max("publish_time").alias("newest"),
-        )
-        .select("*", _file_key("path"))
-        .join(taken, "file", "left")
+    progress = ProgressLog(run.checkpoint).latest
+    waiting = run.subscription.read(run.spark, run.checkpoint.purged_before())
+    if progress.acknowledged_micros is not None:
+        waiting = waiting.where(F.unix_micros("available") > progress.acknowledged_micros)
+    now = instant(datetime.now(UTC))
+    return waiting.agg(
+        now.alias("sampled_at"),
+        F.lit(progress.batch + 1).cast("long").alias("batches"),
+        F.lit(progress.handled).cast("long").alias("handled"),
+        F.lit(progress.handled_per_second).cast("double").alias("handled_per_second"),
+        F.count("*").alias("backlog"),
+        F.min("publish_time").alias("oldest_waiting"),
+        seconds_between(F.min("publish_time"), F.max("publish_time")).alias("oldest_age_seconds"),
+        seconds_between(F.min("available"), now).alias("longest_wait_seconds"),
     )
-
-
-def _read_log(folder: Location, entry_schema: str) -> DataFrame:
-    """The files of a checkpoint log, each with the JSON lines after its version line as `entries`.
-
-    The running job prunes its logs, so a file may be gone by the time it is read.
-    """
-    reader = folder.spark.read.option("ignoreMissingFiles", True)
-    files = reader.text([str(folder)] if folder.exists() else [], wholetext=True)
-    lines = F.filter(F.split("value", "\n"), lambda _, position: position > 0)
-    entries = F.transform(lines, lambda line: F.from_json(line, entry_schema))
-    return files.withColumn("entries", entries)
-
-
-def _file_key(uri: str) -> Column:
-    """Spark spells the same file as `file:/a` or as `file:///a`."""
-    return F.regexp_replace(uri, ":/+", ":/").alias("file")

@@ -1,65 +1,46 @@
-"""What firing every window at once costs: the messages that are delivered too late for it.
+"""What firing every window at once costs: the messages of any kind that come too late for it."""
 
-Spark moves its watermark only between micro-batches and does not say which rows it dropped, so
-its own verdict would depend on how deliveries happen to be batched. This job first stamps each
-delivery with the clock as it stood on arrival, and then counts those that beat their window's end.
-"""
-
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbside.functions.times import seconds_between
-from curbside.operators.arrivals import arrival, with_delivery_clock
 from curbside.operators.parsing import screen
-from curbside.operators.windows import Windows, window_bounds, window_totals
-from curbside.schemas import STATUS_COUNTS, TEXT, TIME, WINDOW_KEY, columns
+from curbside.operators.windows import Windows, window_totals
+from curbside.schemas import MISSED_WINDOW, STATUS_COUNTS, TEXT, TIME, WINDOW_KEY, columns
+from curbside.sessions import cached
+from curbside.sources.datasets import ordered_subscription
 from curbside.sources.tables import Table
-from curbside.sources.workspace import staged
+from curbside.streaming.closing import WindowCloser
+from curbside.streaming.intake import take_messages
 from curbside.streaming.replays import replay, replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.streaming.runner import StreamRun
 
-_CLOCK = columns(clock=TIME)
-_STAMPED = columns(
-    message_id=TEXT,
-    publish_time=TIME,
-    ride_status=TEXT,
-    window_start=TIME,
-    window_end=TIME,
-    clock=TIME,
-)
+_MESSAGES = columns(message_id=TEXT, publish_time=TIME, ride_status=TEXT)
 
 
 def run_punctual_counts(run: StreamRun, target: Table, window_seconds: int = 3600) -> None:
     """Append each window's messages per status once, as they stood when the clock passed its end.
 
-    Invalid messages count under the status null. The subscription must be one of Parquet files.
+    Invalid messages count under the status null.
     """
     windows = Windows(window_seconds)
-    run.checkpoint.pin(windows=windows)
-    deliveries = screen(run.messages().select("*", arrival()), ["ride_status"]).select(
-        "message_id",
-        "publish_time",
-        F.when(F.col("reason").isNull(), F.col("ride_status")).alias("ride_status"),
-        "arrival",
-    )
-    stamped = _stamped_deliveries(run)
-    stamp = partial(_stamp, stamped, run.checkpoint.table("clock", _CLOCK), windows)
-
-    handed_over = run.spark.readStream.schema(_STAMPED).parquet(str(stamped.location))
-    counts = window_totals(
-        run.watermarked(handed_over.where("clock < window_end"), lateness_seconds=0),
-        windows,
-        time="publish_time",
-        group="ride_status",
-        label="ride_status",
-        once_per="message_id",
-    ).select(*STATUS_COUNTS.names)
-    run.execute(
-        Output("stamping", deliveries, stamp),
-        Output("windows", counts, target.require().append, on_watermark=True),
-    )
+
+    def with_status(messages: DataFrame) -> DataFrame:
+        status = F.when(F.col("reason").isNull(), F.col("ride_status"))
+        return screen(messages, ["ride_status"]).withColumn("ride_status", status)
+
+    def store(messages: DataFrame, counted: Column, write_id: str) -> None:
+        grouping = {"time": "publish_time", "group": "ride_status", "label": "ride_status"}
+        target.append(window_totals(messages, windows, counted=counted, **grouping), write_id)
+
+    def advance(batch: DataFrame, write_id: str) -> None:
+        with cached(batch):
+            closer.advance(batch, write_id)
+
+    target.require()
+    closer = WindowCloser(run.checkpoint, windows, 0, _MESSAGES.names, store, _stragglers(run))
+    take_messages(run, with_status, ["ride_status"], advance, with_beats=True)
 
 
 def late_messages(run: StreamRun, fired: DataFrame) -> DataFrame:
@@ -69,13 +50,8 @@ def late_messages(run: StreamRun, fired: DataFrame) -> DataFrame:
     messages of that status the window had reported without it. A late redelivery of a message
     that was counted is no loss, and is not listed.
     """
-    late = (
-        _stamped_deliveries(run)
-        .read()
-        .groupBy("message_id", "publish_time", *WINDOW_KEY)
-        .agg(F.min("clock").alias("clock_at_delivery"))
-        .where("clock_at_delivery >= window_end")
-    )
+    late = _stragglers(run).read()
+    late = late.select("message_id", "publish_time", *WINDOW_KEY, "clock_at_delivery")
     same_window = [late[name].eqNullSafe(fired[name]) for name in WINDOW_KEY]
     return late.join(fired, same_window, "left").select(
         late["*"],
@@ -85,29 +61,20 @@ def late_messages(run: StreamRun, fired: DataFrame) -> DataFrame:
 
 
 def late_delivery_report(
-    spark: SparkSession, data_dir: str, window_seconds: int = 3600
+    spark: SparkSession,
+    data_dir: str,
+    window_seconds: int = 3600,
+    subscription: str = "ride_messages",
 ) -> DataFrame:
-    """The messages that windows without any allowed lateness miss."""
-    run = replay_run(spark, data_dir)
+    """The messages that windows without any allowed lateness miss.
+
+    The order is that of the subscription's delivery log, or of its rows if it has none.
+    """
+    order = ordered_subscription(spark, data_dir, subscription).order
+    run = replay_run(spark, data_dir, subscription, order)
     fired = replay(run, run_punctual_counts, STATUS_COUNTS, window_seconds=window_seconds)
     return late_messages(run, fired)
 
 
-def _stamped_deliveries(run: StreamRun) -> Table:
-    return run.checkpoint.table("stamped_deliveries", _STAMPED)
-
-
-def _stamp(stamped: Table, clock: Table, windows: Windows, batch: DataFrame, write_id: str) -> None:
-    clock_before = clock.read().agg(F.max("clock")).scalar()
-    resumed = F.greatest("clock", clock_before)
-    with staged(stamped.spark, batch) as deliveries:
-        rows = (
-            with_delivery_clock(deliveries)
-            .withColumn("clock", resumed)
-            .select("*", windows.of("publish_time"))
-            .select("*", *window_bounds())
-        )
-        newest = deliveries.agg(F.max("publish_time").alias("clock"))
-        # In this order, a retry that finds the clock already moved also finds the rows stored.
-        stamped.append(rows, write_id)
-        clock.replace(newest.withColumn("clock", resumed))
+def _stragglers(run: StreamRun) -> Table:
+    return run.checkpoint.table("stragglers", StructType([*_MESSAGES, *MISSED_WINDOW]))

@@ -1,37 +1,33 @@
-"""Jobs that pass every message on as it arrives."""
+"""Jobs that pass every message on as it arrives, however late that is."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbside.operators.copies import thin_copies
 from curbside.operators.parsing import is_object, payload_bytes, screen
 from curbside.schemas import ENVELOPE, PAYLOAD
 from curbside.sources.tables import Table
+from curbside.streaming.intake import take_messages
 from curbside.streaming.replays import replay, replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.streaming.runner import StreamRun
 
 CAPTURE = StructType([ENVELOPE["message_id"], *PAYLOAD])
 
 
 def run_capture(run: StreamRun, target: Table) -> None:
     """Append every message that holds a JSON object, complete or not, with all fields typed."""
-    objects = screen(run.messages(), PAYLOAD.names).where(is_object())
-    captured = run.once(objects.select("publish_time", *CAPTURE.names))
-    run.execute(Output("capture", captured, target.require().append))
 
+    def objects(messages: DataFrame) -> DataFrame:
+        return screen(messages, PAYLOAD.names).where(is_object())
 
-def run_relay(run: StreamRun, target: Table, remember_forever: bool = True) -> None:
+    take_messages(run, objects, PAYLOAD.names, target.require().append)
+
+
+def run_relay(run: StreamRun, target: Table) -> None:
     """Append each message at its first delivery, unparsed and unchanged.
 
-    The target can itself be read as a subscription, which then delivers exactly once. That takes
-    one state row on disk for every id ever seen. Without `remember_forever`, ids expire after the
-    run's lateness, and so do messages that are first delivered even later.
+    The target can itself be read as a subscription, which then delivers exactly once.
     """
-    if remember_forever:
-        messages = thin_copies(run.messages(), ["message_id"]).dropDuplicates(["message_id"])
-    else:
-        messages = run.once(run.messages())
-    run.execute(Output("relay", messages, target.require().append))
+    take_messages(run, lambda messages: messages, ENVELOPE.names, target.require().append)
 
 
 def capture_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.times import SECOND, micros_between
+from curbside.operators.history import RideHistory, indexed_history, ride_pair
 from curbside.operators.parsing import valid_stops
 from curbside.operators.windows import HOURLY, MESSAGE_ORDER, Windows, window_bounds
 from curbside.schemas import LONG, TEXT, TIME, WINDOW_KEY, columns
@@ -13,7 +14,8 @@ from curbside.sources.datasets import dataset
 from curbside.sources.tables import Table
 from curbside.sources.workspace import staged
 from curbside.streaming.replays import replay, replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.streaming.runner import StreamRun
+from curbside.streaming.watermarks import Watermark
 
 FRESH_STOPS = columns(
     message_id=TEXT, publish_time=TIME, ride_id=TEXT, ride_status=TEXT, passenger_count=LONG
@@ -39,8 +41,9 @@ def run_lookback(
     two_slots = Windows(2 * lookback_seconds, slide_seconds=lookback_seconds)
     in_second_slot = micros_between("window.start", "publish_time") >= lookback
     stop = F.struct(*MESSAGE_ORDER, "passenger_count")
+    watermark = Watermark(run, lookback_seconds)
     candidates = (
-        run.watermarked(valid_stops(run.messages()))
+        watermark.on(valid_stops(run.messages()))
         .select(*FRESH_STOPS.names, two_slots.of("publish_time"))
         .groupBy("ride_id", "ride_status", "window")
         .agg(
@@ -52,7 +55,7 @@ def run_lookback(
     is_fresh = silence.isNull() | (silence > lookback)
     survivors = candidates.where(F.col("first").isNotNull() & is_fresh)
     rows = survivors.select("ride_id", "ride_status", "first.*")
-    run.execute(Output("lookback", rows, target.require().append, on_watermark=True))
+    watermark.execute(rows, target.require().append)
 
 
 def run_history_check(
@@ -60,30 +63,29 @@ def run_history_check(
 ) -> None:
     """Append each window's rides that are not in `history`, and the messages of those that are.
 
-    The stream is first reduced to one row per window and ride. History is read only when windows
-    close, where a join on the stream would read it for every micro-batch.
+    The stream is first reduced to one row per window and ride. History is indexed once, as the
+    run starts, and consulted only when windows close.
     """
     run.checkpoint.pin(windows=windows)
     stops = valid_stops(run.messages()).select(*MESSAGE_ORDER, "ride_id", "ride_status")
+    watermark = Watermark(run, windows.step_seconds)
     rides = (
-        run.once(stops)
+        watermark.once(stops)
         .groupBy(windows.of("publish_time"), "ride_status", "ride_id")
         .agg(F.count("*").alias("messages"))
         .select(*window_bounds(), "ride_status", "ride_id", "messages")
     )
-    store = partial(_store_new_rides, target.require(), history)
-    run.execute(Output("history", rides, store, on_watermark=True))
+    with indexed_history(history.read()) as index:
+        watermark.execute(rides, partial(_store_new_rides, target.require(), index))
 
 
-def count_new_rides(rides: DataFrame, records: DataFrame) -> DataFrame:
+def count_new_rides(rides: DataFrame, history: RideHistory) -> DataFrame:
     """From `messages` per window, status and ride to `NEW_RIDE_COUNTS`. Null ids match."""
-    pair = F.struct("ride_id", "ride_status").alias("pair")
-    rides = rides.select("*", pair)
-    # If the rides are few enough to broadcast, Spark filters the history before the shuffle.
-    known = records.select(pair).distinct().join(rides, "pair", "left_semi")
+    known = history.known_pairs(rides).withColumn("known", F.lit(True))
     is_new = F.col("known").isNull()
     return (
-        rides.join(known.withColumn("known", F.lit(True)), "pair", "left")
+        rides.select("*", ride_pair())
+        .join(known, "pair", "left")
         .groupBy(*WINDOW_KEY)
         .agg(
             F.count_if(is_new).alias("count"),
@@ -106,7 +108,7 @@ def dedup_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(replay_run(spark, data_dir), run_history_check, NEW_RIDE_COUNTS, history=history)
 
 
-def _store_new_rides(target: Table, history: Table, batch: DataFrame, write_id: str) -> None:
+def _store_new_rides(target: Table, history: RideHistory, batch: DataFrame, write_id: str) -> None:
     with staged(target.spark, batch) as rides:
         if not rides.isEmpty():
-            target.append(count_new_rides(rides, history.read()), write_id)
+            target.append(count_new_rides(rides, history), write_id)

@@ -1,17 +1,13 @@
 """Running a job over a recorded subscription, in scratch space, to see what it stores."""
 
-import math
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from curbside.operators.arrivals import disorder_of_files
 from curbside.sessions import fixed_partitions
 from curbside.sources.datasets import dataset_path
-from curbside.sources.locations import Location
-from curbside.sources.subscriptions import FileSubscription
+from curbside.sources.subscriptions import FileSubscription, Order
 from curbside.sources.workspace import output_table, scratch_folder
 from curbside.streaming.runner import StreamRun, Until
 
@@ -20,22 +16,21 @@ _BATCH_BYTES_PER_PARTITION = 128 << 20
 
 
 def replay_run(
-    spark: SparkSession, data_dir: str, subscription: str = "ride_messages", **options
+    spark: SparkSession,
+    data_dir: str,
+    subscription: str = "ride_messages",
+    order: Order = Order.BATCHES,
+    **options,
 ) -> StreamRun:
     """A fresh run to the end of one of a data folder's subscriptions, in which nothing is late.
 
-    A small recording is one batch. A large one is taken in several, with the lateness that its
-    files turn out to need, so that state expires along the way as far as their order allows.
+    Every recording is taken in batches of bounded size, and with the lateness that its files turn
+    out to need, so that state expires along the way as far as their order allows.
     """
-    source = FileSubscription(dataset_path(data_dir, subscription))
-    run = StreamRun(spark, source, str(scratch_folder(spark, "replay")), Until.END, **options)
     batch_bytes = _BATCH_BYTES_PER_PARTITION * fixed_partitions(spark)
-    batches = math.ceil(Location(spark, source.path).size() / batch_bytes)
-    if batches <= 1:
-        return run
-    files, lateness_seconds = disorder_of_files(source.read(spark))
-    batched = replace(source, batch_limit=math.ceil(files / batches))
-    return replace(run, subscription=batched, lateness_seconds=lateness_seconds)
+    path, checkpoint = dataset_path(data_dir, subscription), scratch_folder(spark, "replay")
+    source = FileSubscription(path, batch_bytes=batch_bytes, order=order)
+    return StreamRun(spark, source, str(checkpoint), Until.END, lateness_seconds=None, **options)
 
 
 def replay(run: StreamRun, job: Callable[..., None], schema: StructType, **options) -> DataFrame:

@@ -1,59 +1,57 @@
 """The main job: from one subscription to landed stops, trip counts and passenger sums.
 
-    subscription -> intake -> handover folder -+-> landing -> filtered_records, rejected_messages
-                                               +-> windows -> status_counts, passenger_counts,
-                                                              dropped_duplicates
-
-Only the intake reads and parses the whole feed. It hands over the stops and the rejects, about a
-hundredth of a real feed, exactly once. Landing never waits for a window, and still lands a stop
-that came too late to be counted.
+    subscription -> screen -> first deliveries -+-> filtered_records
+                                                +-> rejected_messages, and a warning for each
+                                                +-> open windows -> status_counts, passenger_counts,
+                                                                    dropped_duplicates, late_messages
+
+It is a single streaming query. Only the stops and the rejects, about a hundredth of a real feed,
+are parsed, remembered and stored; all other messages just move the clock. Each batch is landed
+first, so landing never waits for a window.
 """
 
 import logging
-import math
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.functions.times import SECOND, floor_time, utc_text
-from curbside.operators.parsing import payload_bytes, stops_and_rejects
+from curbside.functions.times import utc_text
+from curbside.operators.parsing import stops_and_rejects
+from curbside.operators.warnings import with_warnings
 from curbside.operators.windows import HOURLY, Windows, ride_totals
-from curbside.schemas import PICKUP, REQUIRED_FIELDS, WINDOW_KEY
-from curbside.sources.datasets import read_dataset
+from curbside.schemas import PARSED_MESSAGES, PICKUP, REQUIRED_FIELDS, WINDOW_KEY
+from curbside.sessions import cached
 from curbside.sources.tables import Table
 from curbside.sources.warehouse import Warehouse
-from curbside.sources.workspace import cached
-from curbside.streaming.replays import replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.streaming.closing import WindowCloser, in_files
+from curbside.streaming.intake import take_messages
+from curbside.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
-INTAKE = "intake"
-
-_ROWS_PER_FILE = 100_000
-
-# The log is for people and shows excerpts; the warehouse's log tables are complete.
-_LOGGED_PAYLOAD_BYTES = 2000
-_LOG_LINES_PER_BATCH = 1000
+_SCREENED = (*REQUIRED_FIELDS, "reason", "data")
 
 
 @dataclass(frozen=True)
 class JobOptions:
-    """What the ride job stores.
+    """What the ride job stores, and when.
 
     `deduplicate` counts each ride once per window and status, by its first message.
     `raw_messages` also lands every stop, repeated rides included.
-    `close_after_seconds` is how long a window waits for stragglers. By default that is the run's
-    lateness, so that every landed stop is counted; 0 stores a window as soon as it is over.
+    `close_after_seconds` is how long a window waits after the feed has passed its end; None is
+    until the stream ends. Stops that come later still go to `late_messages`.
     """
 
     windows: Windows = HOURLY
     deduplicate: bool = False
     raw_messages: bool = False
-    close_after_seconds: int | None = None
+    close_after_seconds: int | None = 0
+
+    def __post_init__(self):
+        if (self.close_after_seconds or 0) < 0:
+            raise ValueError("a window cannot close before its end")
 
 
 DEFAULT_OPTIONS = JobOptions()
@@ -68,149 +66,76 @@ def run_ride_job(
     records = warehouse.filtered_records.require() if options.raw_messages else None
     rejects = warehouse.rejected_messages.create().require()
     warehouse.dropped_duplicates.create().require()
-    run.checkpoint.pin(windows=options.windows, deduplicate=options.deduplicate)
-
-    intake = run.once(_screened(run))
-    handover = (run.checkpoint.folder / "handover").make_folder()
-    handed_over = run.spark.readStream.schema(intake.schema.toDDL()).parquet(str(handover))
-    stops = run.watermarked(handed_over.where("reason IS NULL"), options.close_after_seconds)
-    totals = ride_totals(stops, options.windows, deduplicate=options.deduplicate).select(
-        *WINDOW_KEY, "count", "duplicates", "sum_passengers"
-    )
-    run.execute(
-        Output(INTAKE, intake, handover),
-        [
-            Output("windows", totals, partial(_store_windows, warehouse), on_watermark=True),
-            Output("landing", handed_over, partial(_store_messages, rejects, records)),
-        ],
+    closer = WindowCloser(
+        run.checkpoint,
+        options.windows,
+        options.close_after_seconds,
+        PARSED_MESSAGES.names,
+        partial(_store_windows, warehouse, options),
+        warehouse.late_messages.create().require(),
     )
 
+    def store(batch: DataFrame, write_id: str) -> None:
+        with cached(batch):
+            _store_messages(rejects, records, batch, write_id)
+            is_no_stop = F.col("is_beat") | F.col("reason").isNotNull()
+            closer.advance(batch.withColumn("is_beat", is_no_stop), write_id)
+
+    take_messages(run, _screened, _SCREENED, store, with_beats=True)
+
 
 def run_landing(run: StreamRun, warehouse: Warehouse) -> None:
     """The job without its windows: land the stops and keep the rejects."""
     records = warehouse.filtered_records.require()
     rejects = warehouse.rejected_messages.create().require()
-    intake = run.once(_screened(run))
-    run.execute(Output(INTAKE, intake, partial(_store_messages, rejects, records)))
+    take_messages(run, _screened, _SCREENED, partial(_store_batch, rejects, records))
 
 
 def run_quarantine(run: StreamRun, target: Table) -> None:
     """Append every invalid message once, with its unchanged payload and the reason."""
-    rejects = run.once(_screened(run).where("reason IS NOT NULL"))
-    run.execute(Output(INTAKE, rejects, partial(_store_messages, target.require(), None)))
-
-
-def ride_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly trips and passengers without repeated rides, as the full job stores them."""
-    warehouse = Warehouse.scratch(spark)
-    options = JobOptions(deduplicate=True, raw_messages=True)
-    run_ride_job(replay_run(spark, data_dir), warehouse, options)
-    return warehouse.stored_totals()
-
-
-def purged_start_job(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 3, 9, 3, 0, 30, tzinfo=UTC)
-) -> DataFrame:
-    """One-minute trips and passengers of a job that purges its backlog when it starts."""
-    warehouse = Warehouse.scratch(spark)
-    options = JobOptions(Windows(60), deduplicate=True, raw_messages=True)
-    run_ride_job(replay_run(spark, data_dir, purge_before=start), warehouse, options)
-    return warehouse.stored_totals()
-
-
-def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup and dropoff messages per hour, as the job stores them by default."""
-    warehouse = Warehouse.scratch(spark)
-    run_ride_job(replay_run(spark, data_dir), warehouse)
-    return warehouse.status_counts.read()
-
-
-def hourly_passenger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers picked up per hour, as the job stores them by default."""
-    warehouse = Warehouse.scratch(spark)
-    run_ride_job(replay_run(spark, data_dir), warehouse)
-    return warehouse.passenger_counts.read()
-
-
-def replay_test_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the job stores for the hand-posted messages, per minute, with the repeats it drops."""
-    warehouse = Warehouse.scratch(spark)
-    options = JobOptions(Windows(60), deduplicate=True)
-    run_ride_job(replay_run(spark, data_dir, "test_messages"), warehouse, options)
-    return (
-        warehouse.stored_totals()
-        .join(warehouse.dropped_duplicates.read(), WINDOW_KEY)
-        .select(*WINDOW_KEY, "count", "duplicates", "sum_passengers")
-    )
-
 
-def append_to_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the stored status counts after one more run has appended its hours to it."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.status_counts.append(read_dataset(spark, data_dir, "status_counts"), "earlier-runs")
-    run_ride_job(replay_run(spark, data_dir), warehouse)
-    return warehouse.status_counts.read()
+    def invalid(messages: DataFrame) -> DataFrame:
+        return _screened(messages).where("reason IS NOT NULL")
 
+    take_messages(run, invalid, ("reason", "data"), partial(_store_batch, target.require(), None))
 
-def land_filtered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pickup and dropoff of the stream, with the time at which it was landed."""
-    warehouse = Warehouse.scratch(spark)
-    run_landing(replay_run(spark, data_dir), warehouse)
-    return warehouse.filtered_records.read()
 
-
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invalid message of the stream, with the reason and the size of the kept payload."""
-    rejects = Warehouse.scratch(spark).rejected_messages
-    run_quarantine(replay_run(spark, data_dir), rejects)
-    return rejects.read().withColumn("data_bytes", payload_bytes()).drop("data")
+def _screened(messages: DataFrame) -> DataFrame:
+    """The stops and the invalid messages. Only the invalid ones keep their payload."""
+    kept_payload = F.when(F.col("reason").isNotNull(), F.col("data"))
+    return stops_and_rejects(messages).withColumn("data", kept_payload)
 
 
-def _screened(run: StreamRun) -> DataFrame:
-    """The stops and the invalid messages. Only the invalid ones keep their payload."""
-    kept_payload = F.when(F.col("reason").isNotNull(), F.col("data")).alias("data")
-    return stops_and_rejects(run.messages()).select(
-        "message_id", "publish_time", *REQUIRED_FIELDS, "reason", kept_payload
-    )
+def _store_batch(rejects: Table, records: Table | None, batch: DataFrame, write_id: str) -> None:
+    with cached(batch):
+        _store_messages(rejects, records, batch, write_id)
 
 
 def _store_messages(rejects: Table, records: Table | None, batch: DataFrame, write_id: str) -> None:
-    def append(table: Table, rows: DataFrame, count: int) -> None:
-        table.append(rows.coalesce(math.ceil(count / _ROWS_PER_FILE)), write_id)
-
-    with cached(batch):
-        per_reason = dict(batch.groupBy("reason").count().collect())
-        stop_count = per_reason.pop(None, 0)
-        if records and stop_count:
-            now = floor_time(F.current_timestamp(), SECOND)
-            append(records, batch.where("reason IS NULL").withColumn("processed", now), stop_count)
-        if per_reason:
-            invalid = batch.where("reason IS NOT NULL")
-            append(rejects, invalid, sum(per_reason.values()))
-            _log_rejects(invalid, per_reason, rejects)
-
-
-def _log_rejects(invalid: DataFrame, per_reason: dict[str, int], rejects: Table) -> None:
-    if log.isEnabledFor(logging.INFO):
-        payload = F.substring("data", 1, _LOGGED_PAYLOAD_BYTES)
-        for row in invalid.select("message_id", "reason", payload).take(_LOG_LINES_PER_BATCH):
-            log.info("rejected message %s as %s: %r", *row)
-    log.warning("rejected %s; see %s", dict(sorted(per_reason.items())), rejects.location)
-
-
-def _store_windows(warehouse: Warehouse, totals: DataFrame, write_id: str) -> None:
-    with cached(totals):
-        latest = (
-            totals.orderBy(F.desc("window_start"), F.desc("ride_status"))
-            .select(utc_text("window_start"), "ride_status", "count", "duplicates")
-            .take(_LOG_LINES_PER_BATCH)
-        )
-        if not latest:
+    messages = batch.where("NOT is_beat")
+    per_reason = dict(messages.groupBy("reason").count().collect())
+    stop_count = per_reason.pop(None, 0)
+    if records and stop_count:
+        records.append(in_files(messages.where("reason IS NULL"), stop_count), write_id)
+    if per_reason:
+        invalid = messages.where("reason IS NOT NULL")
+        invalid = invalid.select("message_id", "publish_time", "reason", "data")
+        rejects.append(with_warnings(in_files(invalid, sum(per_reason.values()))), write_id)
+        log.warning("rejected %s; see %s", dict(sorted(per_reason.items())), rejects.name)
+
+
+def _store_windows(
+    warehouse: Warehouse, options: JobOptions, stops: DataFrame, counted: Column, write_id: str
+) -> None:
+    totals = ride_totals(stops, options.windows, deduplicate=options.deduplicate, counted=counted)
+    with cached(totals.select(*WINDOW_KEY, "count", "duplicates", "sum_passengers")) as totals:
+        if not (count := totals.count()):
             return
-        # Usually a batch closes a handful of windows, which should not be spread over many files.
-        rows = totals.coalesce(1) if len(latest) < _LOG_LINES_PER_BATCH else totals
+        rows = in_files(totals, count)
         warehouse.status_counts.append(rows, write_id)
         warehouse.passenger_counts.append(rows.where(F.col("ride_status") == PICKUP), write_id)
         warehouse.dropped_duplicates.append(rows, write_id)
-    for window in reversed(latest):
-        log.info("window from %s, %s: counted %d, dropped %d duplicates", *window)
+        if log.isEnabledFor(logging.INFO):
+            lines = rows.select(utc_text("window_start"), "ride_status", "count", "duplicates")
+            for line in lines.orderBy(1, 2).toLocalIterator():
+                log.info("window from %s, %s: counted %d, dropped %d duplicates", *line)

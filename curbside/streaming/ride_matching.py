@@ -1,6 +1,6 @@
 """Matching each pickup in the stream with its dropoff."""
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,12 @@ from curbside.operators.ordering import MIN, in_even_blocks, running
 from curbside.operators.parsing import valid_stops
 from curbside.operators.windows import MESSAGE_ORDER
 from curbside.schemas import DROPOFF, LONGEST_RIDE_SECONDS, PICKUP, TEXT, TIME, columns
+from curbside.sessions import cached
 from curbside.sources.tables import Table
-from curbside.sources.workspace import cached, staged
+from curbside.sources.workspace import staged
+from curbside.streaming.intake import take_messages
 from curbside.streaming.replays import replay, replay_run
-from curbside.streaming.runner import Output, StreamRun, Until
+from curbside.streaming.runner import StreamRun
 
 COMPLETED_RIDES = columns(
     pickup_id=TEXT, ride_id=TEXT, pickup_published=TIME, dropoff_id=TEXT, dropoff_published=TIME
@@ -23,48 +25,67 @@ _STOPS = columns(message_id=TEXT, publish_time=TIME, ride_id=TEXT, ride_status=T
 
 
 def run_ride_matching(
-    run: StreamRun, target: Table, timeout_seconds: int = LONGEST_RIDE_SECONDS
+    run: StreamRun,
+    target: Table,
+    timeout_seconds: int = LONGEST_RIDE_SECONDS,
+    confirm_seconds: int = 0,
 ) -> None:
     """Append each pickup once: with its ride's next dropoff, or without one after the timeout.
 
+    A match is stored once the clock is `confirm_seconds` past its dropoff; an earlier dropoff that
+    comes still later does not change it. A timeout also waits out the run's lateness. The clock is
+    moved by messages of any kind and by ticks, so pickups also time out while the feed is silent.
+
     A stream-to-stream join would pair every pickup of a flooding id with every dropoff. Instead
-    the stream releases each stop once the watermark has passed it, so that batches follow each
-    other in publish order, and each batch is matched together with the pickups still waiting.
+    each batch is matched in publish order, together with the stops that are still waiting.
     """
-    stops = valid_stops(run.messages()).where("ride_id IS NOT NULL").select(*_STOPS.names)
-    released = run.watermarked(stops).groupBy(*_STOPS.names).count()
-    waiting = run.checkpoint.table("waiting_pickups", _STOPS)
-    settle = partial(_settle_pickups, target.require(), waiting, timeout_seconds)
-    run.execute(Output("matching", released, settle, on_watermark=True))
-    if run.until is Until.END:
-        no_dropoff = F.lit(None).cast(columns(publish_time=TIME, message_id=TEXT))
-        unmatched = _as_completed(waiting.read().withColumn("dropoff", no_dropoff))
-        target.append(unmatched, run.checkpoint.write_id("unmatched-at-end"))
 
+    def identified_stops(messages: DataFrame) -> DataFrame:
+        return valid_stops(messages).where("ride_id IS NOT NULL")
 
-def stream_completed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pickup with its dropoff, or with nulls if none followed within six hours."""
-    return replay(replay_run(spark, data_dir), run_ride_matching, COMPLETED_RIDES)
+    run.checkpoint.pin(timeout_seconds=timeout_seconds)
+    waiting = run.checkpoint.table("waiting_stops", _STOPS)
+    matcher = _Matcher(target.require(), waiting, timeout_seconds, confirm_seconds, run.lateness)
+    take_messages(run, identified_stops, _STOPS.names, matcher.settle, with_beats=True)
 
 
-def _settle_pickups(
-    target: Table, waiting: Table, timeout_seconds: int, batch: DataFrame, write_id: str
-) -> None:
-    """Append the pickups that this batch matches or times out, and keep the others waiting."""
-    with staged(target.spark, batch.select(*_STOPS.names)) as released:
-        published = F.unix_micros("publish_time")
-        oldest, newest = released.agg(F.min(published), F.max(published)).first()
-        if newest is None:
-            return
-        # After a failure, pickups of this very batch may be waiting already.
-        stops = waiting.read().where(published < oldest).unionByName(released)
-        with cached(in_even_blocks(stops, _latest_first())) as blocks:
-            pickups = _match_dropoffs(blocks, timeout_seconds)
-            timed_out = published <= newest - timeout_seconds * SECOND
-            settled = F.col("dropoff").isNotNull() | timed_out
-            with cached(pickups):
-                target.append(_as_completed(pickups.where(settled)), write_id)
-                waiting.replace(pickups.where(~settled))
+def stream_completed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup with its dropoff, or with nulls if none followed within six hours."""
+    run = replay_run(spark, data_dir)
+    return replay(run, run_ride_matching, COMPLETED_RIDES, confirm_seconds=run.lateness)
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """`waiting` holds the open pickups, the dropoffs that may yet match, and a row for the clock."""
+
+    target: Table
+    waiting: Table
+    timeout_seconds: int
+    confirm_seconds: int
+    lateness_seconds: int
+
+    def settle(self, batch: DataFrame, write_id: str) -> None:
+        """Append the pickups that are now matched or timed out, and keep the others waiting."""
+        own_id = F.when(F.col("ride_status").isNotNull(), F.col("message_id")).alias("message_id")
+        known = batch.select(*_STOPS.names).union(self.waiting.read())
+        # All beats fall into one group, whose latest time is all that matters.
+        known = known.groupBy(own_id, "ride_id", "ride_status")
+        with staged(self.target.spark, known.agg(F.max("publish_time").alias("publish_time"))) as rows:
+            clock = rows.agg(F.max(F.unix_micros("publish_time"))).first()[0] or 0
+
+            def aged(time: str, seconds: int) -> Column:
+                return F.unix_micros(time) <= clock - seconds * SECOND
+
+            timed_out = aged("publish_time", self.timeout_seconds + self.lateness_seconds)
+            settled = F.coalesce(aged("dropoff.publish_time", self.confirm_seconds), timed_out)
+            expired = aged("publish_time", max(self.confirm_seconds, self.lateness_seconds) + 1)
+            recent = rows.where(~F.col("ride_status").eqNullSafe(PICKUP) & ~expired)
+            blocks = in_even_blocks(rows.where("ride_id IS NOT NULL"), _latest_first())
+            with cached(blocks), cached(_match_dropoffs(blocks, self.timeout_seconds)) as pickups:
+                self.target.append(_as_completed(pickups.where(settled)), write_id)
+                open_pickups = pickups.where(~settled).drop("dropoff")
+                self.waiting.replace(open_pickups.unionByName(recent), write_id)
 
 
 def _match_dropoffs(stops: DataFrame, timeout_seconds: int) -> DataFrame:

@@ -7,7 +7,8 @@ from curbside.operators.parsing import valid_messages
 from curbside.schemas import DROPOFF, FLAG, LONG, PICKUP, TEXT, TIME, columns
 from curbside.sources.tables import Table
 from curbside.streaming.replays import replay, replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.streaming.runner import StreamRun
+from curbside.streaming.watermarks import Watermark
 
 RIDE_SESSIONS = columns(
     ride_id=TEXT,
@@ -23,9 +24,9 @@ def run_sessions(run: StreamRun, target: Table, silence_seconds: int = 300) -> N
     """Append each stretch of a ride's messages that is followed by a longer silence than this."""
     run.checkpoint.pin(silence_seconds=silence_seconds)
     messages = valid_messages(run.messages(), ["ride_id", "ride_status"])
-    status = F.col("ride_status")
+    watermark, status = Watermark(run), F.col("ride_status")
     sessions = (
-        run.once(messages.where("ride_id IS NOT NULL").drop("attributes", "data"))
+        watermark.once(messages.where("ride_id IS NOT NULL").drop("attributes", "data"))
         .groupBy("ride_id", F.session_window("publish_time", f"{silence_seconds} seconds"))
         .agg(
             F.min("publish_time").alias("first_published"),
@@ -35,7 +36,7 @@ def run_sessions(run: StreamRun, target: Table, silence_seconds: int = 300) -> N
             F.bool_or(status.eqNullSafe(DROPOFF)).alias("has_dropoff"),
         )
     )
-    run.execute(Output("sessions", sessions, target.require().append, on_watermark=True))
+    watermark.execute(sessions.select(*RIDE_SESSIONS.names), target.require().append)
 
 
 def stream_ride_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

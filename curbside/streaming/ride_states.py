@@ -1,5 +1,7 @@
 """A table with the latest known state of every ride, kept up to date from the stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from curbside.operators.parsing import valid_messages
 from curbside.operators.windows import MESSAGE_ORDER
 from curbside.schemas import LONG, REQUIRED_FIELDS, TEXT, TIME, columns
 from curbside.sources.tables import Table
-from curbside.sources.workspace import output_table
-from curbside.streaming.replays import replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.sources.workspace import staged
+from curbside.streaming.intake import take_messages
+from curbside.streaming.replays import replay, replay_run
+from curbside.streaming.runner import StreamRun
 
 RIDE_STATES = columns(
     ride_id=TEXT,
@@ -21,47 +24,31 @@ RIDE_STATES = columns(
     message_id=TEXT,
 )
 
-# The state table is rewritten once the unmerged changes have made it this much larger.
-_GROWTH_BEFORE_MERGE = 1.25
-
 
-class RideStates:
-    """A table of `RIDE_STATES` with upserts whose cost follows the changes, not the table.
+def run_ride_states(run: StreamRun, target: Table) -> None:
+    """Keep one row per ride in `target`: its latest message and its number of messages.
 
-    Ride ids are random, so every batch touches every part of the table. An upsert therefore stores
-    just the changed rides, and readers merge them in. The files themselves are merged, back to one
-    row per ride, whenever the changes have grown to a fixed share of the table.
+    The table is the state, so the stream itself only remembers message ids. A ride lies in the day
+    of its latest message, so a batch rewrites only the days of the rides that are under way.
     """
 
-    def __init__(self, table: Table):
-        self.table = table
-
-    def upsert(self, messages: DataFrame, write_id: str) -> None:
-        """Apply new messages, once per `write_id`."""
-        self.table.append(_merge_states(messages.withColumn("messages", F.lit(1))), write_id)
-        if self.table.size() > _GROWTH_BEFORE_MERGE * self.table.size_when_replaced():
-            self.table.replace(self.read())
+    def timed(messages: DataFrame) -> DataFrame:
+        return valid_messages(messages).where("ride_id IS NOT NULL AND timestamp IS NOT NULL")
 
-    def read(self) -> DataFrame:
-        """One row per ride: its latest message and its number of messages."""
-        return _merge_states(self.table.read())
+    take_messages(run, timed, REQUIRED_FIELDS, partial(update_states, target.require()))
 
 
-def run_ride_states(run: StreamRun, target: Table) -> None:
-    """Keep the latest state of every ride in `target`, to be read through `RideStates`.
-
-    The table is the state, so the stream itself only remembers recent message ids.
-    """
-    messages = valid_messages(run.messages()).where("ride_id IS NOT NULL AND timestamp IS NOT NULL")
-    fresh = run.once(messages.select(*MESSAGE_ORDER, *REQUIRED_FIELDS))
-    run.execute(Output("states", fresh, RideStates(target.require()).upsert))
+def update_states(states: Table, messages: DataFrame, write_id: str) -> None:
+    """Apply new messages to a table of `RIDE_STATES`, once per `write_id`."""
+    with staged(states.spark, _merge_states(messages.withColumn("messages", F.lit(1)))) as changes:
+        earlier = states.read().join(changes, "ride_id", "left_semi")
+        with staged(states.spark, _merge_states(earlier.unionByName(changes))) as merged:
+            states.upsert(merged, ["ride_id"], write_id)
 
 
 def stream_ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known state of every ride, by the terminal's clock."""
-    target = output_table(spark, None, RIDE_STATES)
-    run_ride_states(replay_run(spark, data_dir), target)
-    return RideStates(target).read().drop(*MESSAGE_ORDER)
+    return replay(replay_run(spark, data_dir), run_ride_states, RIDE_STATES).drop(*MESSAGE_ORDER)
 
 
 def _merge_states(states: DataFrame) -> DataFrame:

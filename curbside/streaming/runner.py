@@ -1,29 +1,29 @@
-"""What all streaming jobs share: the source, the watermark and when to stop."""
+"""What all streaming jobs share: the source, the progress reports and when to stop."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.functions.times import SECOND, instant
-from curbside.operators.copies import thin_copies
-from curbside.schemas import RETENTION_SECONDS
-from curbside.sources.locations import Location, RecentFolders
+from curbside.functions.times import SECOND
+from curbside.operators.arrivals import lateness_of_files
+from curbside.schemas import ID_MEMORY_SECONDS, RETENTION_SECONDS
+from curbside.sources.locations import RecentFolders
+from curbside.sources.shipping import ship_library
 from curbside.sources.subscriptions import Subscription
 from curbside.streaming.checkpoints import Checkpoint, CheckpointError
+from curbside.streaming.progress import ProgressLog, observed
 from curbside.streaming.settings import query_settings
 
-log = logging.getLogger(__name__)
-
-_TRIGGERS_PER_CHECK = 2
+_SECONDS_BETWEEN_CHECKS = 1
 _OWN_TICKS_KEPT = 100
 
 # Stores one micro-batch. The second argument names the batch, and is the same on every retry.
@@ -34,28 +34,13 @@ class Until(Enum):
     """When a run returns."""
 
     STOPPED = "stopped"
-    """Follow the subscription until the application or one of the job's queries is stopped."""
+    """Follow the subscription until the application or the job's query is stopped."""
 
     CAUGHT_UP = "caught-up"
     """Handle what is waiting now. Open windows stay in the checkpoint for the next run."""
 
     END = "end"
-    """Handle what is waiting now and close all windows. Nothing may be delivered afterwards."""
-
-
-@dataclass(frozen=True)
-class Output:
-    """One streaming query of a job.
-
-    `sink` stores each batch, or is a folder that a later query of the job reads as a stream.
-    `on_watermark` marks queries that emit when the watermark moves, even without new input.
-    """
-
-    name: str
-    rows: DataFrame
-    sink: BatchWriter | Location
-    on_watermark: bool = False
-    mode: str = "append"
+    """Handle all of a finite input and close all windows. Nothing may be delivered afterwards."""
 
 
 @dataclass(frozen=True)
@@ -63,29 +48,30 @@ class StreamRun:
     """One run of a job over a subscription. Runs that share a checkpoint continue each other.
 
     `lateness_seconds` is how far a delivery may lag behind the newest publish time of earlier
-    batches. Windows stay open and message ids are remembered that long, which bounds the state.
-    Anything later is dropped with a warning. Within one batch nothing is ever late.
+    batches, in the jobs that wait for stragglers. None measures what a recording's files need.
 
-    `purge_before` discards all messages published earlier, whenever they arrive. As with a
-    broker's own purge, they stay discarded in later runs.
+    `memory_seconds` is how long the jobs that take messages however late remember an id.
+
+    `purge_before` has the run begin with a `purge`.
 
     With `wall_clock`, windows also close while the subscription is silent. That is for live feeds
-    only, since all messages that are older than the lateness then count as late.
+    only, since all older messages then count as late.
     """
 
     spark: SparkSession
     subscription: Subscription
     checkpoint_dir: str
     until: Until = Until.STOPPED
-    lateness_seconds: int = RETENTION_SECONDS
+    lateness_seconds: int | None = RETENTION_SECONDS
+    memory_seconds: int = ID_MEMORY_SECONDS
     purge_before: datetime | None = None
-    trigger_seconds: int = 5
+    trigger_seconds: float = 0.1
     wall_clock: bool = False
 
     def __post_init__(self):
-        if self.trigger_seconds < 1:
-            raise ValueError("triggers must be at least a second apart")
-        if self.wall_clock and (self.until is not Until.STOPPED or self.subscription.batch_limit):
+        if self.trigger_seconds < 0:
+            raise ValueError("the time between triggers cannot be negative")
+        if self.wall_clock and (self.until is not Until.STOPPED or self.subscription.is_limited):
             raise ValueError("only an endless run without a batch limit can follow the wall clock")
 
     @property
@@ -93,103 +79,84 @@ class StreamRun:
         """The job's saved progress."""
         return Checkpoint(self.spark, self.checkpoint_dir)
 
+    @cached_property
+    def lateness(self) -> int:
+        """`lateness_seconds`, as given or as measured."""
+        if self.lateness_seconds is None:
+            return lateness_of_files(self.subscription.read(self.spark))
+        return self.lateness_seconds
+
+    def purge(self, before: datetime | None = None) -> None:
+        """Move the job's saved position past all that was published before a time, or before now.
+
+        Every later run passes those messages over unparsed, whenever they are delivered.
+        """
+        self.checkpoint.purge(before or datetime.now(UTC))
+
     def messages(self) -> DataFrame:
-        """The subscription's deliveries, less the purged ones."""
+        """The subscription's deliveries, less the purged ones. Call it once per run."""
         if self.purge_before is not None:
-            self.checkpoint.purge(self.purge_before)
-        messages = self.subscription.stream(self.spark)
-        if purged_before := self.checkpoint.purged_before():
-            return messages.where(F.col("publish_time") >= instant(purged_before))
-        return messages
-
-    def watermarked(self, rows: DataFrame, lateness_seconds: int | None = None) -> DataFrame:
-        """`rows` with a watermark on `publish_time`, which the run's ticks move as well.
-
-        Spark moves a watermark only by rows, and has no notion of a stream's end. So ticks join the
-        rows just for this step. Filter before it: a later filter on any other column would be
-        pushed below the watermark and take the ticks out.
-        """
+            self.purge(self.purge_before)
+        return observed(self.subscription.stream(self.spark, self.checkpoint.purged_before()))
+
+    def ticks(self) -> DataFrame:
+        """A stream of `publish_time`s that move the clock without a message, and mark the end."""
+        reader = self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
         time = F.timestamp_micros(F.col("value").cast("long"))
-        ticks = (
-            self.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-            .text(str(self.checkpoint.tick_folder()))
-            .select(time.alias("publish_time"), time.alias("_tick"))
-        )
-        delay = self.lateness_seconds if lateness_seconds is None else lateness_seconds
-        return (
-            rows.unionByName(ticks, allowMissingColumns=True)
-            .withWatermark("publish_time", f"{delay} seconds")
-            .where(~F.col("publish_time").eqNullSafe(F.col("_tick")))
-            .drop("_tick")
-        )
-
-    def once(self, rows: DataFrame) -> DataFrame:
-        """`watermarked`, with each `message_id` passed on only at its first delivery."""
-        watermarked = self.watermarked(thin_copies(rows, ["message_id"]))
-        return watermarked.dropDuplicates(["publish_time", "message_id"])
-
-    def execute(self, *stages: Output | Sequence[Output]) -> None:
-        """Run the job's queries for as long as `until` says. Each stage may read the one before."""
-        stages = [[stage] if isinstance(stage, Output) else stage for stage in stages]
+        return reader.text(str(self.checkpoint.tick_folder())).select(time.alias("publish_time"))
+
+    def execute(
+        self, rows: DataFrame, sink: BatchWriter, *, mode: str = "append", on_watermark: bool = False
+    ) -> None:
+        """Pass each micro-batch of `rows` to `sink`, for as long as `until` says.
+
+        `on_watermark` marks a query that emits when its watermark moves, even without new input.
+        """
         if self.checkpoint.has_ended() and self.until is not Until.END:
             raise CheckpointError(f"the stream of {self.checkpoint_dir} has ended for good")
-        if self.until is Until.STOPPED:
-            self._run_together([output for stage in stages for output in stage])
-            return
-        # The end must come last. If all input is taken in one batch, it can be part of that.
-        if self.until is Until.CAUGHT_UP or self.subscription.batch_limit:
-            self._catch_up(stages)
-        if self.until is Until.END:
-            self.checkpoint.mark_end()
-            self._catch_up(stages)
-
-    def _catch_up(self, stages: Sequence[Sequence[Output]]) -> None:
-        for stage in stages:
-            self._run_together(stage)
-            for output in stage:
-                # Going on would close windows that lack the rest of the input.
-                if self.checkpoint.has_open_batch(output.name):
-                    raise CheckpointError(f"{output.name} was stopped midway; run the job again")
-
-    def _run_together(self, outputs: Sequence[Output]) -> None:
-        """Wait for the queries to end. If one fails, stop the others and raise its error."""
-        with ExitStack() as cleanup:
-            queries = {}
-            for output in outputs:
-                queries[output.name] = self._start(output)
-                cleanup.callback(queries[output.name].stop)
-            source_query = queries[outputs[0].name]
-            own_ticks = RecentFolders(_OWN_TICKS_KEPT)
-            checked_batch = dict.fromkeys(queries, -1)
-            while queries:
-                for name, query in list(queries.items()):
-                    ended = query.awaitTermination(self.trigger_seconds * _TRIGGERS_PER_CHECK)
-                    checked_batch[name] = _warn_of_late_rows(name, query, checked_batch[name])
-                    if ended and self.until is Until.STOPPED:
-                        return
-                    if ended:
-                        del queries[name]
-                    if self.wall_clock and (micros := _caught_up_to(source_query)):
+        progress, own_ticks = ProgressLog(self.checkpoint), RecentFolders(_OWN_TICKS_KEPT)
+        query = self._start(rows, sink, mode, on_watermark)
+        with ThreadPoolExecutor(1) as pool:
+            try:
+                running = pool.submit(self._wait_for, query)
+                while wait([running], _SECONDS_BETWEEN_CHECKS).not_done:
+                    progress.update(query)
+                    if self.wall_clock and (micros := _caught_up_to(query)):
                         own_ticks.add(self.checkpoint.tick(micros))
-
-    def _start(self, output: Output) -> StreamingQuery:
-        folder = self.checkpoint.query_folder(output.name)
-        name = self.checkpoint.write_id(output.name)
-        writer = output.rows.writeStream.queryName(name).outputMode(output.mode)
+                progress.update(query)
+                running.result()
+            finally:
+                query.stop()
+
+    def _wait_for(self, query: StreamingQuery) -> None:
+        if self.until is not Until.END:
+            query.awaitTermination()
+            return
+        _drain(query)
+        self.checkpoint.mark_end()
+        _drain(query)
+
+    def _start(self, rows: DataFrame, sink: BatchWriter, mode: str, on_watermark: bool):
+        ship_library(self.spark)
+        folder, name = self.checkpoint.query_folder(), self.checkpoint.identity()
+        writer = rows.writeStream.queryName(name).outputMode(mode)
         writer = writer.option("checkpointLocation", str(folder))
-        if isinstance(output.sink, Location):
-            writer = writer.format("parquet").option("path", str(output.sink))
-        else:
-            writer = writer.foreachBatch(lambda rows, batch: output.sink(rows, f"{name}-{batch}"))
-        if self.until is Until.STOPPED:
-            writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        else:
+        writer = writer.foreachBatch(lambda batch, number: sink(batch, f"{name}-{number}"))
+        if self.until is Until.CAUGHT_UP:
             writer = writer.trigger(availableNow=True)
-
-        with query_settings(folder, output.on_watermark):
+        elif self.until is Until.STOPPED:
+            writer = writer.trigger(processingTime=f"{self.trigger_seconds:f} seconds")
+        with query_settings(folder, on_watermark):
             return writer.start()
 
 
+def _drain(query: StreamingQuery) -> None:
+    query.processAllAvailable()
+    if not query.isActive:
+        # Going on would close windows that lack the rest of the input.
+        raise CheckpointError("the job was stopped midway; run it again")
+
+
 def _caught_up_to(query: StreamingQuery) -> int | None:
     """A time, in microseconds, such that the query has passed on all that was delivered by then.
 
@@ -199,16 +166,3 @@ def _caught_up_to(query: StreamingQuery) -> int | None:
     if not triggers:
         return None
     return int(datetime.fromisoformat(triggers[-1].timestamp).timestamp()) * SECOND
-
-
-def _warn_of_late_rows(name: str, query: StreamingQuery, checked_batch: int) -> int:
-    """Log the batches after `checked_batch` that dropped rows, and return the last one seen."""
-    for progress in query.recentProgress:
-        if progress.batchId > checked_batch and progress.numInputRows:
-            checked_batch = progress.batchId
-            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped:
-                log.warning(
-                    "%s: batch %d dropped at least %d late rows", name, checked_batch, dropped
-                )
-    return checked_batch

@@ -17,9 +17,10 @@ from curbside.operators.parsing import valid_stops
 from curbside.operators.windows import HOURLY, MESSAGE_ORDER, Windows, on_pickups, window_bounds
 from curbside.schemas import LONG, TEXT, TIME, WINDOW_KEY, columns
 from curbside.sources.tables import Table
-from curbside.sources.workspace import cached
+from curbside.sources.workspace import staged
+from curbside.streaming.intake import unseen
 from curbside.streaming.replays import replay, replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.streaming.runner import StreamRun
 
 ON_TIME_COUNTS = columns(
     window_start=TIME, window_end=TIME, ride_status=TEXT, count=LONG, late=LONG, sum_passengers=LONG
@@ -38,14 +39,14 @@ def run_on_time_counts(
     window's count is final once the broker's clock has passed its deadline.
     """
     run.checkpoint.pin(windows=windows, hold_seconds=hold_seconds)
-    stops = run.once(_stops_in_windows(run, windows).drop("ride_id"))
+    stops = unseen(run, _stops_in_windows(run, windows).drop("ride_id"))
     on_time = F.col("publish_time") < shifted("window_end", hold_seconds * SECOND)
     counts = stops.groupBy(*WINDOW_KEY).agg(
         F.count_if(on_time).alias("count"),
         F.count_if(~on_time).alias("late"),
         on_pickups(total(F.when(on_time, F.col("passenger_count")))).alias("sum_passengers"),
     )
-    run.execute(Output("counts", counts, partial(_revise, target.require()), mode="update"))
+    run.execute(counts, partial(_revise, target.require()), mode="update")
 
 
 def run_revised_counts(run: StreamRun, target: Table, windows: Windows = HOURLY) -> None:
@@ -54,24 +55,20 @@ def run_revised_counts(run: StreamRun, target: Table, windows: Windows = HOURLY)
     Since no message is too late, every ride stays in the state store on disk.
     """
     run.checkpoint.pin(windows=windows)
-    # A stream cannot count distinct values directly. So each stop states two facts about its
-    # window, "has this ride" and "has a message published then", and new facts are aggregated.
-    # Publish times are stated apart from rides because a repeated ride may still be the latest.
-    ride_id, published, unknown = F.col("ride_id"), F.col("publish_time"), F.lit(None)
-    facts = _stops_in_windows(run, windows).select(
-        *WINDOW_KEY,
-        F.stack(F.lit(2), ride_id, unknown, unknown, published).alias("ride_id", "publish_time"),
-    )
+    # A stream cannot count distinct values directly, so it counts each ride's first appearance.
+    # Publish times go past that step, because a repeated ride may still be the latest.
+    stops = _stops_in_windows(run, windows)
+    rides = stops.select(*WINDOW_KEY, "ride_id")
+    new_rides = thin_copies(rides, rides.columns).dropDuplicates().select(*WINDOW_KEY)
     counts = (
-        thin_copies(facts, facts.columns)
-        .dropDuplicates()
+        new_rides.unionByName(stops.select(*WINDOW_KEY, "publish_time"), allowMissingColumns=True)
         .groupBy(*WINDOW_KEY)
         .agg(
-            F.count_if(published.isNull()).alias("count"),
-            F.max(published).alias("last_published"),
+            F.count_if(F.col("publish_time").isNull()).alias("count"),
+            F.max("publish_time").alias("last_published"),
         )
     )
-    run.execute(Output("counts", counts, partial(_revise, target.require()), mode="update"))
+    run.execute(counts, partial(_revise, target.require()), mode="update")
 
 
 def event_time_counts(spark: SparkSession, data_dir: str, hold_seconds: int = 20) -> DataFrame:
@@ -95,6 +92,6 @@ def _stops_in_windows(run: StreamRun, windows: Windows) -> DataFrame:
 
 def _revise(target: Table, changed: DataFrame, _write_id: str) -> None:
     """The rows hold totals, not increments, so a repeated write does no harm."""
-    with cached(changed):
-        if changed.count():
-            target.upsert(changed, WINDOW_KEY)
+    with staged(target.spark, changed) as rows:
+        if not rows.isEmpty():
+            target.upsert(rows, WINDOW_KEY)

@@ -25,7 +25,8 @@ from curbside.operators.windows import (
 from curbside.schemas import DOUBLE, DROPOFF, FLAG, LONG, RIDE_TOTALS, TIME, columns
 from curbside.sources.tables import Table
 from curbside.streaming.replays import replay, replay_run
-from curbside.streaming.runner import Output, StreamRun
+from curbside.streaming.runner import StreamRun
+from curbside.streaming.watermarks import Watermark
 
 REJECT_RATES = columns(
     window_start=TIME,
@@ -52,8 +53,9 @@ def run_ride_totals(run: StreamRun, target: Table, windows: Windows = HOURLY) ->
 
     A redelivery repeats a ride that has been counted already, so message ids need no state.
     """
-    totals = ride_totals(run.watermarked(valid_stops(run.messages())), windows)
-    _append_windows(run, totals, target, windows=windows)
+    watermark = Watermark(run, windows.step_seconds)
+    totals = ride_totals(watermark.on(valid_stops(run.messages())), windows)
+    _append_windows(watermark, totals, target, windows=windows)
 
 
 def run_field_totals(
@@ -68,9 +70,10 @@ def run_field_totals(
 
     `field` is any top-level key of the payload. Anything but a finite JSON number adds 0.
     """
+    watermark = Watermark(run, windows.step_seconds)
     stops = valid_stops(run.messages()).where(F.col("ride_status") == status)
     totals = window_totals(
-        run.watermarked(stops.withColumn("_amount", payload_number(field))),
+        watermark.on(stops.withColumn("_amount", payload_number(field))),
         windows,
         time="publish_time",
         group="ride_status",
@@ -80,15 +83,15 @@ def run_field_totals(
         total=total,
     )
     totals = totals.withColumnRenamed("count", "rides")
-    _append_windows(run, totals, target, windows=windows, field=field, status=status)
+    _append_windows(watermark, totals, target, windows=windows, field=field, status=status)
 
 
 def run_reject_rates(
     run: StreamRun, target: Table, tolerate_one_in: int = 20, windows: Windows = HOURLY
 ) -> None:
     """Append each window's invalid messages by kind, with an alert if there are too many."""
-    reason = F.col("reason")
-    messages = run.once(screen(run.messages(), ()).select("message_id", "publish_time", reason))
+    watermark, reason = Watermark(run, windows.step_seconds), F.col("reason")
+    messages = watermark.once(screen(run.messages(), ()).select(*MESSAGE_ORDER, reason))
     rates = messages.groupBy(windows.of("publish_time")).agg(
         F.count("*").alias("messages"),
         F.count_if(~is_object()).alias("unparsable"),
@@ -97,7 +100,7 @@ def run_reject_rates(
         (F.count(reason) / F.count("*")).alias("reject_share"),
         (F.count(reason) * tolerate_one_in > F.count("*")).alias("alert"),
     )
-    _append_windows(run, rates.select("*", *window_bounds()), target, windows=windows)
+    _append_windows(watermark, rates.select("*", *window_bounds()), target, windows=windows)
 
 
 def run_lag_percentiles(
@@ -107,10 +110,11 @@ def run_lag_percentiles(
 
     Each window keeps one mergeable sketch. An estimate's rank is off by at most 1 / `accuracy`.
     """
+    watermark = Watermark(run, windows.step_seconds)
     timed = valid_messages(run.messages(), ["timestamp"]).where("timestamp IS NOT NULL")
     lag = seconds_between("timestamp", "publish_time").alias("lag")
     sketches = (
-        run.once(timed.select("message_id", "publish_time", lag))
+        watermark.once(timed.select("message_id", "publish_time", lag))
         .groupBy(windows.of("publish_time"))
         .agg(
             F.count("*").alias("messages"),
@@ -119,7 +123,7 @@ def run_lag_percentiles(
     )
     estimates = [F.col("lags")[place].alias(name) for place, name in enumerate(_LAG_SHARES)]
     percentiles = sketches.select(*window_bounds(), "messages", *estimates)
-    _append_windows(run, percentiles, target, windows=windows, accuracy=accuracy)
+    _append_windows(watermark, percentiles, target, windows=windows, accuracy=accuracy)
 
 
 def daily_totals_local(
@@ -160,7 +164,6 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(replay_run(spark, data_dir), run_lag_percentiles, LAG_PERCENTILES)
 
 
-def _append_windows(run: StreamRun, figures: DataFrame, target: Table, **state_options) -> None:
-    run.checkpoint.pin(**state_options)
-    stored = figures.select(*target.schema.names)
-    run.execute(Output("windows", stored, target.require().append, on_watermark=True))
+def _append_windows(watermark: Watermark, figures: DataFrame, target: Table, **state_options):
+    watermark.run.checkpoint.pin(**state_options)
+    watermark.execute(figures.select(*target.schema.names), target.require().append)

@@ -32,6 +32,7 @@ _BROKEN_PAYLOADS = [
     payload()[:-1],
     payload() + b"x",
     payload(timestamp=ABSENT),
+    b" [" + payload(ride_id="flood", passenger_count=9) + b"]",
     payload(passenger_count=ABSENT),
     payload(passenger_count=2.5),
     payload(ride_status="enroute", passenger_count=True),
@@ -49,6 +50,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> Path:
         "status_counts": _with_copies(rng, [_stored(rng) for _ in range(110)]),
         "passenger_counts": _with_copies(rng, [_stored(rng) for _ in range(110)]),
         "events": [_event(rng) for _ in range(200)],
+        "ride_deliveries": _deliveries(rng),
     }
     for name, rows in tables.items():
         for part in range(_FILES):
@@ -79,6 +81,16 @@ def awkward_messages(rng: random.Random, count: int = 700) -> list[dict]:
     return _with_copies(rng, messages)
 
 
+def _deliveries(rng: random.Random) -> list[dict]:
+    """A delivery log in which some redeliveries differ from the first in time and payload."""
+    messages = awkward_messages(rng) + awkward_messages(rng, 60)
+    return [
+        row | {"delivery_id": number, "delivery_time": row["publish_time"] + timedelta(minutes=lag)}
+        for number, row in enumerate(messages)
+        for lag in rng.choices([0, 0, 0, 0, 0, 0, 5, 50, 60, 500, -1])
+    ]
+
+
 def _valid_payload(rng: random.Random, published) -> bytes:
     lag = rng.choice([0, 0, 0.5, 10, 20, 21, 60, 3600, -3600])
     source_time = published - timedelta(seconds=lag)

@@ -1,18 +1,24 @@
 """The command line, from creating the tables to auditing and repairing them. Inputs are made up."""
 
+import os
+import subprocess
+import sys
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from curbside.catalog import QUERIES, STREAM_JOBS
 from curbside.cli import build_parser, main
-from curbside.plans.maintenance.compaction import COMPACTED_RECORDS
 from curbside.schemas import FILTERED_RECORDS, STATUS_COUNTS
-from curbside.sources.tables import Table
 from curbside.sources.warehouse import Warehouse
-from tests.builders import add_file, at, message, payload
+from tests.builders import ABSENT, add_file, at, message, payload
 from tests.comparing import rows_of
 
+SMALL_SESSION = {
+    "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false pyspark-shell"
+}
+
 
 def curbside(command: str, *flags: str, **options) -> None:
     named = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
@@ -91,7 +97,7 @@ def test_repairing_twice_is_like_repairing_once(spark, folder):
     add_file(folder / "filtered_records.parquet", landed, FILTERED_RECORDS)
     for _ in range(2):
         curbside("repair", warehouse=folder)
-        stored = Warehouse(spark, folder).status_counts.read()
+        stored = spark.read.parquet(str(folder / "status_counts.parquet"))
         counts = rows_of(stored, "window_start", "count")
         assert counts == [(at(), 1), (at(2), 1), (at(5), 9), (at(5), 9)]
 
@@ -115,6 +121,56 @@ def test_a_backfill_validates_its_lines_and_replaces_only_its_hours(spark, tmp_p
         totals = Warehouse(spark, folder).stored_totals()
         figures = rows_of(totals, "window_start", "count", "sum_passengers")
         assert figures == [(at(), 1, 3), (at(5), 9, None)]
+        for name, rows in (("status_counts", 2), ("passenger_counts", 1)):
+            assert spark.read.parquet(str(folder / f"{name}.parquet")).count() == rows
+
+
+def test_purge_run_into_a_named_table_and_recover_twice(spark, tmp_path):
+    name = f"sums_{tmp_path.name}"
+    inbox, job = {"subscription": tmp_path / "inbox"}, {"checkpoint": tmp_path / "job"}
+    tables = {"warehouse": tmp_path / "warehouse", "passenger_counts": name}
+    messages = [
+        message("purged", at(-1)),
+        message("valid", at(minutes=5), passenger_count=1),
+        message("earlier", at(minutes=1), b"[" + payload(passenger_count=6) + b" ]"),
+        message("untouched", at(1), passenger_count=3),
+        message("untimed", at(2), timestamp=ABSENT, passenger_count=4),
+        message("two", at(2), b"[" + payload() + b"," + payload() + b"]"),
+        message("hopeless", at(2), timestamp=ABSENT, passenger_count=2.5),
+    ]
+    add_file(tmp_path / "inbox", messages)
+    curbside("create-tables", **tables)
+    curbside("purge", **inbox, **job, before="2024-03-09")
+    curbside("run", "--deduplicate", **inbox, **job, **tables, until="end")
+    assert rows_of(spark.table(name), "sum_passengers") == [(1,), (3,)]
+    for _ in range(2):
+        curbside("recover", "--deduplicate", **inbox, **tables)
+        sums = rows_of(spark.table(name), "window_start", "sum_passengers")
+        assert sums == [(at(), 6), (at(1), 3), (at(2), 4)]
+        quarantined = Warehouse(spark, tables["warehouse"]).rejected_messages.read()
+        assert rows_of(quarantined, "message_id") == [("hopeless",), ("two",)]
+
+
+def test_every_reject_is_logged_whole_and_every_window_reported(tmp_path, folder):
+    long = b"long " * 1000
+    rejects = [message(f"bad-{number}", at(), b"\n?") for number in range(1200)]
+    stops = [message(f"stop-{number}", at(seconds=number)) for number in range(1100)]
+    add_file(tmp_path / "inbox", [*rejects, message("long", at(), long), *stops])
+    places = f"--subscription={tmp_path / 'inbox'}", "--checkpoint=job", f"--warehouse={folder}"
+    # Executors log to their own standard error, which only another process can capture.
+    lines = subprocess.run(
+        [sys.executable, "-m", "curbside", "run", *places, "--window-length=1", "--until=end"],
+        cwd=tmp_path,
+        env=os.environ | {"PYTHONPATH": str(Path(__file__).parents[1]), **SMALL_SESSION},
+        capture_output=True,
+        text=True,
+        check=True,
+        timeout=600,
+    ).stderr
+    fault = r"as not_json (Expecting value: line 2 column 1 (char 1)): b'\n?'"
+    assert lines.count(fault) == len(rejects)
+    assert repr(long) in lines
+    assert lines.count("pickup: counted 1, dropped 0 duplicates") == len(stops)
 
 
 def test_compaction_writes_a_folder_per_day_and_replaces_its_output(spark, tmp_path, folder):
@@ -125,7 +181,7 @@ def test_compaction_writes_a_folder_per_day_and_replaces_its_output(spark, tmp_p
     add_file(folder / "filtered_records.parquet", landed, FILTERED_RECORDS)
     for _ in range(2):
         curbside("query compact_filtered_records", data=folder, target=tmp_path / "compact")
-    compacted = Table(spark, tmp_path / "compact", COMPACTED_RECORDS).read()
+    compacted = spark.read.parquet(str(tmp_path / "compact"))
     assert rows_of(compacted, "ride_id", "processed") == [("a", at(1)), ("b", at(30))]
     days = sorted(path.split("/")[-2] for path in compacted.inputFiles())
     assert days == ["day=2024-03-09", "day=2024-03-10"]

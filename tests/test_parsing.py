@@ -7,6 +7,7 @@ import re
 from datetime import UTC, datetime
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from curbside.operators.parsing import (
@@ -17,6 +18,7 @@ from curbside.operators.parsing import (
     usual_shape,
     valid_stops,
 )
+from curbside.operators.warnings import describe_fault
 from curbside.schemas import ENVELOPE, PAYLOAD, REQUIRED_FIELDS, STOP_STATUSES
 from tests.builders import ABSENT, at, frame, message, payload
 
@@ -38,7 +40,7 @@ REASONS = {
     "escaped key": (payload().replace(b"ride_id", rb"ride\u005fid"), None),
     "repeated key mends": (spelled("passenger_count", '2.5,"passenger_count":2'), None),
     "long text with many escapes": (payload(note='INF\\"' * 200_000), None),
-    "long number": (spelled("latitude", "0." + "1" * 3000), None),
+    "long number": (spelled("latitude", "0." + "1" * 300_000), None),
     "deep nesting": (spelled("note", "[" * 990 + "]" * 990), None),
     "nesting beyond the limit": (spelled("note", "[" * 100_000 + "]" * 100_000), "not_json"),
     "not UTF-8": (payload(ride_id="é").decode().encode("latin-1"), "bad_encoding"),
@@ -52,6 +54,8 @@ REASONS = {
     "two objects": (payload() + payload(), "not_json"),
     "two objects and a comma": (payload() + b"," + payload(), "not_json"),
     "closes an array": (payload() + b',{"seal":1}]', "not_json"),
+    "forged seal": (payload() + b',{"seal":0}]', "not_json"),
+    "number as a key": (spelled("note", "{1 :2}"), "not_json"),
     "trailing comma": (payload()[:-1] + b",}", "not_json"),
     "single quotes": (payload().replace(b'"', b"'"), "not_json"),
     "leading zero": (spelled("point_idx", "01"), "not_json"),
@@ -88,6 +92,12 @@ READINGS = [
     ("ride_id", '""', ""),
     ("ride_id", '"null"', "null"),
     ("ride_id", "10158330", "10158330"),
+    *(("ride_id", text, text) for text in ("1.50", "1.5", "-0", "0", "1e2", "0." + "3" * 40, "NaN")),
+    ("ride_id", '"NaN"', "NaN"),
+    ("ride_id", r'"\"NaN\""', '"NaN"'),
+    ("ride_id", '"#1"', "#1"),
+    ("ride_id", "\"'a\"", "'a"),
+    ("ride_id", r'''{"a":[1.50,"#2\"","'"]}''', r'''{"a":[1.50,"#2\"","'"]}'''),
     ("ride_id", "true", "true"),
     ("ride_id", '["a",1]', '["a",1]'),
     ("ride_id", '"first","ride_id":null', None),
@@ -250,3 +260,42 @@ def test_shapes_agree_with_pythons_parser(fuzzed):
         _, members = judged_in_python(data)
         expected = sorted((key, names.get(type(value), "number")) for key, value in members.items())
         assert [(entry["field"], entry["json_type"]) for entry in row["shape"]] == expected, data
+
+
+STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+SCALAR = rf"{STRING}|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity"
+TOKEN = regex.compile(rf"{SCALAR}|[][{{}}:,]")
+GRAMMAR = regex.compile(
+    rf"(_(?:{SCALAR}|\[(?:_|(?1)(?:,(?1))*)\]|\{{(?:_|(_{STRING}_:(?1))(?:,(?2))*)\}})_)".replace(
+        "_", r"[ \t\n\r]*"
+    )
+)
+
+
+def breaking_range(text: str) -> range:
+    """From the last token of the longest beginning of any JSON text, to that beginning's end."""
+    length = 0
+    while length < len(text) and GRAMMAR.fullmatch(text[: length + 1], partial=True):
+        length += 1
+    start = 0
+    for place in range(length):
+        if text[place] not in " \t\n\r" and not TOKEN.fullmatch(text[start : place + 1], partial=True):
+            start = place
+    return range(start, length + 1)
+
+
+def test_a_warning_points_to_where_the_text_breaks():
+    broken = [data for data in mutations(600) if judged_in_python(data)[0] == "not_json"]
+    for data in [*broken, b"", b" \n", b"[1,]", b"tru", b"-", b'{"\xc3\xa9":\n1.', b"\xef\xbb\xbf1"]:
+        text, fault = data.decode(), describe_fault("not_json", data)
+        assert fault["error_offset"] in breaking_range(text), data
+        lines = text[: fault["error_offset"]].split("\n")
+        assert (fault["error_line"], fault["error_column"]) == (len(lines), len(lines[-1]) + 1)
+
+
+@pytest.mark.parametrize("case", [case for case, (_, reason) in REASONS.items() if reason])
+def test_every_fault_can_be_described(case):
+    data, reason = REASONS[case]
+    fault = describe_fault(reason, data)
+    assert reason.partition(":")[2] in fault["error"] != ""
+    assert ("error_offset" in fault) == (reason == "not_json")

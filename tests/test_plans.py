@@ -5,6 +5,11 @@ import re
 import pytest
 
 from curbside.catalog import QUERIES
+from curbside.operators.history import indexed_history
+from curbside.sessions import default_settings
+from curbside.sources.datasets import ordered_subscription, read_dataset
+from curbside.sources.subscriptions import FileSubscription
+from tests.builders import at
 
 
 @pytest.fixture
@@ -51,6 +56,26 @@ def test_the_top_cells_are_chosen_before_the_shuffle(executed_plan):
 
 
 @pytest.mark.parametrize("name", ["meter_audit", "ride_distances"])
-def test_a_rides_points_are_sorted_by_range_and_not_by_ride(executed_plan, name):
-    exchanges = re.findall(r"Exchange (\w+)", executed_plan(name))
-    assert exchanges == ["hashpartitioning", "shufflepartitionidpassthrough", "rangepartitioning"]
+def test_points_are_shuffled_once_and_then_only_block_summaries(executed_plan, name):
+    exchanges = re.findall(r"Exchange (\w+)\((.*), \d+\)", re.sub(r"#\d+L?", "", executed_plan(name)))
+    assert exchanges == [("hashpartitioning", "ride_id"), ("hashpartitioning", "ride_id, _block")]
+
+
+def test_no_delivery_carries_a_path_through_the_shuffle(spark, data_root):
+    deliveries = ordered_subscription(spark, data_root / "sf0.001", "ride_messages").read(spark)
+    assert "string" not in dict(deliveries.dtypes)["arrival"]
+
+
+def test_a_lookup_does_not_shuffle_the_history(spark, data_root):
+    records = read_dataset(spark, data_root / "sf0.001", "filtered_records")
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, no_broadcast), indexed_history(records) as history:
+        plan = history.known_pairs(records)._jdf.queryExecution().executedPlan().toString()
+    above_the_history, scan, _ = plan.partition("ride_history")
+    assert scan and "SortMergeJoin" in above_the_history and "Exchange" not in above_the_history
+
+
+def test_a_purge_reaches_the_scan(spark, data_root):
+    subscription = FileSubscription(str(data_root / "sf0.001" / "ride_messages.parquet"))
+    plan = subscription.read(spark, since=at())._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(publish_time" in plan.partition("PushedFilters")[2]

@@ -13,21 +13,18 @@ import pytest
 
 from curbside.operators.parsing import distinct_stops
 from curbside.operators.windows import Windows, ride_totals
-from curbside.schemas import PASSENGER_COUNTS
+from curbside.schemas import DELIVERY, ENVELOPE, PASSENGER_COUNTS, STATUS_COUNTS
 from curbside.sources.datasets import read_dataset
 from curbside.sources.subscriptions import FileSubscription
 from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
 from curbside.streaming.checkpoints import CheckpointError
+from curbside.streaming.drills import monitoring_drill, purge_drill, restart_drill, timing_drill
 from curbside.streaming.health import subscription_health
-from curbside.streaming.ride_job import (
-    JobOptions,
-    replay_test_subscription,
-    run_landing,
-    run_ride_job,
-)
-from curbside.streaming.runner import Output, StreamRun, Until
-from tests.builders import ABSENT, add_file, at, message
+from curbside.streaming.ride_job import JobOptions, run_landing, run_ride_job
+from curbside.streaming.ride_job_replays import bad_message_warnings, replay_test_subscription
+from curbside.streaming.runner import StreamRun, Until
+from tests.builders import ABSENT, add_file, at, frame, message
 from tests.comparing import rows_of
 
 EVERYTHING = JobOptions(deduplicate=True, raw_messages=True)
@@ -81,6 +78,18 @@ def counts(warehouse: Warehouse) -> list[tuple]:
     return rows_of(warehouse.status_counts.read(), "window_start", "count")
 
 
+def health(run: StreamRun, *figures: str) -> tuple:
+    return rows_of(subscription_health(run), *figures)[0]
+
+
+def logged(deliveries: list[dict]) -> list[dict]:
+    """The messages with a delivery log that puts them in this order, two at each time."""
+    return [
+        row | {"delivery_time": at(seconds=place // 2), "delivery_id": place % 2 - place // 2 * 2}
+        for place, row in enumerate(deliveries)
+    ]
+
+
 def test_an_unbroken_run_stores_and_reports_everything(run, inbox, warehouse, caplog):
     add_file(inbox, FIRST_PART + SECOND_PART)
     settings = run.spark.conf.getAll
@@ -97,13 +106,12 @@ def test_an_unbroken_run_stores_and_reports_everything(run, inbox, warehouse, ca
     for (processed,) in rows_of(warehouse.filtered_records.read(), "processed"):
         assert started <= processed <= datetime.now(UTC)
         assert processed.microsecond == 0
-    assert "rejected message m4 as not_json: b'not a payload'" in caplog.text
     assert "rejected {'missing:timestamp': 1, 'not_json': 1}" in caplog.text
     assert "2024-03-09 00:00:00.000000 UTC, pickup: counted 2, dropped 1 duplicates" in caplog.text
     assert run.spark.conf.getAll == settings
 
     without_spark = pq.read_table(str(warehouse.status_counts.location))
-    assert rows_of(without_spark) == rows_of(warehouse.status_counts.read())
+    assert rows_of(without_spark, *STATUS_COUNTS.names) == rows_of(warehouse.status_counts.read())
 
 
 def test_open_windows_and_seen_ids_survive_a_stop(run, inbox, warehouse):
@@ -141,23 +149,39 @@ def test_a_batch_that_fails_between_its_writes_adds_nothing_twice(
     assert rows_of(warehouse.stored_amounts()) == STORED_AMOUNTS
 
 
-def test_no_later_stage_runs_after_a_query_was_stopped_midway(spark, run, inbox):
+def test_the_stream_does_not_end_if_its_query_is_stopped_midway(spark, run, inbox):
     add_file(inbox, FIRST_PART)
-    in_batch, later_batches = threading.Event(), []
+    in_batch = threading.Event()
 
     def hang_until_stopped(*_):
         in_batch.set()
         spark._jvm.Thread.sleep(120_000)
 
-    first = Output("first", run.messages(), hang_until_stopped)
-    later = Output("later", run.messages(), lambda _, write_id: later_batches.append(write_id))
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(finishing(run).execute, first, later)
+        job = pool.submit(finishing(run).execute, run.messages(), hang_until_stopped)
         wait_until(job, in_batch.is_set)
         spark.streams.active[0].stop()
         with pytest.raises(CheckpointError, match="stopped midway"):
             job.result()
-    assert not later_batches
+    assert not run.checkpoint.has_ended()
+
+
+def test_the_restart_drill_stores_what_an_unbroken_run_does(spark):
+    parts = [frame(spark, part, ENVELOPE) for part in (SECOND_PART, FIRST_PART)]
+    assert rows_of(restart_drill(parts)) == STORED_AMOUNTS
+
+
+def test_warnings_hold_the_payload_and_the_place_of_the_fault(spark, tmp_path):
+    payloads = [None, '{"é":1,\n x}'.encode(), b"\xff", b"{}"]
+    posted = [message(f"m{number}", at(), data) for number, data in enumerate(payloads)]
+    add_file(tmp_path / "test_messages.parquet", [*posted, *posted, message("valid", at())])
+    warnings = bad_message_warnings(spark, tmp_path).drop("error")
+    assert rows_of(warnings) == [
+        ("m0", None, "not_json", 0, 1, 1),
+        ("m1", payloads[1].hex().upper(), "not_json", 9, 2, 2),
+        ("m2", "FF", "bad_encoding", None, None, None),
+        ("m3", "7B7D", "missing:ride_id", None, None, None),
+    ]
 
 
 def test_one_batch_pass_gives_what_the_stream_stores(spark, data_root):
@@ -185,17 +209,67 @@ def test_by_default_repeated_rides_count_and_nothing_is_landed(run, inbox, wareh
     assert warehouse.filtered_records.read().isEmpty()
 
 
-def test_a_window_fires_once_and_stragglers_are_only_landed(run, inbox, warehouse, caplog):
-    options = JobOptions(raw_messages=True, close_after_seconds=0)
-    add_file(inbox, [message("m1", at(minutes=1)), message("m2", at(hours=1, minutes=30))])
-    run_ride_job(run, warehouse, options)
+def test_a_window_fires_at_its_end_and_stragglers_are_kept(run, inbox, warehouse):
+    add_file(inbox, [message("m1", at(minutes=1)), message("m2", at(hours=9))])
+    run_ride_job(run, warehouse, EVERYTHING)
     assert counts(warehouse) == [(at(), 1)]
 
-    add_file(inbox, [message("closed", at(minutes=2)), message("open", at(hours=1, minutes=1))])
-    run_ride_job(finishing(run), warehouse, options)
-    assert counts(warehouse) == [(at(), 1), (at(hours=1), 2)]
-    assert warehouse.filtered_records.read().count() == 4
-    assert "dropped at least 1 late rows" in caplog.text
+    long_ago = at().replace(year=1969)
+    stragglers = [message("hours late", at(minutes=2)), message("years late", long_ago)]
+    others = [message("broken", at(), b"?"), message("open", at(hours=9), ride_id="b")]
+    for until in (Until.CAUGHT_UP, Until.END):
+        add_file(inbox, stragglers + others)
+        run_ride_job(replace(run, until=until), warehouse, EVERYTHING)
+    assert counts(warehouse) == [(at(), 1), (at(hours=9), 2)]
+    late = rows_of(warehouse.late_messages.read(), "message_id", "window_start", "clock_at_delivery")
+    assert late == [("hours late", at(), at(hours=9)), ("years late", long_ago, at(hours=9))]
+    assert warehouse.filtered_records.read().count() == 5
+    assert warehouse.rejected_messages.read().count() == 1
+
+
+@pytest.mark.parametrize("cut", [3, 9])
+def test_with_a_delivery_log_lateness_does_not_depend_on_the_batches(spark, cut):
+    deliveries = logged(
+        [
+            message("on time", at(minutes=59)),
+            message("on time", at(hours=5), passenger_count=50),
+            message("still on time", at(minutes=1), passenger_count=3),
+            message("closes", at(hours=1), b"not a payload"),
+            message("late", at(minutes=30)),
+            message("closes", at(minutes=30)),
+            message("next hour", at(hours=1)),
+            message("closes again", at(hours=2), ride_status="enroute"),
+            message("left open", at(hours=2)),
+        ]
+    )
+    parts = [frame(spark, part[::-1], DELIVERY) for part in (deliveries[:cut], deliveries[cut:])]
+    stored = rows_of(timing_drill(parts), "window_start", "count", "sum_passengers", "late")
+    assert stored == [(at(), 2, 5, 1), (at(hours=1), 1, 2, 0)]
+
+
+def test_overlapping_windows_close_one_by_one_and_free_their_segments(run, inbox, warehouse):
+    for number, minutes in enumerate([5, 36, 25, 66, 200, 201]):
+        add_file(inbox, [message(f"m{number}", at(minutes=minutes))])
+    file_by_file = replace(run, subscription=FileSubscription(str(inbox), batch_limit=1))
+    options = JobOptions(Windows(3600, slide_seconds=1800), close_after_seconds=360)
+    run_ride_job(file_by_file, warehouse, options)
+    assert counts(warehouse) == [(at(-0.5), 1), (at(), 3), (at(0.5), 2), (at(1), 1)]
+    assert rows_of(warehouse.late_messages.read(), "message_id", "window_end") == [("m2", at(0.5))]
+    assert len((run.checkpoint.folder / "segments").names()) == 2
+
+
+def test_a_purge_between_runs_skips_only_the_backlog(spark):
+    deliveries = logged(
+        [
+            message("landed", at(1), ride_id="before"),
+            message("backlog", at(2), ride_id="skipped"),
+            message("landed", at(4), ride_id="redelivered"),
+            message("backlog", at(3), ride_id="after"),
+            message("straggler", at(3, micros=-1), ride_id="skipped"),
+        ]
+    )
+    parts = (frame(spark, part, DELIVERY) for part in (deliveries[:1], deliveries[1:]))
+    assert rows_of(purge_drill(*parts, before=at(3)), "ride_id") == [("after",), ("before",)]
 
 
 def test_purged_messages_reach_no_table_even_in_a_later_run(run, inbox, warehouse):
@@ -226,54 +300,65 @@ def test_result_tables_must_exist_and_fit(spark, run, tmp_path):
         run_ride_job(run, Warehouse(spark, str(folder)).create())
 
 
-def test_a_live_job_stores_windows_as_they_close_and_can_be_watched(spark, run, inbox, warehouse):
-    with live_job(replace(run, lateness_seconds=60), warehouse, EVERYTHING) as job:
+def test_a_live_job_stores_windows_as_they_close_and_can_be_watched(run, inbox, warehouse):
+    with live_job(run, warehouse, EVERYTHING) as job:
         add_file(inbox, FIRST_PART)
         wait_until(job, lambda: warehouse.filtered_records.read().count() == 2)
         assert counts(warehouse) == []
-        add_file(inbox, [message("m9", at(hours=1, seconds=60))])
+        add_file(inbox, [message("m9", at(hours=1), ride_status="enroute")])
         wait_until(job, lambda: counts(warehouse) == [(at(), 2)])
-        health = subscription_health(spark, run.subscription, run.checkpoint_dir)
-        samples = rows_of(health, "batch", "handled", "backlog")
-        assert samples == [(None, 0, 0), (0, 4, 0), (1, 1, 0)]
+        wait_until(job, lambda: health(run, "batches", "handled", "backlog") == (2, 5, 0))
 
 
 def test_the_wall_clock_closes_windows_in_silence_but_only_after_the_backlog(run, inbox, warehouse):
     now = datetime.now(UTC).replace(microsecond=0)
     add_file(inbox, [message("backlog", at()), message("posted by hand", now)])
-    options = JobOptions(Windows(1), close_after_seconds=0)
+    options = JobOptions(Windows(1))
     with live_job(run, warehouse, options, wall_clock=True) as job:
         wait_until(job, lambda: counts(warehouse) == [(at(), 1), (now, 1)])
     with pytest.raises(ValueError, match="wall clock"):
         replace(run, wall_clock=True)
 
 
-def test_health_shows_the_backlog_and_its_age(spark, run, inbox, warehouse):
-    def health(**options):
-        report = subscription_health(spark, run.subscription, run.checkpoint_dir, **options)
-        figures = ("batch", "handled", "backlog", "oldest_waiting", "oldest_age_seconds")
-        return rows_of(report, *figures)
-
+def test_health_shows_the_backlog_of_a_job_that_is_down(run, inbox, warehouse):
+    figures = ("batches", "handled", "backlog", "oldest_waiting", "oldest_age_seconds")
     add_file(inbox, FIRST_PART)
     add_file(inbox, SECOND_PART)
-    assert health() == [(None, 0, 10, at(seconds=1), 3599.0)]
+    assert health(run, *figures) == (0, 0, 10, at(seconds=1), 3599.0)
 
-    run_ride_job(replace(run, subscription=FileSubscription(str(inbox), batch_limit=1)), warehouse)
+    run_landing(replace(run, subscription=FileSubscription(str(inbox), batch_limit=1)), warehouse)
     add_file(inbox, [message("m9", at(hours=2)), message("m10", at(hours=2, seconds=5))])
-    assert health() == [
-        (None, 0, 2, at(hours=2), 5.0),
-        (0, 4, 6, at(seconds=1), 3599.0),
-        (1, 6, 0, None, None),
-    ]
-    assert health(batches=1) == [(None, 0, 2, at(hours=2), 5.0), (1, 6, 0, None, None)]
+    assert health(run, *figures) == (2, 10, 2, at(hours=2), 5.0)
+    run_landing(run, warehouse)
+    assert health(run, *figures) == (3, 12, 0, None, None)
 
 
-def test_a_batch_without_new_files_has_handled_nothing(spark, run, inbox, warehouse):
-    add_file(inbox, FIRST_PART)
-    run_landing(run, warehouse)
-    run_landing(finishing(run), warehouse)
-    health = subscription_health(spark, run.subscription, run.checkpoint_dir)
-    assert rows_of(health, "batch", "handled") == [(None, 0), (0, 4), (1, 0)]
+def test_the_backlog_grows_while_a_table_is_stalled(run, inbox, warehouse, monkeypatch):
+    append, stalled, freed = Table.append, threading.Event(), threading.Event()
+
+    def append_when_freed(table, rows, write_id):
+        if table is warehouse.status_counts:
+            stalled.set()
+            freed.wait(120)
+        append(table, rows, write_id)
+
+    monkeypatch.setattr(Table, "append", append_when_freed)
+    with live_job(run, warehouse, EVERYTHING) as job:
+        add_file(inbox, SECOND_PART)
+        wait_until(job, stalled.is_set)
+        assert health(run, "handled", "backlog") == (0, 6)
+        add_file(inbox, FIRST_PART)
+        assert health(run, "handled", "backlog") == (0, 10)
+        freed.set()
+        wait_until(job, lambda: health(run, "handled", "backlog") == (10, 0))
+
+
+def test_the_monitoring_drill_follows_each_part_until_it_is_handled(spark):
+    parts = [frame(spark, part, ENVELOPE) for part in (FIRST_PART, SECOND_PART)]
+    samples = rows_of(monitoring_drill(parts), "sampled_at", "handled", "backlog")
+    assert {handled + backlog for _, handled, backlog in samples} == {4, 10}
+    assert samples[-1][1:] == (10, 0)
+    assert not spark.streams.active
 
 
 @contextmanager

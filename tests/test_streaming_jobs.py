@@ -6,17 +6,17 @@ from datetime import timedelta
 
 import pytest
 
-from curbside.catalog import STREAM_JOBS
+from curbside.catalog import QUERIES, STREAM_JOBS
 from curbside.definitions import definition
 from curbside.operators.parsing import payload_bytes
 from curbside.operators.windows import Windows
 from curbside.schemas import FILTERED_RECORDS
 from curbside.sources.datasets import dataset
-from curbside.sources.subscriptions import FileSubscription
+from curbside.sources.subscriptions import FileSubscription, Order
 from curbside.sources.tables import Table
-from curbside.streaming import replays, ride_stream_job
+from curbside.streaming import replays
 from curbside.streaming.late_deliveries import late_messages
-from curbside.streaming.ride_states import RIDE_STATES, RideStates
+from curbside.streaming.ride_states import RIDE_STATES, update_states
 from curbside.streaming.runner import StreamRun, Until
 from tests.awkward_data import awkward_messages
 from tests.builders import add_file, at, frame, message
@@ -43,16 +43,17 @@ DEFINED_BY = {
 class Deployment:
     """A job that is started anew for every delivery."""
 
-    def __init__(self, spark, folder, name, lateness_seconds=3600, **options):
+    def __init__(self, spark, folder, name, lateness_seconds=3600, order=Order.BATCHES, **options):
         self.job, schema = STREAM_JOBS[name]
         self.spark, self.folder, self.options = spark, folder, options
-        self.lateness_seconds = lateness_seconds
+        self.lateness_seconds, self.order = lateness_seconds, order
         self.inbox = folder / "ride_messages.parquet"
         self.target = Table(spark, folder / "target", schema).create()
 
     def deliver(self, messages, until=Until.CAUGHT_UP) -> StreamRun:
         add_file(self.inbox, messages)
-        subscription, checkpoint = FileSubscription(str(self.inbox)), str(self.folder / "job")
+        subscription = FileSubscription(str(self.inbox), order=self.order)
+        checkpoint = str(self.folder / "job")
         run = StreamRun(self.spark, subscription, checkpoint, until, self.lateness_seconds)
         self.job(run, self.target, **self.options)
         return run
@@ -72,6 +73,7 @@ def restarted_jobs(spark, tmp_path_factory):
     add_file(folders["history-check"] / "filtered_records.parquet", landed, FILTERED_RECORDS)
     options = {
         "history-check": {"history": dataset(spark, folders["history-check"], "filtered_records")},
+        "ride-matching": {"confirm_seconds": 2 * 3600},
         "ride-totals": {"windows": Windows(3600, slide_seconds=300)},
     }
 
@@ -92,25 +94,20 @@ def test_restarts_and_disorder_do_not_change_the_result(restarted_jobs, name):
     deployment, rows_midway = restarted_jobs[name].result()
     assert rows_midway > 0
     expected = run_sql(deployment.folder, definition(DEFINED_BY[name]))
-    stored = (RideStates(deployment.target) if name == "ride-states" else deployment.target).read()
+    stored = deployment.target.read()
     if "data" in stored.columns:
         stored = stored.withColumn("data_bytes", payload_bytes())
     assert_same_rows(stored.select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
-def test_a_large_replay_is_batched_and_waits_as_long_as_its_files_need(
-    spark, tmp_path, monkeypatch, order
-):
+@pytest.mark.parametrize("name", ["ride_stream_job", "stream_sliding_counts"])
+def test_a_replay_in_many_batches_waits_as_long_as_its_files_need(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(replays, "_BATCH_BYTES_PER_PARTITION", 1)
-    for day in order:
+    for day in (0, 3, 1, 2):
         stops = [message(f"{day}-{hour}", at(hours=24 * day + hour)) for hour in (0, 1)]
         add_file(tmp_path / "ride_messages.parquet", stops)
-    run = replays.replay_run(spark, tmp_path)
-    assert run.subscription.batch_limit == 1
-    assert run.lateness_seconds == (1 + 24 * order[0]) * 3600 + 1
-    expected = run_sql(tmp_path, definition("ride_stream_job"))
-    assert_same_rows(ride_stream_job(spark, tmp_path), expected)
+    assert replays.replay_run(spark, tmp_path).lateness == (2 * 24 + 1) * 3600 + 1
+    assert_same_rows(QUERIES[name](spark, tmp_path), run_sql(tmp_path, definition(name)))
 
 
 def test_the_relay_remembers_ids_and_takes_messages_however_late(spark, tmp_path):
@@ -121,11 +118,21 @@ def test_the_relay_remembers_ids_and_takes_messages_however_late(spark, tmp_path
     assert relay.stored("message_id") == [("m1",), ("m2",), ("m3",), ("m4",)]
 
 
-def test_a_publish_time_before_1970_is_not_lost_silently(spark, tmp_path, caplog):
-    capture = Deployment(spark, tmp_path, "capture")
-    capture.deliver([message("m1", at().replace(year=1969)), message("m2", at())])
-    assert capture.stored("message_id") == [("m2",)]
-    assert "dropped at least 1 late rows" in caplog.text
+@pytest.mark.parametrize("name", ["capture", "lookback", "reject-rates", "sessions"])
+def test_a_publish_time_before_1970_is_not_lost(spark, tmp_path, name):
+    job = Deployment(spark, tmp_path, name)
+    job.deliver([message("m1", at().replace(year=1969)), message("m2", at())] * 2, Until.END)
+    expected = run_sql(tmp_path, definition(DEFINED_BY[name]))
+    assert len(expected) == 2
+    assert_same_rows(job.target.read(), expected)
+
+
+def test_revised_counts_keep_no_state_per_publish_time(spark, tmp_path):
+    counts = Deployment(spark, tmp_path, "revised-counts")
+    run = counts.deliver([message(f"m{second}", at(seconds=second)) for second in range(50)])
+    for operator in (0, 1):
+        state = spark.read.load(str(run.checkpoint.query_folder()), "statestore", operatorId=operator)
+        assert state.count() == 1
 
 
 def test_provisional_counts_are_revised_in_place(spark, tmp_path):
@@ -158,8 +165,8 @@ def test_pickups_are_settled_once_even_after_a_failure(spark, tmp_path, monkeypa
 
     replace = Table.replace
 
-    def replace_and_fail(table, rows):
-        replace(table, rows)
+    def replace_and_fail(*arguments):
+        replace(*arguments)
         raise OSError("made-up failure")
 
     second = [
@@ -177,29 +184,34 @@ def test_pickups_are_settled_once_even_after_a_failure(spark, tmp_path, monkeypa
         assert matches == [("a", "a-end"), ("b", None), ("c", None)]
 
 
-def test_the_state_table_is_rewritten_only_when_small_upserts_have_added_up(spark, tmp_path):
-    def state(ride, status, time):
-        return {"ride_id": ride, "ride_status": status, "timestamp": time}
+def test_a_match_is_stored_at_once_and_ticks_alone_time_a_pickup_out(spark, tmp_path):
+    matching = Deployment(spark, tmp_path, "ride-matching")
+    dropoff = message("a-end", at(seconds=1), ride_id="a", ride_status="dropoff")
+    run = matching.deliver([dropoff, *(message(ride, at(), ride_id=ride) for ride in ("a", "b"))])
+    for hours, unmatched in ((6.9, []), (7, [("b", None)]), (720, [("b", None)])):
+        run.checkpoint.tick(int(at(hours).timestamp()) * 1_000_000)
+        matching.job(run, matching.target)
+        assert matching.stored("pickup_id", "dropoff_id") == [("a", "a-end"), *unmatched]
 
-    states = RideStates(Table(spark, tmp_path, RIDE_STATES))
-    many = [state(f"ride-{number}", "enroute", at(seconds=number)) for number in range(30_000)]
-    states.upsert(frame(spark, many, RIDE_STATES), "large")
-    files = set(states.table.read().inputFiles())
 
-    changes = [state("ride-1", "dropoff", at(hours=1)), state("ride-2", "pickup", at())]
+def test_the_state_table_holds_one_row_per_ride_and_keeps_quiet_days(spark, tmp_path):
+    def update(write_id, *rows):
+        names = ("ride_id", "ride_status", "timestamp", "publish_time")
+        messages = frame(spark, [dict(zip(names, row)) for row in rows], RIDE_STATES)
+        update_states(Table(spark, folder, RIDE_STATES).create(), messages, write_id)
+
+    folder = tmp_path / "states"
+    under_way = [(ride, "enroute", at(47), at(47)) for ride in "bc"]
+    update("first", ("a", "dropoff", at(), at()), *under_way)
+    quiet_day = list(folder.glob("day=2024-03-09/*.parquet"))
     for _ in range(2):
-        states.upsert(frame(spark, changes, RIDE_STATES), "small")
-    assert files < set(states.table.read().inputFiles())
-    assert states.read().count() == 30_000
-    assert rows_of(states.read().where("messages > 1"), "ride_id", "ride_status", "messages") == [
-        ("ride-1", "dropoff", 2),
-        ("ride-2", "enroute", 2),
+        update("second", ("b", "dropoff", at(48), at(48)), ("c", "pickup", at(46), at(48)))
+    assert rows_of(spark.read.parquet(str(folder)), "ride_id", "ride_status", "messages") == [
+        ("a", "dropoff", 1),
+        ("b", "dropoff", 2),
+        ("c", "enroute", 2),
     ]
-
-    for run in range(3):
-        restarted = RideStates(Table(spark, tmp_path, RIDE_STATES))
-        restarted.upsert(frame(spark, many[:3000], RIDE_STATES), f"tenth-{run}")
-    assert files.isdisjoint(states.table.read().inputFiles())
+    assert quiet_day and all(path.exists() for path in quiet_day)
 
 
 @pytest.mark.parametrize("first_batch", [2, 6])
@@ -213,7 +225,7 @@ def test_late_deliveries_do_not_depend_on_the_batches(spark, tmp_path, first_bat
         message("out of order", at(hours=1, seconds=1)),
         message("late", at(minutes=55)),
     ]
-    punctual = Deployment(spark, tmp_path, "punctual-counts")
+    punctual = Deployment(spark, tmp_path, "punctual-counts", order=Order.ROWS)
     punctual.deliver(deliveries[:first_batch])
     assert punctual.stored("window_start", "count") == [(at(), 1)]
     run = punctual.deliver(deliveries[first_batch:], Until.END)

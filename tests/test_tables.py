@@ -2,15 +2,19 @@
 
 import base64
 import json
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.schemas import ENVELOPE, LONG, TEXT, columns
+from curbside.schemas import ENVELOPE, LONG, STATUS_COUNTS, TEXT, columns
 from curbside.sources.locations import Location
 from curbside.sources.subscriptions import FileSubscription, KafkaSubscription, kafka_envelopes
-from curbside.sources.tables import Table, TableError
+from curbside.sources.tables import NamedTable, Table, TableError
 from curbside.sources.workspace import materialize, shared_folder, staged
 from curbside.streaming.relay import run_relay
 from curbside.streaming.replays import replay
@@ -65,19 +69,30 @@ def test_an_append_adds_its_rows_once_wherever_it_was_interrupted(table, rows, m
         table.append(failing(rows), "w")
     assert rows_of(table.read()) == [("old", 1)]
 
-    move = Location.move_to
+    insert, twice = Table._insert, rows.union(rows)
 
-    def move_and_fail(source, target):
-        move(source, target)
+    def insert_some_and_fail(writer, all_rows, options):
+        insert(writer, all_rows.orderBy("key").limit(3), options)
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
-        patch.setattr(Location, "move_to", move_and_fail)
-        table.append(rows, "w")
+        patch.setattr(Table, "_insert", insert_some_and_fail)
+        table.append(twice, "w")
+    table.append(rows.where("key = 'b'"), "w-other")
 
     for _ in range(2):
-        table.append(rows, "w")
-        assert rows_of(table.read()) == [("a", 2), ("b", 3), ("old", 1)]
+        table.append(twice, "w")
+        assert rows_of(table.read()) == [("a", 2)] * 2 + [("b", 3)] * 3 + [("old", 1)]
+
+
+def test_appends_may_run_side_by_side(spark, table, rows):
+    def append(number):
+        own_rows = rows.withColumn("value", F.col("value") * number)
+        Table(spark, table.location, SCHEMA).append(own_rows, f"job-{number}")
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(append, range(12)))
+    assert table.read().count() == 1 + 12 * 2
 
 
 def test_an_empty_append_adds_no_file(table, rows):
@@ -95,25 +110,29 @@ def test_a_failed_replace_leaves_the_table_as_it_was(table, rows):
     assert rows_of(table.require().read()) == [("a", 2), ("b", 3)]
 
 
-def test_a_replace_that_stops_just_short_of_the_end_is_not_seen(table, rows, monkeypatch):
-    def fail(*_):
-        raise OSError("made-up failure")
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_the_next_run_finishes_a_replace_that_was_interrupted(spark, table, rows, monkeypatch, moves):
+    move, allowed = Location.move_to, iter(range(moves))
 
-    monkeypatch.setattr(Location, "write_line", fail)
-    with pytest.raises(OSError, match="made-up failure"):
-        table.replace(rows)
-    assert rows_of(table.require().read()) == [("old", 1)]
+    def move_or_fail(source, target):
+        if next(allowed, None) is None:
+            raise OSError("made-up failure")
+        move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(Location, "move_to", move_or_fail)
+        table.replace(rows, "w")
+    later_run = Table(spark, table.location, SCHEMA).create()
+    later_run.replace(failing(rows), "w")
+    assert rows_of(spark.read.parquet(str(table.location))) == [("a", 2), ("b", 3)]
 
 
 def test_a_replace_gives_way_to_an_append_that_it_would_lose(spark, table, rows, monkeypatch):
-    write = Table._write
-
-    def write_while_another_job_appends(writer, *arguments):
-        write(writer, *arguments)
-        if writer is table:
-            Table(spark, table.location, SCHEMA).append(rows.where("key = 'a'"), "w")
+    def while_another_job_appends(_, written):
+        Table(spark, table.location, SCHEMA).append(rows.where("key = 'a'"), "w")
+        return written
 
-    monkeypatch.setattr(Table, "_write", write_while_another_job_appends)
+    monkeypatch.setattr(Table, "_rebalanced", while_another_job_appends)
     with pytest.raises(TableError, match="appended to meanwhile"):
         table.replace(rows)
     assert rows_of(table.read()) == [("a", 2), ("old", 1)]
@@ -128,14 +147,54 @@ def test_upsert_replaces_by_key_and_later_appends_are_seen(spark, table, rows):
     assert rows_of(table.read()) == [(None, 40), ("a", 20), ("b", 3), ("b", 3), ("old", 1)]
 
 
-def test_only_a_writers_own_old_versions_are_removed(spark, tmp_path, table, rows):
+def test_only_a_writers_own_superseded_files_are_removed(spark, tmp_path, table, rows):
+    def files():
+        return {path.name for path in tmp_path.rglob("*.parquet")}
+
     table.replace(rows)
-    earlier_files = set(tmp_path.rglob("*.parquet"))
+    earlier_files = files()
     later_run = Table(spark, table.location, SCHEMA)
-    for _ in range(12):
-        later_run.replace(rows)
-    assert earlier_files <= set(tmp_path.rglob("*.parquet"))
-    assert len(list((tmp_path / "table").glob("version*"))) == 1 + 10
+    for _ in range(6):
+        later_run.replace(rows.coalesce(1))
+    assert earlier_files <= files()
+    assert len(files() - earlier_files) == 1 + 2
+
+
+@pytest.mark.parametrize("kind", [Table, NamedTable])
+def test_any_reader_sees_an_upsert_and_other_days_are_not_rewritten(spark, tmp_path, kind):
+    def counts(*pairs):
+        return frame(spark, [("pickup", count, start) for start, count in pairs], STATUS_COUNTS)
+
+    place = tmp_path / "counts" if kind is Table else f"counts_{uuid.uuid4().hex}"
+    table = kind(spark, place, STATUS_COUNTS).create()
+    for _ in range(2):
+        table.append(counts((at(), 1), (at(24), 2), (at(25), 3), (at(48), 4), (None, 5)), "w")
+    folder = Path(str(table.location).removeprefix("file:"))
+    first_day = list(folder.glob("day=2024-03-09/w.part*"))
+
+    for _ in range(2):
+        table.upsert(counts((at(24), 20), (at(72), 60), (None, 50)), ["window_start"])
+        table.delete(counts((at(48), 0)), ["window_start"])
+        plain = spark.read.parquet(str(place)) if kind is Table else spark.table(place)
+        elsewhere = duckdb.sql(f"SELECT count FROM '{folder}/**/*.parquet' ORDER BY 1").fetchall()
+        assert rows_of(plain, "count") == elsewhere == [(1,), (3,), (20,), (50,), (60,)]
+    assert first_day and all(path.exists() for path in first_day)
+
+
+def test_a_named_table_must_exist_and_fit(spark, rows):
+    name = f"table_{uuid.uuid4().hex}"
+    with pytest.raises(TableError, match="does not exist"):
+        NamedTable(spark, name, SCHEMA).append(rows, "w")
+    assert not spark.catalog.tableExists(name)
+
+    rows.select("value", "key").write.saveAsTable(name)
+    with pytest.raises(TableError, match="stored rows"):
+        NamedTable(spark, name, STATUS_COUNTS).require()
+    assert spark.table(name).count() == 2
+    for write_id in ("one", "other"):
+        NamedTable(spark, name, SCHEMA).require().append(rows.coalesce(1), write_id)
+    assert rows_of(spark.table(name)) == [(2, "a")] * 3 + [(3, "b")] * 3
+    assert {"one", "other"} < {Path(path).name.split(".")[0] for path in spark.table(name).inputFiles()}
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
@@ -190,3 +249,9 @@ def test_kafka_options_can_be_overridden():
     subscription = KafkaSubscription("broker:9092", "rides", 5, {"startingOffsets": "latest"})
     options = subscription.connector_options()
     assert (options["maxOffsetsPerTrigger"], options["startingOffsets"]) == ("5", "latest")
+
+
+def test_a_purge_makes_kafka_seek():
+    options = KafkaSubscription("broker:9092", "rides").connector_options(since=at(seconds=1.5))
+    assert options["startingTimestamp"] == "1709942401500"
+    assert "startingOffsets" not in options
