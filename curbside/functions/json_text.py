@@ -5,7 +5,7 @@ forgiving: it ignores whatever follows the first value, and takes a few more spe
 It also respells numbers, so that `1.50` and `1.5` would become the same id.
 
 So before parsing, every string is marked with a leading apostrophe, and every number becomes a
-string marked with `#`. That keeps each token's own text and its type, and makes no broken text whole.
+string marked with `#`. That keeps each token's text and type, and makes no broken text whole.
 
 As the RFC allows, there are limits: 1,000 levels of nesting and 50,000 characters in a key.
 """
@@ -53,7 +53,8 @@ def _sole_value(text: Column, value_type: str, is_seal: Callable[[Column], Colum
     The text is parsed as the first element of an array whose second element is a seal. No text can
     forge that, since its key is unmarked, and it is found there only after exactly one value.
     """
-    marked = F.regexp_replace(F.regexp_replace(text, _NEXT_STRING, "$1'$2"), _NEXT_NUMBER, '$1"#$2"')
+    marked = F.regexp_replace(text, _NEXT_STRING, "$1'$2")
+    marked = F.regexp_replace(marked, _NEXT_NUMBER, '$1"#$2"')
     sealed = F.concat(F.lit("["), marked, F.lit(',{"seal":0}]'))
 
     def unsealed(values: Column) -> Column:

@@ -1,4 +1,4 @@
-"""An index of the rides that earlier runs have landed, for a stream to consult batch after batch."""
+"""An index of the rides that earlier runs have landed, for a stream to consult in every batch."""
 
 import uuid
 from collections.abc import Iterator
@@ -14,19 +14,19 @@ from curbside.sources.workspace import scratch_folder
 
 
 def ride_pair() -> Column:
-    """`ride_id` and `ride_status` as the one text `pair`, in which null is a value like any other."""
+    """`ride_id` and `ride_status` as one text, `pair`, in which null is a value like any other."""
     return F.to_json(F.array("ride_id", "ride_status")).alias("pair")
 
 
 @dataclass(frozen=True)
 class RideHistory:
-    """The distinct pairs in a bucketed table, which a join never shuffles, behind a Bloom filter."""
+    """The distinct pairs in a bucketed table, which no join shuffles, behind a Bloom filter."""
 
     pairs: DataFrame
     summary: BloomFilter
 
     def known_pairs(self, rides: DataFrame) -> DataFrame:
-        """The distinct pairs of `rides` that are in the history. Only possible hits are looked up."""
+        """The distinct pairs of `rides` in the history. Only possible hits are looked up."""
         checked = self.summary.check(rides.select(ride_pair()), "possible")
         return self.pairs.join(checked.where("possible"), "pair", "left_semi")
 

@@ -16,7 +16,8 @@ from curbside.streaming.replays import replay_run
 from curbside.streaming.ride_job import JobOptions
 from curbside.streaming.ride_job_replays import replay_ride_job
 
-_SPACE = r"[ \t\n\r]*+"
+_ARRAY = r"(?s)\A[ \t\n\r]*+\[(.*)\][ \t\n\r]*+\z"
+_OBJECT_START = r"\A[ \t\n\r]*+\{"
 
 
 def recoverable(rejects: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def recoverable(rejects: DataFrame) -> DataFrame:
     An array whose only element is an object stands for that object, and an absent timestamp is
     null. The null is simply put first, since the last of a repeated key wins.
     """
-    text = F.regexp_replace(F.col("data").cast("string"), rf"(?s)\A{_SPACE}\[(.*)\]{_SPACE}\z", "$1")
-    text = F.regexp_replace(text, rf"\A{_SPACE}\{{", '{"timestamp":null,')
+    text = F.regexp_replace(F.col("data").cast("string"), _ARRAY, "$1")
+    text = F.regexp_replace(text, _OBJECT_START, '{"timestamp":null,')
     candidates = rejects.where(F.col("reason").isin(NOT_OBJECT, f"{MISSING}timestamp"))
     adapted = candidates.select("message_id", "publish_time", text.cast("binary").alias("data"))
     return valid_messages(adapted).select(*PARSED_MESSAGES.names)

@@ -45,7 +45,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def ordered_subscription(spark: SparkSession, data_dir: str, name: str) -> FileSubscription:
     """A recorded subscription, in the order of its delivery log or else in that of its rows."""
     has_log = "delivery_time" in read_dataset(spark, data_dir, name).columns
-    return FileSubscription(dataset_path(data_dir, name), order=Order.LOG if has_log else Order.ROWS)
+    order = Order.LOG if has_log else Order.ROWS
+    return FileSubscription(dataset_path(data_dir, name), order=order)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

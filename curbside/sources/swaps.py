@@ -17,7 +17,7 @@ _OWN_SWAPS_KEPT = 2
 
 
 class FolderSwaps:
-    """The swaps of one folder. What they displace is kept, unless this very object had written it."""
+    """The swaps of one folder. What they displace is kept, unless this very object wrote it."""
 
     def __init__(self, folder: Location, journal: Location, on_change: Callable[[], None]):
         self._folder, self._journal, self._on_change = folder, journal, on_change
@@ -27,7 +27,7 @@ class FolderSwaps:
     def swap(
         self, write: Callable[[Location], None], parts: Sequence[str] | None, swap_id: str
     ) -> None:
-        """Have `write` fill a new folder, and put it or its `parts` in place; once per `swap_id`."""
+        """Have `write` fill a new folder, and swap in it or its `parts`; once per `swap_id`."""
         if self._journal.holds(f"{swap_id}.*/{_DONE}"):
             return
         entry = (self._journal / f"{swap_id}.{uuid.uuid4().hex}").make_owned_folder()
@@ -62,4 +62,5 @@ class FolderSwaps:
     def _moves(self, entry: Location) -> list[tuple[Location, Location]]:
         if (entry / _WHOLE).exists():
             return [(entry / _WHOLE, self._folder)]
-        return [(entry / _PARTS / name, self._folder / name) for name in (entry / _PARTS).names("*=*")]
+        parts = entry / _PARTS
+        return [(parts / name, self._folder / name) for name in parts.names("*=*")]

@@ -2,7 +2,7 @@
 
 A table's folder only ever holds its current rows, in a subfolder `day=<date>` for each UTC day. A
 table that somebody else has filled without days stays that way. Receipts and superseded files lie
-beside it in `_<name>.log`. Files of earlier runs are never deleted: their expiry is up to the owner.
+beside it in `_<name>.log`. Files of earlier runs are never deleted; the owner may expire them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from curbside.functions.times import utc_date
-from curbside.schemas import DAY_SOURCES, TIME
+from curbside.schemas import DATE, DAY_SOURCES, TIME
 from curbside.sessions import cached
 from curbside.sources.locations import Location, RecentFolders
 from curbside.sources.swaps import FolderSwaps
@@ -173,7 +173,8 @@ class Table:
         writer.parquet(str(self.location), "append", [DAY] * self._by_day)
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema]).add(DAY, "date")).parquet(self.name)
+        with_day = StructType([*self.schema]).add(DAY, DATE)
+        return self.spark.read.schema(with_day).parquet(self.name)
 
     def _stored_schema(self) -> StructType | None:
         has_files = self.location.holds(f"{DAY}=*/{_DATA}" if self._by_day else _DATA)

@@ -39,7 +39,8 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnedFolder:
 
 def output_table(spark: SparkSession, path: str | None, schema: StructType) -> Table:
     """The table for a batch job's result: at `path`, or in scratch space if none is given."""
-    return Table(spark, path or scratch_folder(spark, "output") / "table", schema).create().require()
+    table = Table(spark, path or scratch_folder(spark, "output") / "table", schema)
+    return table.create().require()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -121,9 +121,12 @@ class WindowCloser:
     def _stragglers(self, stamped: DataFrame) -> DataFrame:
         steps = floor_div(F.unix_micros("publish_time") - self._some_end, self._step) + 1
         end = steps * self._step + self._some_end
-        times = {"window_start": end - self._length, "window_end": end, "clock_at_delivery": "clock"}
-        late = stamped.where(F.col("clock") >= end + self._hold)
-        return late.withColumns({name: F.timestamp_micros(time) for name, time in times.items()})
+        return stamped.where(F.col("clock") >= end + self._hold).select(
+            "*",
+            F.timestamp_micros(end - self._length).alias("window_start"),
+            F.timestamp_micros(end).alias("window_end"),
+            F.timestamp_micros("clock").alias("clock_at_delivery"),
+        )
 
     def _release(self, open_from: int) -> None:
         """Forget the segments of closed windows, and remove those that this run wrote."""

@@ -1,9 +1,9 @@
 """The main job: from one subscription to landed stops, trip counts and passenger sums.
 
-    subscription -> screen -> first deliveries -+-> filtered_records
-                                                +-> rejected_messages, and a warning for each
-                                                +-> open windows -> status_counts, passenger_counts,
-                                                                    dropped_duplicates, late_messages
+    subscription -> first deliveries -+-> filtered_records
+                                      +-> rejected_messages, and a warning for each
+                                      +-> open windows -> status_counts, passenger_counts,
+                                                          dropped_duplicates, late_messages
 
 It is a single streaming query. Only the stops and the rejects, about a hundredth of a real feed,
 are parsed, remembered and stored; all other messages just move the clock. Each batch is landed

@@ -57,7 +57,7 @@ def stream_completed_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Matcher:
-    """`waiting` holds the open pickups, the dropoffs that may yet match, and a row for the clock."""
+    """`waiting` holds the open pickups, the dropoffs that may yet match, and the latest beat."""
 
     target: Table
     waiting: Table
@@ -71,7 +71,8 @@ class _Matcher:
         known = batch.select(*_STOPS.names).union(self.waiting.read())
         # All beats fall into one group, whose latest time is all that matters.
         known = known.groupBy(own_id, "ride_id", "ride_status")
-        with staged(self.target.spark, known.agg(F.max("publish_time").alias("publish_time"))) as rows:
+        known = known.agg(F.max("publish_time").alias("publish_time"))
+        with staged(self.target.spark, known) as rows:
             clock = rows.agg(F.max(F.unix_micros("publish_time"))).first()[0] or 0
 
             def aged(time: str, seconds: int) -> Column:

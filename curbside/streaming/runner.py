@@ -106,7 +106,7 @@ class StreamRun:
         return reader.text(str(self.checkpoint.tick_folder())).select(time.alias("publish_time"))
 
     def execute(
-        self, rows: DataFrame, sink: BatchWriter, *, mode: str = "append", on_watermark: bool = False
+        self, rows: DataFrame, sink: BatchWriter, mode: str = "append", on_watermark: bool = False
     ) -> None:
         """Pass each micro-batch of `rows` to `sink`, for as long as `until` says.
 

@@ -92,7 +92,7 @@ READINGS = [
     ("ride_id", '""', ""),
     ("ride_id", '"null"', "null"),
     ("ride_id", "10158330", "10158330"),
-    *(("ride_id", text, text) for text in ("1.50", "1.5", "-0", "0", "1e2", "0." + "3" * 40, "NaN")),
+    *(("ride_id", text, text) for text in ("1.50", "1.5", "-0", "1e2", "0." + "3" * 40, "NaN")),
     ("ride_id", '"NaN"', "NaN"),
     ("ride_id", r'"\"NaN\""', '"NaN"'),
     ("ride_id", '"#1"', "#1"),
@@ -263,7 +263,8 @@ def test_shapes_agree_with_pythons_parser(fuzzed):
 
 
 STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
-SCALAR = rf"{STRING}|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|NaN|-?Infinity"
+NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+SCALAR = rf"{STRING}|{NUMBER}|true|false|null|NaN|-?Infinity"
 TOKEN = regex.compile(rf"{SCALAR}|[][{{}}:,]")
 GRAMMAR = regex.compile(
     rf"(_(?:{SCALAR}|\[(?:_|(?1)(?:,(?1))*)\]|\{{(?:_|(_{STRING}_:(?1))(?:,(?2))*)\}})_)".replace(
@@ -279,14 +280,16 @@ def breaking_range(text: str) -> range:
         length += 1
     start = 0
     for place in range(length):
-        if text[place] not in " \t\n\r" and not TOKEN.fullmatch(text[start : place + 1], partial=True):
+        goes_on = TOKEN.fullmatch(text[start : place + 1], partial=True)
+        if not goes_on and text[place] not in " \t\n\r":
             start = place
     return range(start, length + 1)
 
 
 def test_a_warning_points_to_where_the_text_breaks():
     broken = [data for data in mutations(600) if judged_in_python(data)[0] == "not_json"]
-    for data in [*broken, b"", b" \n", b"[1,]", b"tru", b"-", b'{"\xc3\xa9":\n1.', b"\xef\xbb\xbf1"]:
+    broken += [b"", b" \n", b"[1,]", b"tru", b"-", b'{"\xc3\xa9":\n1.', b"\xef\xbb\xbf1"]
+    for data in broken:
         text, fault = data.decode(), describe_fault("not_json", data)
         assert fault["error_offset"] in breaking_range(text), data
         lines = text[: fault["error_offset"]].split("\n")

@@ -57,7 +57,8 @@ def test_the_top_cells_are_chosen_before_the_shuffle(executed_plan):
 
 @pytest.mark.parametrize("name", ["meter_audit", "ride_distances"])
 def test_points_are_shuffled_once_and_then_only_block_summaries(executed_plan, name):
-    exchanges = re.findall(r"Exchange (\w+)\((.*), \d+\)", re.sub(r"#\d+L?", "", executed_plan(name)))
+    plan = re.sub(r"#\d+L?", "", executed_plan(name))
+    exchanges = re.findall(r"Exchange (\w+)\((.*), \d+\)", plan)
     assert exchanges == [("hashpartitioning", "ride_id"), ("hashpartitioning", "ride_id, _block")]
 
 

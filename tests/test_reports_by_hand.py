@@ -2,7 +2,7 @@
 
 from curbside.plans.audits import stored_counts_rollup, weekly_demand_profile
 from curbside.plans.feed import dedup_leakage, duplicate_sources, duplicates_dropped
-from curbside.schemas import FILTERED_RECORDS, PASSENGER_COUNTS, STATUS_COUNTS
+from curbside.sources.datasets import DATASET_SCHEMAS
 from tests.builders import add_file, at, message, payload
 from tests.comparing import rows_of
 
@@ -19,6 +19,12 @@ REPEATED_PICKUPS = [
 ]
 
 
+def store(folder, name: str, rows: list[tuple]) -> None:
+    """Write a table from the values of its first columns."""
+    schema = DATASET_SCHEMAS[name]
+    add_file(folder / f"{name}.parquet", [dict(zip(schema.names, row)) for row in rows], schema)
+
+
 def test_repeats_are_split_by_their_cause(spark, tmp_path):
     add_file(tmp_path / "ride_messages.parquet", REPEATED_PICKUPS)
     kinds = dict(rows_of(duplicate_sources(spark, tmp_path), "kind", "deliveries"))
@@ -42,11 +48,10 @@ def test_ids_that_differ_only_in_spelling_are_different_rides(spark, tmp_path):
 
 
 def test_the_rollup_adds_all_rows_and_survives_a_sum_beyond_64_bits(spark, tmp_path):
-    counts = [("pickup", 2, at()), ("pickup", 2, at()), ("pickup", 4, at(1)), ("dropoff", 1, at(1.5))]
+    counts = [("pickup", 2, at())] * 2 + [("pickup", 4, at(1)), ("dropoff", 1, at(1.5))]
     sums = [(2**63 - 1, at()), (5, at(0.5)), (-6, at(1))]
-    for name, rows, schema in (("status", counts, STATUS_COUNTS), ("passenger", sums, PASSENGER_COUNTS)):
-        records = [dict(zip(schema.names, row)) for row in rows]
-        add_file(tmp_path / f"{name}_counts.parquet", records, schema)
+    store(tmp_path, "status_counts", counts)
+    store(tmp_path, "passenger_counts", sums)
     assert rows_of(stored_counts_rollup(spark, tmp_path)) == [
         ("day", at(), 8, 1, 2**63 - 2, 2.0**60),
         ("hour", at(), 4, None, None, None),
@@ -57,7 +62,6 @@ def test_the_rollup_adds_all_rows_and_survives_a_sum_beyond_64_bits(spark, tmp_p
 def test_demand_is_profiled_by_local_weekday_and_hour(spark, tmp_path):
     # The first midnight in UTC is 19:00 on a Friday in local time.
     pickups = [("a", 0), ("a", 0.5), (None, 0), (None, 0), ("b", 0), ("a", 7 * 24), ("c", 5)]
-    rows = [{"ride_id": ride, "ride_status": "pickup", "timestamp": at(h)} for ride, h in pickups]
-    add_file(tmp_path / "filtered_records.parquet", rows, FILTERED_RECORDS)
+    store(tmp_path, "filtered_records", [(ride, at(hours), "pickup") for ride, hours in pickups])
     profile = rows_of(weekly_demand_profile(spark, tmp_path))
     assert profile == [(5, 19, 2, 4, 3, 2.0), (6, 0, 1, 1, 1, 1.0)]

@@ -221,7 +221,8 @@ def test_a_window_fires_at_its_end_and_stragglers_are_kept(run, inbox, warehouse
         add_file(inbox, stragglers + others)
         run_ride_job(replace(run, until=until), warehouse, EVERYTHING)
     assert counts(warehouse) == [(at(), 1), (at(hours=9), 2)]
-    late = rows_of(warehouse.late_messages.read(), "message_id", "window_start", "clock_at_delivery")
+    kept = warehouse.late_messages.read()
+    late = rows_of(kept, "message_id", "window_start", "clock_at_delivery")
     assert late == [("hours late", at(), at(hours=9)), ("years late", long_ago, at(hours=9))]
     assert warehouse.filtered_records.read().count() == 5
     assert warehouse.rejected_messages.read().count() == 1

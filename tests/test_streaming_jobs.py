@@ -101,7 +101,7 @@ def test_restarts_and_disorder_do_not_change_the_result(restarted_jobs, name):
 
 
 @pytest.mark.parametrize("name", ["ride_stream_job", "stream_sliding_counts"])
-def test_a_replay_in_many_batches_waits_as_long_as_its_files_need(spark, tmp_path, monkeypatch, name):
+def test_a_batched_replay_waits_as_long_as_its_files_need(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(replays, "_BATCH_BYTES_PER_PARTITION", 1)
     for day in (0, 3, 1, 2):
         stops = [message(f"{day}-{hour}", at(hours=24 * day + hour)) for hour in (0, 1)]
@@ -130,9 +130,9 @@ def test_a_publish_time_before_1970_is_not_lost(spark, tmp_path, name):
 def test_revised_counts_keep_no_state_per_publish_time(spark, tmp_path):
     counts = Deployment(spark, tmp_path, "revised-counts")
     run = counts.deliver([message(f"m{second}", at(seconds=second)) for second in range(50)])
+    folder = str(run.checkpoint.query_folder())
     for operator in (0, 1):
-        state = spark.read.load(str(run.checkpoint.query_folder()), "statestore", operatorId=operator)
-        assert state.count() == 1
+        assert spark.read.load(folder, "statestore", operatorId=operator).count() == 1
 
 
 def test_provisional_counts_are_revised_in_place(spark, tmp_path):

@@ -111,7 +111,7 @@ def test_a_failed_replace_leaves_the_table_as_it_was(table, rows):
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2])
-def test_the_next_run_finishes_a_replace_that_was_interrupted(spark, table, rows, monkeypatch, moves):
+def test_the_next_run_finishes_an_interrupted_replace(spark, table, rows, monkeypatch, moves):
     move, allowed = Location.move_to, iter(range(moves))
 
     def move_or_fail(source, target):
@@ -194,7 +194,8 @@ def test_a_named_table_must_exist_and_fit(spark, rows):
     for write_id in ("one", "other"):
         NamedTable(spark, name, SCHEMA).require().append(rows.coalesce(1), write_id)
     assert rows_of(spark.table(name)) == [(2, "a")] * 3 + [(3, "b")] * 3
-    assert {"one", "other"} < {Path(path).name.split(".")[0] for path in spark.table(name).inputFiles()}
+    writes = {Path(path).name.partition(".")[0] for path in spark.table(name).inputFiles()}
+    assert {"one", "other"} < writes
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
