@@ -2,6 +2,11 @@
 
 from curbside.plans.feed.any_table import count_groups_any_table, total_field_any_table
 from curbside.plans.feed.contents import message_verdicts, parse_messages, payload_field_profile
+from curbside.plans.feed.deliveries import (
+    delivery_delays,
+    redelivery_causes,
+    unacknowledged_by_minute,
+)
 from curbside.plans.feed.duplicates import (
     dedup_leakage,
     duplicate_sources,
@@ -19,6 +24,7 @@ from curbside.plans.feed.timing import (
 __all__ = [
     "count_groups_any_table",
     "dedup_leakage",
+    "delivery_delays",
     "delivery_disorder",
     "duplicate_sources",
     "duplicates_dropped",
@@ -28,8 +34,10 @@ __all__ = [
     "message_verdicts",
     "parse_messages",
     "payload_field_profile",
+    "redelivery_causes",
     "rejects_by_reason",
     "rejects_by_sender",
     "total_field_any_table",
+    "unacknowledged_by_minute",
     "window_clock_drift",
 ]

@@ -1,8 +1,18 @@
 """Reports on a few made-up rows, against results worked out by hand."""
 
 from curbside.plans.audits import stored_counts_rollup, weekly_demand_profile
-from curbside.plans.feed import dedup_leakage, duplicate_sources, duplicates_dropped
+from curbside.plans.feed import (
+    dedup_leakage,
+    delivery_delays,
+    delivery_disorder,
+    duplicate_sources,
+    duplicates_dropped,
+    redelivery_causes,
+    unacknowledged_by_minute,
+)
+from curbside.plans.models import forecast_hourly_pickups
 from curbside.sources.datasets import DATASET_SCHEMAS
+from curbside.streaming import late_delivery_report
 from tests.builders import add_file, at, message, payload
 from tests.comparing import rows_of
 
@@ -18,6 +28,14 @@ REPEATED_PICKUPS = [
     message("no id either", at(), ride_id=None),
 ]
 
+DELIVERY_LOG = [
+    ("prompt", at(), None, b"a", 5, at(seconds=1), at(seconds=2)),
+    ("prompt", at(), None, b"other", 4, at(seconds=901), None),
+    ("retried", at(seconds=30), None, None, 3, at(seconds=40), None),
+    ("retried", at(seconds=30), None, None, 2, at(seconds=100), at(seconds=120)),
+    ("held", at(seconds=10), None, b"c", 1, at(seconds=500), None),
+]
+
 
 def store(folder, name: str, rows: list[tuple]) -> None:
     """Write a table from the values of its first columns."""
@@ -65,3 +83,33 @@ def test_demand_is_profiled_by_local_weekday_and_hour(spark, tmp_path):
     store(tmp_path, "filtered_records", [(ride, at(hours), "pickup") for ride, hours in pickups])
     profile = rows_of(weekly_demand_profile(spark, tmp_path))
     assert profile == [(5, 19, 2, 4, 3, 2.0), (6, 0, 1, 1, 1, 1.0)]
+
+
+def test_the_forecast_learns_from_rows_however_old(spark, tmp_path):
+    year_before = at(-24 * 7 * 52)
+    store(tmp_path, "filtered_records", [("a", year_before, "pickup")] * 9)
+    forecast = forecast_hourly_pickups(spark, tmp_path, start=at(), hours=1)
+    assert rows_of(forecast) == [(at(), 0, 9.0)]
+
+
+def test_the_delivery_log_shows_backlog_delays_and_redeliveries(spark, tmp_path):
+    store(tmp_path, "ride_deliveries", DELIVERY_LOG)
+    assert rows_of(unacknowledged_by_minute(spark, tmp_path, retention_seconds=150)) == [
+        (at(), 1, 0, 0.0),
+        (at(minutes=1), 2, 1, 50.0),
+        (at(minutes=2), 1, 1, 110.0),
+    ]
+    assert rows_of(delivery_delays(spark, tmp_path)) == [
+        (at(), "delivery", 3, 10.0, 490.0, 490.0),
+        (at(), "handling", 2, 1.0, 80.0, 80.0),
+    ]
+    causes = rows_of(redelivery_causes(spark, tmp_path))
+    assert causes == [(False, False, 1, 60.0), (True, True, 1, 900.0)]
+
+
+def test_a_delivery_log_takes_the_place_of_the_order_of_rows(spark, tmp_path):
+    store(tmp_path, "ride_deliveries", sorted(DELIVERY_LOG, key=lambda row: row[1]))
+    disorder = delivery_disorder(spark, tmp_path, [19, 20], "ride_deliveries")
+    assert rows_of(disorder, "lateness_seconds", "at_risk") == [(19, 1), (20, 0)]
+    late = late_delivery_report(spark, tmp_path, 20, "ride_deliveries")
+    assert rows_of(late, "message_id", "seconds_late", "fired_count") == [("held", 10.0, 1)]
