@@ -3,7 +3,7 @@
 Nothing else in the library depends on this package. Unless its docstring says otherwise, every
 operator treats odd input in the same way:
 
-- A row without an id is left out. Of rows that share an id, the one with the greatest values counts.
+- A row without an id is left out. Of rows that share an id, the greatest counts.
 - A null text is an empty text. Texts of any length are processed whole.
 - An empty table gives an empty result with the usual columns.
 - Other columns are ignored, whatever their names. Those named in `carry` are passed through,

@@ -41,7 +41,7 @@ def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[Bin]:
 
 
 def fewest_possible_bins(sizes: Sequence[int], capacity: int) -> int:
-    """A lower bound: the room beside large items is wasted unless small enough items can fill it."""
+    """A lower bound: the room beside large items is wasted unless small items can fill it."""
     counts = np.bincount(sizes, minlength=capacity + 1)
     small = np.arange((capacity + 1) // 2)
     waste = np.cumsum(small * (counts[capacity - small] - counts[small])).max()

@@ -58,12 +58,12 @@ def format_conversations(
     on in another row at each multiple of `max_turns`. Null roles alternate as user and assistant.
     """
     by_turn = F.when(F.col("turn") % 2 == 0, "user").otherwise("assistant")
-    role = F.coalesce("role", by_turn).alias("role")
+    message = F.struct("turn", "message_id", F.coalesce("role", by_turn).alias("role"), "text")
     parts = linked.groupBy("conversation_id", "thread_id", F.expr(f"turn div {max_turns}")).agg(
         F.min("turn").alias("first_turn"),
         F.min_by("parent_id", "turn").alias("replies_to"),
         F.count("*").alias("n_turns"),
-        F.sort_array(F.collect_list(F.struct("turn", "message_id", role, "text"))).alias("messages"),
+        F.sort_array(F.collect_list(message)).alias("messages"),
     )
     turns = F.transform("messages", lambda turn: F.format_string(turn_format, turn.role, turn.text))
     names = "conversation_id", "thread_id", "first_turn", "replies_to", "n_turns", "messages"
@@ -97,9 +97,8 @@ def _pieces(messages: DataFrame) -> DataFrame:
 
     def pieces_of(passage: Column) -> Column:
         texts = F.array_union(passage.lines, F.array(F.array_join(passage.lines, "")))
-        return F.transform(
-            texts, lambda text: piece(F.xxhash64(text), passage.level > 0, passage.level, F.length(text))
-        )
+        level = passage.level
+        return F.transform(texts, lambda t: piece(F.xxhash64(t), level > 0, level, F.length(t)))
 
     def whole(level: int) -> Column:
         chosen = F.filter("passages", lambda passage: passage.level == level)

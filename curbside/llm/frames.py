@@ -44,7 +44,12 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
 
 
 def total_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], stretch: Column
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: Column,
 ) -> DataFrame:
     """Add the sum of `value` over the earlier rows of the same keys, which must not be null.
 

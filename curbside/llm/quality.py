@@ -96,7 +96,8 @@ class _HashedLines:
         self.worded = np.flatnonzero(np.diff(self.words.offsets))
         self.owners = self.lines.owners[self.worded]
         normal = pc.replace_substring_regex(pc.utf8_lower(self.words.vocabulary), "[0-9]+", "0")
-        hashes = arrays.sequence_hashes(hash_strings(normal)[self.words.numbers], self.words.offsets)
+        word_hashes = hash_strings(normal)[self.words.numbers]
+        hashes = arrays.sequence_hashes(word_hashes, self.words.offsets)
         hosts = tasks.numbers(batch, "_host").view(np.uint64)[self.owners]
         self.keys = arrays.scramble(arrays.extend_hash(hosts, hashes[self.worded]))
 

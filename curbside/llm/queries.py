@@ -36,7 +36,9 @@ def source_weight() -> Column:
     return F.lit(list(SOURCE_WEIGHTS))[F.col("source_number") % len(SOURCE_WEIGHTS)]
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its ids' CRC."""
     docs = read_dataset(spark, data_dir, "documents")
     pieces = pack_documents(docs, word_tokenization(tokenizer_dir))

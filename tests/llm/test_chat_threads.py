@@ -48,7 +48,7 @@ def test_a_random_forest_of_fully_quoted_replies_is_rebuilt(spark, as_if_huge):
 def test_quotes_may_be_rewrapped_trimmed_ambiguous_or_of_lost_messages(spark):
     texts = {
         1: "Shall we meet at the old mill\non Friday?\n\nBring the maps.",
-        2: "> shall we meet\r\n> at the old mill on Friday\r\nYes.\r\n > Bring the maps!\r\nI will.",
+        2: "> shall we meet\r\n> at the old mill on Friday\r\nYes.\r\n > Bring the maps!\r\nSure.",
         3: ">on Friday?\nThanks",
         4: "Is the bridge open?",
         5: "> Is the bridge open?\nThanks",
@@ -65,7 +65,7 @@ def test_quotes_may_be_rewrapped_trimmed_ambiguous_or_of_lost_messages(spark):
     found = by_id(link(spark, texts), "parent_id", "text")
     parents = {own: parent for own, (parent, _) in found.items() if parent}
     assert parents == {2: 1, 3: 1, 5: 4, 6: 3, 7: 5, 9: 4, 12: 4}
-    assert [found[own][1] for own in (1, 2, 12, 13)] == [texts[1], "Yes.\nI will.", "", ""]
+    assert [found[own][1] for own in (1, 2, 12, 13)] == [texts[1], "Yes.\nSure.", "", ""]
     assert found[14][1] == texts[14]
 
 

@@ -24,7 +24,8 @@ def exact_scores(training: list[str], texts: dict, order: int, smoothing: Smooth
         tokens = [None] * (order - 1) + re.findall(WORD, text) + [""]
         return zip(*(tokens[shift:] for shift in range(order)))
 
-    counts = Counter(gram[cut:] for text in training for gram in ngrams(text) for cut in range(order))
+    longest = [gram for text in training for gram in ngrams(text)]
+    counts = Counter(gram[cut:] for gram in longest for cut in range(order))
     contexts = Counter()
     for gram, count in counts.items():
         contexts[gram[:-1]] += count

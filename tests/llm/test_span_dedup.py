@@ -31,7 +31,7 @@ def brute_force(texts: dict[int, str]) -> dict[int, tuple]:
                     removed.update(range(first, end) if span in seen else ())
                     seen.add(span)
                     break
-        kept = [word for n, sentence in enumerate(sentences) if n not in removed for word in sentence]
+        kept = [word for n, words in enumerate(sentences) if n not in removed for word in words]
         results[doc_id] = kept, len(sentences), len(removed), sum(map(len, sentences)) - len(kept)
     return results
 
