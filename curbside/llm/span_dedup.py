@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays, tasks
-from curbside.llm.frames import documents, lookup_table
+from curbside.llm.frames import documents
 from curbside.llm.text import Words, first_in_text
 from curbside.sources.workspace import materialize
 
@@ -57,7 +57,8 @@ def dedup_spans(docs: DataFrame, spans: Spans = Spans(), carry: Sequence[str] =
     found = tasks.map_texts(docs.select("doc_id", "text"), partial(_hash_spans, spans), schema)
     found = materialize(found, "spans")
     firsts = found.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
-    firsts = lookup_table(firsts.where("uses > 1").drop("uses"), "firsts")
+    # Behind a plain scan, adaptive execution can split the join of a very common span.
+    firsts = materialize(firsts.where("uses > 1").drop("uses"), "firsts")
     repeats = found.join(firsts, "span").where("doc_id != first OR NOT is_first_in_text")
     repeats = repeats.groupBy("doc_id").agg(F.collect_list("sentence").alias("_repeats"))
 
