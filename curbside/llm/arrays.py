@@ -30,6 +30,17 @@ def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(cells) >> 32).view(np.int64)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """`argsort` for hashes, several times faster: their positions are sorted along in the low bits."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    ordered = hashes[order]
+    is_sorted = (ordered[:-1] <= ordered[1:]).all()
+    return order if is_sorted else order[np.argsort(ordered, kind="stable")]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where sequences of these lengths start, followed by the end of the last."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

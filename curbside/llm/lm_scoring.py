@@ -26,7 +26,8 @@ _BOUNDARY = "\n"
 # The lowest bit of a key is set for single tokens and clear for longer n-grams.
 _IS_TOKEN = np.uint64(1)
 
-_ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
+# A shard answers with the filter's level in the lowest byte, and a token's exact count above it.
+_LEVEL_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class LanguageModel:
         add_one_total = self.train_tokens + self.distinct_tokens + 1
         inquiry = partial(_inquire, self.order, add_one_total, smoothing)
         schema = "n_tokens long, n_known long, base_score double, score double"
-        return self.table.probe(documents(docs), inquiry, _ANSWER, schema)
+        return self.table.probe(documents(docs), inquiry, np.int64, schema)
 
 
 def train_language_model(docs: DataFrame, order: int = 2) -> LanguageModel:
@@ -92,9 +93,8 @@ class _ModelShard:
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         keys = short_keys(keys)
         tokens = np.flatnonzero(keys & _IS_TOKEN)
-        answers = np.zeros(len(keys), _ANSWER)
-        answers["level"] = self._filter.lookup(keys)
-        answers["count"][tokens] = self._token_counts.lookup(keys[tokens])
+        answers = self._filter.lookup(keys).astype(np.int64)
+        answers[tokens] |= self._token_counts.lookup(keys[tokens]) << _LEVEL_BITS
         return answers
 
 
@@ -123,8 +123,8 @@ def _inquire(order: int, add_one_total: int, smoothing: Smoothing, batch: pa.Rec
 
     def conclude(answers: np.ndarray) -> tasks.Columns:
         answers = answers.reshape(order, -1)
-        exact = answers["count"][0]
-        estimates = TYPICAL_COUNTS[answers["level"]]
+        exact = answers[0] >> _LEVEL_BITS
+        estimates = TYPICAL_COUNTS[answers.astype(np.uint8)]
         chances = _interpolate(estimates, offsets, add_one_total, smoothing)
         return {
             "n_tokens": np.diff(offsets),

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from curbside.llm import arrays, tasks
 from curbside.llm.tasks import Columns
+from curbside.sessions import fixed_partitions
 from curbside.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -91,8 +92,12 @@ class ShardedTable:
         # A row of nulls for each shard has those without entries built too.
         every_shard = entries.sparkSession.range(n_shards, numPartitions=1).toDF("shard")
         entries = entries.unionByName(every_shard, allowMissingColumns=True)
+        # Hashing so few groups would give some tasks many shards and others none.
+        width = min(n_shards, fixed_partitions(entries.sparkSession))
+        entries = entries.withColumn("shard", F.col("shard").cast("int"))
+        entries = entries.repartitionById(width, "shard")
         summed = ("bytes", *totals)
-        schema = "shard long, content binary, " + ", ".join(f"{name} long" for name in summed)
+        schema = "shard int, content binary, " + ", ".join(f"{name} long" for name in summed)
         rows = materialize(tasks.map_groups(entries, ["shard"], build_shard, schema), "shards")
         n_bytes, *sums = rows.agg(*map(F.sum, summed)).first()
         return cls(rows.select("shard", "content"), n_shards, n_bytes, dict(zip(totals, sums)))
@@ -106,8 +111,11 @@ class ShardedTable:
 
         def inquire(batch: pa.RecordBatch, lookup: Callable[[np.ndarray], np.ndarray]) -> Columns:
             keys, conclude = inquiry(batch)
-            distinct, positions = np.unique(keys, return_inverse=True)
-            return tasks.columns_of(batch) | conclude(lookup(distinct)[positions])
+            order = arrays.hash_order(keys)
+            runs = arrays.run_offsets(arrays.run_starts(keys := keys[order]))
+            answers = np.empty(len(keys), answer_type)
+            answers[order] = np.repeat(lookup(keys[runs[:-1]]), np.diff(runs))
+            return tasks.columns_of(batch) | conclude(answers)
 
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             return self._probe_broadcast(docs, inquire, answer_type, result)
@@ -188,7 +196,7 @@ def _merge_counts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     short, _ = arrays.unpack(rows["keys"], _SHORT_KEY)
     counts, _ = arrays.unpack(rows["counts"], np.uint32)
     keys = short["high"].astype(np.uint64) << 32 | short["low"]
-    order = np.argsort(keys)
+    order = arrays.hash_order(keys << 64 - 8 * _SHORT_KEY.itemsize)
     keys = keys[order]
     runs = arrays.run_offsets(arrays.run_starts(keys))
     return keys[runs[:-1]], arrays.sums(counts[order], runs)

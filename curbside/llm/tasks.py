@@ -18,6 +18,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | Sequence]
 # Arrays with an entry per word take some twenty times the text's own size.
 BATCH_BYTES = 2 << 20
 
+_TRANSFER_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 8 << 20
+
 
 class Output:
     """The columns that a step returns, on the driver and in its tasks."""
@@ -41,7 +44,13 @@ def map_partitions(
     step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str | StructType,
 ) -> DataFrame:
-    """Stream the batches of each partition through `step`."""
+    """Stream the batches of each partition through `step`.
+
+    Spark's default batches of ten thousand texts are buffered several times on their way. So unless
+    the session limits their size itself, it is given a limit, which stays for the lazy result.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_BYTES_SETTING, _TRANSFER_BYTES)
     output = Output(rows.sparkSession, schema)
     return rows.mapInArrow(lambda batches: map(output.batch, step(batches)), output.schema)
 

@@ -51,6 +51,13 @@ def test_packed_sequences_unpack_also_from_a_slice(sequences):
     assert arrays.sums(values, offsets).tolist() == [sum(sequence) for sequence in sequences[1:]]
 
 
+@repeatable
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)))
+def test_the_order_of_hashes_is_that_of_a_stable_sort(values):
+    hashes = np.array(values, np.uint64)
+    assert np.array_equal(arrays.hash_order(hashes), np.argsort(hashes, kind="stable"))
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 63, 64, 65, 100_000])
 def test_a_minimal_perfect_hash_numbers_its_keys_without_gaps(count):
     keys = keys_of(count)
