@@ -29,6 +29,7 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w-]+(\.\d)?)?(\.(txt|md|rst|lesser))?$"
 
 _WORD = re.compile(r"[^\W_]+")
+_LONG_WORD = 6
 
 
 def scan_licenses(
@@ -102,7 +103,8 @@ def _inherited(found: DataFrame) -> DataFrame:
 class TemplateIndex:
     """An inverted index of the templates' unit TF-IDF vectors, over words and word pairs.
 
-    Document frequencies are those among the licences, so what tells them apart weighs most.
+    Document frequencies are those among the licences, so what tells them apart weighs most. Every
+    match contains `anchor_pattern`, which sifts out nearly all other text in one fast scan.
     """
 
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float):
@@ -125,8 +127,8 @@ class TemplateIndex:
 
     def vector(self, text: str) -> dict[tuple[str, ...], float]:
         """A text's unit vector. A term that no template has, such as a name, has the least IDF."""
-        counts = Counter(_terms(text))
-        weights = {term: count * self._idf.get(term, 1.0) for term, count in counts.items()}
+        counts = Counter(_terms(text)).items()
+        weights = {term: (1 + math.log(count)) * self._idf.get(term, 1.0) for term, count in counts}
         norm = math.hypot(*weights.values())
         return {term: weight / norm for term, weight in weights.items()}
 
@@ -141,12 +143,22 @@ class TemplateIndex:
         return (self._licenses[best], cosines[best]) if cosines[best] >= self._threshold else None
 
     def _anchors(self, vector: dict[tuple[str, ...], float]) -> Iterator[str]:
-        """The longest words of a template, until a text with none of them cannot match it."""
-        for word in sorted({term[0] for term in vector}, key=lambda word: (-len(word), word)):
-            if math.hypot(*vector.values()) < self._threshold - 1e-9:
+        """Patterns for so many of a template's terms that a text without them cannot match it.
+
+        Long words come first and then the rarest pairs, since both are seldom in other text.
+        """
+
+        def commonness(term: tuple[str, ...]) -> tuple:
+            rarity = sum(self._idf[word,] * len(word) for word in term)
+            return max(map(len, term)) < _LONG_WORD, -len(term), -rarity
+
+        rest = 1.0
+        for term in sorted(vector, key=commonness):
+            if rest < self._threshold**2 - 1e-6:
                 return
-            vector = {term: weight for term, weight in vector.items() if word not in term}
-            yield word
+            rest -= vector[term] ** 2
+            longest = max(term, key=len)
+            yield longest if len(longest) >= _LONG_WORD else "[^a-z0-9]+".join(term)
 
 
 def _terms(text: str) -> list[tuple[str, ...]]:
