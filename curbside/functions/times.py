@@ -44,7 +44,7 @@ def period_time(index: Column, length: int) -> Column:
     return F.timestamp_micros(index.cast("long") * length)
 
 
-def floor_time(time: Column | str, length: int) -> Column:
+def floor_time(time: Column | str, length: Column | int) -> Column:
     """The start of the epoch-aligned period of `length` that holds `time`."""
     micros = F.unix_micros(time)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length)))

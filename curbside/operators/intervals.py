@@ -85,7 +85,7 @@ def totals_by_period(periods: DataFrame, points: DataFrame) -> DataFrame:
     hour = floor_time("_time", HOUR)
     share = F.when(is_point, F.col("_amount")).otherwise(-F.col("_change") * so_far)
     return (
-        _sweep(periods, points, _common_grid(periods))
+        _sweep(periods, points)
         .where(~is_point | (F.col("_depth") == 0))
         .groupBy(
             "series",
@@ -102,7 +102,6 @@ def gaps_between_periods(periods: DataFrame, points: DataFrame) -> DataFrame:
     `periods` has `series`, `window_start` and `window_end`; `points` has `series`, `time` and
     `amount`. The result has `series`, `gap_start`, `gap_end` and the total `amount` in the gap.
     """
-    grid = _common_grid(periods)
     # A period just outside each end of the series closes gaps there that an empty period leaves.
     earliest, latest = F.col("earliest"), F.col("latest")
     bookends = (
@@ -111,7 +110,7 @@ def gaps_between_periods(periods: DataFrame, points: DataFrame) -> DataFrame:
         .where(earliest < latest)
         .select(
             "series",
-            F.stack(F.lit(2), shifted(earliest, -grid), earliest, latest, shifted(latest, grid)),
+            F.stack(F.lit(2), shifted(earliest, -HOUR), earliest, latest, shifted(latest, HOUR)),
         )
     )
     covering = (
@@ -119,7 +118,7 @@ def gaps_between_periods(periods: DataFrame, points: DataFrame) -> DataFrame:
         .where("window_start < window_end")
         .union(bookends)
     )
-    swept = _sweep(covering.withColumn("stored", F.lit(0)), points, grid)
+    swept = _sweep(covering.withColumn("stored", F.lit(0)), points)
 
     kind, depth = F.col("_kind"), F.col("_depth")
     opens = (kind == _OPENS).cast("int")
@@ -137,14 +136,18 @@ def gaps_between_periods(periods: DataFrame, points: DataFrame) -> DataFrame:
     )
 
 
-def _common_grid(periods: DataFrame) -> int:
-    """The coarsest grid that holds all bounds, so that no period ends inside one of its steps."""
-    start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
-    fitting = [F.when((start % grid == 0) & (end % grid == 0), grid) for grid in _GRIDS]
-    return periods.agg(F.min(F.coalesce(*fitting))).first()[0] or _GRIDS[0]
+def _hourly_grids(periods: DataFrame) -> DataFrame:
+    """For each `_hour` that a bound cuts, the coarsest `_grid` on which all of its bounds lie.
+
+    So one odd bound costs the finer steps of only its own hour.
+    """
+    bounds = periods.select(F.explode(F.array("window_start", "window_end")).alias("bound"))
+    fitting = [F.when(F.unix_micros("bound") % grid == 0, grid) for grid in _GRIDS]
+    hours = bounds.groupBy(period_index("bound", HOUR).alias("_hour"))
+    return hours.agg(F.min(F.coalesce(*fitting)).alias("_grid")).where(F.col("_grid") < HOUR)
 
 
-def _sweep(periods: DataFrame, points: DataFrame, grid: int) -> DataFrame:
+def _sweep(periods: DataFrame, points: DataFrame) -> DataFrame:
     """Each series' bounds and grid steps in time order, with running sums of the points' amounts
     (`_amount_so_far`), of the periods opened (`_opened`) and of those still open (`_depth`)."""
     covers = (F.col("window_start") < F.col("window_end")).cast("int")
@@ -160,9 +163,13 @@ def _sweep(periods: DataFrame, points: DataFrame, grid: int) -> DataFrame:
         .agg(wide_sum("stored").alias("_stored"))
         .select("*", F.inline(both), widened(F.lit(0)).alias("_amount"))
     )
+    # Stored, the grids have a known size, by which Spark broadcasts them.
+    grids = materialize(_hourly_grids(periods), "grids")
+    finest = grids.agg(F.min("_grid")).first()[0] or HOUR
     steps = (
         points.where("time IS NOT NULL")
-        .groupBy("series", floor_time("time", grid).alias("_time"))
+        .join(grids, period_index("time", HOUR) == F.col("_hour"), "left")
+        .groupBy("series", floor_time("time", F.coalesce("_grid", F.lit(HOUR))).alias("_time"))
         .agg(wide_sum("amount").alias("_amount"))
         .withColumns({"_kind": F.lit(_POINTS), "_change": F.lit(0)})
     )
@@ -173,5 +180,5 @@ def _sweep(periods: DataFrame, points: DataFrame, grid: int) -> DataFrame:
         {"_amount_so_far": F.col("_amount"), "_opened": (change > 0).cast("int"), "_depth": change},
         keys=["series"],
         order=["_time", "_kind"],
-        block=period_index("_time", grid * _GRID_STEPS_PER_BLOCK),
+        block=period_index("_time", finest * _GRID_STEPS_PER_BLOCK),
     )
