@@ -3,7 +3,8 @@
 Spark's own windows move their watermark only between micro-batches, and drop late rows without
 saying which. Here each batch's messages are stamped with the clock as it stood on their arrival,
 and kept in the checkpoint as a segment. A window that closes is counted from its segments in one
-batch aggregation. A segment is removed once its last window has closed.
+batch aggregation. Segments are merged now and then, so that a window never has many of them, and
+removed once their last window has closed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from curbside.streaming.checkpoints import END_OF_STREAM_MICROS, Checkpoint
 
 ROWS_PER_FILE = 100_000
 
+# Every 16th segment takes in the 15 before it, every 256th the 255 before it, and so on.
+SEGMENTS_PER_MERGE = 16
+
 # So long that only the end of the stream, and no message, closes a window.
 _ENDLESS_HOLD = END_OF_STREAM_MICROS // 2
 
@@ -73,36 +77,39 @@ class WindowCloser:
         self._hold = _ENDLESS_HOLD if hold_seconds is None else hold_seconds * SECOND
         self._columns, self._store, self._late = columns, store, late
         self._folder = checkpoint.folder / "segments"
-        self._segments = [_Segment.at(self._folder / name) for name in self._folder.names("[0-9]*")]
+        self._segments: list[_Segment] = []
+        for name in self._folder.names("[0-9]*"):
+            self._add(_Segment.at(self._folder / name))
 
     def advance(self, batch: DataFrame, write_id: str) -> None:
         """Take in a cached batch of `take_messages` with beats, once per `write_id`."""
-        last = self._segments[-1] if self._segments else None
-        if last and last.write_id == write_id:
-            return
-        before = last.clock if last else -END_OF_STREAM_MICROS
         published = F.unix_micros("publish_time")
         kept = F.when(~F.col("is_beat"), published)
         count, oldest, newest = batch.agg(F.count(kept), F.min(kept), F.max(published)).first()
+        last = self._segments[-1] if self._segments else None
+        if last and last.write_id == write_id:
+            return
+        number, before = (last.number + 1, last.clock) if last else (0, -END_OF_STREAM_MICROS)
         clock = before if newest is None else max(before, newest)
         closed_before, closed = self._last_closed_end(before), self._last_closed_end(clock)
         may_be_late = count > 0 and oldest < closed
+        stamped, draft = self._stamped(batch, before, count, may_be_late), self._folder.make_draft()
+
+        def read(segments: Sequence[_Segment], *others: Location) -> DataFrame:
+            paths = map(str, (*(segment.folder for segment in segments), *others))
+            return batch.sparkSession.read.schema(stamped.schema).parquet(*paths)
 
-        draft = self._folder.make_draft()
-        stamped = self._stamped(batch, before, count, may_be_late)
-        reader = batch.sparkSession.read.schema(stamped.schema)
         if count:
             stamped.write.parquet(str(draft), "append")
         if may_be_late:
-            self._late.append(self._stragglers(reader.parquet(str(draft))), write_id)
-        if closed > closed_before and (may_be_late or self._segments):
-            end, folders = F.unix_micros("window.end"), [part.folder for part in self._segments]
+            self._late.append(self._stragglers(read([], draft)), write_id)
+        if closed > closed_before and (may_be_late or last):
+            end = F.unix_micros("window.end")
             counted = end.between(closed_before + 1, closed) & (F.col("clock") < end + self._hold)
-            self._store(reader.parquet(*map(str, [*folders, draft])), counted, write_id)
-
-        name = f"{last.number + 1 if last else 0:012d}_{clock}_{write_id}"
-        self._segments.append(_Segment.at(draft.publish_as(name)))
-        self._release(open_from=closed + self._step - self._length)
+            self._store(read(self._segments, draft), counted, write_id)
+        if merged := self._merged_into(number):
+            read(merged).write.parquet(str(draft), "append")
+        self._add(_Segment.at(draft.publish_as(f"{number:012d}_{clock}_{write_id}")))
 
     def _last_closed_end(self, clock: int) -> int:
         if self._hold == _ENDLESS_HOLD and clock < END_OF_STREAM_MICROS:
@@ -128,8 +135,18 @@ class WindowCloser:
             F.timestamp_micros("clock").alias("clock_at_delivery"),
         )
 
-    def _release(self, open_from: int) -> None:
-        """Forget the segments of closed windows, and remove those that this run wrote."""
-        while len(self._segments) > 1 and self._segments[0].clock < open_from:
-            if isinstance(folder := self._segments.pop(0).folder, OwnedFolder):
-                folder.remove()
+    def _merged_into(self, number: int) -> list[_Segment]:
+        span = 1
+        while (number + 1) % (span * SEGMENTS_PER_MERGE) == 0:
+            span *= SEGMENTS_PER_MERGE
+        return [segment for segment in self._segments if segment.number > number - span]
+
+    def _add(self, newest: _Segment) -> None:
+        """Forget the segments that are merged or closed, and remove those that this run wrote."""
+        open_from = self._last_closed_end(newest.clock) + self._step - self._length
+        merged = self._merged_into(newest.number)
+        for segment in [old for old in self._segments if old in merged or old.clock < open_from]:
+            self._segments.remove(segment)
+            if isinstance(segment.folder, OwnedFolder):
+                segment.folder.remove()
+        self._segments.append(newest)

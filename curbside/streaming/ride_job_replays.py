@@ -89,7 +89,10 @@ def append_to_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and totals per day, by plain SQL, after a run into named copies of the three tables."""
+    """Rows and totals per day, by plain SQL, after a run into named copies of the three tables.
+
+    The copies are in a new database of the session's catalog, whose files are scratch space.
+    """
     folder, database = scratch_folder(spark, "database"), f"rides_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=folder.qualified())
     names = {table: f"{database}.{table}" for table in RESULT_TABLES}

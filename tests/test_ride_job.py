@@ -18,6 +18,7 @@ from curbside.sources.datasets import read_dataset
 from curbside.sources.subscriptions import FileSubscription
 from curbside.sources.tables import Table, TableError
 from curbside.sources.warehouse import Warehouse
+from curbside.streaming import closing
 from curbside.streaming.checkpoints import CheckpointError
 from curbside.streaming.drills import monitoring_drill, purge_drill, restart_drill, timing_drill
 from curbside.streaming.health import subscription_health
@@ -259,6 +260,19 @@ def test_overlapping_windows_close_one_by_one_and_free_their_segments(run, inbox
     assert len((run.checkpoint.folder / "segments").names()) == 2
 
 
+def test_merged_segments_count_once_also_after_a_restart(run, inbox, warehouse, monkeypatch):
+    monkeypatch.setattr(closing, "SEGMENTS_PER_MERGE", 2)
+    file_by_file = replace(run, subscription=FileSubscription(str(inbox), batch_limit=1))
+    for numbers in (range(3), range(3, 5)):
+        for number in numbers:
+            add_file(inbox, [message(f"m{number}", at(minutes=number))])
+        run_ride_job(file_by_file, warehouse)
+    kept = [int(name.partition("_")[0]) for name in (run.checkpoint.folder / "segments").names()]
+    assert kept == [1, 2, 3, 4]
+    run_ride_job(finishing(run), warehouse)
+    assert counts(warehouse) == [(at(), 5)]
+
+
 def test_a_purge_between_runs_skips_only_the_backlog(spark):
     deliveries = logged(
         [
