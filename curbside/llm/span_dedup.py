@@ -20,8 +20,8 @@ from curbside.llm.frames import documents
 from curbside.llm.text import Words, first_in_text
 from curbside.sources.workspace import materialize
 
-# A word that ends a sentence: a final mark, and then perhaps closing quotes or brackets.
-_LAST_WORD = r"""[.!?…。！？]["'”’»)\]]*$"""
+# A word that ends a sentence: a final mark, and then perhaps closing quotes, brackets or markup.
+_LAST_WORD = r"[.!?…。！？][^\pL\pN]*$"
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,9 @@ class _Sentences:
         self.word_starts = np.flatnonzero(in_word & ~joined[:-1])
         self.word_ends = np.flatnonzero(in_word & ~joined[1:]) + 1
 
+        line_feeds = np.flatnonzero(self.bytes == 0x0A)
         self.begins_line = np.zeros(len(self.word_starts) + 1, bool)
-        self.begins_line[np.searchsorted(self.word_starts, np.flatnonzero(self.bytes == 0x0A))] = True
+        self.begins_line[np.searchsorted(self.word_starts, line_feeds)] = True
         self.begins_line[self.words.offsets] = True
         is_last = pc.match_substring_regex(self.words.vocabulary, _LAST_WORD)
         follows_last = np.append(True, is_last.to_numpy(zero_copy_only=False)[self.words.numbers])
@@ -95,7 +96,7 @@ class _Sentences:
         def having(words: int) -> np.ndarray:
             return np.searchsorted(self.word_offsets, self.word_offsets[firsts] + words)
 
-        return np.clip(firsts + spans.sentences, having(spans.min_words), having(spans.enough_words))
+        return (firsts + spans.sentences).clip(having(spans.min_words), having(spans.enough_words))
 
     def without(self, removed: np.ndarray) -> pa.Array:
         """The texts without the marked sentences.

@@ -14,7 +14,7 @@ def sentences_of(text: str) -> list[list[str]]:
         sentences.append([])
         for word in re.findall(WORD, line):
             sentences[-1].append(word)
-            if word.rstrip("\"'”’»)]").endswith(tuple(".!?…。！？")):
+            if re.search(r"[.!?…。！？][\W_]*$", word):
                 sentences.append([])
     return [sentence for sentence in sentences if sentence]
 
@@ -52,7 +52,7 @@ def test_what_stays_keeps_its_spacing_and_line_breaks(spark):
         1: "A b. C d!",
         2: " Own. a B.\nc  d! More.\n",
         3: "Three. A b. C d!\n\nNext line.",
-        4: "Four.\nA b. C d!\nNext line.",
+        4: "Four.\nA b. C d!\nOther line.",
         5: "Five.\n A b. C d!\n",
         6: "A b. C d! Own.",
         7: " A b. C d! ",
@@ -62,7 +62,7 @@ def test_what_stays_keeps_its_spacing_and_line_breaks(spark):
     assert by_id(dedup_spans(corpus(spark, texts), Spans(2, 4, 10)), "text") == texts | {
         2: " Own. More.\n",
         3: "Three.\n\nNext line.",
-        4: "Four.\nNext line.",
+        4: "Four.\nOther line.",
         5: "Five.",
         6: "Own.",
         7: "",
