@@ -191,12 +191,13 @@ def _slide_window(search: ProjectionSearch, batches):
 def _count_links(distinct: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """`node`, `root` and how many `others` with a different vector it links with.
 
-    Vectors within half the linking angle of their root are the core. By the triangle inequality
-    they all link with each other, so only pairs with a vector outside it are computed.
+    A component's centre is a random member, which most likely lies in its densest part. Vectors
+    within half the linking angle of it are the core. By the triangle inequality they all link with
+    each other, so only pairs with a vector outside the core are computed.
     """
     nodes = classes.union(classes.select("root", "root").distinct())
     members = distinct.drop("digest").join(nodes, "node")
-    centres = members.where("node = root").select("root", F.col("embedding").alias("centre"))
+    centres = members.groupBy("root").agg(F.min_by("embedding", F.xxhash64("node")).alias("centre"))
     members = members.join(materialize(centres, "centres"), "root")
     core_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
 
