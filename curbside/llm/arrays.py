@@ -31,7 +31,7 @@ def cell_of(hashes: np.ndarray, cells: int) -> np.ndarray:
 
 
 def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """`argsort` for hashes, several times faster: their positions are sorted along in the low bits."""
+    """`argsort` for hashes, several times faster: positions are sorted along in the low bits."""
     low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
     tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()

@@ -15,7 +15,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import tasks
@@ -54,7 +54,8 @@ def scan_licenses(
         raise ValueError("there must be templates, and the threshold must be in (0, 1]")
     files = documents(files, F.col("repo").cast("string"), F.col("path").cast("string"))
     scan = partial(_scan, TemplateIndex(templates, threshold))
-    found = tasks.map_texts(files, scan, tasks.replacing_text(files, "own array<string>, best double"))
+    schema = tasks.replacing_text(files, "own array<string>, best double")
+    found = tasks.map_texts(files, scan, schema)
 
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     directory = F.regexp_replace(F.array_join(steps, "/"), r"/?[^/]*\z", "")
@@ -78,7 +79,7 @@ def scan_licenses(
     )
 
 
-def _place(directory: str):
+def _place(directory: str) -> Column:
     """The join key of a directory. As a struct it also matches where the repository is null."""
     return F.struct("repo", F.col(directory).alias("directory"))
 
@@ -91,8 +92,8 @@ def _inherited(found: DataFrame) -> DataFrame:
     )
     places = found.where("directory IS NOT NULL").select("repo", "directory").distinct()
     depths = F.sequence(F.lit(0), F.regexp_count("directory", F.lit("[^/]+")))
-    ancestors = places.withColumn("depth", F.explode(depths))
-    ancestors = ancestors.withColumn("license_dir", F.expr("substring_index(directory, '/', depth)"))
+    ancestor = F.expr("substring_index(directory, '/', depth)")
+    ancestors = places.withColumn("depth", F.explode(depths)).withColumn("license_dir", ancestor)
     ancestors = ancestors.withColumn("ancestor", _place("license_dir"))
     candidates = ancestors.join(lookup_table(licensed, "licensed"), "ancestor")
     nearest = F.max_by(F.struct("inherited", "inherited_score", "license_dir"), "depth")

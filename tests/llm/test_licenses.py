@@ -64,7 +64,7 @@ def test_headers_in_comments_are_told_from_their_close_relatives(spark):
     texts["Apache-2.0 AND MIT"] = f"{wording('MIT')}\n\n{prose(1, 9000)}\n\n{wording('Apache-2.0')}"
     texts["MPL-2.0"] = "int a;\n// SPDX-License-Identifier: MPL-2.0\nint b = a + some_other_thing;"
     texts[ALL_RIGHTS_RESERVED] = owner
-    texts[None] = "The driver showed a license.\n\nThis version is released in public."
+    texts[None] = "The pilot showed a license.\n\nThis version is released in public."
     files = spark.createDataFrame([(n, "r", "a.c", t) for n, t in enumerate(texts.values())], FILES)
     assert by_id(scan_licenses(files), "license") == dict(enumerate(texts))
 

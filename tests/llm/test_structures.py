@@ -94,7 +94,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(size, spread):
     rng, sampler, elements = np.random.default_rng(size), WeightedSampler(4000, 0), keys_of(size)
     one = rng.lognormal(size=size)
     other = one * rng.lognormal(sigma=spread, size=size) * (np.arange(size) % 7 > 0)
-    agreeing = sampler.sample(elements, one) == sampler.sample(elements[other > 0], other[other > 0])
+    kept = other > 0
+    agreeing = sampler.sample(elements, one) == sampler.sample(elements[kept], other[kept])
     jaccard = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agreeing.mean() == pytest.approx(jaccard, abs=0.03)
 
@@ -104,4 +105,4 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(size, spread):
 def test_spanning_links_lead_to_the_least_connected_node(links):
     nodes, roots = spanning_links(*np.array(links, np.int64).reshape(-1, 2).T)
     expected = components(range(-20, 21), links)
-    assert dict(zip(nodes, roots)) == {node: root for node, root in expected.items() if node != root}
+    assert dict(zip(nodes, roots)) == {own: root for own, root in expected.items() if own != root}
