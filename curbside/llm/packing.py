@@ -11,13 +11,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays, tasks
 from curbside.llm.bin_completion import complete_bins
 from curbside.llm.frames import lookup_table, texts_of
-from curbside.llm.tokens import shared_encoder
+from curbside.llm.tokens import Encoder, WordEncoder
 from curbside.sources.workspace import materialize
 
 
@@ -52,7 +53,11 @@ def pack_documents(
     if capacity < 1 or group_size < 1:
         raise ValueError("capacity and group_size must be positive")
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    pieces = tasks.map_texts(texts_of(docs), partial(_cut, tokenization, capacity), schema)
+    # A worker keeps its copy, and so the words that it has learnt, for just as long as this job.
+    encoder = (WordEncoder if tokenization.by_word else Encoder)(tokenization.path)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    cut = partial(_cut, shared, tokenization.end_id, capacity)
+    pieces = tasks.map_texts(texts_of(docs), cut, schema)
     pieces = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
 
     short = pieces.where(F.col("length") < capacity).select("piece_id", "doc_id", "length")
@@ -81,9 +86,9 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(tokenization: Tokenization, capacity: int, batch: pa.RecordBatch) -> tasks.Columns:
-    ids, offsets = shared_encoder(tokenization.path, tokenization.by_word).encode(batch["text"])
-    ids = np.insert(ids, offsets[1:], tokenization.end_id)
+def _cut(encoder: Broadcast, end_id: int, capacity: int, batch: pa.RecordBatch) -> tasks.Columns:
+    ids, offsets = encoder.value.encode(batch["text"])
+    ids = np.insert(ids, offsets[1:], end_id)
     sizes = np.diff(offsets) + 1
     piece_offsets = arrays.offsets_of(-(-sizes // capacity))
     owners, numbers = arrays.owners(piece_offsets), arrays.places(piece_offsets)

@@ -23,7 +23,7 @@ _TRANSFER_BYTES = 8 << 20
 
 
 class Output:
-    """The columns that a step returns, on the driver and in its tasks."""
+    """The columns that a step returns, as Spark and as Arrow declare them."""
 
     def __init__(self, spark: SparkSession, schema: str | StructType):
         ship_library(spark)
@@ -52,7 +52,12 @@ def map_partitions(
     if rows.sparkSession.conf.get(_TRANSFER_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(_TRANSFER_BYTES_SETTING, _TRANSFER_BYTES)
     output = Output(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(output.batch, step(batches)), output.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(output.batch, step(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, output.schema)
 
 
 def map_texts(
@@ -67,9 +72,14 @@ def map_groups(
 ) -> DataFrame:
     """Apply `step` to each group. The caller must have bounded the groups' size."""
     output = Output(rows.sparkSession, schema)
-    return rows.groupBy(*keys).applyInArrow(
-        lambda group: output.table(step(as_batch(group))), output.schema
-    )
+
+    def run(group: pa.Table) -> pa.Table:
+        result = output.table(step(as_batch(group)))
+        if group.get_total_buffer_size() > BATCH_BYTES:
+            _release_memory()
+        return result
+
+    return rows.groupBy(*keys).applyInArrow(run, output.schema)
 
 
 def replacing_text(docs: DataFrame, added: str) -> StructType:
@@ -112,3 +122,9 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 def numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """A column of numbers or booleans without nulls."""
     return batch[name].to_numpy(zero_copy_only=False)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both allocators would hold on to their greatest need."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

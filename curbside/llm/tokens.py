@@ -1,6 +1,4 @@
-"""Token ids for batches of texts, from a `tokenizers` file that every executor can open."""
-
-from functools import lru_cache
+"""Token ids for batches of texts, from a `tokenizers` file."""
 
 import numpy as np
 import pyarrow as pa
@@ -95,9 +93,3 @@ class WordEncoder(Encoder):
             if len(borders) == len(words) + 1:
                 return arrays.pack(np.delete(ids, borders), borders - np.arange(len(borders)))
         return self._one_by_one(words)
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(path: str, by_word: bool) -> Encoder:
-    """One encoder per worker process, so that its words outlast a task."""
-    return WordEncoder(path) if by_word else Encoder(path)
