@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from typing import Protocol
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from curbside.llm import arrays, tasks
 from curbside.llm.tasks import Columns
-from curbside.sessions import fixed_partitions
+from curbside.sessions import default_settings, fixed_partitions
 from curbside.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -33,6 +33,9 @@ KEYS_PER_SHARD = 2_000_000
 _SHORT_KEY = np.dtype([("low", "<u4"), ("high", "<u2")])
 _BYTES_PER_WORD = 6
 
+# Once the shards are stored, Spark may drop the large shuffle that built them.
+_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Shard(Protocol):
     """The structure that holds one range of keys."""
@@ -53,6 +56,7 @@ class ShardedTable:
     n_shards: int
     n_bytes: int
     totals: Mapping[str, int]
+    key_type: np.dtype = np.dtype(np.uint64)
 
     @classmethod
     def of_rows(cls, entries: DataFrame, build: Callable[[pa.RecordBatch], Shard]) -> ShardedTable:
@@ -79,7 +83,8 @@ class ShardedTable:
         n_shards = n_keys // KEYS_PER_SHARD + 1
         count = partial(_count_locally, keys_of, n_shards)
         counts = tasks.map_partitions(docs, count, "shard long, keys binary, counts binary")
-        return cls._build(counts, n_shards, lambda rows: build(*_merge_counts(rows)), totals)
+        table = cls._build(counts, n_shards, lambda rows: build(*_merge_counts(rows)), totals)
+        return replace(table, key_type=_SHORT_KEY)
 
     @classmethod
     def _build(cls, entries: DataFrame, n_shards: int, build, totals: Sequence[str]):
@@ -98,7 +103,8 @@ class ShardedTable:
         entries = entries.repartitionById(width, "shard")
         summed = ("bytes", *totals)
         schema = "shard int, content binary, " + ", ".join(f"{name} long" for name in summed)
-        rows = materialize(tasks.map_groups(entries, ["shard"], build_shard, schema), "shards")
+        with default_settings(entries.sparkSession, _EAGER_CLEANUP):
+            rows = materialize(tasks.map_groups(entries, ["shard"], build_shard, schema), "shards")
         n_bytes, *sums = rows.agg(*map(F.sum, summed)).first()
         return cls(rows.select("shard", "content"), n_shards, n_bytes, dict(zip(totals, sums)))
 
@@ -137,7 +143,8 @@ class ShardedTable:
 
     def _probe_routed(self, docs: DataFrame, inquiry, inquire, answer_type, result: StructType):
         """Blocks of documents ask for each of their keys once, so a frequent key is no hot key."""
-        n_shards, output = self.n_shards, tasks.Output(docs.sparkSession, result)
+        n_shards, key_type = self.n_shards, self.key_type
+        output = tasks.Output(docs.sparkSession, result)
         n_blocks = _text_bytes(docs) // tasks.BATCH_BYTES + 1
         blocks = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
 
@@ -146,7 +153,8 @@ class ShardedTable:
             keys = keys[arrays.run_starts(keys)]
             numbers, offsets = _split_by_shard(keys, n_shards)
             sender = np.full(len(numbers), block["_block"][0].as_py())
-            return {"sender": sender, "shard": numbers, "content": arrays.pack(keys, offsets)}
+            content = _pack_keys(keys, offsets, key_type)
+            return {"sender": sender, "shard": numbers, "content": content}
 
         def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
             answers, _ = arrays.unpack(replies.sort_by("shard")["content"], answer_type)
@@ -156,7 +164,7 @@ class ShardedTable:
         requests = tasks.map_groups(blocks, ["_block"], ask, schema)
         queue = requests.unionByName(self.rows, allowMissingColumns=True).repartition("shard")
         queue = queue.sortWithinPartitions("shard", F.asc_nulls_first("sender"))
-        replies = tasks.map_partitions(queue, _reply, schema)
+        replies = tasks.map_partitions(queue, partial(_reply, key_type), schema)
         paired = blocks.groupBy("_block").cogroup(replies.groupBy("sender"))
         return paired.applyInArrow(conclude, output.schema)
 
@@ -177,32 +185,44 @@ def _split_by_shard(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray,
     return numbers[offsets[:-1]], offsets
 
 
+def _pack_keys(keys: np.ndarray, offsets: np.ndarray, key_type: np.dtype) -> pa.BinaryArray:
+    if key_type != _SHORT_KEY:
+        return arrays.pack(keys, offsets)
+    short = np.empty(len(keys), _SHORT_KEY)
+    short["low"], short["high"] = keys, keys >> 32
+    return arrays.pack(short, offsets)
+
+
+def _unpack_keys(column: pa.Array, key_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    keys, offsets = arrays.unpack(column, key_type)
+    if key_type == _SHORT_KEY:
+        keys = keys["high"].astype(np.uint64) << 32 | keys["low"]
+    return keys, offsets
+
+
 def _count_locally(keys_of, n_shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for keys in tasks.gathered(map(keys_of, tasks.text_batches(batches)), KEYS_PER_SHARD):
         keys.sort()
         runs = arrays.run_offsets(arrays.run_starts(keys))
         keys = keys[runs[:-1]]
         numbers, offsets = _split_by_shard(keys, n_shards)
-        short = np.empty(len(keys), _SHORT_KEY)
-        short["low"], short["high"] = keys, keys >> 32
         yield {
             "shard": numbers,
-            "keys": arrays.pack(short, offsets),
+            "keys": _pack_keys(keys, offsets, _SHORT_KEY),
             "counts": arrays.pack(np.diff(runs).astype(np.uint32), offsets),
         }
 
 
 def _merge_counts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    short, _ = arrays.unpack(rows["keys"], _SHORT_KEY)
+    keys, _ = _unpack_keys(rows["keys"], _SHORT_KEY)
     counts, _ = arrays.unpack(rows["counts"], np.uint32)
-    keys = short["high"].astype(np.uint64) << 32 | short["low"]
     order = arrays.hash_order(keys << 64 - 8 * _SHORT_KEY.itemsize)
     keys = keys[order]
     runs = arrays.run_offsets(arrays.run_starts(keys))
     return keys[runs[:-1]], arrays.sums(counts[order], runs)
 
 
-def _reply(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _reply(key_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """Stream requests past their shard, which comes first as the row without a sender."""
     shard = None
     for batch in batches:
@@ -212,6 +232,6 @@ def _reply(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             if requests["sender"].null_count:
                 shard, requests = pickle.loads(requests["content"][0].as_py()), requests.slice(1)
             if len(requests):
-                keys, offsets = arrays.unpack(requests["content"], np.uint64)
+                keys, offsets = _unpack_keys(requests["content"], key_type)
                 answers = arrays.pack(shard.lookup(keys), offsets)
                 yield {"sender": requests["sender"], "shard": requests["shard"], "content": answers}
