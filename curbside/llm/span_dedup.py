@@ -3,11 +3,16 @@
 A span starts at every sentence. The spans' hashes are joined with the first document of each, and
 every sentence that a later occurrence covers is cut from its text. The first documents come from
 an aggregate, so a passage that is in a third of all documents is never gathered in one place.
+
+A passage without punctuation, or one pasted into the middle of long sentences, may hold no whole
+span. Only there, runs of words stand in for spans. They are chosen by winnowing (Schleimer et al.),
+so that every copy of the passage chooses the same ones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm import arrays, tasks
 from curbside.llm.frames import documents
-from curbside.llm.text import Words, first_in_text
+from curbside.llm.text import Words, first_in_text, window_hashes
 from curbside.sources.workspace import materialize
 
 # A word that ends a sentence: a final mark, and then perhaps closing quotes, brackets or markup.
@@ -29,42 +34,61 @@ class Spans:
     """How far the span from a sentence reaches.
 
     It takes `sentences` sentences, and more until it has `min_words`, since a few short sentences
-    recur by chance. Fewer sentences do if they have `enough_words`.
+    recur by chance. Fewer sentences do if they have `enough_words`. Wherever `passage_words` in a
+    row hold no such span, a run of `enough_words` among them is one.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self):
-        if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
-            raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.sentences < 1:
+            raise ValueError("a span needs a sentence")
+        if not 1 <= self.min_words <= self.enough_words <= self.passage_words:
+            raise ValueError("1 <= min_words <= enough_words <= passage_words must hold")
 
 
 def dedup_spans(docs: DataFrame, spans: Spans = Spans(), carry: Sequence[str] = ()) -> DataFrame:
     """Keep only the first occurrence of every span: by `doc_id`, and then by place in the text.
 
     A sentence ends with a word that ends in a final mark, or with its line. Spans are compared by
-    their lower-case words. What stays keeps its spelling, spacing and line breaks.
+    their lower-case words. No verbatim repeat of `passage_words` stays whole, wherever it begins
+    and ends. What stays keeps its spelling, spacing and line breaks.
 
-    Returns `doc_id`, the `carry` columns, the remaining `text`, `n_sentences`, `n_removed` and
-    `removed_words`. A null or empty text has no sentences, and a text too short for a span stays
-    as it is. A document that loses everything stays with an empty text. Null or repeated ids,
-    empty tables and other columns are treated as the package describes.
+    Returns `doc_id`, the `carry` columns, the remaining `text`, `n_sentences`, `n_removed` (the
+    sentences that lost words) and `removed_words`. A null or empty text has no sentences, and a
+    text too short for a span stays as it is. A document that loses everything stays with an empty
+    text. Null or repeated ids, empty tables and other columns are treated as the package describes.
     """
     docs = documents(docs, *carry)
-    schema = "span long, doc_id long, sentence int, is_first_in_text boolean"
+    schema = "span long, doc_id long, start int, length int, is_first_in_text boolean"
     found = tasks.map_texts(docs.select("doc_id", "text"), partial(_hash_spans, spans), schema)
-    found = materialize(found, "spans")
-    firsts = found.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
-    # Behind a plain scan, adaptive execution can split the join of a very common span.
-    firsts = materialize(firsts.where("uses > 1").drop("uses"), "firsts")
-    repeats = found.join(firsts, "span").where("doc_id != first OR NOT is_first_in_text")
-    repeats = repeats.groupBy("doc_id").agg(F.collect_list("sentence").alias("_repeats"))
+    places = F.collect_list(F.struct("start", "length")).alias("_repeats")
+    repeats = _later_occurrences(materialize(found, "spans")).groupBy("doc_id").agg(places)
 
     added = "text string, n_sentences long, n_removed long, removed_words long"
     marked = docs.join(repeats, "doc_id", "left")
-    return tasks.map_texts(marked, partial(_cut, spans), tasks.replacing_text(docs, added))
+    return tasks.map_texts(marked, _cut, tasks.replacing_text(docs, added))
+
+
+def _later_occurrences(found: DataFrame) -> DataFrame:
+    """A text knows its own repeats, so only one row per span and text goes to the join."""
+    offered = found.where("is_first_in_text")
+    firsts = offered.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
+    # Behind a plain scan, adaptive execution can split the join of a very common span.
+    firsts = materialize(firsts.where("uses > 1").drop("uses"), "firsts")
+    copied = offered.join(firsts, "span").where("doc_id != first").drop("first")
+    return copied.unionByName(found.where("NOT is_first_in_text"))
+
+
+class _HashedRuns(NamedTuple):
+    """Runs of a batch's words in their order, each from `starts` up to `ends`."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 class _Sentences:
@@ -90,8 +114,9 @@ class _Sentences:
         self.offsets = np.searchsorted(self.word_offsets, self.words.offsets)
         self.owners = arrays.owners(self.offsets)
 
-    def span_ends(self, firsts: np.ndarray, spans: Spans) -> np.ndarray:
+    def span_ends(self, spans: Spans) -> np.ndarray:
         """The sentence after each span, which lies beyond its text if the span is incomplete."""
+        firsts = np.arange(len(self.owners))
 
         def having(words: int) -> np.ndarray:
             return np.searchsorted(self.word_offsets, self.word_offsets[firsts] + words)
@@ -99,15 +124,16 @@ class _Sentences:
         return (firsts + spans.sentences).clip(having(spans.min_words), having(spans.enough_words))
 
     def without(self, removed: np.ndarray) -> pa.Array:
-        """The texts without the marked sentences.
+        """The texts without the marked words.
 
         A run of them goes with the white space after it. It takes the space before it instead if
         it ends its text, or ends a line that it did not begin.
         """
-        runs = arrays.run_offsets(arrays.run_starts(removed) | arrays.run_starts(self.owners))
-        firsts, ends = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]
-        owners, first, end = self.owners[firsts], self.word_offsets[firsts], self.word_offsets[ends]
-        ends_text = ends == self.offsets[owners + 1]
+        word_owners = arrays.owners(self.words.offsets)
+        runs = arrays.run_offsets(arrays.run_starts(removed) | arrays.run_starts(word_owners))
+        first, end = runs[:-1][removed[runs[:-1]]], runs[1:][removed[runs[:-1]]]
+        owners = word_owners[first]
+        ends_text = end == self.words.offsets[owners + 1]
         backwards = ends_text | (self.begins_line[end] & ~self.begins_line[first])
         before = np.maximum(np.append(0, self.word_ends)[first], self.byte_offsets[owners])
         after = np.append(self.word_starts, len(self.bytes))[end]
@@ -124,28 +150,62 @@ class _Sentences:
 
 def _hash_spans(spans: Spans, batch: pa.RecordBatch) -> tasks.Columns:
     sentences = _Sentences(batch["text"])
-    hashes = arrays.sequence_hashes(sentences.words.folded_hashes(), sentences.word_offsets)
-    ends = sentences.span_ends(np.arange(len(hashes)), spans)
-    firsts = np.flatnonzero(ends <= sentences.offsets[sentences.owners + 1])
-    offsets = arrays.offsets_of(ends[firsts] - firsts)
-    members = firsts[arrays.owners(offsets)] + arrays.places(offsets)
-    keys, owners = arrays.sequence_hashes(hashes[members], offsets), sentences.owners[firsts]
+    hashes, offsets = sentences.words.folded_hashes(), sentences.words.offsets
+    whole = _sentence_spans(sentences, hashes, spans)
+    keys, starts, ends = map(np.concatenate, zip(whole, _stand_ins(whole, hashes, offsets, spans)))
+    owners = np.searchsorted(offsets, starts, side="right") - 1
     return {
         "span": keys.view(np.int64),
         "doc_id": batch["doc_id"].take(owners),
-        "sentence": firsts - sentences.offsets[owners],
+        "start": starts - offsets[owners],
+        "length": ends - starts,
         "is_first_in_text": first_in_text(keys, owners),
     }
 
 
-def _cut(spans: Spans, batch: pa.RecordBatch) -> tasks.Columns:
+def _sentence_spans(sentences: _Sentences, word_hashes: np.ndarray, spans: Spans) -> _HashedRuns:
+    hashes = arrays.sequence_hashes(word_hashes, sentences.word_offsets)
+    ends = sentences.span_ends(spans)
+    firsts = np.flatnonzero(ends <= sentences.offsets[sentences.owners + 1])
+    offsets = arrays.offsets_of(ends[firsts] - firsts)
+    members = firsts[arrays.owners(offsets)] + arrays.places(offsets)
+    keys = arrays.sequence_hashes(hashes[members], offsets)
+    return _HashedRuns(keys, sentences.word_offsets[firsts], sentences.word_offsets[ends[firsts]])
+
+
+def _stand_ins(
+    whole: _HashedRuns, word_hashes: np.ndarray, offsets: np.ndarray, spans: Spans
+) -> _HashedRuns:
+    """From each passage that holds none of the `whole` spans, the run with the least hash.
+
+    A span at a passage's very edge does not count, since in a copy the sentence may go on.
+    """
+    n_words = len(word_hashes)
+    passage_ends = np.arange(n_words) + spans.passage_words
+    gaps = np.diff(whole.starts, prepend=0, append=n_words)
+    next_span_ends = np.repeat(np.append(whole.ends, n_words), gaps)
+    text_ends = np.repeat(offsets[1:], np.diff(offsets))
+    starts = passages = np.flatnonzero(passage_ends <= np.minimum(next_span_ends, text_ends))
+    if not len(passages):
+        return _HashedRuns(word_hashes[:0], passages, passages)
+
+    keys, _, _ = window_hashes(word_hashes, np.array([0, n_words]), spans.enough_words)
+    for shift in range(1, spans.passage_words - spans.enough_words + 1):
+        starts = np.where(keys[passages + shift] < keys[starts], passages + shift, starts)
+    starts = starts[arrays.run_starts(starts)]
+    return _HashedRuns(keys[starts], starts, starts + spans.enough_words)
+
+
+def _cut(batch: pa.RecordBatch) -> tasks.Columns:
     sentences = _Sentences(batch["text"])
+    offsets, repeats = sentences.words.offsets, batch["_repeats"].flatten()
     n_repeats = pc.list_value_length(batch["_repeats"]).fill_null(0).to_numpy()
-    firsts = batch["_repeats"].flatten().to_numpy() + np.repeat(sentences.offsets[:-1], n_repeats)
-    removed = arrays.covered(firsts, sentences.span_ends(firsts, spans), len(sentences.owners))
+    starts = repeats.field("start").to_numpy() + np.repeat(offsets[:-1], n_repeats)
+    removed = arrays.covered(starts, starts + repeats.field("length").to_numpy(), offsets[-1])
+    lost_words = arrays.sums(removed, sentences.word_offsets)
     return tasks.columns_of(batch) | {
         "text": sentences.without(removed),
         "n_sentences": np.diff(sentences.offsets),
-        "n_removed": arrays.sums(removed, sentences.offsets),
-        "removed_words": arrays.sums(np.diff(sentences.word_offsets) * removed, sentences.offsets),
+        "n_removed": arrays.sums(lost_words > 0, sentences.offsets),
+        "removed_words": arrays.sums(lost_words, sentences.offsets),
     }

@@ -1,10 +1,12 @@
 """Span deduplication against one sequential pass over the corpus, and by hand."""
 
 import re
+from itertools import product
 
 from curbside.llm.queries import deduplicated_spans
 from curbside.llm.span_dedup import Spans, dedup_spans
 from curbside.llm.text import WORD
+from curbside.sources.datasets import read_dataset
 from tests.llm.corpora import by_id, corpus, prose, texts_in
 
 
@@ -36,9 +38,10 @@ def brute_force(texts: dict[int, str]) -> dict[int, tuple]:
     return results
 
 
-def test_equals_a_sequential_pass(spark, data_dir, any_size):
+def test_spans_of_sentences_equal_a_sequential_pass(spark, data_dir, any_size):
     texts = texts_in(data_dir)
-    result = deduplicated_spans(spark, data_dir)
+    sentences_only = Spans(passage_words=10**9)
+    result = dedup_spans(read_dataset(spark, data_dir, "documents"), sentences_only)
     found = by_id(result, "text", "n_sentences", "n_removed", "removed_words")
     as_words = {key: (re.findall(WORD, text), *counts) for key, (text, *counts) in found.items()}
     assert as_words == brute_force(texts)
@@ -47,6 +50,45 @@ def test_equals_a_sequential_pass(spark, data_dir, any_size):
     assert all(found[doc_id][0] == texts[doc_id] for doc_id in untouched)
 
 
+def with_repeats(texts: dict[int, str], n_words: int, verbatim: bool) -> set[int]:
+    seen, repeating = set(), set()
+    for doc_id, text in sorted(texts.items()):
+        text = text if verbatim else " ".join(re.findall(WORD, text.lower()))
+        words = list(re.finditer(WORD, text))
+        for first, last in zip(words, words[n_words - 1 :]):
+            passage = text[first.start() : last.end()]
+            if passage in seen:
+                repeating.add(doc_id)
+            seen.add(passage)
+    return repeating
+
+
+def test_every_long_repeat_is_cut_and_nothing_but_repeats(spark, data_dir):
+    texts = texts_in(data_dir)
+    removed = by_id(deduplicated_spans(spark, data_dir), "removed_words")
+    by_sentences = {doc_id: words for doc_id, (*_, words) in brute_force(texts).items()}
+    assert all(removed[doc_id] >= words for doc_id, words in by_sentences.items())
+    assert all(removed[doc_id] for doc_id in with_repeats(texts, 51, verbatim=True))
+    cut_further = {doc_id for doc_id, words in by_sentences.items() if removed[doc_id] > words}
+    assert cut_further and cut_further <= with_repeats(texts, 40, verbatim=False)
+
+
+def test_passages_pasted_into_sentences_go_and_their_surroundings_stay(spark):
+    texts, own = {}, {}
+    for case, (n_words, sentence_words) in enumerate(product((51, 60, 300), (7, 18, 30, 45, 999))):
+        marks = ["." if n % sentence_words == sentence_words - 1 else "" for n in range(n_words)]
+        passage = [f"shared{case}x{n}{mark}" for n, mark in enumerate(marks)]
+        for doc_id in (2 * case, 2 * case + 1):
+            own[doc_id] = [f"own{doc_id}x{n}" for n in range(70)]
+            texts[doc_id] = " ".join(own[doc_id][:doc_id] + passage + own[doc_id][doc_id:])
+    for doc_id, text in by_id(dedup_spans(corpus(spark, texts)), "text").items():
+        if doc_id % 2 == 0:
+            assert text == texts[doc_id]
+        else:
+            assert re.findall(r"own\S+", text) == own[doc_id]
+            assert text.count("shared") < 51
+
+
 def test_what_stays_keeps_its_spacing_and_line_breaks(spark):
     texts = {
         1: "A b. C d!",
