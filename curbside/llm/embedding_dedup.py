@@ -191,14 +191,12 @@ def _slide_window(search: ProjectionSearch, batches):
 def _count_links(distinct: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """`node`, `root` and how many `others` with a different vector it links with.
 
-    A component's centre is a random member, which most likely lies in its densest part. Vectors
-    within half the linking angle of it are the core. By the triangle inequality they all link with
-    each other, so only pairs with a vector outside the core are computed.
+    Vectors within half the linking angle of their component's centre are its core. By the triangle
+    inequality they all link with each other, so only pairs with a vector outside it are computed.
     """
     nodes = classes.union(classes.select("root", "root").distinct())
     members = distinct.drop("digest").join(nodes, "node")
-    centres = members.groupBy("root").agg(F.min_by("embedding", F.xxhash64("node")).alias("centre"))
-    members = members.join(materialize(centres, "centres"), "root")
+    members = members.join(materialize(_centres(members, threshold), "centres"), "root")
     core_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
 
     def mark_core(batches):
@@ -221,6 +219,31 @@ def _count_links(distinct: DataFrame, classes: DataFrame, threshold: float) -> D
     return computed.union(implied).groupBy("node", "root").agg(F.sum("others").alias("others"))
 
 
+def _centres(members: DataFrame, threshold: float, sample_size: int = 64) -> DataFrame:
+    """A `centre` for each `root`. Any would give the same links, but a good one saves work.
+
+    A random member most likely lies in the component's densest part. The centre is the mean of the
+    sampled members that link with it, because noisy copies are nearer to that than to each other.
+    """
+    lot = F.xxhash64("node")
+    lanes = members.groupBy("root", F.pmod(lot, F.lit(sample_size)))
+    drawn = lanes.agg(F.min(F.struct(lot, "embedding")).alias("drawn"))
+    sample = F.sort_array(F.collect_list("drawn"))["embedding"]
+    samples = drawn.groupBy("root").agg(sample.alias("sample"), sample[0].alias("embedding"))
+
+    def average(batches):
+        for batch in _by_length(batches):
+            sizes = pc.list_value_length(batch["sample"]).to_numpy()
+            directions = _directions(batch["sample"].flatten())
+            firsts = np.repeat(_directions(batch["embedding"]), sizes, axis=0)
+            angles = _angles((directions * firsts).sum(axis=1))
+            directions[angles > math.acos(threshold) + _ANGLE_MARGIN] = 0
+            centres = np.add.reduceat(directions, arrays.offsets_of(sizes)[:-1])
+            yield {"root": batch["root"], "centre": list(centres.astype(np.float32))}
+
+    return tasks.map_partitions(samples, average, "root long, centre array<float>")
+
+
 def _count_in_tile(threshold: float, tile: pa.RecordBatch) -> tasks.Columns:
     directions, copies = _directions(tile["embedding"]), tasks.numbers(tile, "copies")
     is_row, is_column = tasks.numbers(tile, "is_row"), tasks.numbers(tile, "is_column")

@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from curbside.llm import embedding_dedup
 from curbside.llm.embedding_dedup import ProjectionSearch, find_duplicate_vectors
+from curbside.llm.linking import compare_in_tiles
 from curbside.llm.queries import duplicate_vectors
 from tests.llm.corpora import by_id, components
 
@@ -66,6 +67,21 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     assert search(spark, rows, threshold=0.96) == expected
 
 
+def test_noisy_copies_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    outsiders = []
+
+    def spy(members, *others):
+        outsiders.append(members.where("NOT is_core").count())
+        return compare_in_tiles(members, *others)
+
+    monkeypatch.setattr(embedding_dedup, "compare_in_tiles", spy)
+    rng = np.random.default_rng(4)
+    original = rng.normal(size=64)
+    found = search(spark, [(node, turned(original, 0.99, rng)) for node in range(1500)])
+    assert found == {node: (1499, 0, node == 0) for node in range(1500)}
+    assert outsiders == [0]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert search(spark, []) == {}
 
