@@ -4,6 +4,9 @@ In each pass, a vector's key is the row of its signs on random hyperplanes. Clos
 share a long prefix, so after sorting each is compared only with a window of its neighbours. The
 verified pairs of all passes are united into components. As no window can hold a large cluster,
 the links within each component are then counted exactly.
+
+The passes move one byte per component, with the angle by which that rounding turned the vector.
+This proves nearly every pair near or far. Only the rest are joined to their exact vectors.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays, tasks
-from curbside.llm.frames import lookup_table, one_row_per_id
+from curbside.llm.frames import lookup_table, one_row_per_id, store_and_free_shuffle
 from curbside.llm.linking import LINKS, classes_of, compare_in_tiles, spanning_links
 from curbside.sources.workspace import materialize
 
@@ -33,7 +36,12 @@ _MAX_RANGES = 20_000
 _SIGN_BITS = 40
 _TIE_BITS = 23
 
-_PASSES_PER_SHUFFLE = 3
+_PASSES_PER_SHUFFLE = 6
+
+_LARGEST_CODE = 127
+
+# Added to a code's error, in radians, for what floating point loses in computing small angles.
+_ANGLE_MARGIN = 1e-6
 
 # Keeps a cosine that lies exactly on the threshold from being lost to rounding.
 _ROUNDING = 1e-15
@@ -80,7 +88,7 @@ def find_duplicate_vectors(
     distinct = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = materialize(distinct, "vectors")
 
-    classes = classes_of(_window_links(distinct.select("node", "embedding"), search))
+    classes = _classes(distinct.select("node", "embedding"), search)
     linked = distinct.join(_count_links(distinct, classes, search.threshold), "node", "left")
     linked = linked.where("copies > 1 OR root IS NOT NULL").select(
         "digest",
@@ -123,27 +131,69 @@ def _sort_keys(batch: pa.RecordBatch, number: int, seed: int) -> np.ndarray:
     return signs << _TIE_BITS | ties
 
 
-def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Run the passes a few at a time, so that few copies of the vectors are in flight."""
-    n_vectors = vectors.count()
-    borders = _range_borders(vectors, n_vectors, search)
+def _encoded(vectors: pa.Array) -> tasks.Columns:
+    """Each vector's `code` of signed bytes, and as `error` a bound on the angle between them."""
+    directions = _directions(vectors)
+    scaled = directions * (_LARGEST_CODE / np.abs(directions).max(axis=1, keepdims=True))
+    offsets = np.arange(len(scaled) + 1) * scaled.shape[1]
+    codes = arrays.pack(np.rint(scaled).astype(np.int8).ravel(), offsets)
+    errors = _angles((directions * _decoded(codes)).sum(axis=1)) + _ANGLE_MARGIN
+    return {"code": codes, "error": errors.astype(np.float32)}
+
+
+def _decoded(codes: pa.Array) -> np.ndarray:
+    matrix = arrays.unpack(codes, np.int8)[0].astype(float).reshape(len(codes), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def _classes(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Unite the proven pairs, and then verify those in doubt that would still join two classes."""
+    pairs = _window_pairs(vectors, search)
+    classes = classes_of(pairs.where("is_proven"))
+    doubtful = pairs.where("NOT is_proven").distinct()
+    for end in ("node", "neighbour"):
+        doubtful = doubtful.join(classes.toDF(end, f"{end}_root"), end, "left")
+    doubtful = doubtful.where("coalesce(node_root, node) != coalesce(neighbour_root, neighbour)")
+    doubtful = materialize(doubtful.select("node", "neighbour"), "doubtful")
+    if doubtful.isEmpty():
+        return classes
+    exact = doubtful.join(vectors, "node").join(vectors.toDF("neighbour", "other"), "neighbour")
+    verified = tasks.map_partitions(exact, partial(_verify, search.threshold), LINKS)
+    return classes_of(verified.union(classes))
+
+
+def _verify(threshold: float, batches):
+    for batch in _by_length(batches):
+        cosines = (_directions(batch["embedding"]) * _directions(batch["other"])).sum(axis=1)
+        yield tasks.columns_of(batch.filter(cosines >= threshold - _ROUNDING))
+
+
+def _window_pairs(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Run the passes a few at a time, so that few copies of the codes are on disk at once."""
+    borders = _range_borders(vectors, vectors.count(), search)
 
     def keyed(numbers: range, batches):
         for batch in _by_length(batches):
+            encoded = _encoded(batch["embedding"])
             for number in numbers:
                 keys = _sort_keys(batch, number, search.seed)
                 ranges = number * _MAX_RANGES + np.searchsorted(borders[number], keys)
                 run = len(batch["embedding"][0]) << 32 | ranges
-                yield tasks.columns_of(batch) | {"run": run, "key": keys}
+                yield encoded | {"run": run, "key": keys, "node": batch["node"]}
 
-    schema = f"run long, key long, node long, embedding {dict(vectors.dtypes)['embedding']}"
+    schema = "run long, key long, node long, code binary, error float"
+    compare = partial(_slide_window, search)
     found = []
     for first in range(0, len(borders), _PASSES_PER_SHUFFLE):
         numbers = range(len(borders))[first : first + _PASSES_PER_SHUFFLE]
         ordered = tasks.map_partitions(vectors, partial(keyed, numbers), schema)
         ordered = ordered.repartition("run").sortWithinPartitions("run", "key", "node")
-        links = tasks.map_partitions(ordered, partial(_slide_window, search), LINKS)
-        found.append(materialize(links, "links"))
+        pairs = tasks.map_partitions(ordered, compare, f"{LINKS}, is_proven boolean")
+        found.append(store_and_free_shuffle(pairs, "pairs"))
     return reduce(lambda some, more: some.union(more), found)
 
 
@@ -168,24 +218,44 @@ def _range_borders(vectors: DataFrame, n_vectors: int, search: ProjectionSearch)
 
 def _slide_window(search: ProjectionSearch, batches):
     """Compare each vector of a sorted run with the `window` vectors before it."""
-    run = nodes = directions = None
+    run = held = None
     for batch in batches:
         runs = tasks.numbers(batch, "run")
         cuts = arrays.run_starts(runs)
         cuts[:: search.window] = True
         offsets = arrays.run_offsets(cuts)
         for start, size in zip(offsets, np.diff(offsets)):
-            block = batch.slice(start, size)
-            new_nodes, new = tasks.numbers(block, "node"), _directions(block["embedding"])
-            if runs[start] != run:
-                run, nodes, directions = runs[start], new_nodes[:0], new[:0]
-            nodes = np.append(nodes[-search.window :], new_nodes)
-            directions = np.vstack([directions[-search.window :], new])
-            rows, columns = np.nonzero(new @ directions.T >= search.threshold - _ROUNDING)
-            rows += len(nodes) - size
-            near = (columns < rows) & (rows - columns <= search.window)
-            linked, neighbours = spanning_links(nodes[rows[near]], nodes[columns[near]])
-            yield {"node": linked, "neighbour": neighbours}
+            earlier = [held[-search.window :]] if runs[start] == run else []
+            run, held = runs[start], pa.concat_batches([*earlier, batch.slice(start, size)])
+            yield _compare_codes(held, len(held) - size, search)
+
+
+def _compare_codes(held: pa.RecordBatch, first_new: int, search: ProjectionSearch) -> tasks.Columns:
+    """Links that span the proven pairs of the new rows, and the pairs that those leave in doubt.
+
+    By the triangle inequality, two vectors' angle is within both errors of that of their codes.
+    """
+    nodes, errors = tasks.numbers(held, "node"), tasks.numbers(held, "error").astype(float)
+    directions, limit = _decoded(held["code"]), math.acos(search.threshold)
+    cosines = directions[first_new:] @ directions.T
+    rows, columns = np.nonzero(cosines >= math.cos(min(limit + 2 * errors.max(), math.pi)))
+    distances = rows + first_new - columns
+    in_window = (distances > 0) & (distances <= search.window)
+    rows, columns = rows[in_window], columns[in_window]
+    angles, rows = _angles(cosines[rows, columns]), rows + first_new
+    slack = errors[rows] + errors[columns]
+
+    proven = angles + slack <= limit
+    linked, roots = spanning_links(nodes[rows[proven]], nodes[columns[proven]])
+    labels, order = nodes.copy(), np.argsort(nodes)
+    labels[order[np.searchsorted(nodes, linked, sorter=order)]] = roots
+    doubtful = (angles - slack <= limit) & (labels[rows] != labels[columns])
+    ends = nodes[rows[doubtful]], nodes[columns[doubtful]]
+    return {
+        "node": np.append(linked, np.maximum(*ends)),
+        "neighbour": np.append(roots, np.minimum(*ends)),
+        "is_proven": np.repeat([True, False], [len(linked), doubtful.sum()]),
+    }
 
 
 def _count_links(distinct: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbside.sessions import default_settings
 from curbside.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
+_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
     """Drop rows whose first column is null, and keep the greatest of rows that share it.
@@ -43,6 +46,12 @@ def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def store_and_free_shuffle(rows: DataFrame, label: str) -> DataFrame:
+    """Store the small result of a large shuffle, whose files Spark may then drop at once."""
+    with default_settings(rows.sparkSession, _EAGER_CLEANUP):
+        return materialize(rows, label)
+
+
 def total_before(
     rows: DataFrame,
     name: str,

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.llm import arrays, tasks
+from curbside.llm.frames import store_and_free_shuffle
 from curbside.llm.tasks import Columns
-from curbside.sessions import default_settings, fixed_partitions
+from curbside.sessions import fixed_partitions
 from curbside.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -33,9 +34,6 @@ KEYS_PER_SHARD = 2_000_000
 _SHORT_KEY = np.dtype([("low", "<u4"), ("high", "<u2")])
 _BYTES_PER_WORD = 6
 
-# Once the shards are stored, Spark may drop the large shuffle that built them.
-_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 class Shard(Protocol):
     """The structure that holds one range of keys."""
@@ -103,8 +101,8 @@ class ShardedTable:
         entries = entries.repartitionById(width, "shard")
         summed = ("bytes", *totals)
         schema = "shard int, content binary, " + ", ".join(f"{name} long" for name in summed)
-        with default_settings(entries.sparkSession, _EAGER_CLEANUP):
-            rows = materialize(tasks.map_groups(entries, ["shard"], build_shard, schema), "shards")
+        built = tasks.map_groups(entries, ["shard"], build_shard, schema)
+        rows = store_and_free_shuffle(built, "shards")
         n_bytes, *sums = rows.agg(*map(F.sum, summed)).first()
         return cls(rows.select("shard", "content"), n_shards, n_bytes, dict(zip(totals, sums)))
 

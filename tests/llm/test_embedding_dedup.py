@@ -58,6 +58,19 @@ def test_pairs_at_the_threshold_are_found_with_the_recall_asked_for(spark):
     assert 0.95 <= np.mean([links for links, _, _ in found.values()]) < 1
 
 
+def test_pairs_nearer_to_the_threshold_than_codes_can_tell_are_decided_exactly(spark):
+    rng = np.random.default_rng(3)
+    firsts = rng.normal(size=(200, 64))
+    # One large component leaves few code values for the others.
+    firsts[np.arange(60), np.arange(60)] = 300
+    gaps = np.resize([1e-10, -1e-10, 1e-5, -1e-5, 3e-3, -3e-3, 2e-2, -2e-2], len(firsts))
+    seconds = [turned(first, 0.95 + gap, rng) for first, gap in zip(firsts, gaps)]
+    vectors = np.vstack([firsts, seconds])
+    found = search(spark, enumerate(vectors.tolist()))
+    assert found == brute_force(vectors)
+    assert [found[node][0] for node in range(len(firsts))] == list(gaps > 0)
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(odd), (None, [3.0, 4.0]), (20, [3.0, 4.0]), (20, [3.0, 4.0])]
