@@ -1,6 +1,6 @@
 """DataFrame steps that the operators share. None of them runs Python on the executors."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,15 +52,14 @@ def store_and_free_shuffle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def total_before(
+def totals_before(
     rows: DataFrame,
-    name: str,
-    value: Column,
+    values: Mapping[str, Column],
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     stretch: Column,
 ) -> DataFrame:
-    """Add the sum of `value` over the earlier rows of the same keys, which must not be null.
+    """Add the sum of each of `values` over the earlier rows of the same keys, which are not null.
 
     `stretch` cuts the order into consecutive ranges. Each is sorted on its own and only their
     totals meet, so a key with most of the rows is still spread over many tasks.
@@ -69,7 +68,24 @@ def total_before(
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(*earlier)
     within = Window.partitionBy(*keys, "_stretch").orderBy(*order).rowsBetween(*earlier)
-    totals = rows.groupBy(*keys, "_stretch").agg(F.sum(value).alias("_total"))
-    bases = totals.select(*keys, "_stretch", F.sum("_total").over(across).alias("_base"))
-    total = F.coalesce("_base", F.lit(0)) + F.coalesce(F.sum(value).over(within), F.lit(0))
-    return rows.join(bases, [*keys, "_stretch"]).withColumn(name, total).drop("_stretch", "_base")
+
+    sums, bases, totals = [], {}, {}
+    for name, value in values.items():
+        base = f"_{name}_base"
+        sums.append(F.sum(value).alias(base))
+        bases[base] = F.coalesce(F.sum(base).over(across), F.lit(0))
+        totals[name] = F.col(base) + F.coalesce(F.sum(value).over(within), F.lit(0))
+    stretches = rows.groupBy(*keys, "_stretch").agg(*sums).withColumns(bases)
+    return rows.join(stretches, [*keys, "_stretch"]).withColumns(totals).drop("_stretch", *bases)
+
+
+def totals_in_order(
+    rows: DataFrame, values: Mapping[str, Column], order: Sequence[Column | str]
+) -> DataFrame:
+    """`totals_before` over a whole table, in any order without ties.
+
+    The stretches are the partitions of a sort by ranges, so there are no more of them than shuffle
+    partitions. Their borders are sampled, and storing the rows keeps them from moving.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_stretch", F.spark_partition_id())
+    return totals_before(materialize(ranged, "ranges"), values, (), order, F.col("_stretch"))

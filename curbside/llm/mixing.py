@@ -4,22 +4,27 @@ Each source's documents are shuffled, anew for every epoch, laid end to end and
 equal size. The training order is a row of slots. Slot i gets the golden-ratio point i/phi mod 1,
 and the source whose range of the cumulative weights holds that point; a source's k-th slot gets
 its k-th block. Every stretch of the order therefore has nearly the target proportions.
+
+No task sees all documents of a source, or all sources, so these may be as many as web hosts.
 """
 
 from dataclasses import dataclass
 from itertools import count
 from math import gcd, isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbside.llm.frames import documents, lookup_table, total_before
+from curbside.llm.frames import documents, lookup_table, totals_before, totals_in_order
 from curbside.llm.text import WORD
 from curbside.sources.workspace import materialize
 
 # The points are joined to their sources through this many cells, besides one for each source.
 _POINT_CELLS = 4096
 
+# Sums of decimals do not depend on the order of adding, and lose no small weight beside large ones.
+_WEIGHT = "decimal(38, 18)"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -50,9 +55,10 @@ def mix_sources(
     """Share `budget_share` of the corpus's words among the sources by weight.
 
     `weight` is computed per source from `source`, `source_size` and `source_number`, which counts
-    from 0 by code point with null last. A null or negative weight is 0. No target exceeds
-    `max_epochs` times its source; the excess goes to the other sources by weight. Each source
-    gives its target to the nearest word, for which its last block is shorter.
+    from 0 by code point with null last. It is read to 18 decimal places, and is 0 if it is null,
+    negative or not finite. No target exceeds `max_epochs` times its source; the excess goes to the
+    other sources by weight. Each source gives its target to the nearest word, for which its last
+    block is shorter.
 
     Null sources form one source. A null or empty text has size 0 and is never taken. The result
     depends on `seed`, but not on the order or partitioning of the rows. Null or repeated ids,
@@ -78,34 +84,35 @@ def mix_sources(
 
 def _sources(sizes: DataFrame, weight: Column) -> DataFrame:
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.greatest(weight.cast("double"), F.lit(0.0))
-    return sources.withColumn("source_number", number).withColumn("weight", weight)
+    sources = totals_in_order(sources, {"source_number": F.lit(1)}, [F.asc_nulls_last("source")])
+    return sources.withColumn("weight", F.greatest(weight.cast(_WEIGHT), F.lit(0)))
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
     """Reshare in closed form.
 
-    Sources reach their limits in the order of limit per weight. Supposing that all before a source
-    are full gives a number of words per weight for the rest, and the largest of these is right.
+    Sources reach their limits in the order of limit per weight. Supposing that a source and all
+    that outlast it are still open, and the others full, gives a number of words per weight for the
+    open ones. The largest of these rates is right.
     """
+    size = sources.agg(F.sum("source_size")).first()[0] or 0
     limit, weight = F.col("source_size") * max_epochs, F.col("weight")
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_number")
-    everything = Window.partitionBy()
-    budget = F.sum("source_size").over(everything) * float(budget_share)
-    full = F.sum(limit).over(filling) - limit
-    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(filling) + weight
-    rate = F.when(weight > 0, F.try_divide(budget - full, open_weight))
-    target = F.least(limit, weight * F.coalesce(F.max("rate").over(everything), F.lit(0.0)))
-    return sources.withColumn("rate", rate).withColumn("target", target).drop("rate", "weight")
+    last_to_fill = [F.try_divide(limit, weight.cast("double")).desc_nulls_first(), "source_number"]
+    sources = totals_in_order(sources, {"later_limit": limit, "later_weight": weight}, last_to_fill)
+
+    full = size * max_epochs - limit - F.col("later_limit")
+    rate = (size * float(budget_share) - full) / (weight + F.col("later_weight").cast("double"))
+    best_rate = sources.agg(F.max(F.when(weight > 0, rate))).first()[0] or 0.0
+    target = F.least(limit, weight * best_rate).alias("target")
+    return sources.select("source", "source_size", "source_number", target)
 
 
 def _with_blocks(sources: DataFrame, block_size: int) -> DataFrame:
     """Add the `quota` in words, and the cumulative weights in blocks, `first` up to `end`."""
     sources = sources.withColumn("quota", F.round("target").cast("long"))
     blocks = F.expr(f"(quota + {block_size - 1}) div {block_size}")
-    end = F.sum(blocks).over(Window.orderBy("source_number"))
-    return sources.withColumns({"first": end - blocks, "end": end})
+    sources = totals_in_order(sources, {"first": blocks}, ["source_number"])
+    return sources.withColumn("end", F.col("first") + blocks)
 
 
 def _schedule(sources: DataFrame) -> DataFrame:
@@ -122,7 +129,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
     slots = slots.join(ranges, "cell").where("first <= point AND point < end")
     stretch = F.expr(f"slot div {isqrt(n_slots) + 1}")
     slots = slots.select("slot", "source_number")
-    return total_before(slots, "block", F.lit(1), ["source_number"], ["slot"], stretch)
+    return totals_before(slots, {"block": F.lit(1)}, ["source_number"], ["slot"], stretch)
 
 
 def _golden_step(n_slots: int) -> int:
@@ -142,7 +149,7 @@ def _segments(sized: DataFrame, n_documents: int, block_size: int, seed: int) ->
     uses = uses.withColumn("lot", F.xxhash64("doc_id", "epoch", F.lit(seed)))
     stretch = F.shiftright("lot", 63 - n_documents.bit_length() // 2)
     keys, order = ["source_number", "epoch"], ["lot", "doc_id"]
-    uses = total_before(uses, "before", F.col("size"), keys, order, stretch)
+    uses = totals_before(uses, {"before": F.col("size")}, keys, order, stretch)
 
     uses = uses.withColumn("head", F.expr("epoch * source_size + before")).where("head < quota")
     uses = uses.withColumn("tail", F.expr("least(head + size, quota)"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curbside.llm.mixing import mix_sources
 from curbside.llm.queries import source_mix, source_weight
 from curbside.llm.text import WORD
+from curbside.sessions import default_settings
 from tests.comparing import rows_of
 from tests.llm.corpora import by_id, corpus, texts_in
 
@@ -97,3 +98,19 @@ def test_sources_without_weight_give_nothing_even_if_the_budget_is_missed(spark)
     weight = F.expr("CASE source WHEN 'a' THEN 1 WHEN 'b' THEN -1 END")
     usage = mix_sources(docs, weight, budget_share=10, max_epochs=2).usage()
     assert by_id(usage, "target", "taken") == {0: (4.0, 4), 1: (0.0, 0), 2: (0.0, 0)}
+
+
+def test_many_sources_spread_over_tasks_meet_their_targets(spark):
+    rows = [(n, "word " * (1 + n * n % 97 // (1 + n % 9)), None, f"h{n % 700}") for n in range(900)]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mix = mix_sources(corpus(spark, [*rows, (-1, "no source")]), source_weight(), block_size=8)
+        assert_meets_targets(mix.usage().collect())
+        slots = mix.segments.select("slot", "source").distinct().collect()
+    assert sorted(row.slot for row in slots) == list(range(len(slots)))
+
+
+def test_a_tiny_weight_gets_the_excess_of_a_huge_one_and_nan_gets_nothing(spark):
+    texts = {"a": "one", "b": "word " * 20, "c": "word " * 9}
+    docs = corpus(spark, [(n, text, None, name) for n, (name, text) in enumerate(texts.items())])
+    weight = F.expr("CASE source WHEN 'a' THEN 1e12 WHEN 'b' THEN 1e-9 ELSE double('NaN') END")
+    assert by_id(mix_sources(docs, weight).usage(), "taken") == {0: 3, 1: 27, 2: 0}
