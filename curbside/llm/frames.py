@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbside.sessions import default_settings
+from curbside.sessions import default_settings, fixed_partitions
 from curbside.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
@@ -52,6 +52,16 @@ def store_and_free_shuffle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def deal_groups(rows: DataFrame, key: str, n_groups: int) -> DataFrame:
+    """Deal groups that `key` numbers from 0 to the tasks in turn, for a step that is slow on each.
+
+    Hashing so few keys would give some tasks many and others none, and adaptive execution would
+    merge the tasks by their bytes, however long they take.
+    """
+    width = min(n_groups, fixed_partitions(rows.sparkSession))
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(width, key)
+
+
 def totals_before(
     rows: DataFrame,
     values: Mapping[str, Column],

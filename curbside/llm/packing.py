@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm import arrays, tasks
 from curbside.llm.bin_completion import complete_bins
-from curbside.llm.frames import lookup_table, texts_of
+from curbside.llm.frames import deal_groups, lookup_table, texts_of
 from curbside.llm.tokens import Encoder, WordEncoder
 from curbside.sources.workspace import materialize
 
@@ -62,8 +62,9 @@ def pack_documents(
 
     short = pieces.where(F.col("length") < capacity).select("piece_id", "doc_id", "length")
     n_groups = short.count() // group_size + 1
+    short = short.withColumn("group", F.pmod(F.xxhash64("piece_id"), F.lit(n_groups)))
     placements = tasks.map_groups(
-        short.withColumn("group", F.pmod(F.xxhash64("piece_id"), F.lit(n_groups))),
+        deal_groups(short, "group", n_groups),
         ["group"],
         partial(_place, capacity, steps_per_piece),
         "piece_id long, sequence_id long, offset long",

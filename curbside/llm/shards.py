@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbside.llm import arrays, tasks
-from curbside.llm.frames import store_and_free_shuffle
+from curbside.llm.frames import deal_groups, store_and_free_shuffle
 from curbside.llm.tasks import Columns
-from curbside.sessions import fixed_partitions
 from curbside.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -95,10 +94,7 @@ class ShardedTable:
         # A row of nulls for each shard has those without entries built too.
         every_shard = entries.sparkSession.range(n_shards, numPartitions=1).toDF("shard")
         entries = entries.unionByName(every_shard, allowMissingColumns=True)
-        # Hashing so few groups would give some tasks many shards and others none.
-        width = min(n_shards, fixed_partitions(entries.sparkSession))
-        entries = entries.withColumn("shard", F.col("shard").cast("int"))
-        entries = entries.repartitionById(width, "shard")
+        entries = deal_groups(entries, "shard", n_shards)
         summed = ("bytes", *totals)
         schema = "shard int, content binary, " + ", ".join(f"{name} long" for name in summed)
         built = tasks.map_groups(entries, ["shard"], build_shard, schema)
