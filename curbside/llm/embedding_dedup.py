@@ -1,9 +1,10 @@
 """Near-duplicate vectors by sorted projection passes, after Charikar (2002).
 
 In each pass, a vector's key is the row of its signs on random hyperplanes. Close vectors tend to
-share a long prefix, so after sorting each is compared only with a window of its neighbours. The
-verified pairs of all passes are united into components. As no window can hold a large cluster,
-the links within each component are then counted exactly.
+share a long prefix, so after sorting each is compared only with a window of its neighbours. A
+prefix that overflows the window, or lies across a cut of the order, is compared in tiles as well.
+So all vectors that share a prefix meet, however crowded their region is. The verified pairs of all
+passes are united into components, and the links within each component are then counted exactly.
 
 The passes move one byte per component, with the angle by which that rounding turned the vector.
 This proves nearly every pair near or far. Only the rest are joined to their exact vectors.
@@ -38,6 +39,8 @@ _TIE_BITS = 23
 
 _PASSES_PER_SHUFFLE = 6
 
+_PAIRS = f"{LINKS}, is_proven boolean"
+
 _LARGEST_CODE = 127
 
 # Added to a code's error, in radians, for what floating point loses in computing small angles.
@@ -60,10 +63,15 @@ class ProjectionSearch:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.window > 0):
             raise ValueError("threshold must be in (0, 1], recall in (0, 1) and window positive")
 
+    def prefix_bits(self, n_vectors: int) -> int:
+        """Vectors that share so many leading signs meet. The mean prefix fits in half a window."""
+        if n_vectors <= self.window:
+            return 0
+        return min(math.ceil(math.log2(2 * n_vectors / self.window)), _SIGN_BITS)
+
     def passes(self, n_vectors: int) -> int:
-        """Enough passes to find a pair at the threshold among evenly spread vectors."""
-        prefix_bits = math.log2(max(n_vectors / self.window, 1))
-        per_pass = (1 - math.acos(self.threshold) / math.pi) ** prefix_bits
+        """Enough passes for a pair at the threshold to share a prefix, with the odds `recall`."""
+        per_pass = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(n_vectors)
         if per_pass >= self.recall:
             return 1
         return math.ceil(math.log1p(-self.recall) / math.log1p(-per_pass))
@@ -151,8 +159,25 @@ def _angles(cosines: np.ndarray) -> np.ndarray:
 
 
 def _classes(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Unite what the windows find, and then what they missed in the prefixes they cannot cover."""
+    n_vectors = vectors.count()
+    borders = _range_borders(vectors, n_vectors, search)
+    classes = _united(_window_pairs(vectors, borders, search), vectors, search.threshold)
+    members = _uncovered_prefixes(vectors, borders, search.prefix_bits(n_vectors), search)
+    if members.isEmpty():
+        return classes
+    members = _with_cores(members, classes)
+    if members.isEmpty():
+        return classes
+    missed = _tile_pairs(members, vectors, classes, len(borders), search.threshold)
+    if missed.isEmpty():
+        return classes
+    known = classes.withColumn("is_proven", F.lit(True))
+    return _united(missed.union(known), vectors, search.threshold)
+
+
+def _united(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Unite the proven pairs, and then verify those in doubt that would still join two classes."""
-    pairs = _window_pairs(vectors, search)
     classes = classes_of(pairs.where("is_proven"))
     doubtful = pairs.where("NOT is_proven").distinct()
     for end in ("node", "neighbour"):
@@ -162,7 +187,7 @@ def _classes(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     if doubtful.isEmpty():
         return classes
     exact = doubtful.join(vectors, "node").join(vectors.toDF("neighbour", "other"), "neighbour")
-    verified = tasks.map_partitions(exact, partial(_verify, search.threshold), LINKS)
+    verified = tasks.map_partitions(exact, partial(_verify, threshold), LINKS)
     return classes_of(verified.union(classes))
 
 
@@ -172,9 +197,8 @@ def _verify(threshold: float, batches):
         yield tasks.columns_of(batch.filter(cosines >= threshold - _ROUNDING))
 
 
-def _window_pairs(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+def _window_pairs(vectors: DataFrame, borders: np.ndarray, search: ProjectionSearch) -> DataFrame:
     """Run the passes a few at a time, so that few copies of the codes are on disk at once."""
-    borders = _range_borders(vectors, vectors.count(), search)
 
     def keyed(numbers: range, batches):
         for batch in _by_length(batches):
@@ -192,7 +216,7 @@ def _window_pairs(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
         numbers = range(len(borders))[first : first + _PASSES_PER_SHUFFLE]
         ordered = tasks.map_partitions(vectors, partial(keyed, numbers), schema)
         ordered = ordered.repartition("run").sortWithinPartitions("run", "key", "node")
-        pairs = tasks.map_partitions(ordered, compare, f"{LINKS}, is_proven boolean")
+        pairs = tasks.map_partitions(ordered, compare, _PAIRS)
         found.append(store_and_free_shuffle(pairs, "pairs"))
     return reduce(lambda some, more: some.union(more), found)
 
@@ -231,18 +255,34 @@ def _slide_window(search: ProjectionSearch, batches):
 
 
 def _compare_codes(held: pa.RecordBatch, first_new: int, search: ProjectionSearch) -> tasks.Columns:
-    """Links that span the proven pairs of the new rows, and the pairs that those leave in doubt.
-
-    By the triangle inequality, two vectors' angle is within both errors of that of their codes.
-    """
-    nodes, errors = tasks.numbers(held, "node"), tasks.numbers(held, "error").astype(float)
-    directions, limit = _decoded(held["code"]), math.acos(search.threshold)
+    """The pairs of the new rows with those in their windows."""
+    directions = _decoded(held["code"])
     cosines = directions[first_new:] @ directions.T
-    rows, columns = np.nonzero(cosines >= math.cos(min(limit + 2 * errors.max(), math.pi)))
+    rows, columns = np.nonzero(cosines >= _least_code_cosine(held, search.threshold))
     distances = rows + first_new - columns
     in_window = (distances > 0) & (distances <= search.window)
     rows, columns = rows[in_window], columns[in_window]
-    angles, rows = _angles(cosines[rows, columns]), rows + first_new
+    return _judged(held, rows + first_new, columns, cosines[rows, columns], search.threshold)
+
+
+def _least_code_cosine(held: pa.RecordBatch, threshold: float) -> float:
+    slack = 2 * float(tasks.numbers(held, "error").max())
+    return math.cos(min(math.acos(threshold) + slack, math.pi))
+
+
+def _judged(
+    held: pa.RecordBatch,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    cosines: np.ndarray,
+    threshold: float,
+) -> tasks.Columns:
+    """Links that span the proven ones of these pairs, and the pairs that those leave in doubt.
+
+    By the triangle inequality, two vectors' angle is within both errors of that of their codes.
+    """
+    nodes, errors = tasks.numbers(held, "node"), tasks.numbers(held, "error").astype(float)
+    angles, limit = _angles(cosines), math.acos(threshold)
     slack = errors[rows] + errors[columns]
 
     proven = angles + slack <= limit
@@ -258,6 +298,85 @@ def _compare_codes(held: pa.RecordBatch, first_new: int, search: ProjectionSearc
     }
 
 
+def _uncovered_prefixes(
+    vectors: DataFrame, borders: np.ndarray, bits: int, search: ProjectionSearch
+) -> DataFrame:
+    """`group` and `node` for the prefixes that are wider than a window or lie in several ranges.
+
+    A group is a struct of the pass's `number`, the vectors' `length` and the `prefix`.
+    """
+
+    def placed(batches):
+        for batch in _by_length(batches):
+            lengths = pc.list_value_length(batch["embedding"])
+            for number, cuts in enumerate(borders):
+                keys = _sort_keys(batch, number, search.seed)
+                yield {
+                    "number": np.full(len(batch), number),
+                    "length": lengths,
+                    "prefix": keys >> (_SIGN_BITS + _TIE_BITS - bits),
+                    "range": np.searchsorted(cuts, keys),
+                    "node": batch["node"],
+                }
+
+    schema = "number int, length int, prefix long, range int, node long"
+    places = tasks.map_partitions(vectors, placed, schema)
+    places = places.withColumn("group", F.struct("number", "length", "prefix"))
+    is_covered = (F.count("*") <= search.window + 1) & (F.min("range") == F.max("range"))
+    groups = places.groupBy("group").agg(is_covered.alias("is_covered")).where("NOT is_covered")
+    members = places.join(lookup_table(groups.select("group"), "prefixes"), "group")
+    return store_and_free_shuffle(members.select("group", "node"), "uncovered")
+
+
+def _with_cores(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of the groups with several classes, and `is_core` for each one's largest."""
+    members = _with_roots(members, classes)
+    sizes = members.groupBy("group", "root").agg(F.count("*").alias("size"))
+    cores = sizes.groupBy("group").agg(
+        F.max(F.struct("size", "root"))["root"].alias("core"), F.count("*").alias("classes")
+    )
+    members = members.join(lookup_table(cores.where("classes > 1"), "cores"), "group")
+    members = members.selectExpr("group", "node", "root = core AS is_core", "1 AS size")
+    return store_and_free_shuffle(members, "members")
+
+
+def _with_roots(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    return rows.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _tile_pairs(
+    members: DataFrame, vectors: DataFrame, classes: DataFrame, passes: int, threshold: float
+) -> DataFrame:
+    """Compare all members of a group that are in different classes, a few passes at a time."""
+
+    def encode(batches):
+        for batch in _by_length(batches):
+            yield _encoded(batch["embedding"]) | {"node": batch["node"]}
+
+    codes = tasks.map_partitions(vectors, encode, "node long, code binary, error float")
+    codes = store_and_free_shuffle(_with_roots(codes, classes), "codes")
+    compare = partial(_link_in_tile, threshold)
+    found = []
+    for first in range(0, passes, _PASSES_PER_SHUFFLE):
+        is_due = F.col("group.number").between(first, first + _PASSES_PER_SHUFFLE - 1)
+        pairs = compare_in_tiles(members.where(is_due), codes, compare, _PAIRS, BLOCK_VECTORS)
+        found.append(store_and_free_shuffle(pairs, "pairs"))
+    return reduce(lambda some, more: some.union(more), found)
+
+
+def _link_in_tile(threshold: float, tile: pa.RecordBatch) -> tasks.Columns:
+    directions, roots = _decoded(tile["code"]), tasks.numbers(tile, "root")
+    is_row, is_column = tasks.numbers(tile, "is_row"), tasks.numbers(tile, "is_column")
+    cosines = directions[is_row] @ directions[is_column].T
+    near = cosines >= _least_code_cosine(tile, threshold)
+    near &= roots[is_row, None] != roots[is_column]
+    if (is_row & is_column).any():
+        near = np.triu(near, 1)
+    rows, columns = np.nonzero(near)
+    ends = np.flatnonzero(is_row)[rows], np.flatnonzero(is_column)[columns]
+    return _judged(tile, *ends, cosines[rows, columns], threshold)
+
+
 def _count_links(distinct: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """`node`, `root` and how many `others` with a different vector it links with.
 

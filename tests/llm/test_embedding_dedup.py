@@ -58,6 +58,28 @@ def test_pairs_at_the_threshold_are_found_with_the_recall_asked_for(spark):
     assert 0.95 <= np.mean([links for links, _, _ in found.values()]) < 1
 
 
+def test_pairs_inside_a_crowded_loose_cluster_are_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 200)
+    rng = np.random.default_rng(5)
+    centre = rng.normal(size=64)
+    firsts = [turned(centre, math.sqrt(0.85), rng) for _ in range(500)]
+    seconds = [turned(first, 0.951, rng) for first in firsts]
+    vectors = np.vstack([firsts, seconds, rng.normal(size=(2000, 64))])
+    found, expected = search(spark, enumerate(vectors.tolist()), window=4), brute_force(vectors)
+    assert sum(found[node][1] == found[node + 500][1] for node in range(500)) == 500
+    assert found == expected
+
+
+def test_pairs_are_found_across_the_cuts_of_an_order(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "RANGE_VECTORS", 8)
+    rng = np.random.default_rng(6)
+    firsts = rng.normal(size=(200, 64))
+    vectors = np.vstack([firsts, [turned(first, 0.951, rng) for first in firsts]])
+    found = search(spark, enumerate(vectors.tolist()))
+    assert sum(found[node][1] == found[node + 200][1] for node in range(200)) == 200
+    assert found == brute_force(vectors)
+
+
 def test_pairs_nearer_to_the_threshold_than_codes_can_tell_are_decided_exactly(spark):
     rng = np.random.default_rng(3)
     firsts = rng.normal(size=(200, 64))
