@@ -5,8 +5,8 @@ every sentence that a later occurrence covers is cut from its text. The first do
 an aggregate, so a passage that is in a third of all documents is never gathered in one place.
 
 A passage without punctuation, or one pasted into the middle of long sentences, may hold no whole
-span. Only there, runs of words stand in for spans. They are chosen by winnowing (Schleimer et al.),
-so that every copy of the passage chooses the same ones.
+span, and a copy with other line breaks has other spans. So runs of words are spans too, all over
+the text. They are chosen by winnowing (Schleimer et al.), so that every copy chooses the same ones.
 """
 
 from collections.abc import Sequence
@@ -17,11 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm import arrays, tasks
-from curbside.llm.frames import documents
+from curbside.llm.frames import documents, store_and_free_shuffle
 from curbside.llm.text import Words, first_in_text, window_hashes
 from curbside.sources.workspace import materialize
 
@@ -34,8 +35,8 @@ class Spans:
     """How far the span from a sentence reaches.
 
     It takes `sentences` sentences, and more until it has `min_words`, since a few short sentences
-    recur by chance. Fewer sentences do if they have `enough_words`. Wherever `passage_words` in a
-    row hold no such span, a run of `enough_words` among them is one.
+    recur by chance. Fewer sentences do if they have `enough_words`. Among any `passage_words` in a
+    row, a run of `enough_words` is a span as well, whatever the sentences and lines.
     """
 
     sentences: int = 3
@@ -54,8 +55,8 @@ def dedup_spans(docs: DataFrame, spans: Spans = Spans(), carry: Sequence[str] =
     """Keep only the first occurrence of every span: by `doc_id`, and then by place in the text.
 
     A sentence ends with a word that ends in a final mark, or with its line. Spans are compared by
-    their lower-case words. No verbatim repeat of `passage_words` stays whole, wherever it begins
-    and ends. What stays keeps its spelling, spacing and line breaks.
+    their lower-case words. No repeat of `passage_words` stays whole, wherever it begins and ends
+    and however its lines are broken. What stays keeps its spelling, spacing and line breaks.
 
     Returns `doc_id`, the `carry` columns, the remaining `text`, `n_sentences`, `n_removed` (the
     sentences that lost words) and `removed_words`. A null or empty text has no sentences, and a
@@ -69,7 +70,7 @@ def dedup_spans(docs: DataFrame, spans: Spans = Spans(), carry: Sequence[str] =
     repeats = _later_occurrences(materialize(found, "spans")).groupBy("doc_id").agg(places)
 
     added = "text string, n_sentences long, n_removed long, removed_words long"
-    marked = docs.join(repeats, "doc_id", "left")
+    marked = docs.join(store_and_free_shuffle(repeats, "repeats"), "doc_id", "left")
     return tasks.map_texts(marked, _cut, tasks.replacing_text(docs, added))
 
 
@@ -78,7 +79,7 @@ def _later_occurrences(found: DataFrame) -> DataFrame:
     offered = found.where("is_first_in_text")
     firsts = offered.groupBy("span").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
     # Behind a plain scan, adaptive execution can split the join of a very common span.
-    firsts = materialize(firsts.where("uses > 1").drop("uses"), "firsts")
+    firsts = store_and_free_shuffle(firsts.where("uses > 1").drop("uses"), "firsts")
     copied = offered.join(firsts, "span").where("doc_id != first").drop("first")
     return copied.unionByName(found.where("NOT is_first_in_text"))
 
@@ -152,7 +153,7 @@ def _hash_spans(spans: Spans, batch: pa.RecordBatch) -> tasks.Columns:
     sentences = _Sentences(batch["text"])
     hashes, offsets = sentences.words.folded_hashes(), sentences.words.offsets
     whole = _sentence_spans(sentences, hashes, spans)
-    keys, starts, ends = map(np.concatenate, zip(whole, _stand_ins(whole, hashes, offsets, spans)))
+    keys, starts, ends = map(np.concatenate, zip(whole, _word_runs(hashes, offsets, spans)))
     owners = np.searchsorted(offsets, starts, side="right") - 1
     return {
         "span": keys.view(np.int64),
@@ -173,25 +174,17 @@ def _sentence_spans(sentences: _Sentences, word_hashes: np.ndarray, spans: Spans
     return _HashedRuns(keys, sentences.word_offsets[firsts], sentences.word_offsets[ends[firsts]])
 
 
-def _stand_ins(
-    whole: _HashedRuns, word_hashes: np.ndarray, offsets: np.ndarray, spans: Spans
-) -> _HashedRuns:
-    """From each passage that holds none of the `whole` spans, the run with the least hash.
-
-    A span at a passage's very edge does not count, since in a copy the sentence may go on.
-    """
+def _word_runs(word_hashes: np.ndarray, offsets: np.ndarray, spans: Spans) -> _HashedRuns:
+    """From each passage of `passage_words`, the run of `enough_words` with the least hash."""
     n_words = len(word_hashes)
-    passage_ends = np.arange(n_words) + spans.passage_words
-    gaps = np.diff(whole.starts, prepend=0, append=n_words)
-    next_span_ends = np.repeat(np.append(whole.ends, n_words), gaps)
     text_ends = np.repeat(offsets[1:], np.diff(offsets))
-    starts = passages = np.flatnonzero(passage_ends <= np.minimum(next_span_ends, text_ends))
+    passages = np.flatnonzero(np.arange(n_words) + spans.passage_words <= text_ends)
     if not len(passages):
         return _HashedRuns(word_hashes[:0], passages, passages)
 
     keys, _, _ = window_hashes(word_hashes, np.array([0, n_words]), spans.enough_words)
-    for shift in range(1, spans.passage_words - spans.enough_words + 1):
-        starts = np.where(keys[passages + shift] < keys[starts], passages + shift, starts)
+    choices = sliding_window_view(keys, spans.passage_words - spans.enough_words + 1)
+    starts = passages + choices[passages].argmin(axis=1)
     starts = starts[arrays.run_starts(starts)]
     return _HashedRuns(keys[starts], starts, starts + spans.enough_words)
 

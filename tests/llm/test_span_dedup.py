@@ -89,6 +89,19 @@ def test_passages_pasted_into_sentences_go_and_their_surroundings_stay(spark):
             assert text.count("shared") < 51
 
 
+def test_a_repeat_with_other_line_breaks_is_cut(spark):
+    words = [f"shared{n}" for n in range(300)]
+    texts = {}
+    for doc_id, (n_words, width) in enumerate([(300, 8), (300, 11), (300, 300), (51, 5)]):
+        lines = [" ".join(words[:n_words][n : n + width]) for n in range(0, n_words, width)]
+        texts[doc_id] = "\n".join([f"before{doc_id}", *lines, f"after{doc_id}"])
+    found = by_id(dedup_spans(corpus(spark, texts)), "text")
+    assert found.pop(0) == texts[0]
+    for doc_id, text in found.items():
+        assert text.count("shared") <= 2 * (51 - 40)
+        assert text.startswith(f"before{doc_id}") and text.endswith(f"after{doc_id}")
+
+
 def test_what_stays_keeps_its_spacing_and_line_breaks(spark):
     texts = {
         1: "A b. C d!",
