@@ -42,6 +42,8 @@ class QualityRules:
     # The base rules, which look at the whole text as it came.
     min_words: int = 50
     max_repeat_share: float = 0.5
+    # However large the host, `max_line_share` allows a line in no more documents than this.
+    line_documents_ceiling: int = 100
 
 
 def apply_quality_rules(
@@ -79,7 +81,8 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
     counts = materialize(counts.where(F.col("documents") > rules.max_line_documents), "lines")
     hosts = counts.where("key = host").select("host", F.col("documents").alias("host_documents"))
     lines = counts.where("key != host").join(lookup_table(hosts, "hosts"), "host")
-    is_frequent = F.col("documents") > F.col("host_documents") * rules.max_line_share
+    by_share = F.col("host_documents") * rules.max_line_share
+    is_frequent = F.col("documents") > F.least(by_share, F.lit(rules.line_documents_ceiling))
     return lines.where(is_frequent).select("key", "documents")
 
 

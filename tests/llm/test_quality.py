@@ -35,6 +35,17 @@ def test_lines_above_a_hosts_limits_go_and_deplete_thin_documents(spark):
     assert by_id(result, "text", "n_boilerplate_words", "kept") == expected
 
 
+def test_a_common_line_goes_however_large_its_host(spark):
+    own = {number: prose(number, 5) for number in range(12_000)}
+    footer, saying = prose(20_000, 6), prose(20_001, 6)
+    texts = own | {number: f"{own[number]}\n{footer}" for number in range(101)}
+    texts |= {number: f"{own[number]}\n{saying}" for number in range(200, 300)}
+    result = apply_quality_rules(corpus(spark, texts))
+    expected = {number: (text, False) for number, text in texts.items()}
+    expected |= {number: (own[number], True) for number in range(101)}
+    assert by_id(result, "text", "depleted") == expected
+
+
 def test_values_on_the_base_limits_pass(spark):
     half = prose(1, 13)
     texts = {
