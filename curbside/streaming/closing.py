@@ -35,9 +35,14 @@ _ENDLESS_HOLD = END_OF_STREAM_MICROS // 2
 WindowWriter = Callable[[DataFrame, Column, str], None]
 
 
-def in_files(rows: DataFrame, count: int) -> DataFrame:
-    """Cached rows in as many partitions as `count` of them need files."""
-    return rows.coalesce(math.ceil(count / ROWS_PER_FILE))
+def in_files(rows: DataFrame, count: int, scanned: int) -> DataFrame:
+    """`count` rows, picked from `scanned` cached ones, in as many partitions as they need files.
+
+    Without a shuffle, the tasks that write also do the whole scan. That is quickest, but only done
+    where it leaves them no more to read than their files could hold.
+    """
+    files = max(math.ceil(count / ROWS_PER_FILE), 1)
+    return rows.coalesce(files) if scanned <= files * ROWS_PER_FILE else rows.repartition(files)
 
 
 @dataclass(frozen=True)
@@ -85,7 +90,8 @@ class WindowCloser:
         """Take in a cached batch of `take_messages` with beats, once per `write_id`."""
         published = F.unix_micros("publish_time")
         kept = F.when(~F.col("is_beat"), published)
-        count, oldest, newest = batch.agg(F.count(kept), F.min(kept), F.max(published)).first()
+        figures = batch.agg(F.count("*"), F.count(kept), F.min(kept), F.max(published))
+        size, count, oldest, newest = figures.first()
         last = self._segments[-1] if self._segments else None
         if last and last.write_id == write_id:
             return
@@ -93,7 +99,8 @@ class WindowCloser:
         clock = before if newest is None else max(before, newest)
         closed_before, closed = self._last_closed_end(before), self._last_closed_end(clock)
         may_be_late = count > 0 and oldest < closed
-        stamped, draft = self._stamped(batch, before, count, may_be_late), self._folder.make_draft()
+        stamped = self._stamped(batch, before, count, size, may_be_late)
+        draft = self._folder.make_draft()
 
         def read(segments: Sequence[_Segment], *others: Location) -> DataFrame:
             paths = map(str, (*(segment.folder for segment in segments), *others))
@@ -116,13 +123,15 @@ class WindowCloser:
             return -END_OF_STREAM_MICROS
         return clock - self._hold - (clock - self._hold - self._some_end) % self._step
 
-    def _stamped(self, batch: DataFrame, before: int, count: int, may_be_late: bool) -> DataFrame:
+    def _stamped(
+        self, batch: DataFrame, before: int, count: int, size: int, may_be_late: bool
+    ) -> DataFrame:
         """The messages with their `clock`. The order within a batch matters only near a closing."""
         if may_be_late and "arrival" in batch.columns:
             rows = with_delivery_clock(batch.where("arrival IS NOT NULL")).where("NOT is_beat")
             clock = F.greatest(F.unix_micros("clock"), F.lit(before))
         else:
-            rows, clock = in_files(batch.where("NOT is_beat"), max(count, 1)), F.lit(before)
+            rows, clock = in_files(batch.where("NOT is_beat"), count, size), F.lit(before)
         return rows.select(*self._columns, clock.cast("long").alias("clock"))
 
     def _stragglers(self, stamped: DataFrame) -> DataFrame:

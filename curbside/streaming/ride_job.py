@@ -113,14 +113,16 @@ def _store_batch(rejects: Table, records: Table | None, batch: DataFrame, write_
 
 def _store_messages(rejects: Table, records: Table | None, batch: DataFrame, write_id: str) -> None:
     messages = batch.where("NOT is_beat")
-    per_reason = dict(messages.groupBy("reason").count().collect())
+    counts = batch.groupBy("reason").agg(F.count_if(~F.col("is_beat")), F.count("*")).collect()
+    per_reason = {reason: count for reason, count, _ in counts if count}
+    size = sum(with_beats for _, _, with_beats in counts)
     stop_count = per_reason.pop(None, 0)
     if records and stop_count:
-        records.append(in_files(messages.where("reason IS NULL"), stop_count), write_id)
+        records.append(in_files(messages.where("reason IS NULL"), stop_count, size), write_id)
     if per_reason:
         invalid = messages.where("reason IS NOT NULL")
         invalid = invalid.select("message_id", "publish_time", "reason", "data")
-        rejects.append(with_warnings(in_files(invalid, sum(per_reason.values()))), write_id)
+        rejects.append(with_warnings(in_files(invalid, sum(per_reason.values()), size)), write_id)
         log.warning("rejected %s; see %s", dict(sorted(per_reason.items())), rejects.name)
 
 
@@ -131,7 +133,7 @@ def _store_windows(
     with cached(totals.select(*WINDOW_KEY, "count", "duplicates", "sum_passengers")) as totals:
         if not (count := totals.count()):
             return
-        rows = in_files(totals, count)
+        rows = in_files(totals, count, scanned=count)
         warehouse.status_counts.append(rows, write_id)
         warehouse.passenger_counts.append(rows.where(F.col("ride_status") == PICKUP), write_id)
         warehouse.dropped_duplicates.append(rows, write_id)
