@@ -50,11 +50,16 @@ def with_delivery_clock(deliveries: DataFrame) -> DataFrame:
     blocks = rows.groupBy("block").agg(F.max("publish_time").alias("newest"))
     blocks = blocks.withColumn("hour", period_index("block.time", HOUR))
     hours = blocks.groupBy("hour").agg(F.max("newest").alias("newest"))
-    hours = hours.select("hour", F.max("newest").over(earlier_hours).alias("carried"))
-    carried = F.greatest("carried", F.max("newest").over(earlier_blocks)).alias("carried")
+    hours = hours.select("hour", F.max("newest").over(earlier_hours).alias("newest"))
+    carried = (
+        # What an hour takes over from the earlier ones has no block, and so sorts before them all.
+        blocks.unionByName(hours, allowMissingColumns=True)
+        .select("block", F.max("newest").over(earlier_blocks).alias("carried"))
+        .where("block.time IS NOT NULL")
+    )
     return (
         rows.withColumn("clock", F.max("publish_time").over(so_far))
-        .join(blocks.join(hours, "hour").select("block", carried), "block")
+        .join(carried, "block")
         .withColumn("clock", F.greatest("clock", "carried"))
         .drop("block", "place", "carried")
     )

@@ -63,15 +63,22 @@ _QUOTED = (TEXT, TIME)
 _ENROUTE_TAIL = f',"ride_status":"{ENROUTE}","passenger_count":'.encode()
 
 
-def screen(messages: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+def screen(
+    messages: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS, only: Column | None = None
+) -> DataFrame:
     """Add the typed payload `fields` and `reason`, which is null for a valid message.
 
     A message is valid if `data` is UTF-8 text holding one strict JSON object with all required
     keys, and `passenger_count` is null or a 64-bit integer. A field is null if it is absent, null
     or not readable as its type. No row is dropped and no payload raises an error.
+
+    With `only`, the rows that do not meet this condition pass unparsed, with nulls added.
     """
     steps, result = _screening(tuple(fields))
     staged = messages
+    if only is not None:
+        staged = staged.withColumn("_wanted", only)
+        steps = {name: F.when(F.col("_wanted"), step) for name, step in steps.items()}
     for name, step in steps.items():
         staged = staged.withColumn(name, step)
     return staged.select(*messages.columns, result)
@@ -95,11 +102,18 @@ def distinct_stops(messages: DataFrame, *columns: Column | str) -> DataFrame:
     return valid_stops(messages).select("message_id", "publish_time", *columns).distinct()
 
 
-def stops_and_rejects(messages: DataFrame) -> DataFrame:
-    """`screen`, less the valid messages that are not stops. Every payload is validated."""
-    routine = _text().rlike(_layout(ride_status=ENROUTE))
-    others = messages.where(F.col("data").isNull() | ~routine)
-    return screen(others).where(F.col("reason").isNotNull() | is_stop())
+def stops_and_rejects(messages: DataFrame, mark_others: str | None = None) -> DataFrame:
+    """`screen`, less the valid messages that are not stops. Every payload is validated.
+
+    With `mark_others` those messages stay, with null fields, and a flag of this name marks them.
+    """
+    is_notable = F.col("data").isNull() | ~_text().rlike(_layout(ride_status=ENROUTE))
+    is_kept = F.col("reason").isNotNull() | is_stop()
+    if mark_others is None:
+        return screen(messages.where(is_notable)).where(is_kept)
+    marked = screen(messages, only=is_notable).withColumn(mark_others, ~is_kept.eqNullSafe(True))
+    fields = {name: F.when(~F.col(mark_others), F.col(name)) for name in REQUIRED_FIELDS}
+    return marked.withColumns(fields)
 
 
 def is_stop() -> Column:

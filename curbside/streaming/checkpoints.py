@@ -53,6 +53,14 @@ class Checkpoint:
             if earlier != repr(value):
                 raise CheckpointError(f"{self.folder} was started with {name}={earlier}")
 
+    def scans_beats_apart(self) -> bool:
+        """Whether an earlier release began the job's query, with a scan of its own for the beats.
+
+        Spark resumes a query only with as many scans, and the same state, as it began with.
+        """
+        proposal = "apart" if self.query_folder().exists() else "marked"
+        return self._first_value("beats", proposal) == "apart"
+
     def purge(self, before: datetime) -> None:
         """Record that all messages published before this time are to be discarded."""
         if before.tzinfo is None:

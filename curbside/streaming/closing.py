@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbside.functions.times import SECOND, floor_div
@@ -45,6 +45,18 @@ def in_files(rows: DataFrame, count: int, scanned: int) -> DataFrame:
     return rows.coalesce(files) if scanned <= files * ROWS_PER_FILE else rows.repartition(files)
 
 
+def batch_figures(is_beat: Column) -> list[Column]:
+    """The aggregates that `WindowCloser.advance` needs of a batch."""
+    published = F.unix_micros("publish_time")
+    kept = F.when(~is_beat, published)
+    return [
+        F.count("*").alias("size"),
+        F.count(kept).alias("kept"),
+        F.min(kept).alias("oldest"),
+        F.max(published).alias("newest"),
+    ]
+
+
 @dataclass(frozen=True)
 class _Segment:
     """One batch's messages. The folder's name also records the clock after that batch."""
@@ -86,19 +98,23 @@ class WindowCloser:
         for name in self._folder.names("[0-9]*"):
             self._add(_Segment.at(self._folder / name))
 
-    def advance(self, batch: DataFrame, write_id: str) -> None:
-        """Take in a cached batch of `take_messages` with beats, once per `write_id`."""
-        published = F.unix_micros("publish_time")
-        kept = F.when(~F.col("is_beat"), published)
-        figures = batch.agg(F.count("*"), F.count(kept), F.min(kept), F.max(published))
-        size, count, oldest, newest = figures.first()
+    def advance(
+        self, batch: DataFrame, write_id: str, figures: Sequence[Row] | None = None
+    ) -> None:
+        """Take in a cached batch of `take_messages` with beats, once per `write_id`.
+
+        A caller that groups the batch anyway saves a pass by giving each group's `batch_figures`.
+        """
+        if figures is None:
+            figures = batch.agg(*batch_figures(F.col("is_beat"))).collect()
+        size, count = sum(group.size for group in figures), sum(group.kept for group in figures)
         last = self._segments[-1] if self._segments else None
         if last and last.write_id == write_id:
             return
         number, before = (last.number + 1, last.clock) if last else (0, -END_OF_STREAM_MICROS)
-        clock = before if newest is None else max(before, newest)
+        clock = max([before, *(group.newest for group in figures if group.newest is not None)])
         closed_before, closed = self._last_closed_end(before), self._last_closed_end(clock)
-        may_be_late = count > 0 and oldest < closed
+        may_be_late = any(group.oldest < closed for group in figures if group.kept)
         stamped = self._stamped(batch, before, count, size, may_be_late)
         draft = self._folder.make_draft()
 

@@ -40,15 +40,25 @@ def take_messages(
     `with_beats` adds rows that only show how far the clock has come: all other messages, and the
     run's ticks. They have just a `publish_time`, and `is_beat` tells them apart. On a subscription
     with an order, all rows but the ticks have their `arrival`.
+
+    Instead of dropping the other messages, `choose` may mark them in a column `is_beat`. Then the
+    subscription is not read once more for them.
     """
     deliveries = run.messages()
     is_ordered = "arrival" in deliveries.columns
     envelope = ["message_id", "publish_time", *["arrival"] * is_ordered]
-    chosen = choose(deliveries).select(*dict.fromkeys([*envelope, *columns]))
+    chosen = choose(deliveries)
+    is_marked = "is_beat" in chosen.columns
+    if is_marked and (not is_ordered or run.checkpoint.scans_beats_apart()):
+        chosen, is_marked = chosen.where("NOT is_beat"), False
+    chosen = chosen.select(*dict.fromkeys([*envelope, *columns, *["is_beat"] * is_marked]))
     if is_ordered:
         # Spark's own deduplication would keep any of a batch's copies, and not the first.
         new_ids = unseen(run, deliveries.select("message_id")).withColumn("_is_new", F.lit(True))
-        parts = [_marked(chosen, False), _marked(deliveries.select(*envelope), True), new_ids]
+        if is_marked:
+            parts = [chosen, new_ids]
+        else:
+            parts = [_marked(chosen, False), _marked(deliveries.select(*envelope), True), new_ids]
     else:
         parts = [_marked(unseen(run, chosen), False)]
         parts += [_marked(deliveries.select("publish_time"), True)] * with_beats

@@ -14,7 +14,7 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curbside.functions.times import utc_text
@@ -25,7 +25,7 @@ from curbside.schemas import PARSED_MESSAGES, PICKUP, REQUIRED_FIELDS, WINDOW_KE
 from curbside.sessions import cached
 from curbside.sources.tables import Table
 from curbside.sources.warehouse import Warehouse
-from curbside.streaming.closing import WindowCloser, in_files
+from curbside.streaming.closing import WindowCloser, batch_figures, in_files
 from curbside.streaming.intake import take_messages
 from curbside.streaming.runner import StreamRun
 
@@ -77,11 +77,11 @@ def run_ride_job(
 
     def store(batch: DataFrame, write_id: str) -> None:
         with cached(batch):
-            _store_messages(rejects, records, batch, write_id)
-            is_no_stop = F.col("is_beat") | F.col("reason").isNotNull()
-            closer.advance(batch.withColumn("is_beat", is_no_stop), write_id)
+            figures = _figures_by_reason(batch)
+            _store_messages(rejects, records, batch, figures, write_id)
+            closer.advance(batch.withColumn("is_beat", _is_no_stop()), write_id, figures)
 
-    take_messages(run, _screened, _SCREENED, store, with_beats=True)
+    take_messages(run, partial(_screened, mark_others="is_beat"), _SCREENED, store, with_beats=True)
 
 
 def run_landing(run: StreamRun, warehouse: Warehouse) -> None:
@@ -100,22 +100,33 @@ def run_quarantine(run: StreamRun, target: Table) -> None:
     take_messages(run, invalid, ("reason", "data"), partial(_store_batch, target.require(), None))
 
 
-def _screened(messages: DataFrame) -> DataFrame:
-    """The stops and the invalid messages. Only the invalid ones keep their payload."""
+def _screened(messages: DataFrame, mark_others: str | None = None) -> DataFrame:
+    """`stops_and_rejects`, of which only the invalid messages keep their payload."""
     kept_payload = F.when(F.col("reason").isNotNull(), F.col("data"))
-    return stops_and_rejects(messages).withColumn("data", kept_payload)
+    return stops_and_rejects(messages, mark_others).withColumn("data", kept_payload)
+
+
+def _is_no_stop() -> Column:
+    return F.col("is_beat") | F.col("reason").isNotNull()
+
+
+def _figures_by_reason(batch: DataFrame) -> list[Row]:
+    """All that storing a batch and closing its windows need to know of it, from one pass."""
+    messages = F.count_if(~F.col("is_beat")).alias("messages")
+    return batch.groupBy("reason").agg(messages, *batch_figures(_is_no_stop())).collect()
 
 
 def _store_batch(rejects: Table, records: Table | None, batch: DataFrame, write_id: str) -> None:
     with cached(batch):
-        _store_messages(rejects, records, batch, write_id)
+        _store_messages(rejects, records, batch, _figures_by_reason(batch), write_id)
 
 
-def _store_messages(rejects: Table, records: Table | None, batch: DataFrame, write_id: str) -> None:
+def _store_messages(
+    rejects: Table, records: Table | None, batch: DataFrame, figures: list[Row], write_id: str
+) -> None:
     messages = batch.where("NOT is_beat")
-    counts = batch.groupBy("reason").agg(F.count_if(~F.col("is_beat")), F.count("*")).collect()
-    per_reason = {reason: count for reason, count, _ in counts if count}
-    size = sum(with_beats for _, _, with_beats in counts)
+    per_reason = {group.reason: group.messages for group in figures if group.messages}
+    size = sum(group.size for group in figures)
     stop_count = per_reason.pop(None, 0)
     if records and stop_count:
         records.append(in_files(messages.where("reason IS NULL"), stop_count, size), write_id)
