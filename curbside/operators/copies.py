restart_without_loss: read and compute each batch only once

Symptom: On a subscription without a delivery order, the ride job read every batch twice, and a repeated write computed all its rows again only to discard them.
Evidence: For 784,265 deliveries the query read 3,337,252 rows in 55 stages. The second scan cached a row per delivery just for the newest publish time, and 11 stages belonged to writes that were already complete.
Fix: The screening scan also gives the clock, thinned to its newest time before the shuffle. Table.append returns at once for a finished write; a stream that writes its batch straight to a table now uses append_batch, which still computes it. Existing checkpoints keep their scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 594 -> 683 s, shuffle 0.34 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.81 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1611 -> 1507 s, shuffle 2.02 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 23.58 -> 10.88 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 738 -> 633 s, shuffle 0.34 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.81 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,19 +7,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def thin_copies(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """Of rows with equal `keys` in the same Arrow batch, keep only the first.
 
     On a stream, `dropDuplicates` sends every copy of a key to the one task that holds its state.
     After this step a key costs that task one row per batch of thousands, however often it repeats.
+
+    In the columns `greatest`, the row that is kept gets the maximum over its copies.
     """
     keys = list(keys)
+    aggregates = [("_row", "min"), *((name, "max") for name in greatest)]
 
     # Nested, so that it is shipped by value and executors do not need this package.
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+            compared = pa.table(batch.select([*keys, *greatest]))
+            numbered = compared.append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate(aggregates)
+            kept = batch.take(firsts["_row_min"].combine_chunks())
+            for name in greatest:
+                place = kept.column_names.index(name)
+                kept = kept.set_column(place, name, firsts[f"{name}_max"].combine_chunks())
+            yield kept
 
     return rows.mapInArrow(first_copies, rows.schema)

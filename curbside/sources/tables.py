@@ -85,9 +85,7 @@ class Table:
         """
         self._open()
         rows, receipt = self._own_columns(rows), self._receipts / write_id
-        if (receipt / _COMPLETE).exists():
-            # A stream's state only moves on if its batch is computed.
-            rows.write.save(format="noop", mode="append")
+        if self._has_appended(write_id):
             return
         if receipt.exists():
             is_left = F.col("_metadata.file_name").startswith(_file_prefix(write_id))
@@ -103,6 +101,15 @@ class Table:
                     self._commit(rows, write_id)
         (receipt / _COMPLETE).make_folder()
 
+    def append_batch(self, batch: DataFrame, write_id: str) -> None:
+        """`append` for a micro-batch that nothing else computes.
+
+        A stream's state only moves on if its batch is computed, so here even a retry does that.
+        """
+        if self._has_appended(write_id):
+            batch.write.save(format="noop", mode="append")
+        self.append(batch, write_id)
+
     def fill(self, rows: DataFrame) -> None:
         """Give a new table the rows of another, and nothing more if this is repeated."""
         self.append(self._rebalanced(rows), "first-rows")
@@ -123,6 +130,9 @@ class Table:
         """Take out the stored rows that have the keys of any of `rows`."""
         self._rewrite_days(self.read().limit(0), rows, keys, None)
 
+    def _has_appended(self, write_id: str) -> bool:
+        return (self._receipts / write_id / _COMPLETE).exists()
+
     def _rewrite_days(self, added: DataFrame, ousting: DataFrame, keys, write_id: str | None):
         """Rewrite only the days that gain or lose a row."""
         self._open()

@@ -16,13 +16,19 @@ from curbside.streaming.runner import BatchWriter, StreamRun
 
 
 def unseen(run: StreamRun, rows: DataFrame) -> DataFrame:
-    """One row for each `message_id` that the job has not seen before."""
+    """One row for each `message_id` that the job has not seen before.
+
+    Rows that a column `is_beat` marks claim no id. Of thousands of them, only the newest passes.
+    """
+    if "is_beat" in rows.columns:
+        thinned, keys = _thinned_with_beats(rows), ["message_id", "_beat_time"]
+    else:
+        thinned, keys = thin_copies(rows, ["message_id"]), ["message_id"]
     return (
-        thin_copies(rows, ["message_id"])
-        .withColumn("_seen_at", F.current_timestamp())
+        thinned.withColumn("_seen_at", F.current_timestamp())
         .withWatermark("_seen_at", f"{run.memory_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["message_id"])
-        .drop("_seen_at")
+        .dropDuplicatesWithinWatermark(keys)
+        .drop("_seen_at", "_beat_time")
     )
 
 
@@ -49,7 +55,7 @@ def take_messages(
     envelope = ["message_id", "publish_time", *["arrival"] * is_ordered]
     chosen = choose(deliveries)
     is_marked = "is_beat" in chosen.columns
-    if is_marked and (not is_ordered or run.checkpoint.scans_beats_apart()):
+    if is_marked and run.checkpoint.scans_beats_apart():
         chosen, is_marked = chosen.where("NOT is_beat"), False
     chosen = chosen.select(*dict.fromkeys([*envelope, *columns, *["is_beat"] * is_marked]))
     if is_ordered:
@@ -59,6 +65,8 @@ def take_messages(
             parts = [chosen, new_ids]
         else:
             parts = [_marked(chosen, False), _marked(deliveries.select(*envelope), True), new_ids]
+    elif is_marked:
+        parts = [unseen(run, chosen)]
     else:
         parts = [_marked(unseen(run, chosen), False)]
         parts += [_marked(deliveries.select("publish_time"), True)] * with_beats
@@ -77,6 +85,18 @@ def _marked(rows: DataFrame, is_beat: bool) -> DataFrame:
     return rows.withColumn("is_beat", F.lit(is_beat))
 
 
+def _thinned_with_beats(rows: DataFrame) -> DataFrame:
+    """`thin_copies`, to which all beats are copies of the newest. Its key is its `_beat_time`."""
+    is_beat, published = F.col("is_beat"), F.col("publish_time")
+    keyed = (
+        rows.where(~is_beat | published.isNotNull())
+        .withColumn("message_id", F.when(~is_beat, F.col("message_id")))
+        .withColumn("_beat_time", F.when(is_beat, published))
+    )
+    thinned = thin_copies(keyed, ["message_id", "is_beat"], greatest=["_beat_time"])
+    return thinned.withColumn("publish_time", F.coalesce("_beat_time", published))
+
+
 def _first_arrivals(batch: DataFrame) -> DataFrame:
     """Of each new message its first delivery, as a beat unless it was chosen; and all ticks."""
     contents = F.struct(*(name for name in batch.columns if name != "_is_new"))

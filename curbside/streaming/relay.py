@@ -19,7 +19,7 @@ def run_capture(run: StreamRun, target: Table) -> None:
     def objects(messages: DataFrame) -> DataFrame:
         return screen(messages, PAYLOAD.names).where(is_object())
 
-    take_messages(run, objects, PAYLOAD.names, target.require().append)
+    take_messages(run, objects, PAYLOAD.names, target.require().append_batch)
 
 
 def run_relay(run: StreamRun, target: Table) -> None:
@@ -27,7 +27,7 @@ def run_relay(run: StreamRun, target: Table) -> None:
 
     The target can itself be read as a subscription, which then delivers exactly once.
     """
-    take_messages(run, lambda messages: messages, ENVELOPE.names, target.require().append)
+    take_messages(run, lambda messages: messages, ENVELOPE.names, target.require().append_batch)
 
 
 def capture_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def run_lookback(
     is_fresh = silence.isNull() | (silence > lookback)
     survivors = candidates.where(F.col("first").isNotNull() & is_fresh)
     rows = survivors.select("ride_id", "ride_status", "first.*")
-    watermark.execute(rows, target.require().append)
+    watermark.execute(rows, target.require().append_batch)
 
 
 def run_history_check(

@@ -36,7 +36,7 @@ def run_sessions(run: StreamRun, target: Table, silence_seconds: int = 300) -> N
             F.bool_or(status.eqNullSafe(DROPOFF)).alias("has_dropoff"),
         )
     )
-    watermark.execute(sessions.select(*RIDE_SESSIONS.names), target.require().append)
+    watermark.execute(sessions.select(*RIDE_SESSIONS.names), target.require().append_batch)
 
 
 def stream_ride_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

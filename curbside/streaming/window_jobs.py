@@ -166,4 +166,4 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _append_windows(watermark: Watermark, figures: DataFrame, target: Table, **state_options):
     watermark.run.checkpoint.pin(**state_options)
-    watermark.execute(figures.select(*target.schema.names), target.require().append)
+    watermark.execute(figures.select(*target.schema.names), target.require().append_batch)

@@ -45,8 +45,9 @@ ODD_PARTS = [
 # The stored counts, the landed rides, the rejected ids and the late ids.
 STORED = {
     Order.LOG: ([3], [None, "a", "c", "d"], ["no payload"], ["straggler"]),
+    Order.BATCHES: ([5], [None, "a", "b", "c", "d"], ["no payload"], []),
 }
-SCANS = {Order.LOG: 2}
+SCANS = {Order.LOG: 2, Order.BATCHES: 1}
 
 
 class Job:

@@ -244,3 +244,10 @@ def test_thinning_keeps_every_key_and_drops_most_copies(spark):
     assert {row.key for row in thinned} == {None, -1, *range(0, 30_000, 3)}
     assert all(row.tags == {"k": row.key} for row in thinned)
     assert len(thinned) < 10_020
+
+
+def test_thinning_can_keep_the_greatest_value_of_the_copies(spark):
+    values = [("a", 1, 5), (None, 2, None), ("a", 3, 9), ("b", 4, None), (None, 5, 7), ("a", 6, 0)]
+    rows = spark.createDataFrame(values, "key string, place long, value long").coalesce(1)
+    thinned = thin_copies(rows, ["key"], greatest=["value"]).collect()
+    assert set(map(tuple, thinned)) == {("a", 1, 9), (None, 2, 7), ("b", 4, None)}

@@ -118,6 +118,22 @@ def test_the_relay_remembers_ids_and_takes_messages_however_late(spark, tmp_path
     assert relay.stored("message_id") == [("m1",), ("m2",), ("m3",), ("m4",)]
 
 
+@pytest.mark.parametrize("name", ["quarantine", "relay"])
+def test_ids_are_remembered_if_a_batch_fails_after_its_write(spark, tmp_path, monkeypatch, name):
+    job, append = Deployment(spark, tmp_path, name), Table.append
+    first, second = message("m1", at(), b"?"), message("m2", at(), b"?")
+
+    def append_and_fail(table, rows, write_id):
+        append(table, rows, write_id)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
+        patch.setattr(Table, "append", append_and_fail)
+        job.deliver([first])
+    job.deliver([first, second])
+    assert job.stored("message_id") == [("m1",), ("m2",)]
+
+
 @pytest.mark.parametrize("name", ["capture", "lookback", "reject-rates", "sessions"])
 def test_a_publish_time_before_1970_is_not_lost(spark, tmp_path, name):
     job = Deployment(spark, tmp_path, name)

@@ -57,6 +57,15 @@ def test_other_columns_are_refused(spark, table, rows):
         table.append(rows.drop("value"), "w")
 
 
+def test_a_finished_append_is_not_computed_again_unless_a_stream_needs_it(table, rows):
+    table.append(rows, "w")
+    table.append(failing(rows), "w")
+    table.append_batch(rows, "w")
+    with pytest.raises(Exception, match="made-up failure"):
+        table.append_batch(failing(rows), "w")
+    assert rows_of(table.read()) == [("a", 2), ("b", 3), ("old", 1)]
+
+
 def test_appends_leave_a_plain_parquet_folder(spark, table, rows):
     table.append(rows, "first")
     table.append(rows.select("value", "key"), "second")
